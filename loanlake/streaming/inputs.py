@@ -1,0 +1,27 @@
+"""Row-by-row preparations of streamed versions, keeping only the columns that a view stores."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from loanlake.operators import silver
+from loanlake.operators.versions import LOADED_AT
+
+Inputs = dict[str, Callable[[DataFrame], DataFrame]]
+LOANS, PAYMENTS, CALLS = "loans_raw", "payments_raw", "calls_raw"
+
+
+def loans(*columns: str) -> Inputs:
+    return {LOANS: lambda raw: silver.typed_loans(raw).select("loan_id", *columns, LOADED_AT)}
+
+
+def payments(*columns: str) -> Inputs:
+    return {
+        PAYMENTS: lambda raw: silver.typed_payments(raw).select("payment_id", *columns, LOADED_AT)
+    }
+
+
+def calls(*columns: str) -> Inputs:
+    return {CALLS: lambda raw: silver.typed_calls(raw).select("call_id", *columns, LOADED_AT)}
