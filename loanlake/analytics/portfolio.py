@@ -13,22 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.clock import Clock
-from loanlake.functions.lending import AGING_BUCKETS
+from loanlake.functions.lending import AGING_BUCKETS, EARLIEST_DISBURSEMENT
 from loanlake.functions.measures import MONEY_TOTAL, money_total, or_else, percent, total
 from loanlake.functions.parsing import MONEY
+from loanlake.operators.marts import lender
 from loanlake.operators.ordered import Timeline
 from loanlake.operators.silver import aged, successful
 from loanlake.operators.versions import LOADED_AT, latest_versions
 from loanlake.session import small_frame
-from loanlake.sources.feeds import EARLIEST_DISBURSEMENT
 
 LOAN_STATES = (*AGING_BUCKETS, "CLOSED")
 
 
-def _lender() -> Column:
-    return or_else("lender_id", "unknown").alias("lender_id")
-
-
 def _loan_state() -> Column:
     return F.expr("if(loan_status = 'CLOSED', 'CLOSED', loan_aging_bucket)")
 
@@ -92,7 +88,7 @@ def daily_trend(versions: DataFrame, clock: Clock) -> DataFrame:
         .select("*", F.inline(F.array(*stays)))
         .filter("enters < leaves")
         .selectExpr("*", "stack(2, enters, 1, leaves, -1) AS (day, step)")
-        .groupBy(_lender(), "loan_aging_bucket", "day")
+        .groupBy(lender(), "loan_aging_bucket", "day")
         .agg(
             total("step").alias("loans"),
             total(principal).alias("principal"),
@@ -150,7 +146,7 @@ def state_forecast(loans: DataFrame, rolls: DataFrame, months: int) -> DataFrame
         "from_state string, months_ahead int, loan_state string, chance double",
     )
     return (
-        loans.groupBy(_lender(), _loan_state().alias("from_state"))
+        loans.groupBy(lender(), _loan_state().alias("from_state"))
         .count()
         .join(F.broadcast(chances), "from_state")
         .groupBy("lender_id", "months_ahead", "loan_state")
@@ -198,7 +194,7 @@ def collection_rates(snapshots: DataFrame, payments: DataFrame, today: date) ->
     return (
         owing_instalments(snapshots, today)
         .join(receipts, ["loan_id", "report_month"], "left")
-        .groupBy("report_month", _lender(), "loan_aging_bucket")
+        .groupBy("report_month", lender(), "loan_aging_bucket")
         .agg(
             F.count("*").alias("loans_due"),
             money_total("emi_amount").alias("amount_due"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ PAYMENT_SPELLINGS = {
     "BOUNCED": ("BOUNCE", "BOUNCED", "RETURN", "NSF"),
 }
 
+EARLIEST_DISBURSEMENT = date(2010, 1, 1)
 DEFAULT_TENURE_MONTHS = 12
 CONVERSATION_SECONDS = 30
 FIRST_CONTACT_HOUR = 8
@@ -39,7 +42,9 @@ def aging_level(dpd_days: Column) -> Column:
 
 
 def aging_bucket(dpd_days: Column) -> Column:
-    return F.lit(list(AGING_BUCKETS))[aging_level(dpd_days)]
+    best, *overdue = AGING_BUCKETS
+    reached = (F.when(dpd_days >= AGING_BUCKETS[name], name) for name in reversed(overdue))
+    return F.coalesce(*reached, F.lit(best))
 
 
 def is_non_performing(status: Column, dpd_days: Column) -> Column:
@@ -75,11 +80,13 @@ def instalment_coverage(amount: Column, instalment: Column) -> Column:
     return F.when(instalment > 0, percent(amount, instalment)).otherwise(0.0)
 
 
-def is_conversation(status: Column, seconds: Column) -> Column:
+def is_conversation(status: Column, seconds: Column, over: int = CONVERSATION_SECONDS) -> Column:
     """Whether a call was answered and lasted long enough to count as reaching the borrower."""
-    return status.eqNullSafe("COMPLETED") & (seconds > CONVERSATION_SECONDS)
+    return status.eqNullSafe("COMPLETED") & (seconds > over)
 
 
-def is_contact_hour(hour: Column) -> Column:
-    """Whether borrowers may be contacted in this hour, which is from 08:00:00 to 19:59:59."""
-    return hour.between(FIRST_CONTACT_HOUR, LAST_CONTACT_HOUR)
+def is_contact_hour(
+    hour: Column, first: int = FIRST_CONTACT_HOUR, last: int = LAST_CONTACT_HOUR
+) -> Column:
+    """Whether borrowers may be contacted in this hour; by default from 08:00:00 to 19:59:59."""
+    return hour.between(first, last)

@@ -1,4 +1,4 @@
-"""Measures and labels that recur across reports."""
+"""Measures that recur across reports. Arguments are columns, column names or SQL expressions."""
 
 from __future__ import annotations
 
@@ -7,29 +7,37 @@ from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(25,2)"
 
+Expression = Column | str
 
-def or_else(value: Column | str, default: object) -> Column:
-    return F.coalesce(value, F.lit(default))
 
+def _column(value: Expression) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
 
-def total(value: Column | str, where: Column | None = None) -> Column:
+
+def or_else(value: Expression, default: object) -> Column:
+    return F.coalesce(_column(value), F.lit(default))
+
+
+def count_where(condition: Expression) -> Column:
+    return F.count_if(_column(condition))
+
+
+def total(value: Expression, where: Expression | None = None) -> Column:
     """A sum, optionally over some rows only, that is 0 rather than null when nothing counts."""
-    if where is not None:
-        value = F.when(where, F.col(value) if isinstance(value, str) else value)
-    return or_else(F.sum(value), 0)
+    counted = _column(value) if where is None else F.when(_column(where), _column(value))
+    return or_else(F.sum(counted), 0)
 
 
-def money_total(amount: Column | str, where: Column | None = None) -> Column:
+def money_total(amount: Expression, where: Expression | None = None) -> Column:
     """An exact sum of money, in one type however many times it has been summed before."""
     return total(amount, where).cast(MONEY_TOTAL)
 
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
+def ratio(part: Expression, whole: Expression) -> Column:
     """``part / whole`` as a double; null if ``whole`` is 0."""
-    part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def percent(part: Expression, whole: Expression) -> Column:
     """``part`` as a percentage of ``whole``; 0 if ``whole`` is 0."""
-    return or_else(ratio((F.col(part) if isinstance(part, str) else part) * 100, whole), 0.0)
+    return or_else(ratio(_column(part) * 100, whole), 0.0)

@@ -1,4 +1,4 @@
-"""Strict readers for delivered text.
+"""Strict readers for delivered text. Each takes a column's name.
 
 Spark's casts are too forgiving for financial data: ``'1e3'`` and ``'NaN'`` would pass as numbers
 and ``'2025'`` as a date. Each reader here checks the shape of the text first, and gives null for
@@ -13,80 +13,77 @@ from pyspark.sql import functions as F
 MONEY = "decimal(15,2)"
 WHITE_SPACE = " \t\r\n"
 
-_DIGITS = r"[+-]?\d{1,12}"
-_NUMBER = _DIGITS + r"(?:\.\d+)?"
-_WHOLE = _DIGITS + r"(?:\.0+)?"
+_NUMBER = r"[+-]?\d{1,12}(?:\.\d+)?"
+_WHOLE = r"(?:\+?0{0,3}\d{1,9}|-0{1,12})(?:\.0+)?"
 _YEAR = r"(?!0000)\d{4}"
 _DATE = _YEAR + r"-\d\d-\d\d"
 _TIME_OF_DAY = r"\d\d:\d\d:\d\d"
 _ISO_TIME = rf"{_DATE}[ T]{_TIME_OF_DAY}(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)?"
 _DAY_FIRST_TIME = rf"(\d\d)/(\d\d)/({_YEAR}) ({_TIME_OF_DAY})"
-_LARGEST_WHOLE = 999_999_999
 
 
-def _column(text: Column | str) -> Column:
-    return F.col(text) if isinstance(text, str) else text
+def _text(name: str) -> str:
+    return f"string(`{name.replace('`', '``')}`)"
 
 
 def _padded(shape: str) -> str:
-    return rf"\A[{WHITE_SPACE}]*{shape}[{WHITE_SPACE}]*\z"
+    return rf"r'\A[ \t\r\n]*+{shape}[ \t\r\n]*+\z'"
 
 
-def _read(text: Column | str, shape: str, data_type: str) -> Column:
-    text = _column(text)
-    return F.when(text.rlike(_padded(shape)), text.try_cast(data_type))
+def _filled(name: str) -> str:
+    return f"trim(LEADING '{WHITE_SPACE}' FROM {_text(name)}) != ''"
 
 
-def stripped(text: Column | str) -> Column:
-    """The text without spaces, tabs and line ends on either side."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _read(name: str, shape: str, data_type: str) -> Column:
+    text = _text(name)
+    return F.expr(f"CASE WHEN {text} RLIKE {_padded(shape)} THEN try_cast({text} AS {data_type}) END")
 
 
-def is_filled(text: Column | str) -> Column:
-    """Whether the text holds anything but white space; never null."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)) != "", F.lit(False))
+def is_filled(name: str) -> Column:
+    """Whether the text holds anything but spaces, tabs and line ends; never null."""
+    return F.expr(f"coalesce({_filled(name)}, false)")
 
 
-def is_blank(text: Column | str) -> Column:
-    return ~is_filled(text)
+def is_blank(name: str) -> Column:
+    return F.expr(f"coalesce(NOT {_filled(name)}, true)")
 
 
-def blank_to_null(text: Column | str) -> Column:
+def blank_to_null(name: str) -> Column:
     """The text exactly as written, or null if it is blank."""
-    return F.when(is_filled(text), _column(text))
+    return F.expr(f"CASE WHEN {_filled(name)} THEN {_text(name)} END")
 
 
-def code(text: Column | str) -> Column:
+def code(name: str) -> Column:
     """A status or category, whatever its case and padding; null if blank."""
-    return F.when(is_filled(text), F.upper(stripped(text)))
+    return F.expr(f"CASE WHEN {_filled(name)} THEN upper(btrim({_text(name)}, '{WHITE_SPACE}')) END")
 
 
-def number(text: Column | str, data_type: str = "decimal(38,25)") -> Column:
+def number(name: str, data_type: str = "decimal(38,25)") -> Column:
     """A plain decimal number with at most twelve digits before the point."""
-    return _read(text, _NUMBER, data_type)
+    return _read(name, _NUMBER, data_type)
 
 
-def money(text: Column | str) -> Column:
+def money(name: str) -> Column:
     """A number to the cent, with halves going away from zero."""
-    return number(text, MONEY)
+    return number(name, MONEY)
 
 
-def whole(text: Column | str) -> Column:
+def whole(name: str) -> Column:
     """A count from 0 to 999,999,999. Spreadsheet exports write 328 as ``328.0``."""
-    value = _read(text, _WHOLE, "double")
-    return F.when(value.between(0, _LARGEST_WHOLE), value.try_cast("int"))
+    return _read(name, _WHOLE, "double").cast("int")
 
 
-def iso_date(text: Column | str) -> Column:
+def iso_date(name: str) -> Column:
     """A date written ``yyyy-MM-dd``."""
-    return _read(text, _DATE, "date")
+    return _read(name, _DATE, "date")
 
 
-def moment(text: Column | str) -> Column:
+def moment(name: str) -> Column:
     """An ISO time, with or without a zone, or a ``dd/MM/yyyy HH:mm:ss`` time. No zone is UTC."""
-    text = _column(text)
-    day_first = _padded(_DAY_FIRST_TIME)
-    as_iso = F.when(text.rlike(_padded(_ISO_TIME)), text).when(
-        text.rlike(day_first), F.regexp_replace(text, day_first, "$3-$2-$1 $4")
+    text, day_first = _text(name), _padded(_DAY_FIRST_TIME)
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {text} RLIKE {_padded(_ISO_TIME)} THEN {text}
+            WHEN {text} RLIKE {day_first} THEN regexp_replace({text}, {day_first}, '$3-$2-$1 $4')
+        END AS timestamp)"""
     )
-    return as_iso.try_cast("timestamp")

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.measures import MONEY_TOTAL, money_total, or_else, percent
-from loanlake.operators.joins import lookup
-from loanlake.operators.silver import with_branch
+from loanlake.operators.marts import to_calling_branches
 from loanlake.scratch import materialize
 
 TRAILING_DAYS = 28
@@ -20,23 +19,15 @@ LATE_DAYS = 7
 PAY_DAYS = (28, 29, 30, 31, 1, 2, 3, 4, 5)
 
 
-def instalments_due(owing: DataFrame, calls: DataFrame, agents: DataFrame) -> DataFrame:
+def instalments_due(owing: DataFrame, call_days: DataFrame) -> DataFrame:
     """Per branch and day, the instalments that fall due on loans it had called before that day.
 
     ``owing`` has the loans that open each ``report_month`` with an instalment to pay.
     """
     age = F.months_between("report_month", F.trunc("disbursement_date", "month")).cast("int")
-    instalment = F.struct(F.add_months("disbursement_date", age).alias("report_date"), "emi_amount")
-    # A loan's schedule has at most one entry per month of the reporting period.
-    schedules = owing.groupBy("loan_id").agg(F.collect_list(instalment).alias("schedule"))
-    first_calls = (
-        with_branch(calls, agents)
-        .groupBy("branch_id", "loan_id")
-        .agg(F.min("call_date").alias("first_call"))
-    )
+    due_on = F.add_months("disbursement_date", age).alias("report_date")
     return (
-        lookup(first_calls, schedules, "loan_id", "inner")
-        .select("branch_id", "first_call", F.inline("schedule"))
+        to_calling_branches(owing.select("loan_id", due_on, "emi_amount"), call_days)
         .filter("first_call < report_date")
         .groupBy("branch_id", "report_date")
         .agg(money_total("emi_amount").alias("instalments_due"))

@@ -5,20 +5,26 @@ and a loan with very many of both never produces their product.
 
 Three marts are built in two steps. ``*_sums`` gives only measures that add up across loans, which
 is what lets a stream update them from the loans that changed. The second step derives the ratios.
-
-``per_payment=True`` selects the legacy arithmetic of older reports, which joined payments before
-aggregating and so counted a loan or call once per payment. It is reproduced with weights.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.clock import EPOCH, Clock
-from loanlake.functions.measures import MONEY_TOTAL, money_total, or_else, percent, ratio, total
+from loanlake.functions.measures import (
+    MONEY_TOTAL,
+    count_where,
+    money_total,
+    or_else,
+    percent,
+    ratio,
+    total,
+)
 from loanlake.operators.joins import lookup
 from loanlake.operators.silver import with_branch
 from loanlake.session import union_all
@@ -30,37 +36,57 @@ UNASSIGNED = "unassigned"
 FOLLOW_UP_AFTER = timedelta(days=1)
 
 
-def _weight(per_payment: bool) -> Column:
-    return or_else("payment_count", 1) if per_payment else F.lit(1)
+@dataclass(frozen=True)
+class Grain:
+    """How often a mart counts things, as SQL over a loan's ``payment_count`` and its ``calls``."""
+
+    weight: str
+    payment_weight: str
+    amount_type: str
+
+    def count(self, value: str, where: str | None = None) -> Column:
+        return total(f"{value} * {self.weight}", where)
+
+    def amount(self, value: str, where: str | None = None) -> Column:
+        return self.count(value, where).cast(self.amount_type)
+
+    def collected(self, paid: str) -> Column:
+        return total(f"{paid} * {self.payment_weight}").cast(self.amount_type)
+
 
+# Every loan, call and payment counts once.
+ONCE = Grain("1", "1", MONEY_TOTAL)
+# Older reports joined payments before aggregating, so they counted a loan or call once per payment
+# and a payment once per call. Weights give the same figures without forming those pairs.
+PER_PAIR = Grain("coalesce(payment_count, 1)", "calls", "decimal(38,2)")
 
-def _amount(value: Column | str, per_payment: bool, where: Column | None = None) -> Column:
-    return total(value, where).cast("decimal(38,2)" if per_payment else MONEY_TOTAL)
 
+def lender() -> Column:
+    return or_else("lender_id", "unknown").alias("lender_id")
 
-def _paid_per_loan(payments: DataFrame, today: date) -> DataFrame:
+
+def _paid_today(payments: DataFrame, today: date) -> DataFrame:
+    todays = payments.filter(F.col("payment_date") == today)
+    return todays.groupBy("loan_id").agg(F.sum("amount").alias("paid_today"))
+
+
+def _paid_ever(payments: DataFrame, today: date) -> DataFrame:
     return payments.groupBy("loan_id").agg(
         F.count("*").alias("payment_count"),
         total("amount", F.col("payment_date") == today).alias("paid_today"),
         total("amount").alias("paid"),
-        total("amount", F.col("payment_status") == "SUCCESS").alias("paid_successfully"),
+        total("amount", "payment_status = 'SUCCESS'").alias("paid_successfully"),
     )
 
 
-def _paid_today(payments: DataFrame, today: date) -> DataFrame:
-    return _paid_per_loan(payments.filter(F.col("payment_date") == today), today)
-
-
-def exposure_sums(loans: DataFrame, *measures: Column, per_payment: bool = False) -> DataFrame:
+def exposure_sums(loans: DataFrame, *measures: Column, grain: Grain = ONCE) -> DataFrame:
     """Size and non-performing exposure per lender and ageing bucket, plus any other measures."""
-    weight, non_performing = _weight(per_payment), F.col("npa_flag")
-    principal = F.col("principal_amount") * weight
-    return loans.groupBy(or_else("lender_id", "unknown").alias("lender_id"), "loan_aging_bucket").agg(
-        total(weight).alias("total_loans_count"),
-        _amount(principal, per_payment).alias("total_principal_disbursed"),
-        total(weight, non_performing).alias("npa_count"),
-        _amount(principal, per_payment, non_performing).alias("npa_amount"),
-        _amount(F.col("total_paid") * weight, per_payment).alias("total_paid"),
+    return loans.groupBy(lender(), "loan_aging_bucket").agg(
+        grain.count("1").alias("total_loans_count"),
+        grain.amount("principal_amount").alias("total_principal_disbursed"),
+        grain.count("1", where="npa_flag").alias("npa_count"),
+        grain.amount("principal_amount", where="npa_flag").alias("npa_amount"),
+        grain.amount("total_paid").alias("total_paid"),
         *measures,
     )
 
@@ -74,15 +100,15 @@ def portfolio_sums(loans: DataFrame, payments: DataFrame, today: date) -> DataFr
 
 
 def lifetime_portfolio_sums(
-    loans: DataFrame, payments: DataFrame, today: date, *, per_payment: bool = False
+    loans: DataFrame, payments: DataFrame, today: date, grain: Grain = ONCE
 ) -> DataFrame:
     """:func:`portfolio_sums` with the collections of all dates as well."""
     return exposure_sums(
-        loans.join(_paid_per_loan(payments, today), "loan_id", "left"),
-        _amount("paid_today", per_payment).alias("total_collected_today"),
-        _amount("paid", per_payment).alias("total_collected"),
-        _amount("paid_successfully", per_payment).alias("total_collected_success"),
-        per_payment=per_payment,
+        loans.join(_paid_ever(payments, today), "loan_id", "left"),
+        total("paid_today").cast(grain.amount_type).alias("total_collected_today"),
+        total("paid").cast(grain.amount_type).alias("total_collected"),
+        total("paid_successfully").cast(grain.amount_type).alias("total_collected_success"),
+        grain=grain,
     )
 
 
@@ -100,20 +126,20 @@ def _last_calls(calls: DataFrame, subject: Column | str, agent: str, today: date
 
 
 def _worklist_rows(called_loans: DataFrame, borrower_name: Column, clock: Clock) -> DataFrame:
-    last_call_at = F.col("last_call.call_start_time")
-    is_stale = or_else(last_call_at < clock.now - FOLLOW_UP_AFTER, True)
-    return called_loans.select(
-        or_else("agent_id", UNASSIGNED).alias("agent_id"),
+    is_recent = F.col("last_call.call_start_time") >= clock.now - FOLLOW_UP_AFTER
+    described = called_loans.withColumns({"borrower_name": borrower_name, "is_recent": is_recent})
+    return described.selectExpr(
+        f"coalesce(agent_id, '{UNASSIGNED}') AS agent_id",
         "loan_id",
-        borrower_name.alias("borrower_name"),
+        "borrower_name",
         "dpd_days",
         "overdue_amount",
         "loan_aging_bucket",
-        last_call_at.alias("last_call_at"),
-        F.col("last_call.call_status").alias("last_call_status"),
-        or_else("last_call.call_duration_sec", 0).alias("last_call_duration"),
-        (F.col("loan_status").eqNullSafe("ACTIVE") & is_stale).alias("followup_due"),
-        or_else("calls_today", 0).alias("calls_today"),
+        "last_call.call_start_time AS last_call_at",
+        "last_call.call_status AS last_call_status",
+        "coalesce(last_call.call_duration_sec, 0) AS last_call_duration",
+        "loan_status <=> 'ACTIVE' AND is_recent IS NOT TRUE AS followup_due",
+        "coalesce(calls_today, 0) AS calls_today",
     )
 
 
@@ -158,169 +184,169 @@ def branch_sums(
     payments: DataFrame,
     agents: DataFrame,
     today: date,
-    *,
-    per_payment: bool = False,
+    grain: Grain = ONCE,
 ) -> DataFrame:
     """A branch's totals under a null ``active_agent``, and a row per agent who called today.
 
-    A payment counts once in every branch that ever called its loan.
+    A payment counts once in every branch that ever called its loan. ``presence`` is above 0 for as
+    long as any call stands behind a row.
     """
-    is_today = F.col("call_date") == today
-    of_loan = F.grouping("loan_id") == 0
+    day = F.col("call_date")
+    by_loan, by_agent = ["branch_id", "loan_id"], list(BRANCH_SUMS_KEY)
     counted = (
         with_branch(calls, agents)
-        .withColumn("active_agent", F.when(is_today, F.col("listed_agent")))
-        .groupingSets(
-            [["branch_id", "loan_id"], ["branch_id", "active_agent"]],
-            "branch_id",
-            "loan_id",
-            "active_agent",
-        )
+        .withColumns({"is_today": day == today, "is_stale": day < today - FOLLOW_UP_AFTER})
+        .selectExpr("*", "if(is_today, listed_agent, NULL) AS active_agent")
+        .groupingSets([by_loan, by_agent], *by_loan, "active_agent")
         .agg(
-            of_loan.alias("of_loan"),
+            F.expr("grouping(loan_id) = 0 AS is_by_loan"),
             F.count("*").alias("calls"),
-            F.count_if(is_today).alias("calls_today"),
-            F.count_if(is_today & F.col("call_success_flag")).alias("successes_today"),
-            total("call_duration_sec", is_today).alias("seconds_today"),
-            F.count_if(F.col("call_date") < today - FOLLOW_UP_AFTER).alias("stale_calls"),
+            count_where("is_today").alias("calls_today"),
+            count_where("is_today AND call_success_flag").alias("successes_today"),
+            total("call_duration_sec", where="is_today").alias("seconds_today"),
+            count_where("is_stale").alias("stale_calls"),
         )
     )
-    paid = (_paid_per_loan if per_payment else _paid_today)(payments, today)
-    book = loans.select("loan_id", "loan_status").join(paid, "loan_id", "left")
-    weight = F.when(F.col("of_loan"), _weight(per_payment))
+    paid = _paid_today(payments, today) if grain is ONCE else _paid_ever(payments, today)
+    known_loans = loans.select("loan_id", "loan_status").join(paid, "loan_id", "left")
     return (
-        lookup(counted, book, "loan_id")
+        lookup(counted, known_loans, "loan_id")
         .groupBy(*BRANCH_SUMS_KEY)
         .agg(
-            total("calls").alias("calls"),
-            total(F.col("calls_today") * weight).alias("calls_today"),
-            total(F.col("successes_today") * weight).alias("successes_today"),
-            total(F.col("seconds_today") * weight).alias("seconds_today"),
-            total(F.col("stale_calls") * weight, F.col("loan_status") == "ACTIVE").alias("stale"),
-            _amount(F.col("paid_today") * (F.col("calls") if per_payment else 1), per_payment).alias(
-                "collected"
-            ),
+            total("calls").alias("presence"),
+            grain.count("calls_today", where="is_by_loan").alias("calls_today"),
+            grain.count("successes_today", where="is_by_loan").alias("successes_today"),
+            grain.count("seconds_today", where="is_by_loan").alias("seconds_today"),
+            grain.count("stale_calls", where="loan_status = 'ACTIVE'").alias("followups"),
+            grain.collected("paid_today").alias("collected"),
         )
     )
 
 
 def branch_summary(sums: DataFrame, today: date) -> DataFrame:
-    """Today's activity per branch. No targets are agreed upstream, so both target columns are 0."""
+    """Today's activity per branch. Both target columns are 0 until targets are filled in."""
     amount_type = sums.schema["collected"].dataType
     return sums.groupBy("branch_id").agg(
         F.lit(today).alias("report_date"),
         F.count("active_agent").alias("agents_active_today"),
-        total("calls_today").alias("total_calls_made"),
-        total("successes_today").alias("calls_successful"),
-        total("collected").cast(amount_type).alias("collection_today"),
+        F.sum("calls_today").alias("total_calls_made"),
+        F.sum("successes_today").alias("calls_successful"),
+        F.sum("collected").cast(amount_type).alias("collection_today"),
         F.lit(0).cast(amount_type).alias("collection_target"),
         F.lit(0.0).alias("target_achievement_pct"),
-        ratio(F.sum("seconds_today"), F.sum("calls_today")).alias("avg_call_duration"),
-        total("stale").alias("followups_pending"),
+        ratio("sum(seconds_today)", "sum(calls_today)").alias("avg_call_duration"),
+        F.sum("followups").alias("followups_pending"),
     )
 
 
+def branch_call_days(calls: DataFrame, agents: DataFrame, today: date) -> DataFrame:
+    """The dated calls up to today, narrowed to what :func:`branch_history` reads."""
+    dated = with_branch(calls.filter(F.col("call_date") <= today), agents)
+    return dated.select("branch_id", "listed_agent", "loan_id", "call_date", "call_success_flag")
+
+
 def branch_history(
-    calls: DataFrame, loans: DataFrame, payments: DataFrame, agents: DataFrame, clock: Clock
+    call_days: DataFrame, loans: DataFrame, payments: DataFrame, clock: Clock
 ) -> DataFrame:
-    """The branch summary for every day of the reporting period since the branch's first call."""
-    dated = with_branch(calls.filter(F.col("call_date") <= clock.today), agents)
-    known = lookup(
-        dated.groupBy("branch_id", "loan_id", "call_date").count(),
-        loans.select("loan_id", "loan_status"),
-        "loan_id",
-        "inner",
-    )
+    """The branch summary for every day of the reporting period since the branch's first call.
 
-    activity = dated.groupBy("branch_id", F.col("call_date").alias("report_date")).agg(
+    ``call_days`` is read three times, so it should be a stored :func:`branch_call_days`.
+    """
+    activity = call_days.groupBy("branch_id", F.col("call_date").alias("report_date")).agg(
         F.count_distinct("listed_agent").alias("agents"),
         F.count("*").alias("calls"),
         F.count_if("call_success_flag").alias("successes"),
     )
-    first_day = F.greatest(F.min("report_date"), F.lit(clock.period_start))
-    calendar = (
-        activity.groupBy("branch_id")
-        .agg(F.sequence(first_day, F.lit(clock.today)).alias("days"))
-        .select("branch_id", F.explode("days").alias("report_date"))
+    active_loans = loans.filter("loan_status = 'ACTIVE'").select("loan_id")
+    stale_from = F.date_add("call_date", FOLLOW_UP_AFTER.days + 1).alias("report_date")
+    turning_stale = lookup(
+        call_days.groupBy("branch_id", "loan_id", stale_from).agg(F.count("*").alias("stale")),
+        active_loans,
+        "loan_id",
+        "inner",
     )
-    turning_stale = known.filter("loan_status = 'ACTIVE'").select(
-        "branch_id",
-        F.date_add("call_date", FOLLOW_UP_AFTER.days + 1).alias("report_date"),
-        F.col("count").alias("turned_stale"),
+    receipts = (
+        payments.filter(F.col("payment_date").between(clock.period_start, clock.today))
+        .groupBy("loan_id", F.col("payment_date").alias("report_date"))
+        .agg(F.sum("amount").alias("paid"))
+        .join(loans.select("loan_id"), "loan_id")
     )
-    first_calls = known.groupBy("branch_id", "loan_id").agg(F.min("call_date").alias("first_call"))
+    credited = to_calling_branches(receipts, call_days).filter("first_call <= report_date")
 
     so_far = Window.partitionBy("branch_id").orderBy("report_date")
-    return (
-        union_all([calendar, activity, turning_stale, _credited(first_calls, payments, clock)])
+    eventful_days = (
+        union_all([activity, turning_stale, credited])
+        .filter(F.col("report_date") <= clock.today)
         .groupBy("branch_id", "report_date")
-        .agg(
-            total("agents").alias("agents_active"),
-            total("calls").alias("total_calls_made"),
-            total("successes").alias("calls_successful"),
-            money_total("paid").alias("collection_amount"),
-            total("turned_stale").alias("followups_pending"),
+        .agg(*(total(name).alias(name) for name in ("agents", "calls", "successes", "paid", "stale")))
+        .withColumns(
+            {
+                "followups_pending": F.sum("stale").over(so_far),
+                "first_day": F.greatest("report_date", F.lit(clock.period_start)),
+                "last_day": or_else(F.lead("report_date").over(so_far) - 1, clock.today),
+            }
+        )
+    )
+    # Each eventful day also stands for the quiet days after it, which only keep its follow-ups.
+    return (
+        eventful_days.filter("first_day <= last_day")
+        .selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
+        .selectExpr(
+            "branch_id",
+            "day AS report_date",
+            "if(day = report_date, agents, 0) AS agents_active",
+            "if(day = report_date, calls, 0) AS total_calls_made",
+            "if(day = report_date, successes, 0) AS calls_successful",
+            f"CAST(if(day = report_date, paid, 0) AS {MONEY_TOTAL}) AS collection_amount",
+            "followups_pending",
         )
-        .withColumn("followups_pending", F.sum("followups_pending").over(so_far))
-        .filter(F.col("report_date").between(clock.period_start, clock.today))
     )
 
 
-def _credited(first_calls: DataFrame, payments: DataFrame, clock: Clock) -> DataFrame:
-    """Each loan's daily receipts, once for every branch that had called the loan by then."""
-    # A loan's list has at most one entry per day of the reporting period.
-    receipts = (
-        payments.filter(F.col("payment_date").between(clock.period_start, clock.today))
-        .groupBy("loan_id", F.col("payment_date").alias("report_date"))
-        .agg(F.sum("amount").alias("paid"))
-        .groupBy("loan_id")
-        .agg(F.collect_list(F.struct("report_date", "paid")).alias("days"))
-    )
-    return (
-        lookup(first_calls, receipts, "loan_id", "inner")
-        .select("branch_id", "first_call", F.inline("days"))
-        .filter("report_date >= first_call")
-        .drop("first_call")
+def to_calling_branches(loan_days: DataFrame, call_days: DataFrame) -> DataFrame:
+    """Repeat a loan's daily rows for each branch that called it, with that ``first_call`` date.
+
+    ``loan_days`` has at most one row per loan and day of the reporting period, which bounds the
+    list that each loan's days travel in.
+    """
+    day = F.struct(*loan_days.drop("loan_id").columns)
+    days = loan_days.groupBy("loan_id").agg(F.collect_list(day).alias("days"))
+    first_calls = call_days.groupBy("branch_id", "loan_id").agg(F.min("call_date").alias("first_call"))
+    return lookup(first_calls, days, "loan_id", "inner").select(
+        "branch_id", "first_call", F.inline("days")
     )
 
 
 def scorecard_sums(
-    calls: DataFrame,
-    payments: DataFrame,
-    loans: DataFrame | None = None,
-    *,
-    per_payment: bool = False,
+    calls: DataFrame, payments: DataFrame, loans: DataFrame | None = None, grain: Grain = ONCE
 ) -> DataFrame:
     """Work per agent and day. Each agent who called a loan is credited with that day's payments.
 
     ``loans_resolved`` is given only if ``loans`` is.
     """
-    seconds = F.col("call_duration_sec")
     worked = calls.groupBy("agent_id", F.col("call_date").alias("report_date"), "loan_id").agg(
         F.count("*").alias("calls"),
-        F.count_if(F.col("call_status") == "COMPLETED").alias("completed"),
-        F.count_if(seconds > 0).alias("timed"),
-        F.sum(seconds).alias("seconds"),
+        count_where("call_status = 'COMPLETED'").alias("completed"),
+        count_where("call_duration_sec > 0").alias("timed"),
+        F.sum("call_duration_sec").alias("seconds"),
     )
     daily = payments.groupBy("loan_id", F.col("payment_date").alias("report_date"))
     worked = lookup(worked, daily.agg(F.sum("amount").alias("paid")), ["loan_id", "report_date"])
-    if per_payment:
+    if grain is not ONCE:
         counts = payments.groupBy("loan_id").agg(F.count("*").alias("payment_count"))
         worked = lookup(worked, counts, "loan_id")
 
-    weight = _weight(per_payment)
-    repeats = F.col("calls") if per_payment else F.lit(1)
     measures = [
-        total(F.col("calls") * weight).alias("total_calls"),
-        total(F.col("completed") * weight).alias("calls_completed"),
-        total(F.col("timed") * weight).alias("timed_calls"),
-        total(F.col("seconds") * weight).alias("talk_seconds"),
-        _amount(F.col("paid") * repeats, per_payment).alias("amount_collected"),
+        grain.count("calls").alias("total_calls"),
+        grain.count("completed").alias("calls_completed"),
+        grain.count("timed").alias("timed_calls"),
+        grain.count("seconds").alias("talk_seconds"),
+        grain.collected("paid").alias("amount_collected"),
     ]
     if loans is not None:
         closed = loans.filter("loan_status = 'CLOSED'").selectExpr("loan_id", "true AS is_closed")
         worked = lookup(worked, closed, "loan_id")
-        measures.append(total(repeats * weight, F.col("is_closed")).alias("loans_resolved"))
+        measures.append(grain.count(grain.payment_weight, "is_closed").alias("loans_resolved"))
     return worked.groupBy(*SCORECARD_KEY).agg(*measures)
 
 
@@ -331,7 +357,7 @@ def scorecard(sums: DataFrame) -> DataFrame:
         "total_calls",
         "calls_completed",
         percent("calls_completed", "total_calls").alias("call_success_rate"),
-        (F.col("talk_seconds") / 60).alias("total_talk_time_min"),
+        F.expr("talk_seconds / 60 AS total_talk_time_min"),
         ratio("talk_seconds", "timed_calls").alias("avg_call_duration_sec"),
         *(name for name in ("amount_collected", "loans_resolved") if name in sums.columns),
     )

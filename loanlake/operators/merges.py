@@ -16,32 +16,30 @@ def upserted_rows(
     changes: DataFrame,
     key: str,
     order: Column,
-    supplied: Mapping[str, Column],
+    supplied: Mapping[tuple[str, ...], Column],
 ) -> DataFrame:
     """The new state of every key in ``changes``, as if they were applied one by one in ``order``.
 
-    ``supplied`` says, per column, which changes carry it. A supplied value replaces the stored
-    one even if it is null, and a column that no change supplies is kept. A change's ``updated_at``
-    always applies, and the first one becomes the ``created_at`` of a new key.
+    ``supplied`` says which changes carry each group of columns. A supplied value replaces the
+    stored one even if it is null, and a column that no change supplies is kept. The ``updated_at``
+    of its first change becomes the ``created_at`` of a new key.
 
     The changes are folded by aggregation, so a key that is changed very often is reduced before
     the shuffle.
     """
-    supplied = {**supplied, "updated_at": F.lit(True)}
-    # The struct tells a supplied null from no value at all.
+    groups = {f"_supplied_{number}": names for number, names in enumerate(supplied)}
     last_values = (
-        F.max_by(F.struct(name), F.when(carried, order)).alias(f"_new_{name}")
-        for name, carried in supplied.items()
+        F.max_by(F.struct(*names), F.when(supplied[names], order)).alias(group)
+        for group, names in groups.items()
     )
     folded = changes.groupBy(key).agg(F.min("updated_at").alias("_first_change"), *last_values)
-
-    def merged(name: str) -> Column:
-        new = F.col(f"_new_{name}")
-        return F.when(new.isNotNull(), new[name]).otherwise(F.col(name))
-
-    values = {name: merged(name) for name in supplied}
-    values["created_at"] = F.coalesce("created_at", "_first_change")
-    return folded.join(stored, key, "left").withColumns(values).select(*stored.columns)
+    merged = {
+        name: F.expr(f"if({group} IS NULL, `{name}`, {group}.`{name}`)")
+        for group, names in groups.items()
+        for name in names
+    }
+    merged["created_at"] = F.coalesce("created_at", "_first_change")
+    return folded.join(stored, key, "left").withColumns(merged).drop("_first_change", *groups)
 
 
 def absent_keys(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:

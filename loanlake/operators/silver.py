@@ -60,13 +60,14 @@ def aged(loans: DataFrame, today: date | Column) -> DataFrame:
 
 def typed_payments(raw: DataFrame) -> DataFrame:
     """Payments with one of four statuses. The gateway's verdict beats the lender's own."""
+    statuses = [name for name in ("gateway_status", "payment_status", "status") if name in raw.columns]
     reported = raw.select(
         "payment_id",
         *_texts("loan_id", "customer_id", "transaction_id"),
         *_amounts("amount"),
         iso_date("payment_date").alias("payment_date"),
         *_codes("payment_method"),
-        F.coalesce(code("gateway_status"), code("status")).alias("payment_status"),
+        F.coalesce(*map(code, statuses)).alias("payment_status"),
         LOADED_AT,
     )
     return reported.withColumn("payment_status", lending.payment_status(F.col("payment_status")))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import PERIOD_END, Clock
 from loanlake.operators import marts
+from loanlake.operators.marts import ONCE, PER_PAIR, Grain
 from loanlake.plans.publishing import Facts, export_branch_summary, mart_row_counts, write_marts
+from loanlake.scratch import materialize
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
@@ -31,11 +33,9 @@ def _payments(book: Book, statuses: Sequence[str] | None) -> DataFrame:
     return book.payments.filter(F.col("payment_status").isin(list(statuses)))
 
 
-def _branch_summary(book: Book, payments: DataFrame, *, per_payment: bool = False) -> DataFrame:
+def _branch_summary(book: Book, payments: DataFrame, grain: Grain = ONCE) -> DataFrame:
     today = book.clock.today
-    sums = marts.branch_sums(
-        book.calls, book.loans, payments, book.agents, today, per_payment=per_payment
-    )
+    sums = marts.branch_sums(book.calls, book.loans, payments, book.agents, today, grain)
     return marts.branch_summary(sums, today)
 
 
@@ -47,7 +47,7 @@ def lender_portfolio_summary(
     clock: Clock = PERIOD_END,
     payment_statuses: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store portfolio size, non-performing exposure and today's collections by lender and bucket."""
+    """Store size, non-performing exposure and today's collections per lender and ageing bucket."""
     book = Book(spark, data_dir, clock)
     sums = marts.portfolio_sums(book.loans, _payments(book, payment_statuses), clock.today)
     return _replaced(Lake(spark, lake_dir).portfolio, marts.portfolio(sums))
@@ -57,9 +57,9 @@ def lender_portfolio_all_time(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store the lender mart with the collections of all dates, in total and successful only."""
-    book = Book(spark, data_dir, clock)
+    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
     sums = marts.lifetime_portfolio_sums(book.loans, book.payments, clock.today)
-    table = Lake(spark, lake_dir).table("gold/lender_portfolio_all_time", schemas.LIFETIME_PORTFOLIO)
+    table = lake.table("gold/lender_portfolio_all_time", schemas.LIFETIME_PORTFOLIO)
     return _replaced(table, marts.portfolio(sums))
 
 
@@ -102,9 +102,10 @@ def branch_summary_backfill(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each branch's figures for every day of the reporting period, quiet days included."""
-    book = Book(spark, data_dir, clock)
-    table = Lake(spark, lake_dir).dated("gold/branch_history", schemas.BRANCH_HISTORY, ["branch_id"])
-    table.replace_dates(marts.branch_history(book.calls, book.loans, book.payments, book.agents, clock))
+    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    call_days = materialize(marts.branch_call_days(book.calls, book.agents, clock.today), "calls")
+    table = lake.dated("gold/branch_history", schemas.BRANCH_HISTORY, ["branch_id"])
+    table.replace_dates(marts.branch_history(call_days, book.loans, book.payments, clock))
     return table.read().filter(F.col("report_date").between(clock.period_start, clock.today))
 
 
@@ -126,7 +127,7 @@ def lender_portfolio_summary_joined(
 ) -> DataFrame:
     """The lender mart as older reports gave it, counting a loan once per payment."""
     book = Book(spark, data_dir, clock)
-    sums = marts.lifetime_portfolio_sums(book.loans, book.payments, clock.today, per_payment=True)
+    sums = marts.lifetime_portfolio_sums(book.loans, book.payments, clock.today, PER_PAIR)
     mart = marts.portfolio(sums).drop("total_collected_success")
     return mart.select(*mart.drop("total_collected").columns, "total_collected")
 
@@ -136,13 +137,13 @@ def manager_branch_summary_joined(
 ) -> DataFrame:
     """The branch mart as older reports gave it, counting every pair of call and payment."""
     book = Book(spark, data_dir, clock)
-    return _branch_summary(book, book.payments, per_payment=True)
+    return _branch_summary(book, book.payments, PER_PAIR)
 
 
 def hr_agent_performance_daily_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily scorecard as older reports gave it, counting every pair of call and payment."""
     book = Book(spark, data_dir)
-    sums = marts.scorecard_sums(book.calls, book.payments, book.loans, per_payment=True)
+    sums = marts.scorecard_sums(book.calls, book.payments, book.loans, PER_PAIR)
     return marts.scorecard(sums)
 
 
@@ -167,6 +168,17 @@ def gold_rebuild(
     return mart_row_counts(lake).select("mart", F.lit(passed).alias("gate_passed"), "row_count")
 
 
+def gold_row_counts(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
+) -> DataFrame:
+    """A health check: the rows in each of the lake's marts. Without a lake, they are built first."""
+    lake = Lake(spark, lake_dir)
+    if not lake_dir:
+        book = Book(spark, data_dir, clock)
+        write_marts(lake, Facts.cleaned(book), book)
+    return mart_row_counts(lake)
+
+
 def gold_json_export(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:

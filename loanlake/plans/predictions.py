@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loanlake.analytics.portfolio import month_end_snapshots, owing_instalments
 from loanlake.clock import PERIOD_END, Clock, month_start
 from loanlake.models import risks, segments, targets, topics
-from loanlake.operators.marts import branch_history
+from loanlake.operators.marts import branch_call_days, branch_history
+from loanlake.scratch import materialize
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
 
@@ -64,16 +65,18 @@ def branch_collection_targets(
 
     The targets are stored, and filled into this month's rows of the lake's branch summary.
     """
-    book, lake, month = Book(spark, data_dir, clock), Lake(spark, lake_dir), month_start(clock.today)
-    owing = owing_instalments(month_end_snapshots(book.loan_versions, clock), clock.today)
+    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    month, today = month_start(clock.today), clock.today
+    call_days = materialize(branch_call_days(book.calls, book.agents, today), "calls")
+    owing = owing_instalments(month_end_snapshots(book.loan_versions, clock), today)
     daily = targets.daily_targets(
-        branch_history(book.calls, book.loans, book.payments, book.agents, clock),
-        targets.instalments_due(owing, book.calls, book.agents),
+        branch_history(call_days, book.loans, book.payments, clock),
+        targets.instalments_due(owing, call_days),
         month,
     )
     table = lake.table("gold/branch_targets", daily.schema, ["report_date", "branch_id"])
     table.replace(daily)
     if lake.branch_summary.exists:
-        summary = lake.branch_summary.read().filter(F.col("report_date").between(month, clock.today))
+        summary = lake.branch_summary.read().filter(F.col("report_date").between(month, today))
         lake.branch_summary.replace_dates(targets.with_targets(summary, table.read()))
     return table.read()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +34,14 @@ FOREIGN_KEYS = {
 }
 
 
-def _inspect_all(
-    book: Book, inbox: Inbox, admitted: Callable[[Inspection], DataFrame]
-) -> list[Inspection]:
-    """Inspect every feed. An id is known if it is stored, or on a line that ``admitted`` gives."""
+def _inspect_all(book: Book, inbox: Inbox) -> list[Inspection]:
+    """Inspect every feed. An id is known if it is stored, or waiting in a valid file."""
     inspections: dict[str, Inspection] = {}
 
     def known_ids(source: str) -> DataFrame:
         parent = inspections[source]
         stored = book.table(parent.feed.table).select(parent.feed.key)
-        return stored.union(admitted(parent).select(parent.feed.key))
+        return stored.union(parent.judged().accepted_lines.select(parent.feed.key))
 
     for group in parents_first(FEEDS):
         for feed in group:
@@ -59,7 +56,7 @@ def validation_report(
     """Every rule that a waiting file breaks, with a count and the first 25 row numbers."""
     book = Book(spark, data_dir, clock)
     inbox = open_inbox(book, inbox_dir)
-    return findings(_inspect_all(book, inbox, lambda parent: parent.accepted_lines))
+    return findings(_inspect_all(book, inbox))
 
 
 def validation_summary(
@@ -73,7 +70,7 @@ def validation_summary(
     inbox = open_inbox(book, inbox_dir)
     label, is_error = F.concat_ws(":", "rule_name", "column_name"), F.col("severity") == ERROR
     broken = (
-        findings(_inspect_all(book, inbox, lambda parent: parent.accepted_lines))
+        findings(_inspect_all(book, inbox))
         .groupBy("file_id")
         .agg(
             F.concat_ws(";", F.sort_array(F.collect_list(F.when(is_error, label)))).alias("errors"),

@@ -1,11 +1,7 @@
-SELECT mart,
-    (SELECT bool_and(passed) FROM silver_gold_gate WHERE table_name <> 'silver_messages')
-        AS gate_passed,
-    CASE WHEN (SELECT bool_and(passed) FROM silver_gold_gate WHERE table_name <> 'silver_messages')
-         THEN mart_rows ELSE 0 END AS row_count
+SELECT mart, gate_passed, if(gate_passed, row_count, 0) AS row_count
 FROM (
-    SELECT 'lender_portfolio_summary' AS mart, count(*) AS mart_rows FROM lender_portfolio_summary
-    UNION ALL SELECT 'agent_assigned_loans', count(*) FROM agent_assigned_loans
-    UNION ALL SELECT 'manager_branch_summary', count(*) FROM manager_branch_summary
-    UNION ALL SELECT 'hr_agent_performance_daily', count(*) FROM hr_agent_performance_daily
+    SELECT *,
+        (SELECT bool_and(passed) FROM silver_gold_gate WHERE table_name <> 'silver_messages')
+            AS gate_passed
+    FROM gold_row_counts
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,9 +37,9 @@ class Rule:
 
 @dataclass(frozen=True)
 class LineRule(Rule):
-    """A rule that a line breaks by itself. ``is_broken`` takes the value and today's date."""
+    """A rule that a line breaks by itself. ``is_broken`` takes the column's name and today."""
 
-    is_broken: Callable[[Column, date], Column]
+    is_broken: Callable[[str, date], Column]
     severity: str = ERROR
     requires_column: bool = False
 
@@ -69,20 +69,17 @@ class ForeignKeyRule(Rule):
 
 def required(*columns: str) -> list[Rule]:
     """The file must have these columns, and every line must fill them."""
-    return [
-        LineRule("blank", column, lambda value, _: is_blank(value), requires_column=True)
-        for column in columns
-    ]
+    return [LineRule("blank", column, _is_blank, requires_column=True) for column in columns]
 
 
 def recommended(column: str) -> Rule:
     """A blank value is worth a warning, but does not reject the file."""
-    return LineRule("blank", column, lambda value, _: is_blank(value), WARNING)
+    return LineRule("blank", column, _is_blank, WARNING)
 
 
 def required_when(name: str, column: str, status_column: str, status: str) -> Rule:
     """The column must be filled on lines that have a certain status."""
-    return LineRule(name, column, lambda value, _: is_blank(value) & (code(status_column) == status))
+    return LineRule(name, column, lambda it, _: is_blank(it) & (code(status_column) == status))
 
 
 def unique(column: str) -> Rule:
@@ -91,31 +88,35 @@ def unique(column: str) -> Rule:
 
 def positive(column: str) -> Rule:
     """The value must be an amount of at least one cent."""
-    return LineRule("not_positive", column, lambda value, _: or_else(money(value) <= 0, True))
+    return LineRule("not_positive", column, lambda it, _: or_else(money(it) <= 0, True))
 
 
 def in_range(column: str, low: int, high: int, *, optional: bool = False) -> Rule:
     """The value must be a number within the bounds. If optional, only numbers are checked."""
-    return LineRule(
-        "out_of_range",
-        column,
-        lambda value, _: or_else(~number(value).between(low, high), not optional),
-    )
+
+    def is_outside(name: str, _: date) -> Column:
+        return or_else(~number(name).between(low, high), not optional)
+
+    return LineRule("out_of_range", column, is_outside)
 
 
 def past_date(column: str, earliest: date) -> list[Rule]:
     """The value must be a date from ``earliest`` to today; each way of failing is its own rule."""
     return [
-        LineRule("bad_date", column, lambda value, _: iso_date(value).isNull()),
-        LineRule("future", column, lambda value, today: iso_date(value) > today),
-        LineRule("too_old", column, lambda value, _: iso_date(value) < earliest),
+        LineRule("bad_date", column, lambda it, _: iso_date(it).isNull()),
+        LineRule("future", column, lambda it, today: iso_date(it) > today),
+        LineRule("too_old", column, lambda it, _: iso_date(it) < earliest),
     ]
 
 
-def one_of(column: str, codes: Iterable[str]) -> Rule:
-    allowed = tuple(codes)
-    return LineRule("not_allowed", column, lambda value, _: or_else(~code(value).isin(*allowed), True))
+def one_of(column: str, codes: Sequence[str]) -> Rule:
+    """The value must be one of the codes, in any case and with any padding."""
+    return LineRule("not_allowed", column, lambda it, _: or_else(~code(it).isin(*codes), True))
 
 
 def foreign_key(name: str, column: str, parent: str) -> Rule:
     return ForeignKeyRule(name, column, parent)
+
+
+def _is_blank(name: str, _: date) -> Column:
+    return is_blank(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +40,23 @@ class Verdict:
         return "failed" if self.errors else "partial" if self.warnings else "success"
 
 
+@dataclass(frozen=True)
+class JudgedFiles:
+    """Some files of one feed, with their verdicts and all their lines."""
+
+    feed: Feed
+    verdicts: Sequence[Verdict]
+    lines: DataFrame
+
+    @property
+    def accepted_files(self) -> list[FeedFile]:
+        return [verdict.file for verdict in self.verdicts if verdict.is_valid]
+
+    @property
+    def accepted_lines(self) -> DataFrame:
+        return self.lines.filter(belongs_to(self.accepted_files))
+
+
 def describe(findings: Mapping[str, int]) -> list[str]:
     return [f"{label} in {n} line(s)" if n else label for label, n in sorted(findings.items())]
 
@@ -65,7 +82,7 @@ class Inspection:
     def _flag(self, today: date, known: KnownIds) -> DataFrame:
         flagged = self.lines.withColumns(
             {
-                flag: self._has(rule.column) & rule.is_broken(F.col(rule.column), today)
+                flag: self._has(rule.column) & rule.is_broken(rule.column, today)
                 for rule, flag in self._flags.items()
                 if isinstance(rule, LineRule)
             }
@@ -81,8 +98,7 @@ class Inspection:
     def _rules(self, severity: str) -> dict[Rule, str]:
         return {rule: flag for rule, flag in self._flags.items() if rule.severity == severity}
 
-    @cached_property
-    def verdicts(self) -> list[Verdict]:
+    def judged(self) -> JudgedFiles:
         """Judge every file in one pass, which returns one row of counts per file."""
         warned = reduce(or_, map(F.col, self._rules(WARNING).values()), F.lit(False))
         counted = self._flagged.groupBy("file_id").agg(
@@ -91,7 +107,8 @@ class Inspection:
             *(F.count_if(flag).alias(flag) for flag in self._flags.values()),
         )
         by_file = {row["file_id"]: row.asDict() for row in counted.collect()}
-        return [self._verdict(file, by_file.get(file.file_id, {})) for file in self.files]
+        verdicts = [self._verdict(file, by_file.get(file.file_id, {})) for file in self.files]
+        return JudgedFiles(self.feed, verdicts, self.lines)
 
     def _verdict(self, file: FeedFile, counts: Mapping[str, int]) -> Verdict:
         def broken(severity: str) -> dict[str, int]:
@@ -102,15 +119,6 @@ class Inspection:
         lines, warned = counts.get("lines", 0), counts.get("warned", 0)
         return Verdict(file, lines, warned, missing | broken(ERROR), broken(WARNING))
 
-    @property
-    def accepted_files(self) -> list[FeedFile]:
-        return [verdict.file for verdict in self.verdicts if verdict.is_valid]
-
-    @property
-    def accepted_lines(self) -> DataFrame:
-        """All lines of the files without an error."""
-        return self.lines.filter(belongs_to(self.accepted_files))
-
     def violations(self) -> DataFrame:
         """One row per line and rule that it breaks."""
         cases = [

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from loanlake.sources.filesystem import Folder
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +38,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             path = f"{shared_folder(spark)}/loanlake-{uuid.uuid4().hex}"
             Folder(spark, path).create(remove_at_exit=True)
             _application_folders[application] = path
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in this block at its end, as an endless stream must."""
+    made: list[str] = []
+    token = _scoped_paths.set(made)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in made:
+            Folder(spark, path).remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

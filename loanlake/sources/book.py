@@ -21,7 +21,9 @@ class Book:
     """Lazy, read-only views of the ``<table>.parquet`` files or folders in ``data_dir``.
 
     The cleaned views hold one typed row per id. They leave out the two silver columns that cost a
-    shuffle, a payment's instalment and a call's attempt number, which few reports need.
+    shuffle, a payment's instalment and a call's attempt number, which few reports need. Where most
+    ids have a single version, text is parsed before versions are compared: the shuffle is narrower,
+    and later filters cannot make Spark parse a value again.
     """
 
     spark: SparkSession
@@ -67,6 +69,7 @@ class Book:
 
     @cached_property
     def loans(self) -> DataFrame:
+        """A loan has many versions, so only the latest is parsed."""
         return silver.aged(silver.typed_loans(self.current("loans_raw")), self.clock.today)
 
     @cached_property
@@ -75,23 +78,19 @@ class Book:
 
     @cached_property
     def payments(self) -> DataFrame:
-        return silver.typed_payments(self.current("payments_raw"))
-
-    @cached_property
-    def payment_versions(self) -> DataFrame:
-        return silver.typed_payments(self.table("payments_raw"))
+        return latest_versions(silver.typed_payments(self.table("payments_raw")), "payment_id")
 
     @cached_property
     def calls(self) -> DataFrame:
-        return silver.typed_calls(self.current("calls_raw"))
+        return latest_versions(silver.typed_calls(self.table("calls_raw")), "call_id")
 
     @cached_property
     def messages(self) -> DataFrame:
-        return silver.typed_messages(self.current("messages_raw"))
+        return latest_versions(silver.typed_messages(self.table("messages_raw")), "message_id")
 
     @cached_property
     def customers(self) -> DataFrame:
-        return silver.typed_customers(self.current("crm_raw"))
+        return latest_versions(self.customer_versions, "customer_id")
 
     @cached_property
     def customer_versions(self) -> DataFrame:

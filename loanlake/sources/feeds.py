@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 
-from loanlake.functions.lending import LOAN_STATUSES
+from loanlake.functions.lending import EARLIEST_DISBURSEMENT, LOAN_STATUSES
 from loanlake.quality import rules
 from loanlake.quality.rules import ForeignKeyRule, Rule
 from loanlake.sources import schemas
 
-EARLIEST_DISBURSEMENT = date(2010, 1, 1)
 LONGEST_CALL_SECONDS = 7200
 
 

@@ -43,14 +43,15 @@ class Folder:
         self._location = self._as_path(path)
         self._system = self._location.getFileSystem(self._settings)
 
-    def _statuses(self) -> list:
-        if not self._system.exists(self._location):
-            return []
-        return list(self._system.listStatus(self._location))
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
 
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
+    def _statuses(self) -> list:
+        return list(self._system.listStatus(self._location)) if self.exists() else []
+
     def names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._statuses())
 
@@ -81,11 +82,15 @@ class Folder:
 
     def create(self, *, remove_at_exit: bool = False) -> None:
         """Make the folder. Only a folder that this call made is ever removed at exit."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             self._system.mkdirs(self._location)
             if remove_at_exit:
                 self._system.deleteOnExit(self._location)
 
+    def remove(self) -> None:
+        """Delete a scratch folder that this run made."""
+        self._system.delete(self._location, True)
+
     def hand_over(self, name: str, target: Folder, new_name: str) -> None:
         """Move a finished entry into another folder, where it appears all at once."""
         target.create()

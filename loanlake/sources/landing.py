@@ -14,12 +14,12 @@ from loanlake.clock import Clock
 from loanlake.functions.parsing import moment
 from loanlake.operators.merges import upserted_rows
 from loanlake.operators.versions import LOADED_AT
-from loanlake.quality.validation import Inspection, Verdict, describe
+from loanlake.quality.validation import Inspection, JudgedFiles, Verdict, describe
 from loanlake.session import concurrently, small_frame
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.feeds import Feed
-from loanlake.sources.inbox import FeedFile, Inbox, belongs_to, having_column, with_origin
+from loanlake.sources.inbox import FeedFile, Inbox, belongs_to, with_origin
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import KeyedTable, Table
 
@@ -93,16 +93,19 @@ def log_verdicts(log: Table, verdicts: Sequence[Verdict], clock: Clock) -> None:
         log.append(small_frame(log.spark, rows, schemas.LOAD_LOG).coalesce(1))
 
 
-def _upsert(table: KeyedTable, inspection: Inspection) -> None:
-    feed, files = inspection.feed, inspection.accepted_files
-    supplied = {name: having_column(feed, files, name) for name in feed.columns[1:]}
+def _upsert(table: KeyedTable, judged: JudgedFiles) -> None:
+    feed, files = judged.feed, judged.accepted_files
+    columns_by_files = {tuple(files): ["source_file", "updated_at"]}
+    for name in feed.columns[1:]:
+        carriers = tuple(file for file in files if name in feed.positions(file.header))
+        columns_by_files.setdefault(carriers, []).append(name)
     edit_time = [moment(feed.edited_at)] if feed.edited_at else []
     changed = upserted_rows(
         table.read(),
-        with_origin(inspection.accepted_lines, files),
+        with_origin(judged.accepted_lines, files),
         feed.key,
         F.struct("updated_at", "file_id", *edit_time, "row_no"),
-        supplied | {"source_file": F.lit(True)},
+        {tuple(names): belongs_to(carriers) for carriers, names in columns_by_files.items()},
     )
     table.merge(changed, delivery_tag(files))
 
@@ -121,20 +124,19 @@ def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> l
         if feed.table:
             tables[feed.source].create_if_absent(opening_rows(book, feed))
 
-    def load(feed: Feed) -> list[Verdict]:
+    def judge(feed: Feed) -> JudgedFiles:
         files = [file for file in waiting if file.source == feed.source]
-        if not files:
-            return []
         known = {name: tables[name].read().select(tables[name].key) for name in feed.parents}
-        inspection = Inspection(inbox, feed, book.clock.today, files=files, known=known)
-        if inspection.accepted_files:
-            _upsert(tables[feed.source], inspection)
-        return inspection.verdicts
+        return Inspection(inbox, feed, book.clock.today, files=files, known=known).judged()
 
-    concurrently(book.spark, [partial(open_table, feed) for feed in feeds])
     verdicts: list[Verdict] = []
+    openings = [partial(open_table, feed) for feed in feeds]
     for group in parents_first(feeds):
-        for outcome in concurrently(book.spark, [partial(load, feed) for feed in group]):
-            verdicts += outcome
+        # The first feeds are judged without any stored table, so tables are opened meanwhile.
+        steps = [*(partial(judge, feed) for feed in group), *openings]
+        judged, openings = concurrently(book.spark, steps)[: len(group)], []
+        accepted = [each for each in judged if each.accepted_files]
+        concurrently(book.spark, [partial(_upsert, tables[e.feed.source], e) for e in accepted])
+        verdicts += [verdict for each in judged for verdict in each.verdicts]
     log_verdicts(lake.load_log, verdicts, book.clock)
     return verdicts

@@ -28,6 +28,7 @@ from loanlake.sources.filesystem import Folder, literal_path
 
 WHOLE, PART = "whole", "part"
 PARTS_BEFORE_REWRITE = 16
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_NAME = re.compile(rf"(\d+)\.({WHOLE}|{PART})(?:\.(.+))?")
 
 
@@ -221,12 +222,11 @@ class DatedTable(Table):
 
     DATE = "report_date"
 
-    def replace_dates(self, rows: DataFrame, emptied: Iterable[date | None] = ()) -> None:
+    def replace_dates(self, rows: DataFrame, emptied: Iterable[date | str | None] = ()) -> None:
         """Replace, all at once, the dates that occur in ``rows`` or ``emptied``."""
         path = self._next_path(PART if self.exists else WHOLE, None)
         for day in emptied:
-            name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-            Folder(self.spark, f"{path}/{self.DATE}={name}").create()
+            Folder(self.spark, f"{path}/{self.DATE}={day or _NULL_PARTITION}").create()
         self._write(rows, path, self.schema)
         self._rewrite_if_fragmented(None)
 

@@ -40,6 +40,8 @@ class BronzeIntake(VersionView):
     deduplication would need either a watermark, which drops late rows, or endless state.
     """
 
+    unread = ()
+
     def __init__(self, book: Book, lake: Lake, source: ChangeSource):
         super().__init__(book, lake)
         self.source = source
@@ -125,8 +127,8 @@ class PaymentFiles(View):
         )
         paths = reader.load(folder.path, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self._load(inbox, [row["path"] for row in batch.collect()], f"batch-{batch_id}")
+        def on_batch(batch: DataFrame, tag: str) -> None:
+            self._load(inbox, [row["path"] for row in batch.collect()], tag)
 
         return self._checkpointed(paths.select("path"), on_batch)
 
@@ -141,24 +143,25 @@ class PaymentFiles(View):
         files = unlogged(self.log, inbox.files(PAYMENTS.source, paths))
         if not files:
             return
-        inspection = Inspection(inbox, PAYMENTS, self.book.clock.today, files=files)
-        if inspection.accepted_files:
-            self._upsert(inspection, tag)
+        judged = Inspection(inbox, PAYMENTS, self.book.clock.today, files=files).judged()
+        if judged.accepted_files:
+            self._upsert(judged, tag)
             self._total()
-        log_verdicts(self.log, inspection.verdicts, self.book.clock)
+        log_verdicts(self.log, judged.verdicts, self.book.clock)
 
-    def _upsert(self, inspection: Inspection, tag: str) -> None:
-        files, values = inspection.accepted_files, PAYMENTS.columns[1:]
+    def _upsert(self, judged: JudgedFiles, tag: str) -> None:
+        files, values = judged.accepted_files, PAYMENTS.columns[1:]
         flags = F.array(*(having_column(PAYMENTS, files, name) for name in values))
-        self.lines.append(with_origin(inspection.accepted_lines, files).withColumn("supplied", flags), tag)
+        accepted = with_origin(judged.accepted_lines, files).withColumn("supplied", flags)
+        self.lines.append(accepted, tag)
 
-        supplied = {name: F.col("supplied")[index] for index, name in enumerate(values)}
+        supplied = {(name,): F.get("supplied", index) for index, name in enumerate(values)}
         folded = upserted_rows(
             empty_frame(self.spark, self.landing.schema),
             having_keys(self.lines.read(), self.lines.rows_tagged(tag).select(PAYMENTS.key)),
             PAYMENTS.key,
             F.struct("updated_at", "file_id", "row_no"),
-            supplied | {"source_file": F.lit(True)},
+            supplied | {("source_file", "updated_at"): F.lit(True)},
         )
         self.landing.merge(folded, tag)
 

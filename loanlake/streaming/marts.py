@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import to_micros
 from loanlake.operators import marts, silver
+from loanlake.operators.joins import having_keys
 from loanlake.operators.merges import negated, summed, without_zeros
 from loanlake.operators.silver_updates import changed_loans, stamped
 from loanlake.session import concurrently
@@ -20,7 +21,7 @@ from loanlake.streaming.inputs import CALLS, LOANS, PAYMENTS
 from loanlake.streaming.runner import Frames, VersionView
 from loanlake.streaming.state import DerivedView
 
-_PAYMENTS = inputs.payments("loan_id", "payment_date", "amount", "payment_status")
+_PAYMENTS = inputs.payments("loan_id", "payment_date", "amount")
 
 
 class SilverLoans(VersionView):
@@ -149,8 +150,7 @@ class DatedMarts(_AdditiveMarts):
             self.lake.scorecard.replace(marts.scorecard(sums.read()))
             return
         touched = _dates(increments)
-        is_touched = F.coalesce(F.col("report_date").isin(*touched - {None}), F.lit(None in touched))
-        current = sums.read(lambda rows: rows.filter(is_touched))
+        current = sums.read(partial(having_keys, keys=increments.select("report_date")))
         self.lake.scorecard.replace_dates(marts.scorecard(current), touched - _dates(current))
 
     def _publish_branches(self, sums: SummedTable, increments: DataFrame | None) -> None:
@@ -158,8 +158,8 @@ class DatedMarts(_AdditiveMarts):
         self.lake.branch_summary.replace_dates(marts.branch_summary(sums.read(), today), [today])
 
 
-def _dates(rows: DataFrame) -> set:
-    return {row["report_date"] for row in rows.select("report_date").distinct().collect()}
+def _dates(rows: DataFrame) -> set[str | None]:
+    return {day for (day,) in rows.selectExpr("string(report_date)").distinct().collect()}
 
 
 class AgentWorklist(DerivedView):

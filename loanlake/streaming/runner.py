@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loanlake.scratch import scratch_scope
 from loanlake.session import cached, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
@@ -57,10 +58,14 @@ class View(ABC):
         return f"streams/{self.name}/{name}"
 
     def _checkpointed(
-        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]
+        self, stream: DataFrame, on_batch: Callable[[DataFrame, str], None]
     ) -> DataStreamWriter:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                on_batch(batch, f"batch-{batch_id}")
+
         checkpoint = self.lake.path(self.own("checkpoint"))
-        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 class VersionView(View):
@@ -71,6 +76,8 @@ class VersionView(View):
     """
 
     inputs: Mapping[str, Callable[[DataFrame], DataFrame]]
+    # Bulky columns that the view never reads, and that a replay therefore need not copy.
+    unread: tuple[str, ...] = ("transcript", "call_end_time", "phone_number", "source_file")
 
     @abstractmethod
     def absorb(self, batch: Frames, tag: str) -> None:
@@ -85,13 +92,13 @@ class VersionView(View):
             rows = prepare(reader.parquet(folder.path, recursiveFileLookup=True))
             streams.append(rows.select(F.struct("*").alias(table)))
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
+        def on_batch(batch: DataFrame, tag: str) -> None:
             frames = {t: batch.filter(f"{t} IS NOT NULL").select(f"{t}.*") for t in self.inputs}
             with cached(batch):
-                self.absorb(frames, f"batch-{batch_id}")
+                self.absorb(frames, tag)
 
         return self._checkpointed(union_all(streams), on_batch)
 
     def replay(self, arrivals_dir: str) -> Iterator[int]:
-        tables = {table: self.book.as_found(table) for table in self.inputs}
+        tables = {table: self.book.as_found(table).drop(*self.unread) for table in self.inputs}
         return replay_tables(tables, self.lake.path(self.own("staging")), arrivals_dir)
