@@ -74,6 +74,6 @@ def score_month(
     hits, tries = past.agg(F.count_if("outcome"), F.count("*")).first()
     if hits in (0, tries):
         return current.select(*cases.columns, F.lit((hits + 1) / (tries + 2)).alias("score"))
-    model = LogisticRegression(regParam=10 / tries, maxIter=30, tol=1e-4).fit(past)
+    model = LogisticRegression(regParam=2 / tries, maxIter=30, tol=1e-4).fit(past)
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(current).select(*cases.columns, chance.alias("score"))

@@ -5,18 +5,27 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanlake.session import cached, concurrently
 
 
-def best_kmeans(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
-    """The tightest of several clusterings of ``features``, as one start may end in a poor one."""
+def best_kmeans(points: DataFrame, clusters: int, restarts: int) -> KMeansModel | None:
+    """The tightest of several clusterings of ``features``, as one start may end in a poor one.
+
+    There are never more clusters than distinct points, and no model if all points are alike.
+    """
     vectors = points.select("features")
-    fits = [
-        partial(KMeans(k=clusters, seed=seed, maxIter=60, tol=1e-2).fit, vectors)
-        for seed in range(restarts)
-    ]
     with cached(vectors):
+        distinct = vectors.agg(F.approx_count_distinct(F.xxhash64(vector_to_array("features"))))
+        clusters = min(clusters, distinct.first()[0])
+        if clusters < 2:
+            return None
+        fits = [
+            partial(KMeans(k=clusters, seed=seed, maxIter=60, tol=1e-2).fit, vectors)
+            for seed in range(restarts)
+        ]
         models = concurrently(points.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost)

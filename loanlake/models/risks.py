@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from loanlake.analytics.portfolio import at_next_month_end
 from loanlake.functions.lending import aging_level, days_past_due, is_missed
 from loanlake.functions.measures import ratio
-from loanlake.models.classifier import (
-    CREDIBLE_CASES,
-    score_month,
-    track_record_features,
-    with_track_record,
-)
+from loanlake.models.classifier import score_month, track_record_features, with_track_record
 from loanlake.operators.joins import lookup
 
 
@@ -41,7 +36,8 @@ def delinquency_scores(
         F.count_if(F.col("payment_status") == "SUCCESS").alias("paid"),
     )
     so_far = Window.partitionBy("loan_id").orderBy("snapshot_date")
-    months_seen = F.count("*").over(so_far) + CREDIBLE_CASES
+    # Monthly averages, not counts: a feature that grows with time would be read as a trend.
+    months_seen = F.count("*").over(so_far)
     unpaid_days = days_past_due(F.col("loan_status"), F.col("due_date"), F.last_day("month"))
     cases = (
         snapshots.join(monthly, ["loan_id", "snapshot_date"], "left")

@@ -44,15 +44,15 @@ def with_segments(borrowers: DataFrame, segments: int) -> DataFrame:
     scales = borrowers.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), F.max(name) > F.min(name)) for name in FEATURES)
     ).first()
-    if not any(varies for _, _, varies in scales):
-        return borrowers.withColumn("segment", F.lit(0))
-
     standardized = (
         (F.col(name) - mean) / spread if varies else F.lit(0.0)
         for name, (mean, spread, varies) in zip(FEATURES, scales)
     )
     points = borrowers.withColumn("features", array_to_vector(F.array(*standardized)))
     model = best_kmeans(points, segments, RESTARTS)
+    if model is None:
+        return borrowers.withColumn("segment", F.lit(0))
+
     arrears = [centre[FEATURES.index("log_dpd")] for centre in model.clusterCenters()]
     ranking = sorted(range(len(arrears)), key=arrears.__getitem__)
     segment = F.array_position(F.lit(ranking), F.col("prediction")) - 1

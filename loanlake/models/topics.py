@@ -7,6 +7,7 @@ appearing in the same calls span one principal direction, even if no two calls a
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     PCA,
     CountVectorizerModel,
@@ -58,39 +59,58 @@ def tag_topics(calls: DataFrame, max_topics: int) -> DataFrame:
         .orderBy(F.desc("count"), "word")
         .take(VOCABULARY_SIZE)
     )
-    if len(uses) > 2:
-        tagged = materialize(_cluster(worded, dict(uses), max_topics), "topics")
-    else:
+    clustered = _cluster(worded, dict(uses), max_topics) if len(uses) > 2 else None
+    if clustered is None:
         tagged = worded.selectExpr("*", "int(NULL) AS topic", "double(NULL) AS fit")
+    else:
+        tagged = materialize(clustered, "topics")
     labelled = lookup(tagged, _keywords(tagged), "topic")
     return labelled.select("call_id", "loan_id", "agent_id", "topic", "keywords", "fit")
 
 
-def _cluster(worded: DataFrame, uses: dict[str, int], max_topics: int) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(list(uses), "words", "present")
+def _embed(worded: DataFrame, uses: dict[str, int], max_topics: int) -> tuple[DataFrame, int]:
+    """Give each call unit ``features`` along the strong directions, and count the themes."""
     rarity = Vectors.dense([count**-0.5 for count in uses.values()])
-    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="unit", outputCol="weighted").transform(
-        Normalizer(inputCol="present", outputCol="unit").transform(counter.transform(worded))
+    weighting = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(list(uses), "words", "present"),
+            Normalizer(inputCol="present", outputCol="unit"),
+            ElementwiseProduct(scalingVec=rarity, inputCol="unit", outputCol="weighted"),
+        ]
     )
-    axes = PCA(k=min(max_topics, len(uses)), inputCol="weighted", outputCol="spectrum").fit(vectors)
+    weighted = weighting.transform(worded)
+    axes = PCA(k=min(max_topics, len(uses)), inputCol="weighted", outputCol="all").fit(weighted)
 
     # Centred data with n themes has n - 1 strong directions, followed by a drop.
-    variances = axes.explainedVariance.toArray()
+    variances = np.nan_to_num(axes.explainedVariance.toArray())
     directions = int(np.argmax(variances[:-1] - variances[1:])) + 1
-    slicer = VectorSlicer(inputCol="spectrum", outputCol="strong", indices=list(range(directions)))
-    points = Normalizer(inputCol="strong", outputCol="features").transform(
-        slicer.transform(axes.transform(vectors))
+    projection = PipelineModel(
+        [
+            axes,
+            VectorSlicer(inputCol="all", outputCol="strong", indices=list(range(directions))),
+            Normalizer(inputCol="strong", outputCol="features"),
+        ]
     )
-    has_words = F.exists(vector_to_array(F.col("features")), lambda value: value != 0)
-    model = best_kmeans(points.filter(has_words), directions + 1, RESTARTS)
+    return projection.transform(weighted), directions + 1
+
 
-    centres = [(centre / (np.linalg.norm(centre) or 1)).tolist() for centre in model.clusterCenters()]
-    centre = F.array(*map(F.lit, centres))[F.col("prediction")]
-    products = F.zip_with(vector_to_array(F.col("features")), centre, lambda a, b: a * b)
+def _cluster(worded: DataFrame, uses: dict[str, int], max_topics: int) -> DataFrame | None:
+    points, themes = _embed(worded, uses, max_topics)
+    coordinates = vector_to_array("features")
+    has_words = F.exists(coordinates, lambda value: value != 0)
+    model = best_kmeans(points.filter(has_words), themes, RESTARTS)
+    if model is None:
+        return None
+
+    centres = (centre / (np.linalg.norm(centre) or 1) for centre in model.clusterCenters())
+    own_centre = F.array(*(F.lit(centre.tolist()) for centre in centres))[F.col("prediction")]
+    cosine = F.aggregate(
+        F.zip_with(coordinates, own_centre, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+    )
     return model.transform(points).select(
         *worded.columns,
         F.when(has_words, F.col("prediction")).alias("topic"),
-        F.when(has_words, F.aggregate(products, F.lit(0.0), lambda a, b: a + b)).alias("fit"),
+        F.when(has_words, cosine).alias("fit"),
     )
 
 

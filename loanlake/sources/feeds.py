@@ -34,6 +34,12 @@ class Feed:
         by_label = {rule.label: rule for rule in (*self.rules, *rules.required(self.key))}
         object.__setattr__(self, "rules", tuple(by_label[label] for label in sorted(by_label)))
 
+    @classmethod
+    def from_header(cls, source: str, header: Sequence[str]) -> Feed:
+        """A feed without rules, keyed by ``id``, by the source's own id or by its first column."""
+        conventional = [name for name in ("id", f"{source.removesuffix('s')}_id") if name in header]
+        return cls(source, [*conventional, *header][0], extra_columns=header)
+
     @property
     def columns(self) -> tuple[str, ...]:
         named = (

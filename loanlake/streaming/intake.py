@@ -15,7 +15,7 @@ from loanlake.operators.joins import having_keys
 from loanlake.operators.merges import upserted_rows
 from loanlake.operators.silver import typed_payments
 from loanlake.operators.versions import LOADED_AT, first_versions
-from loanlake.quality.validation import Inspection
+from loanlake.quality.validation import Inspection, JudgedFiles
 from loanlake.session import empty_frame
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
@@ -28,7 +28,7 @@ from loanlake.sources.lake import Lake
 from loanlake.sources.landing import landing_schema, log_verdicts, unlogged
 from loanlake.sources.tables import Table
 from loanlake.streaming.replay import replay_files
-from loanlake.streaming.runner import Frames, VersionView, View
+from loanlake.streaming.runner import WATCH_OPTIONS, Frames, VersionView, View
 
 FILES_PER_BATCH = 1000
 
@@ -125,7 +125,7 @@ class PaymentFiles(View):
         reader = self.spark.readStream.format("binaryFile").schema(
             "path string, modificationTime timestamp, length bigint, content binary"
         )
-        paths = reader.load(folder.path, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+        paths = reader.load(folder.path, maxFilesPerTrigger=FILES_PER_BATCH, **WATCH_OPTIONS)
 
         def on_batch(batch: DataFrame, tag: str) -> None:
             self._load(inbox, [row["path"] for row in batch.collect()], tag)

@@ -19,6 +19,9 @@ from loanlake.streaming.replay import replay_tables
 
 Frames = Mapping[str, DataFrame]
 
+# By default Spark silently skips a file that is a week older than the newest it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class View(ABC):
     """Stored results with a checkpointed stream that updates them, both kept in one lake."""
@@ -89,7 +92,7 @@ class VersionView(View):
             folder = Folder(self.spark, f"{arrivals_dir}/{table}")
             folder.create()
             reader = self.spark.readStream.schema(schemas.INPUTS[table])
-            rows = prepare(reader.parquet(folder.path, recursiveFileLookup=True))
+            rows = prepare(reader.options(**WATCH_OPTIONS).parquet(folder.path))
             streams.append(rows.select(F.struct("*").alias(table)))
 
         def on_batch(batch: DataFrame, tag: str) -> None:
