@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from loanlake.plain_sql import statement
 from loanlake.sources.schemas import INPUTS
 
 
@@ -21,7 +22,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
     finally:
         connection.close()
 
@@ -63,3 +64,14 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     for ours, theirs in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+
+
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, name: str) -> None:
+    assert_same(actual, run_sql(data_dir, statement(name)))
+
+
+def by_key(result: DataFrame, key: str, *columns: str) -> dict:
+    """The values of one or more columns, by the value of a key column."""
+    rows = rows_of(result.select(key, *columns))
+    assert len({row[0] for row in rows}) == len(rows), f"{key} is not unique"
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
