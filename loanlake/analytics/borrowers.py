@@ -10,7 +10,6 @@ from loanlake.operators.components import connected_components
 from loanlake.operators.joins import lookup
 from loanlake.operators.silver import successful
 from loanlake.scratch import materialize
-from loanlake.session import union_all
 
 PHONE_DIGITS = 10
 
@@ -51,11 +50,14 @@ def overview(
         )
     )
     borrower = F.col("customer_id").alias("borrower_id")
+    profiles = customers.select(borrower, "name", "risk_category")
+    messaged = messages.groupBy(borrower).agg(F.count("*").alias("messages"))
+    reminded = reminders.groupBy(borrower).agg(F.count("*").alias("reminders"))
     return (
-        borrowers.join(customers.select(borrower, "name", "risk_category"), "borrower_id", "left")
-        .join(messages.groupBy(borrower).agg(F.count("*").alias("messages")), "borrower_id", "left")
-        .join(reminders.groupBy(borrower).agg(F.count("*").alias("reminders")), "borrower_id", "left")
-        .select("borrower_id", "name", "risk_category", *borrowers.columns[1:], "messages", "reminders")
+        borrowers.join(profiles, "borrower_id", "left")
+        .join(messaged, "borrower_id", "left")
+        .join(reminded, "borrower_id", "left")
+        .select(*profiles.columns, *borrowers.columns[1:], "messages", "reminders")
         .fillna(0, ["messages", "reminders"])
     )
 
@@ -67,9 +69,8 @@ def shared_contact_links(customers: DataFrame) -> DataFrame:
     """
     digits = F.regexp_replace("phone_number", "[^0-9]", "")
     is_real = (F.length(digits) >= PHONE_DIGITS) & ~digits.endswith("0" * PHONE_DIGITS)
-    details = customers.select(
-        "customer_id", F.posexplode(F.array(F.when(is_real, digits), "email")).alias("kind", "detail")
-    ).filter("detail IS NOT NULL")
+    detail = F.posexplode(F.array(F.when(is_real, digits), "email")).alias("kind", "detail")
+    details = customers.select("customer_id", detail).filter("detail IS NOT NULL")
     shared = (
         details.groupBy("kind", "detail")
         .agg(F.min("customer_id").alias("least_id"), F.count("*").alias("holders"))

@@ -18,7 +18,7 @@ from loanlake.session import union_all
 MICROS_PER_SECOND = 1_000_000
 REDIAL_GAP = timedelta(minutes=30)
 _PLACEHOLDER = r"\{[A-Za-z0-9_]+\}"
-_ATTEMPTS_PER_TASK = 100_000
+_CHUNK_ROWS = 100_000
 
 
 def all_contacts(calls: DataFrame, messages: DataFrame, reminders: DataFrame) -> DataFrame:
@@ -82,43 +82,54 @@ def calling_peaks(calls: DataFrame) -> DataFrame:
     )
 
 
-def attempts_to_contact(calls: DataFrame, loans: DataFrame) -> DataFrame:
-    """Per ageing bucket and attempt number: the loans still being tried, and those reached."""
+def _chases(calls: DataFrame) -> DataFrame:
+    """Per loan: whether it was ``reached``, and the calls made until then, or so far.
+
+    Counting the calls up to the first success gives its attempt number without any sort.
+    """
     place = F.struct(F.isnull("call_start_time").alias("untimed"), "call_start_time", "call_id")
     ordered = calls.select("loan_id", "call_success_flag", place.alias("place"))
-    first_successes = ordered.filter("call_success_flag").groupBy("loan_id").agg(
-        F.min("place").alias("success")
+    first_successes = (
+        ordered.filter("call_success_flag").groupBy("loan_id").agg(F.min("place").alias("success"))
     )
-    # Only the length of each loan's chase matters, and counting it needs no sort.
-    chases = (
+    return (
         lookup(ordered, first_successes, "loan_id")
         .filter("success IS NULL OR place <= success")
         .groupBy("loan_id")
-        .agg(F.count("*").cast("int").alias("length"), F.bool_or("call_success_flag").alias("reached"))
-        .join(loans, "loan_id")
-        .groupBy("loan_aging_bucket", "length")
-        .agg(F.count("*").alias("ended"), F.count_if("reached").alias("reached"))
+        .agg(F.count("*").alias("length"), F.bool_or("call_success_flag").alias("reached"))
     )
+
+
+def attempts_to_contact(calls: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per ageing bucket and attempt number: the loans still being tried, and those reached."""
     # Distinct lengths add up to at most the number of calls, so these windows are tiny.
     bucket = Window.partitionBy("loan_aging_bucket")
     so_far = bucket.orderBy("length")
-    stretches = chases.withColumns(
-        {
-            "first": F.lag("length", 1, 0).over(so_far) + 1,
-            "loans": F.sum("ended").over(bucket),
-            "loans_tried": F.sum("ended").over(bucket.orderBy(F.desc("length"))),
-            "reached_earlier": F.sum("reached").over(so_far) - F.col("reached"),
-        }
+    stretches = (
+        _chases(calls)
+        .join(loans, "loan_id")
+        .groupBy("loan_aging_bucket", "length")
+        .agg(F.count("*").alias("ended"), F.count_if("reached").alias("reached"))
+        .withColumns(
+            {
+                "shorter": F.lag("length", 1, 0).over(so_far),
+                "loans": F.sum("ended").over(bucket),
+                "loans_tried": F.sum("ended").over(bucket.orderBy(F.desc("length"))),
+                "reached_earlier": F.sum("reached").over(so_far) - F.col("reached"),
+            }
+        )
     )
-    chunk_end = F.least(F.col("chunk").cast("bigint") + (_ATTEMPTS_PER_TASK - 1), "length")
-    reached = F.expr("if(attempt_no = length, reached, 0)")
+    # A loan that is never reached can have a very long stretch, so stretches unroll in chunks.
+    chunks = f"explode(sequence(shorter, length - 1, {_CHUNK_ROWS})) AS chunk"
+    attempts = f"explode(sequence(chunk + 1, least(chunk + {_CHUNK_ROWS}, length))) AS attempt"
+    reached = F.expr("if(attempt = length, reached, 0)")
     return (
-        stretches.withColumn("chunk", F.explode(F.sequence("first", "length", F.lit(_ATTEMPTS_PER_TASK))))
+        stretches.selectExpr("*", chunks)
         .repartition(calls.sparkSession.sparkContext.defaultParallelism, "chunk")
-        .withColumn("attempt_no", F.explode(F.sequence("chunk", chunk_end.cast("int"))))
+        .selectExpr("*", attempts)
         .select(
             "loan_aging_bucket",
-            "attempt_no",
+            F.col("attempt").cast("int").alias("attempt_no"),
             "loans_tried",
             reached.alias("loans_reached"),
             percent(reached, "loans_tried").alias("reach_pct"),

@@ -127,12 +127,13 @@ def with_receipts(rows: DataFrame, payments: DataFrame, key: str, day: str, days
         .agg(F.count("*").alias("payments"), money_total("amount").alias("paid"))
     )
     nothing = F.lit(0).cast(MONEY_TOTAL)
+    paid = F.aggregate("nearby.paid", nothing, lambda sum_, more: (sum_ + more).cast(MONEY_TOTAL))
     return (
         with_nearby_days(rows, daily, key, day, 0, days)
         .withColumns(
             {
                 "payments": F.expr("aggregate(nearby.payments, 0L, (sum, more) -> sum + more)"),
-                "amount_paid": F.aggregate("nearby.paid", nothing, lambda a, b: (a + b).cast(MONEY_TOTAL)),
+                "amount_paid": paid,
                 "first_payment_date": F.array_min("nearby.day"),
             }
         )
@@ -183,6 +184,5 @@ def reminder_response(reminders: DataFrame, payments: DataFrame) -> DataFrame:
 def call_conversion(calls: DataFrame, payments: DataFrame) -> DataFrame:
     """Each successful call about a loan, with the money that came in soon after."""
     reached = calls.filter("call_success_flag AND loan_id IS NOT NULL AND call_date IS NOT NULL")
-    return with_receipts(
-        reached.select("call_id", "loan_id", "call_date"), payments, "loan_id", "call_date", RESPONSE_DAYS
-    )
+    dated = reached.select("call_id", "loan_id", "call_date")
+    return with_receipts(dated, payments, "loan_id", "call_date", RESPONSE_DAYS)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.clock import Clock
+from loanlake.clock import Clock, month_start
 from loanlake.functions.lending import AGING_BUCKETS, EARLIEST_DISBURSEMENT
 from loanlake.functions.measures import MONEY_TOTAL, money_total, or_else, percent, total
 from loanlake.functions.parsing import MONEY
@@ -207,22 +207,17 @@ def collection_rates(snapshots: DataFrame, payments: DataFrame, today: date) ->
 
 def instalment_arrears(loans: DataFrame, today: date) -> DataFrame:
     """The due instalments that ``total_paid`` does not cover, when it pays the oldest first."""
-    months_on_book = F.months_between(F.lit(today.replace(day=1)), F.trunc("disbursement_date", "month"))
-    shortfall = F.col("instalment_no") * F.col("emi_amount") - F.col("total_paid")
+    first_month = F.trunc("disbursement_date", "month")
+    months_on_book = F.months_between(F.lit(month_start(today)), first_month).cast("int")
+    first_unpaid = F.expr("greatest(total_paid DIV nullif(emi_amount, 0), 0) + 1")
+    last_due = F.least("tenure_months", months_on_book)
+    unpaid = F.when(first_unpaid <= last_due, F.sequence(first_unpaid.try_cast("int"), last_due))
+    shortfall = F.expr("instalment_no * emi_amount - total_paid")
     due_on = F.add_months("disbursement_date", "instalment_no")
     return (
         loans.filter("NOT loan_status <=> 'CLOSED' AND emi_amount > 0")
         .filter(F.col("disbursement_date") >= EARLIEST_DISBURSEMENT)
-        .withColumns(
-            {
-                "first_unpaid": F.expr("greatest(total_paid DIV nullif(emi_amount, 0), 0) + 1"),
-                "last_due": F.least("tenure_months", months_on_book.cast("int")),
-            }
-        )
-        .withColumn(
-            "instalment_no",
-            F.expr("explode(if(first_unpaid <= last_due, sequence(int(first_unpaid), last_due), NULL))"),
-        )
+        .withColumn("instalment_no", F.explode(unpaid))
         .filter(due_on <= today)
         .select(
             "loan_id",
@@ -243,9 +238,10 @@ def status_history(versions: DataFrame) -> DataFrame:
     counted = timeline.look_back(compared.withColumn("opens", opens), sums={"opened": "opens"})
 
     # A version that opens a period also takes part in the one before, to end it.
+    periods = F.expr("sequence(int(opened), int(opened + opens))")
     inside = F.expr("period_no = opened + opens")
     return (
-        counted.withColumn("period_no", F.expr("explode(sequence(int(opened), int(opened + opens)))"))
+        counted.withColumn("period_no", F.explode(periods))
         .filter("period_no > 0")
         .groupBy("loan_id", "period_no")
         .agg(

@@ -35,8 +35,8 @@ def _filled(name: str) -> str:
 
 
 def _read(name: str, shape: str, data_type: str) -> Column:
-    text = _text(name)
-    return F.expr(f"CASE WHEN {text} RLIKE {_padded(shape)} THEN try_cast({text} AS {data_type}) END")
+    text, pattern = _text(name), _padded(shape)
+    return F.expr(f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({text} AS {data_type}) END")
 
 
 def is_filled(name: str) -> Column:
@@ -55,7 +55,8 @@ def blank_to_null(name: str) -> Column:
 
 def code(name: str) -> Column:
     """A status or category, whatever its case and padding; null if blank."""
-    return F.expr(f"CASE WHEN {_filled(name)} THEN upper(btrim({_text(name)}, '{WHITE_SPACE}')) END")
+    stripped = f"btrim({_text(name)}, '{WHITE_SPACE}')"
+    return F.expr(f"CASE WHEN {_filled(name)} THEN upper({stripped}) END")
 
 
 def number(name: str, data_type: str = "decimal(38,25)") -> Column:

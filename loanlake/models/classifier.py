@@ -34,7 +34,10 @@ def with_track_record(
     hits, tries = (F.sum(name).over(every_month) - F.col(name) for name in ("hits", "tries"))
     record = (
         history.groupBy(entity, "month")
-        .agg(F.count_if(is_past & F.col("outcome")).alias("hits"), F.count_if(is_past).alias("tries"))
+        .agg(
+            F.count_if(is_past & F.col("outcome")).alias("hits"),
+            F.count_if(is_past).alias("tries"),
+        )
         .select(
             entity,
             "month",

@@ -115,7 +115,8 @@ def payment_failure_scores(
     openings = snapshots.selectExpr(
         "loan_id", "snapshot_date + 1 AS month", "loan_aging_bucket", "emi_amount"
     )
-    cases = _with_risk_category(lookup(settled, openings, ["loan_id", "month"]), customers, "customer_id")
+    rated = _with_risk_category(settled, customers, "customer_id")
+    cases = lookup(rated, openings, ["loan_id", "month"])
     sizes = {"amount": F.col("amount"), "instalments": ratio("amount", "emi_amount")}
     scored = score_month(
         with_track_record(cases, settled, "customer_id", month),

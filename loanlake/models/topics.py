@@ -36,7 +36,8 @@ def customer_words(transcript: Column) -> Column:
     """The distinct words of the whole transcript, less the agent's turns, which follow a script."""
     spoken = F.regexp_replace(F.lower(transcript), _AGENT_TURN, " ")
     ignored = " ".join(["customer", *StopWordsRemover.loadDefaultStopWords("english")])
-    return F.array_except(F.regexp_extract_all(spoken, F.lit(_WORD), 0), F.split(F.lit(ignored), " "))
+    words = F.regexp_extract_all(spoken, F.lit(_WORD), 0)
+    return F.array_except(words, F.split(F.lit(ignored), " "))
 
 
 def tag_topics(calls: DataFrame, max_topics: int) -> DataFrame:

@@ -273,12 +273,13 @@ def branch_history(
     )
     credited = to_calling_branches(receipts, call_days).filter("first_call <= report_date")
 
+    measures = ("agents", "calls", "successes", "paid", "stale")
     so_far = Window.partitionBy("branch_id").orderBy("report_date")
     eventful_days = (
         union_all([activity, turning_stale, credited])
         .filter(F.col("report_date") <= clock.today)
         .groupBy("branch_id", "report_date")
-        .agg(*(total(name).alias(name) for name in ("agents", "calls", "successes", "paid", "stale")))
+        .agg(*(total(name).alias(name) for name in measures))
         .withColumns(
             {
                 "followups_pending": F.sum("stale").over(so_far),
@@ -311,10 +312,9 @@ def to_calling_branches(loan_days: DataFrame, call_days: DataFrame) -> DataFrame
     """
     day = F.struct(*loan_days.drop("loan_id").columns)
     days = loan_days.groupBy("loan_id").agg(F.collect_list(day).alias("days"))
-    first_calls = call_days.groupBy("branch_id", "loan_id").agg(F.min("call_date").alias("first_call"))
-    return lookup(first_calls, days, "loan_id", "inner").select(
-        "branch_id", "first_call", F.inline("days")
-    )
+    callers = call_days.groupBy("branch_id", "loan_id").agg(F.min("call_date").alias("first_call"))
+    matched = lookup(callers, days, "loan_id", "inner")
+    return matched.select("branch_id", "first_call", F.inline("days"))
 
 
 def scorecard_sums(

@@ -11,14 +11,16 @@ from loanlake.functions.measures import total
 from loanlake.session import union_all
 
 
-def upserted_rows(
+def upserted(
     stored: DataFrame,
     changes: DataFrame,
     key: str,
     order: Column,
     supplied: Mapping[tuple[str, ...], Column],
+    *,
+    changed_only: bool = False,
 ) -> DataFrame:
-    """The new state of every key in ``changes``, as if they were applied one by one in ``order``.
+    """The stored rows after ``changes``, as if those were applied one by one in ``order``.
 
     ``supplied`` says which changes carry each group of columns. A supplied value replaces the
     stored one even if it is null, and a column that no change supplies is kept. The ``updated_at``
@@ -39,7 +41,8 @@ def upserted_rows(
         for name in names
     }
     merged["created_at"] = F.coalesce("created_at", "_first_change")
-    return folded.join(stored, key, "left").withColumns(merged).drop("_first_change", *groups)
+    joined = folded.join(stored, key, "left" if changed_only else "full")
+    return joined.withColumns(merged).drop("_first_change", *groups)
 
 
 def absent_keys(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:

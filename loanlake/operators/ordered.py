@@ -99,7 +99,8 @@ def as_of(events: DataFrame, states: DataFrame, key: str, at: str, event_id: str
     Both frames have the columns ``key`` and ``at``. They are interleaved on one timeline rather
     than joined, so events never pair with all the states of their key.
     """
-    tagged = states.distinct().select(key, at, F.struct(at, *states.drop(key, at).columns).alias("_state"))
+    state = F.struct(at, *states.drop(key, at).columns)
+    tagged = states.distinct().select(key, at, state.alias("_state"))
     merged = Timeline([key], [at, F.asc_nulls_first(event_id)]).scan(
         events.unionByName(tagged, allowMissingColumns=True), maxima={"state": "_state"}
     )

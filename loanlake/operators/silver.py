@@ -18,6 +18,8 @@ from loanlake.operators.joins import lookup
 from loanlake.operators.ordered import Timeline
 from loanlake.operators.versions import LOADED_AT
 
+_PAYMENT_STATUS_COLUMNS = ("gateway_status", "payment_status", "status")
+
 
 def _texts(*names: str) -> list[Column]:
     return [blank_to_null(name).alias(name) for name in names]
@@ -60,7 +62,7 @@ def aged(loans: DataFrame, today: date | Column) -> DataFrame:
 
 def typed_payments(raw: DataFrame) -> DataFrame:
     """Payments with one of four statuses. The gateway's verdict beats the lender's own."""
-    statuses = [name for name in ("gateway_status", "payment_status", "status") if name in raw.columns]
+    statuses = [name for name in _PAYMENT_STATUS_COLUMNS if name in raw.columns]
     reported = raw.select(
         "payment_id",
         *_texts("loan_id", "customer_id", "transaction_id"),
@@ -162,7 +164,7 @@ def typed_agents(raw: DataFrame) -> DataFrame:
 def with_branch(calls: DataFrame, agents: DataFrame) -> DataFrame:
     """Add ``branch_id``, 'unknown' if there is none, and ``listed_agent``, null if unlisted."""
     roster = agents.selectExpr("agent_id", "agent_id AS listed_agent", "branch_id")
-    return lookup(calls, roster, "agent_id").withColumn("branch_id", or_else("branch_id", "unknown"))
+    return lookup(calls, roster, "agent_id").fillna("unknown", ["branch_id"])
 
 
 def successful(payments: DataFrame) -> DataFrame:

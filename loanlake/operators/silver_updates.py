@@ -29,8 +29,9 @@ def changed_loans(stored: DataFrame, versions: DataFrame, today: date) -> DataFr
 
 def changed_payments(stored: DataFrame, versions: DataFrame, loans: DataFrame) -> DataFrame:
     """Payments with a newer version, and payments whose loan now has another instalment."""
-    candidates = union_all([newer_versions(stored, versions, "payment_id"), stored])
-    priced = silver.with_instalments(candidates.withColumnRenamed("emi_amount", "stored_emi"), loans)
+    newer = newer_versions(stored, versions, "payment_id")
+    candidates = union_all([newer, stored.withColumnRenamed("emi_amount", "stored_emi")])
+    priced = silver.with_instalments(candidates, loans)
     changed = priced.filter("NOT emi_amount <=> stored_emi").drop("stored_emi")
     return latest_versions(changed, "payment_id")
 

@@ -69,8 +69,7 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement that gives the named result for the default clock."""
-    tables = ",\n".join(
-        f"{table} AS MATERIALIZED (\n{_bodies()[table]}\n)" for table in _with_dependencies(name, [])
-    )
+    needed = _with_dependencies(name, [])
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{_bodies()[table]}\n)" for table in needed)
     expanded = re.sub(r"@(\w+)\(([^()]+)\)", lambda use: READERS[use[1]].format(use[2]), tables)
     return f"WITH {expanded}\nSELECT * FROM {name}"

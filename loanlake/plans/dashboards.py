@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import PERIOD_END, Clock
 from loanlake.operators import dashboards, marts
+from loanlake.scratch import materialize
 from loanlake.session import small_frame
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
@@ -142,7 +143,9 @@ def agent_worklist(
 ) -> DataFrame:
     """The loans whose last call ended with a given status, beside each agent's totals."""
     worklist = _only(_worklist(Book(spark, data_dir, clock), lake_dir), agent_id=agent_id)
-    return dashboards.with_worklist_totals(dashboards.with_last_status(worklist, status))
+    chosen = dashboards.with_last_status(worklist, status)
+    # The rows are read twice, so they are stored unless they already come from the mart.
+    return dashboards.with_worklist_totals(chosen if lake_dir else materialize(chosen, "worklist"))
 
 
 def agent_worklist_totals(

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import PERIOD_END, Clock, from_micros
 from loanlake.functions.measures import money_total, total
-from loanlake.operators.silver import with_attempt_numbers, with_instalments
-from loanlake.operators.silver_updates import stamped
 from loanlake.operators.versions import LOADED_AT
-from loanlake.plans.publishing import Facts, write_marts
+from loanlake.plans.publishing import Facts, rebuild_silver, write_marts
 from loanlake.session import concurrently, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
@@ -21,7 +19,6 @@ from loanlake.sources.csv_folder import open_inbox
 from loanlake.sources.feeds import FEEDS, Feed
 from loanlake.sources.lake import Lake
 from loanlake.sources.landing import landing_table, load_feeds
-from loanlake.sources.tables import PART
 
 # For each mart: whose rows they are, the count to total and the amount to total.
 CONTROL_TOTALS = {
@@ -36,8 +33,7 @@ def _copy_landed_rows(book: Book, lake: Lake, feed: Feed) -> DataFrame:
     """Append the rows that loads have changed to bronze, where they become the latest versions."""
     landing = landing_table(lake, feed)
     bronze = lake.table(f"bronze/landed/{feed.source}", schemas.INPUTS[feed.table])
-    loads = [commit for commit in landing.commits() if commit.kind == PART]
-    loads, tag = bronze.not_yet_taken(loads, "landing")
+    loads, tag = bronze.not_yet_taken(landing, "landing")
     if loads:
         stored = book.table(feed.table).unionByName(bronze.read())
         newest = stored.agg(F.unix_micros(F.max(LOADED_AT))).first()[0]
@@ -46,24 +42,10 @@ def _copy_landed_rows(book: Book, lake: Lake, feed: Feed) -> DataFrame:
             landing.rows_of([load]).withColumn(LOADED_AT, F.lit(first_stamp + index * STAMP_STEP))
             for index, load in enumerate(loads)
         )
-        bronze.append(union_all(versions), tag)
+        bronze.append(union_all(versions).filter("file_id IS NOT NULL"), tag)
     return bronze.read()
 
 
-def _write_silver(book: Book, lake: Lake) -> None:
-    builders = [
-        (lake.silver_calls, lambda: with_attempt_numbers(book.calls)),
-        (lake.silver_payments, lambda: with_instalments(book.payments, book.loans)),
-        (lake.silver_loans, lambda: book.loans),
-        (lake.silver_messages, lambda: book.messages),
-    ]
-
-    def write(table, build) -> None:
-        table.replace(stamped(build(), book.clock))
-
-    concurrently(book.spark, [partial(write, table, build) for table, build in builders])
-
-
 def _control_totals(lake: Lake) -> DataFrame:
     return union_all(
         lake.marts[mart]
@@ -98,6 +80,6 @@ def feeds_to_marts(
     appended = concurrently(spark, [partial(_copy_landed_rows, book, lake, f) for f in versioned])
     book = book.with_appended({feed.table: rows for feed, rows in zip(versioned, appended)})
 
-    _write_silver(book, lake)
+    concurrently(spark, [partial(rebuild_silver, lake, book, name) for name in lake.silver])
     write_marts(lake, Facts.stored(lake), book)
     return _control_totals(lake)

@@ -171,7 +171,7 @@ def gold_rebuild(
 def gold_row_counts(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
-    """A health check: the rows in each of the lake's marts. Without a lake, they are built first."""
+    """A health check: the rows in each stored mart. Without a lake, they are built first."""
     lake = Lake(spark, lake_dir)
     if not lake_dir:
         book = Book(spark, data_dir, clock)

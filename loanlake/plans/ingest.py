@@ -30,7 +30,7 @@ def _landed(book: Book, lake_dir: str | None, inbox_dir: str | None, feed: Feed)
     lake = Lake(book.spark, lake_dir)
     parents = [other for other in FEEDS if other.source in feed.parents]
     load_feeds(book, lake, open_inbox(book, inbox_dir), [*parents, feed])
-    return landing_table(lake, feed).read()
+    return landing_table(lake, feed).read().drop("file_id")
 
 
 def ingest_loans(

@@ -90,7 +90,8 @@ def bronze_compaction(
         account = compaction_account(book.table(name), copy.read(), key)
         return account.select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(concurrently(spark, [partial(compact, name) for name in schemas.BRONZE_TABLES]))
+    compactions = [partial(compact, name) for name in schemas.BRONZE_TABLES]
+    return union_all(concurrently(spark, compactions))
 
 
 def merge_additive(

@@ -1,7 +1,8 @@
-"""Steps that several jobs share when they build the dashboard marts."""
+"""Steps that several jobs share when they build silver tables and dashboard marts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,18 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators import marts
+from loanlake.operators.silver import with_attempt_numbers, with_instalments
+from loanlake.operators.silver_updates import stamped
 from loanlake.quality import audits
 from loanlake.scratch import materialize
 from loanlake.session import concurrently, union_all
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
 
+# How each silver table is built from bronze.
+SILVER_BUILDS: dict[str, Callable[[Book], DataFrame]] = {
+    "silver_loans": lambda book: book.loans,
+    "silver_payments": lambda book: with_instalments(book.payments, book.loans),
+    "silver_calls": lambda book: with_attempt_numbers(book.calls),
+    "silver_messages": lambda book: book.messages,
+}
+
 # The silver columns that the marts read.
 LOAN_FACTS = (
     "loan_id", "borrower_id", "lender_id", "loan_status", "principal_amount", "total_paid",
     "dpd_days", "loan_aging_bucket", "npa_flag", "overdue_amount",
 )
-PAYMENT_FACTS = ("payment_id", "loan_id", "payment_date", "amount", "payment_status")
+PAYMENT_FACTS = ("payment_id", "loan_id", "payment_date", "amount")
 CALL_FACTS = (
     "call_id", "loan_id", "agent_id", "call_start_time", "call_date", "call_duration_sec",
     "call_status", "call_success_flag",
@@ -63,6 +74,13 @@ class Facts:
         return all(table["passed"] for table in report.collect())
 
 
+def rebuild_silver(lake: Lake, book: Book, name: str) -> DataFrame:
+    """Replace a silver table, and read it back without its refresh time."""
+    table = lake.silver[name]
+    table.replace(stamped(SILVER_BUILDS[name](book), book.clock))
+    return table.read().drop("refreshed_at")
+
+
 def write_marts(lake: Lake, facts: Facts, book: Book) -> None:
     """Replace the four marts side by side. The branch summary keeps its earlier dates."""
     loans, payments, calls = facts.loans, facts.payments, facts.calls

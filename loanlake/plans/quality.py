@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.clock import PERIOD_END, Clock
-from loanlake.operators.silver import with_attempt_numbers, with_instalments
+from loanlake.plans.publishing import SILVER_BUILDS
 from loanlake.quality import audits, profiles
-from loanlake.quality.rules import ERROR
+from loanlake.quality.quarantine import split_lines
+from loanlake.quality.rules import ERROR, WARNING
 from loanlake.quality.validation import Inspection, findings
-from loanlake.scratch import materialize
-from loanlake.session import concurrently, union_all
+from loanlake.session import union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.changes import CHANGE_SOURCES, daily_checks, opening_cursors
 from loanlake.sources.csv_folder import open_inbox
-from loanlake.sources.feeds import FEEDS, Feed
-from loanlake.sources.inbox import Inbox, Spool
+from loanlake.sources.feeds import FEEDS, parents_first
+from loanlake.sources.inbox import Inbox
 from loanlake.sources.lake import Lake
-from loanlake.sources.landing import parents_first
 
 # The columns of each table that hold another table's ids.
 FOREIGN_KEYS = {
@@ -68,14 +65,15 @@ def validation_summary(
     """
     book = Book(spark, data_dir, clock)
     inbox = open_inbox(book, inbox_dir)
-    label, is_error = F.concat_ws(":", "rule_name", "column_name"), F.col("severity") == ERROR
+
+    def broken_rules(severity: str) -> Column:
+        label = F.when(F.col("severity") == severity, F.concat_ws(":", "rule_name", "column_name"))
+        return F.concat_ws(";", F.sort_array(F.collect_list(label)))
+
     broken = (
         findings(_inspect_all(book, inbox))
         .groupBy("file_id")
-        .agg(
-            F.concat_ws(";", F.sort_array(F.collect_list(F.when(is_error, label)))).alias("errors"),
-            F.concat_ws(";", F.sort_array(F.collect_list(F.when(~is_error, label)))).alias("warnings"),
-        )
+        .agg(broken_rules(ERROR).alias("errors"), broken_rules(WARNING).alias("warnings"))
     )
     counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", "null_count"))))
     nulls = profiles.missing_values(inbox, FEEDS).groupBy("file_id")
@@ -92,40 +90,10 @@ def validation_summary(
 def feed_quarantine(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
-    """Store the good lines of the spooled files, and quarantine the bad ones with their reasons.
-
-    This is the lenient alternative to rejecting whole files. A loan on a good line counts as
-    known even if its file has bad lines too.
-    """
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
-    spool = Spool(book)
-    sorted_lines: dict[str, DataFrame] = {}
-
-    def sort_lines(feed: Feed) -> None:
-        known = {
-            parent.source: book.table(parent.table)
-            .select(parent.key)
-            .union(sorted_lines[parent.source].filter("reasons = ''").select(parent.key))
-            for parent in FEEDS
-            if parent.source in feed.parents
-        }
-        lines = Inspection(spool, feed, clock.today, known=known).with_reasons()
-        bad_line = F.when(F.col("reasons") != "", F.col("csv_line"))
-        labelled = lines.withColumns({"csv_line": bad_line, "source": F.lit(feed.source)})
-        sorted_lines[feed.source] = materialize(labelled, feed.source)
-
-    def keep_good_lines(feed: Feed) -> None:
-        schema = f"file_id bigint, row_no bigint, {schemas.text_columns(feed.columns)}"
-        good = sorted_lines[feed.source].filter("reasons = ''")
-        lake.table(f"quarantine/kept/{feed.source}", schema).replace(good)
-
-    for group in parents_first(FEEDS):
-        concurrently(spark, [partial(sort_lines, feed) for feed in group])
-    quarantine = lake.table("quarantine/lines", schemas.QUARANTINE)
-    bad = union_all(sorted_lines.values()).filter("reasons != ''")
-    writes = [partial(quarantine.replace, bad), *(partial(keep_good_lines, feed) for feed in FEEDS)]
-    concurrently(spark, writes)
-    return quarantine.read()
+    """Store the good lines of the spooled files, and quarantine the bad ones with their reasons."""
+    lake = Lake(spark, lake_dir)
+    split_lines(Book(spark, data_dir, clock), lake, FEEDS)
+    return lake.quarantine.read()
 
 
 def null_profile(spark: SparkSession, data_dir: str, *, inbox_dir: str | None = None) -> DataFrame:
@@ -168,10 +136,22 @@ def check_extract_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_variance(
-    spark: SparkSession, data_dir: str, *, lookback: int = 7, tolerance_pct: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    lookback: int = 7,
+    tolerance_pct: int = 50,
 ) -> DataFrame:
-    """Warn of loads that are much larger or smaller than their source's recent ones."""
-    log = Book(spark, data_dir).table("ingestion_log")
+    """Warn of loads that are much larger or smaller than their source's recent ones.
+
+    The loads are those of the ingestion log, or with ``lake_dir`` those logged in that lake.
+    """
+    if lake_dir:
+        names = {"file_id": "log_id", "rows_written": "row_count"}
+        log = Lake(spark, lake_dir).load_log.read().withColumnsRenamed(names)
+    else:
+        log = Book(spark, data_dir).table("ingestion_log")
     return audits.volume_warnings(log, lookback, tolerance_pct)
 
 
@@ -179,20 +159,11 @@ def silver_gold_gate(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Whether each silver table, stored or freshly built, has rows and only sound, unique ids."""
-    if lake_dir:
-        lake = Lake(spark, lake_dir)
-        loans, payments = lake.silver_loans.read(), lake.silver_payments.read()
-        calls, messages = lake.silver_calls.read(), lake.silver_messages.read()
-    else:
-        book = Book(spark, data_dir)
-        loans, payments = book.loans, with_instalments(book.payments, book.loans)
-        calls, messages = with_attempt_numbers(book.calls), book.messages
+    book = Book(spark, data_dir)
     return audits.gate(
         {
-            "silver_loans": (loans, "loan_id"),
-            "silver_payments": (payments, "payment_id"),
-            "silver_calls": (calls, "call_id"),
-            "silver_messages": (messages, "message_id"),
+            name: (table.read() if lake_dir else SILVER_BUILDS[name](book), table.key[0])
+            for name, table in Lake(spark, lake_dir).silver.items()
         }
     )
 

@@ -5,46 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.clock import PERIOD_END, Clock
-from loanlake.operators.silver import with_attempt_numbers, with_instalments
-from loanlake.operators.silver_updates import stamped
+from loanlake.plans.publishing import rebuild_silver
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
-from loanlake.sources.tables import Table
-
-
-def _rebuild(table: Table, rows: DataFrame, clock: Clock) -> DataFrame:
-    table.replace(stamped(rows, clock))
-    return table.read().drop("refreshed_at")
 
 
 def silver_loans(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each loan's latest version, typed, with days past due, bucket and open balance."""
-    return _rebuild(Lake(spark, lake_dir).silver_loans, Book(spark, data_dir, clock).loans, clock)
+    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    return rebuild_silver(lake, book, "silver_loans")
 
 
 def silver_payments(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each payment's latest version, with its outcome and its share of the instalment."""
-    book = Book(spark, data_dir, clock)
-    payments = with_instalments(book.payments, book.loans)
-    stored = _rebuild(Lake(spark, lake_dir).silver_payments, payments, clock)
-    return stored.drop("payment_method", "transaction_id")
+    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    return rebuild_silver(lake, book, "silver_payments").drop("payment_method", "transaction_id")
 
 
 def silver_calls(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each call's latest version, with its outcome, hour check and attempt number."""
-    calls = with_attempt_numbers(Book(spark, data_dir, clock).calls)
-    return _rebuild(Lake(spark, lake_dir).silver_calls, calls, clock).drop("call_date")
+    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    return rebuild_silver(lake, book, "silver_calls").drop("call_date")
 
 
 def silver_messages(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each message's latest version, with its delivery status and business-hour check."""
-    messages = Book(spark, data_dir, clock).messages
-    return _rebuild(Lake(spark, lake_dir).silver_messages, messages, clock).drop("delivered_time")
+    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    return rebuild_silver(lake, book, "silver_messages").drop("delivered_time")

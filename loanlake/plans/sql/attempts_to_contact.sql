@@ -6,7 +6,8 @@ FROM (
     FROM (
         SELECT * FROM silver_calls
         QUALIFY coalesce(contact_attempt_seq
-            <= min(contact_attempt_seq) FILTER (call_success_flag) OVER (PARTITION BY loan_id), true)
+            <= min(contact_attempt_seq) FILTER (call_success_flag)
+                OVER (PARTITION BY loan_id), true)
     )
     JOIN silver_loans USING (loan_id)
     GROUP BY 1, 2

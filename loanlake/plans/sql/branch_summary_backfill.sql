@@ -2,7 +2,8 @@ WITH calls AS (
     SELECT c.*, loan_status, l.loan_id AS known_loan
     FROM branch_calls c LEFT JOIN silver_loans l ON l.loan_id = c.loan_id
 ), days AS (
-    SELECT range::DATE AS report_date FROM range(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 DAY)
+    SELECT range::DATE AS report_date
+    FROM range(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 DAY)
 ), credited AS (
     SELECT branch_id, payment_date AS report_date, sum(amount) AS paid
     FROM (SELECT branch_id, known_loan, min(call_date) AS first_call FROM calls GROUP BY 1, 2)

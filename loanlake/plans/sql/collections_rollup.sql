@@ -1,5 +1,6 @@
 SELECT (3 - bit_count(grouping(lender, paid_month, method)))::INTEGER AS detail_level,
-    lender AS lender_id, paid_month AS payment_month, method AS payment_method, count(*) AS payments,
+    lender AS lender_id, paid_month AS payment_month, method AS payment_method,
+    count(*) AS payments,
     coalesce(sum(amount) FILTER (is_paid), 0)::DECIMAL(25,2) AS amount_collected,
     count(DISTINCT loan_id) FILTER (is_paid) AS paying_loans,
     count(*) FILTER (is_paid AND partial_pay_flag) AS partial_payments,

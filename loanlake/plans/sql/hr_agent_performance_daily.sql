@@ -11,7 +11,8 @@ FROM (
     FROM silver_calls
 )
 LEFT JOIN (
-    SELECT loan_id, payment_date AS report_date, sum(amount) AS paid FROM silver_payments GROUP BY 1, 2
+    SELECT loan_id, payment_date AS report_date, sum(amount) AS paid
+    FROM silver_payments GROUP BY 1, 2
 ) USING (loan_id, report_date)
 LEFT JOIN silver_loans USING (loan_id)
 GROUP BY agent_id, report_date

@@ -18,5 +18,6 @@ SELECT
     coalesce(@utc(first_stored), first_at) AS created_at,
     coalesce(last_at, @utc(updated_at)) AS updated_at
 FROM latest_loans
-JOIN (SELECT loan_id, min(updated_at) AS first_stored FROM loans_raw GROUP BY loan_id) USING (loan_id)
+JOIN (SELECT loan_id, min(updated_at) AS first_stored FROM loans_raw GROUP BY loan_id)
+    USING (loan_id)
 FULL JOIN (SELECT * FROM landed_changes WHERE source = 'loans') ON id = loan_id

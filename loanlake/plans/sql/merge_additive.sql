@@ -1,4 +1,5 @@
-SELECT agent_id, date_trunc('month', call_start_time)::DATE AS report_month, count(*) AS total_calls,
+SELECT agent_id, date_trunc('month', call_start_time)::DATE AS report_month,
+    count(*) AS total_calls,
     count(*) FILTER (call_status = 'COMPLETED') AS calls_completed,
     sum(call_duration_sec)::BIGINT AS talk_seconds,
     count(*) FILTER (etl_loaded_at >= TIMESTAMP '2025-06-15') AS calls_added,

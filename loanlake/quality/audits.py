@@ -43,18 +43,11 @@ def orphans(rows: DataFrame, row_id: str, parents: Mapping[str, DataFrame]) -> D
         ids.toDF("missing_id").withColumn("column_name", F.lit(column))
         for column, ids in parents.items()
     )
-    # An anti join would be pushed below the aggregate, where one id can still have most rows.
     return (
         mentions.filter(is_filled("missing_id"))
         .groupBy("column_name", "missing_id")
         .agg(F.count("*").alias("orphan_rows"), F.min(row_id).alias("first_row_id"))
-        .join(
-            existing.distinct().withColumn("is_known", F.lit(True)),
-            ["column_name", "missing_id"],
-            "left",
-        )
-        .filter("is_known IS NULL")
-        .drop("is_known")
+        .join(existing.distinct(), ["column_name", "missing_id"], "left_anti")
     )
 
 

@@ -13,7 +13,8 @@ WITH cells AS (
         CASE WHEN field IN ('loans.principal_amount', 'payments.amount')
             AND coalesce(@money(cell), 0) <= 0 THEN 'not_positive' END,
         CASE WHEN field = 'loans.interest_rate' AND @number(cell) NOT BETWEEN 0 AND 100
-            OR field = 'calls.call_duration_sec' AND coalesce(@number(cell), -1) NOT BETWEEN 0 AND 7200
+            OR field = 'calls.call_duration_sec'
+                AND coalesce(@number(cell), -1) NOT BETWEEN 0 AND 7200
             THEN 'out_of_range' END,
         CASE WHEN field <> 'loans.disbursement_date' THEN NULL
             WHEN @date(cell) IS NULL THEN 'bad_date'

@@ -42,6 +42,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return configure(builder.getOrCreate())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from loanlake.functions.lending import EARLIEST_DISBURSEMENT, LOAN_STATUSES
 from loanlake.quality import rules
@@ -70,6 +71,18 @@ class Feed:
         return [r.column for r in self.rules if r.requires_column and r.column not in present]
 
 
+def parents_first(feeds: Sequence[Feed]) -> Iterator[list[Feed]]:
+    """Groups of feeds that can be handled side by side, each after the feeds it refers to."""
+    by_source = {feed.source: feed for feed in feeds}
+    if absent := {parent for feed in feeds for parent in feed.parents} - set(by_source):
+        raise ValueError(f"these feeds are referred to but not given: {sorted(absent)}")
+    sorter = TopologicalSorter({feed.source: feed.parents for feed in feeds})
+    sorter.prepare()
+    while ready := sorter.get_ready():
+        yield [by_source[source] for source in ready]
+        sorter.done(*ready)
+
+
 LOANS = Feed(
     "loans",
     "loan_id",

@@ -42,6 +42,10 @@ class Lake:
     def load_log(self) -> Table:
         return self.table("control/load_log", schemas.LOAD_LOG)
 
+    @cached_property
+    def quarantine(self) -> Table:
+        return self.table("quarantine/lines", schemas.QUARANTINE)
+
     @cached_property
     def silver_loans(self) -> KeyedTable:
         return self.keyed("silver/loans", schemas.SILVER_LOANS, ["loan_id"])
@@ -61,6 +65,16 @@ class Lake:
         order = ["customer_id", "sent_time", "message_id"]
         return self.keyed("silver/messages", schemas.SILVER_MESSAGES, ["message_id"], order)
 
+    @property
+    def silver(self) -> dict[str, KeyedTable]:
+        """The four silver tables, by name."""
+        return {
+            "silver_loans": self.silver_loans,
+            "silver_payments": self.silver_payments,
+            "silver_calls": self.silver_calls,
+            "silver_messages": self.silver_messages,
+        }
+
     @cached_property
     def portfolio(self) -> Table:
         return self.table("gold/lender_portfolio_summary", schemas.PORTFOLIO, ["lender_id"])

@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.clock import Clock
 from loanlake.functions.parsing import moment
-from loanlake.operators.merges import upserted_rows
+from loanlake.operators.merges import upserted
 from loanlake.operators.versions import LOADED_AT
 from loanlake.quality.validation import Inspection, JudgedFiles, Verdict, describe
 from loanlake.session import concurrently, small_frame
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
-from loanlake.sources.feeds import Feed
+from loanlake.sources.feeds import Feed, parents_first
 from loanlake.sources.inbox import FeedFile, Inbox, belongs_to, with_origin
 from loanlake.sources.lake import Lake
 from loanlake.sources.tables import KeyedTable, Table
 
+# What a landing row records of the last file that had it. Opening rows have no ``file_id``.
+LINEAGE = ("file_id", "source_file", "updated_at")
+
 
 def landing_schema(feed: Feed) -> str:
-    lineage = "source_file string, created_at timestamp, updated_at timestamp"
+    lineage = "file_id bigint, source_file string, created_at timestamp, updated_at timestamp"
     return f"{schemas.text_columns(feed.columns)}, {lineage}"
 
 
@@ -37,27 +39,15 @@ def opening_rows(book: Book, feed: Feed) -> DataFrame:
     """What a landing table holds before its first load: the latest stored row of each id."""
     stored = book.table(feed.table)
     if LOADED_AT not in stored.columns:
-        return stored.withColumn("created_at", F.col("updated_at"))
-    values = F.struct(*(name for name in stored.columns if name != feed.key))
+        return stored.selectExpr("*", "updated_at AS created_at", "bigint(NULL) AS file_id")
+    values = F.struct(*stored.drop(feed.key).columns)
     return (
         stored.groupBy(feed.key)
         .agg(F.max_by(values, LOADED_AT).alias("latest"), F.min("updated_at").alias("created_at"))
-        .select(feed.key, "latest.*", "created_at")
+        .selectExpr(feed.key, "latest.*", "created_at", "bigint(NULL) AS file_id")
     )
 
 
-def parents_first(feeds: Sequence[Feed]) -> Iterator[list[Feed]]:
-    """Groups of feeds that can be handled side by side, each after the feeds it refers to."""
-    by_source = {feed.source: feed for feed in feeds}
-    if absent := {parent for feed in feeds for parent in feed.parents} - set(by_source):
-        raise ValueError(f"these feeds are referred to but not given: {sorted(absent)}")
-    sorter = TopologicalSorter({feed.source: feed.parents for feed in feeds})
-    sorter.prepare()
-    while ready := sorter.get_ready():
-        yield [by_source[source] for source in ready]
-        sorter.done(*ready)
-
-
 def delivery_tag(files: Sequence[FeedFile]) -> str:
     listing = ",".join(sorted(f"{file.source}/{file.file_id}" for file in files))
     return "files-" + hashlib.blake2b(listing.encode(), digest_size=10).hexdigest()
@@ -93,21 +83,31 @@ def log_verdicts(log: Table, verdicts: Sequence[Verdict], clock: Clock) -> None:
         log.append(small_frame(log.spark, rows, schemas.LOAD_LOG).coalesce(1))
 
 
-def _upsert(table: KeyedTable, judged: JudgedFiles) -> None:
+def _applied(stored: DataFrame, judged: JudgedFiles, *, changed_only: bool) -> DataFrame:
     feed, files = judged.feed, judged.accepted_files
-    columns_by_files = {tuple(files): ["source_file", "updated_at"]}
+    columns_by_files = {tuple(files): list(LINEAGE)}
     for name in feed.columns[1:]:
         carriers = tuple(file for file in files if name in feed.positions(file.header))
         columns_by_files.setdefault(carriers, []).append(name)
     edit_time = [moment(feed.edited_at)] if feed.edited_at else []
-    changed = upserted_rows(
-        table.read(),
+    return upserted(
+        stored,
         with_origin(judged.accepted_lines, files),
         feed.key,
         F.struct("updated_at", "file_id", *edit_time, "row_no"),
         {tuple(names): belongs_to(carriers) for carriers, names in columns_by_files.items()},
+        changed_only=changed_only,
     )
-    table.merge(changed, delivery_tag(files))
+
+
+def _land(book: Book, table: KeyedTable, judged: JudgedFiles) -> None:
+    """The first load writes the whole table, and later ones only the rows that they change."""
+    tag = delivery_tag(judged.accepted_files)
+    if not table.exists:
+        opening = opening_rows(book, judged.feed) if judged.feed.table else table.read()
+        table.replace(_applied(opening, judged, changed_only=False), tag)
+    elif judged.accepted_files:
+        table.merge(_applied(table.read(), judged, changed_only=True), tag)
 
 
 def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> list[Verdict]:
@@ -120,23 +120,16 @@ def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> l
     tables = {feed.source: landing_table(lake, feed) for feed in feeds}
     waiting = unlogged(lake.load_log, [file for feed in feeds for file in inbox.files(feed.source)])
 
-    def open_table(feed: Feed) -> None:
-        if feed.table:
-            tables[feed.source].create_if_absent(opening_rows(book, feed))
-
-    def judge(feed: Feed) -> JudgedFiles:
+    def load(feed: Feed) -> Sequence[Verdict]:
         files = [file for file in waiting if file.source == feed.source]
         known = {name: tables[name].read().select(tables[name].key) for name in feed.parents}
-        return Inspection(inbox, feed, book.clock.today, files=files, known=known).judged()
+        judged = Inspection(inbox, feed, book.clock.today, files=files, known=known).judged()
+        _land(book, tables[feed.source], judged)
+        return judged.verdicts
 
     verdicts: list[Verdict] = []
-    openings = [partial(open_table, feed) for feed in feeds]
     for group in parents_first(feeds):
-        # The first feeds are judged without any stored table, so tables are opened meanwhile.
-        steps = [*(partial(judge, feed) for feed in group), *openings]
-        judged, openings = concurrently(book.spark, steps)[: len(group)], []
-        accepted = [each for each in judged if each.accepted_files]
-        concurrently(book.spark, [partial(_upsert, tables[e.feed.source], e) for e in accepted])
-        verdicts += [verdict for each in judged for verdict in each.verdicts]
+        for outcome in concurrently(book.spark, [partial(load, feed) for feed in group]):
+            verdicts += outcome
     log_verdicts(lake.load_log, verdicts, book.clock)
     return verdicts

@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -75,13 +75,15 @@ class Table:
     def has(self, tag: str | None) -> bool:
         return tag is not None and any(commit.tag == tag for commit in self.commits())
 
-    def not_yet_taken(
-        self, upstream: Sequence[Commit], label: str
-    ) -> tuple[list[Commit], str | None]:
-        """Another table's commits that this one has yet to take in, and the tag for doing so."""
+    def not_yet_taken(self, upstream: Table, label: str) -> tuple[list[Commit], str | None]:
+        """Another table's writes that this one has yet to take in, and the tag for doing so.
+
+        A rewrite repeats the tag of the write before it and brings nothing new.
+        """
         tags = {commit.tag for commit in self.commits()}
-        newest_first = takewhile(lambda c: f"{label}-{c.number}" not in tags, reversed(upstream))
-        fresh = list(newest_first)[::-1]
+        offered = upstream.commits()
+        writes = offered[:1] + [now for last, now in pairwise(offered) if now.tag != last.tag]
+        fresh = list(takewhile(lambda c: f"{label}-{c.number}" not in tags, reversed(writes)))[::-1]
         return fresh, f"{label}-{fresh[-1].number}" if fresh else None
 
     def obsolete_paths(self) -> list[str]:
@@ -101,6 +103,12 @@ class Table:
         """The rows of the first write with this tag."""
         return self.rows_of([commit for commit in self.commits() if commit.tag == tag][:1])
 
+    def share_of(self, tag: str) -> float:
+        """The size of the first write with this tag, relative to the whole table."""
+        [write, *_] = (commit for commit in self.commits() if commit.tag == tag)
+        written, *live = (Folder(self.spark, each.path).size() for each in (write, *self._live()))
+        return written / sum(live)
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         if not self.has(tag):
             self._write(rows, self._next_path(WHOLE, tag), self.schema)
@@ -181,8 +189,8 @@ class KeyedTable(Table):
         if len(live) <= 1:
             return base
         changes = union_all(
-            self._scan([commit.path], self._change_schema).withColumn("_commit", F.lit(commit.number))
-            for commit in live[1:]
+            self._scan([part.path], self._change_schema).withColumn("_commit", F.lit(part.number))
+            for part in live[1:]
         )
         newest = first_per_key(changes, self.key, [F.desc("_commit"), "_removed"])
         untouched = base.join(changes, self.key, "left_anti").select(*base.columns)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loanlake.clock import EPOCH, from_micros
 from loanlake.functions.measures import money_total
 from loanlake.operators.joins import having_keys
-from loanlake.operators.merges import upserted_rows
+from loanlake.operators.merges import upserted
 from loanlake.operators.silver import typed_payments
 from loanlake.operators.versions import LOADED_AT, first_versions
 from loanlake.quality.validation import Inspection, JudgedFiles
@@ -25,7 +25,7 @@ from loanlake.sources.feeds import PAYMENTS
 from loanlake.sources.filesystem import literal_path, path_of_uri
 from loanlake.sources.inbox import Spool, having_column, with_origin
 from loanlake.sources.lake import Lake
-from loanlake.sources.landing import landing_schema, log_verdicts, unlogged
+from loanlake.sources.landing import LINEAGE, landing_schema, log_verdicts, unlogged
 from loanlake.sources.tables import Table
 from loanlake.streaming.replay import replay_files
 from loanlake.streaming.runner import WATCH_OPTIONS, Frames, VersionView, View
@@ -156,12 +156,12 @@ class PaymentFiles(View):
         self.lines.append(accepted, tag)
 
         supplied = {(name,): F.get("supplied", index) for index, name in enumerate(values)}
-        folded = upserted_rows(
+        folded = upserted(
             empty_frame(self.spark, self.landing.schema),
             having_keys(self.lines.read(), self.lines.rows_tagged(tag).select(PAYMENTS.key)),
             PAYMENTS.key,
             F.struct("updated_at", "file_id", "row_no"),
-            supplied | {("source_file", "updated_at"): F.lit(True)},
+            supplied | {LINEAGE: F.lit(True)},
         )
         self.landing.merge(folded, tag)
 

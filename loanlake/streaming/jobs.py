@@ -34,7 +34,7 @@ def stream_payment_files(
     inbox_dir: str | None = None,
     clock: Clock = PERIOD_END,
 ) -> DataFrame:
-    """Validate and upsert the files in ``<inbox_dir>/payments/``; returns daily totals by status."""
+    """Validate and upsert the files in ``<inbox_dir>/payments/``; returns the daily totals."""
     return PaymentFiles(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(inbox_dir)
 
 

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanlake.clock import to_micros
 from loanlake.operators import marts, silver
 from loanlake.operators.joins import having_keys
+from loanlake.operators.marts import BRANCH_SUMS_KEY, PORTFOLIO_KEY, SCORECARD_KEY
 from loanlake.operators.merges import negated, summed, without_zeros
 from loanlake.operators.silver_updates import changed_loans, stamped
 from loanlake.session import concurrently
@@ -21,8 +21,13 @@ from loanlake.streaming.inputs import CALLS, LOANS, PAYMENTS
 from loanlake.streaming.runner import Frames, VersionView
 from loanlake.streaming.state import DerivedView
 
+_CALL = ("loan_id", "agent_id", "call_date", "call_status", "call_duration_sec")
+_LOAN = ("loan_status", "due_date", "principal_amount", "total_paid")
 _PAYMENTS = inputs.payments("loan_id", "payment_date", "amount")
 
+_Sums = Callable[[Frames], DataFrame]
+_Publish = Callable[[SummedTable, DataFrame | None], None]
+
 
 class SilverLoans(VersionView):
     """The lake's silver loans. A version no newer than the stored one changes nothing."""
@@ -49,8 +54,8 @@ class _Totals:
     """A mart's additive sums. ``publish`` is given the increments, or None after a rebuild."""
 
     table: SummedTable
-    sums: Callable[[Frames], DataFrame]
-    publish: Callable[[SummedTable, DataFrame | None], None]
+    sums: _Sums
+    publish: _Publish
 
 
 class _AdditiveMarts(DerivedView):
@@ -87,7 +92,7 @@ class _AdditiveMarts(DerivedView):
         with self.touched_loans(changes) as (before, after):
             concurrently(self.spark, [partial(adjust, totals) for totals in self.totals])
 
-    def _totals(self, name: str, key: Sequence[str], sums, publish) -> _Totals:
+    def _totals(self, name: str, key: Sequence[str], sums: _Sums, publish: _Publish) -> _Totals:
         schema = sums({table: state.read() for table, state in self.state.items()}).schema
         return _Totals(self.lake.summed(self.own(name), schema, key), sums, publish)
 
@@ -96,13 +101,11 @@ class LenderPortfolio(_AdditiveMarts):
     """The lender mart. A loan that changes lender or bucket takes its payments along."""
 
     name = "lender_portfolio"
-    inputs = _PAYMENTS | inputs.loans(
-        "lender_id", "loan_status", "due_date", "principal_amount", "total_paid"
-    )
+    inputs = _PAYMENTS | inputs.loans("lender_id", *_LOAN)
 
     @cached_property
     def totals(self) -> Sequence[_Totals]:
-        return [self._totals("sums", marts.PORTFOLIO_KEY, self._sums, self._publish)]
+        return [self._totals("sums", PORTFOLIO_KEY, self._sums, self._publish)]
 
     def read(self) -> DataFrame:
         return self.lake.portfolio.read()
@@ -119,19 +122,13 @@ class DatedMarts(_AdditiveMarts):
     """The agent scorecard and the branch summary. Agents are taken to be fixed for the day."""
 
     name = "dated_marts"
-    inputs = (
-        _PAYMENTS
-        | inputs.loans("loan_status")
-        | inputs.calls(
-            "loan_id", "agent_id", "call_date", "call_status", "call_duration_sec", "call_success_flag"
-        )
-    )
+    inputs = _PAYMENTS | inputs.loans("loan_status") | inputs.calls(*_CALL, "call_success_flag")
 
     @cached_property
     def totals(self) -> Sequence[_Totals]:
         return [
-            self._totals("agent_sums", marts.SCORECARD_KEY, self._agent_sums, self._publish_agents),
-            self._totals("branch_sums", marts.BRANCH_SUMS_KEY, self._branch_sums, self._publish_branches),
+            self._totals("agent_sums", SCORECARD_KEY, self._agent_sums, self._publish_agents),
+            self._totals("branch_sums", BRANCH_SUMS_KEY, self._branch_sums, self._publish_branches),
         ]
 
     def read(self) -> DataFrame:
@@ -166,11 +163,7 @@ class AgentWorklist(DerivedView):
     """The worklist mart. A batch replaces the rows of the loans that it touches."""
 
     name = "agent_worklist"
-    inputs = inputs.loans(
-        "borrower_id", "loan_status", "due_date", "principal_amount", "total_paid"
-    ) | inputs.calls(
-        "loan_id", "agent_id", "call_start_time", "call_date", "call_status", "call_duration_sec"
-    )
+    inputs = inputs.loans("borrower_id", *_LOAN) | inputs.calls(*_CALL, "call_start_time")
 
     @property
     def edition(self) -> str:
@@ -185,7 +178,7 @@ class AgentWorklist(DerivedView):
 
     def update(self, changes: Frames, tag: str) -> None:
         with self.touched_loans(changes) as (_, after):
-            outdated = self.read().join(after[LOANS], "loan_id", "left_semi")
+            outdated = having_keys(self.read(), after[LOANS].select("loan_id"))
             self.lake.worklist.merge(self._worklist(after), tag, removed=outdated)
 
     def read(self) -> DataFrame:

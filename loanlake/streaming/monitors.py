@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -39,6 +40,7 @@ class CallWindows(_OneTableView):
     """Call volume per branch and quarter of an hour. A corrected call leaves its old interval."""
 
     name = "call_windows"
+    rebuild_above_share = math.inf
     inputs = inputs.calls(
         "agent_id", "call_start_time", "call_duration_sec", "call_success_flag", "is_within_hours"
     )
@@ -132,9 +134,10 @@ class CallConversion(_OneTableView):
 
     def update(self, changes: Frames, tag: str) -> None:
         """Match again only the days of a loan that a changed call or payment bears on."""
+        days_before = f"explode(sequence(payment_date - {RESPONSE_DAYS}, payment_date))"
         call_days = (
             successful(changes[PAYMENTS])
-            .selectExpr("loan_id", f"explode(sequence(payment_date - {RESPONSE_DAYS}, payment_date))")
+            .selectExpr("loan_id", days_before)
             .union(changes[CALLS].filter("call_success_flag").select("loan_id", "call_date"))
             .toDF("loan_id", "call_date")
         )

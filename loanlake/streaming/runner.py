@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 
@@ -21,6 +22,8 @@ Frames = Mapping[str, DataFrame]
 
 # By default Spark silently skips a file that is a week older than the newest it has seen.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# PySpark's first foreachBatch sets up its callbacks, which two threads must not do at once.
+_callback_setup = threading.Lock()
 
 
 class View(ABC):
@@ -68,7 +71,8 @@ class View(ABC):
                 on_batch(batch, f"batch-{batch_id}")
 
         checkpoint = self.lake.path(self.own("checkpoint"))
-        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+        with _callback_setup:
+            return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 class VersionView(View):

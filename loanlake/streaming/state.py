@@ -35,11 +35,11 @@ class LatestRows:
     def __init__(self, lake: Lake, name: str, schema: StructType, key: str):
         self.key, self.columns = key, schema.names
         weighted = StructType([*schema, StructField(WEIGHT, IntegerType())])
-        self._log = lake.summed(name, weighted, self.columns)
+        self.log = lake.summed(name, weighted, self.columns)
 
     def absorb(self, versions: DataFrame, tag: str) -> DataFrame:
-        """Log what a batch changes, and return those weighted rows. Stale versions change nothing."""
-        held = self._log.increments().filter(f"{WEIGHT} > 0").join(versions, self.key, "left_semi")
+        """Log and return the weighted rows of a batch. A stale version changes nothing."""
+        held = having_keys(self.log.increments().filter(f"{WEIGHT} > 0"), versions.select(self.key))
         old, new = (
             latest_versions(rows, self.key).select(
                 self.key, F.struct(*self.columns, F.lit(weight).alias(WEIGHT)).alias(name)
@@ -51,22 +51,24 @@ class LatestRows:
             .filter(f"old IS NULL OR new.{LOADED_AT} > old.{LOADED_AT}")
             .selectExpr("inline(if(old IS NULL, array(new), array(old, new)))")
         )
-        self._log.add(changes, tag)
-        return self._log.rows_tagged(tag)
+        self.log.add(changes, tag)
+        return self.log.rows_tagged(tag)
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or those of them that ``restrict`` keeps."""
-        return self._log.read(restrict).drop(WEIGHT)
+        return self.log.read(restrict).drop(WEIGHT)
 
 
 class DerivedView(VersionView):
     """A view computed from the latest versions of its inputs.
 
     A batch first updates those, and then only the results that its changes touch. Results hold for
-    one ``edition``, such as a report day; when that differs, they are built anew from all rows.
+    one ``edition``, such as a report day. They are built anew when that differs, and also after a
+    batch so large, as in a backfill, that adjusting them would be more work.
     """
 
     edition = "all"
+    rebuild_above_share = 0.25
 
     def __init__(self, book: Book, lake: Lake):
         super().__init__(book, lake)
@@ -96,7 +98,8 @@ class DerivedView(VersionView):
     def absorb(self, batch: Frames, tag: str) -> None:
         steps = [partial(self.state[table].absorb, rows, tag) for table, rows in batch.items()]
         changes = dict(zip(batch, concurrently(self.spark, steps)))
-        if self._is_current():
+        share = max(state.log.share_of(tag) for state in self.state.values())
+        if share <= self.rebuild_above_share and self._is_current():
             self.update(changes, self._edition_tag(tag))
         else:
             self._rebuild(tag)
@@ -123,7 +126,8 @@ class DerivedView(VersionView):
         return f"{self.name}.{self.edition}.{tag}"
 
     def _is_current(self) -> bool:
-        return all((table.last_tag or "").startswith(self._edition_tag("")) for table in self.results)
+        prefix = self._edition_tag("")
+        return all((table.last_tag or "").startswith(prefix) for table in self.results)
 
     def _rebuild(self, tag: str) -> None:
         rows = {table: state.read() for table, state in self.state.items()}

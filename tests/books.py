@@ -34,7 +34,8 @@ def write_table(path: Path, table: str, rows: Sequence[Mapping], drop: Sequence[
     complete = []
     for row in rows:
         loaded = row.get("etl_loaded_at") or row.get("updated_at") or at("2025-01-01")
-        complete.append({"source_file": "f.csv", "updated_at": loaded, "etl_loaded_at": loaded, **row})
+        lineage = {"source_file": "f.csv", "updated_at": loaded, "etl_loaded_at": loaded}
+        complete.append(lineage | dict(row))
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(complete, schema), path)
 
@@ -47,7 +48,7 @@ def write_book(folder: Path, **tables: Sequence[Mapping]) -> str:
 
 
 def spool(*files: tuple[str, str, Sequence[str]]) -> dict[str, list[dict]]:
-    """Spool tables for (source, header, lines) files that arrive a minute apart, with ids from 1."""
+    """Spool tables for (source, header, lines) files, a minute apart and with ids from 1."""
     return {
         "feed_files": [
             {
@@ -71,7 +72,7 @@ class AwkwardBook:
     """A random book that is dense in boundary values, ties, hot keys and corrupted text."""
 
     BLANKS = (None, "", " ", "\t\r\n")
-    UNREADABLE = ("NaN", "1e3", "12,500.00", "2025", "2025-02-30", ".5", "5.", "٣", "7 ")
+    UNREADABLE = ("NaN", "1e3", "12,500.00", "2025", "2025-02-30", ".5", "5.", "٣", "7\u00a0")
     FAR_DAYS = ("0001-01-01", "1582-10-10", "1969-12-31", "9999-12-30")
     TEXTS = (
         "Pay {amount} by {date}, {amount}!",
@@ -172,9 +173,9 @@ class AwkwardBook:
         edges = ("2025-05-31 23:59:59.999999", "2025-06-01", "2025-06-15", "2025-06-30 23:59:59.5")
         rows = []
         for identifier in ids:
-            times = {self._pick(self._moment(), self._moment(), at(self._pick(*edges))) for _ in range(most)}
+            times = sorted({at(self._pick(*edges)), *(self._moment() for _ in range(most))})
             row = values()
-            for loaded in sorted(times)[: self.random.randint(1, most)]:
+            for loaded in sorted(self.random.sample(times, self.random.randint(1, len(times)))):
                 row = row | dict(self.random.sample(sorted(values().items()), 4))
                 lag = timedelta(seconds=self._pick(-0.5, 0, 0, 900, 900.5, 901, 3e5, 4e6))
                 lineage = {
@@ -281,6 +282,10 @@ class AwkwardBook:
         if column == DELIVERED[_TABLES[source]][0]:
             number = self.random.randrange(8) if source != "loans" else row_no
             return f"{_PREFIXES[source]}{number + self._pick(0, 1000)}"
+        if column in ("call_start_time", "sent_time", "delivery_time"):
+            return "2025-06-30 08:00:00"
+        if column in ("transcript", "name", "customer_id", "channel"):
+            return self._pick(*self.TEXTS)
         return {
             "loan_id": self._pick("L0", "L2", "L3"),
             "borrower_id": self._pick(*self.customers),
@@ -295,8 +300,6 @@ class AwkwardBook:
             "call_duration_sec": self._pick("0", "7200", "31.5"),
             "call_status": self._pick("completed", "busy"),
             "last_updated": self._time_text(),
-            **dict.fromkeys(("call_start_time", "sent_time", "delivery_time"), "2025-06-30 08:00:00"),
-            **dict.fromkeys(("transcript", "name", "customer_id", "channel"), self._pick(*self.TEXTS)),
             "phone_number": "+0155" if source == "crm" else self._or_blank("+0155"),
         }.get(column, self._dirty(self._pick("12", "failed", *self.TEXTS)))
 
@@ -328,7 +331,7 @@ class AwkwardBook:
         files = [(source, *self._file(source, flaw)) for source in _TABLES for flaw in flaws]
         tables = spool(*files, ("Loans", "loan_id", ["L1"]))
         for file in tables["feed_files"]:
-            file["arrived_at"] = at(self._pick("2025-03-01", "2025-06-30 21:00:00.25", "2025-07-01"))
+            file["arrived_at"] = at(self._pick("2025-03-01", "2025-06-30 21:00", "2025-07-01"))
             file["file_name"] = self._pick("eod.csv", "_eod [1]*.csv", "a/ü=%41:.csv", "")
         tables["feed_lines"].append({"file_id": 999, "row_no": 0, "csv_line": "L1,C1,5,2020-01-01"})
         self.random.shuffle(tables["feed_lines"])
@@ -346,7 +349,11 @@ _REQUIRED = {
     "tts": ("tts_id", "customer_id", "delivery_time", "status"),
 }
 _SPELLINGS = {
-    "loans": {"loan_id": ("LoanID",), "borrower_id": ("customer_id",), "principal_amount": ("Amt",)},
+    "loans": {
+        "loan_id": ("LoanID", "loanid"),
+        "borrower_id": ("BorrowerID", "customer_id"),
+        "principal_amount": ("Amt", "Principal"),
+    },
     "calls": {"call_id": ("CallID",), "call_duration_sec": ("duration_seconds",)},
     "messages": {"sent_time": ("sent_at",), "channel": ("message_type",)},
 }

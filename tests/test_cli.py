@@ -25,9 +25,8 @@ def test_a_job_runs_with_its_own_options(spark, book, tmp_path):
 def test_options_are_read_by_their_types(tmp_path):
     connection = tmp_path / "database.json"
     connection.write_text('{"url": "jdbc:example:landing", "connections": 2}')
-    options = cli.build_parser().parse_args(
-        ["refresh_loans", "data", "--stored-silver", f"--database={connection}", "--as-of=2025-01-31"]
-    )
+    flags = ["--stored-silver", f"--database={connection}", "--as-of=2025-01-31"]
+    options = cli.build_parser().parse_args(["refresh_loans", "data", *flags])
     assert options.stored_silver and options.database.connections == 2
     assert options.clock == Clock.end_of(date(2025, 1, 31))
 

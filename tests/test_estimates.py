@@ -75,7 +75,8 @@ def test_load_lag(spark, data_dir):
     sql = f"""
         SELECT table_name, updated_at::DATE, list(floor(micros / 1000000))
         FROM (
-            SELECT table_name, updated_at, epoch_us(min(etl_loaded_at)) - epoch_us(updated_at) AS micros
+            SELECT table_name, updated_at,
+                epoch_us(min(etl_loaded_at)) - epoch_us(updated_at) AS micros
             FROM ({statement("bronze_rows")}) GROUP BY table_name, id, updated_at
         ) GROUP BY 1, 2"""
     exact = keyed(run_sql(data_dir, sql), 2)

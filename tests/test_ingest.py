@@ -19,7 +19,7 @@ from loanlake.sources.inbox import Spool, read_lines
 from loanlake.sources.lake import Lake
 from loanlake.sources.landing import landing_table
 from tests.books import at, spool
-from tests.compare import assert_matches_sql, assert_same, by_key, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same, by_key, run_sql
 
 LOAN_HEADER = "LoanID,CustomerID,Amt,disbursement_date,interest_rate,loan_status,phone_number"
 
@@ -76,9 +76,9 @@ def test_calls_may_refer_to_stored_loans_and_to_those_of_valid_files(spark, book
 
 
 def test_an_upsert_takes_supplied_nulls_and_keeps_other_columns(spark, book, lake_dir):
-    stored = {"loan_id": "L", "lender_id": "N", "phone_number": "+01", "updated_at": at("2025-02-01")}
+    stored = {"loan_id": "L", "lender_id": "N", "phone_number": "+01"}
     data = book(
-        loans_raw=[stored],
+        loans_raw=[stored | {"updated_at": at("2025-02-01")}],
         **spool(
             ("loans", LOAN_HEADER, [loan_line(phone="")]),
             ("loans", LOAN_HEADER, [loan_line(amount="9"), loan_line("other", amount="0")]),
@@ -102,7 +102,7 @@ def test_a_stopped_load_applies_and_logs_each_file_once(spark, awkward_dir, lake
     assert_matches_sql(load(), awkward_dir, "ingest_calls")
     lake = Lake(spark, lake_dir)
     assert len(by_key(lake.load_log.read(), "file_id", "status")) == 16
-    assert len(landing_table(lake, feeds.CALLS).commits()) == 2
+    assert len(landing_table(lake, feeds.CALLS).commits()) == 1
 
 
 def test_a_new_feed_needs_only_its_id_aliases_and_rules(spark, book, lake_dir):
@@ -110,7 +110,8 @@ def test_a_new_feed_needs_only_its_id_aliases_and_rules(spark, book, lake_dir):
     data = book(**spool(("fees", "Charge,fee_id", ["5,a", "6,a"]), ("fees", "Charge", ["7"])))
     log = ingest.ingest_all_feeds(spark, data, lake_dir=lake_dir, extra_feeds=[fees])
     assert by_key(log, "file_id", "status") == {1: "success", 2: "failed"}
-    assert by_key(landing_table(Lake(spark, lake_dir), fees).read(), "fee_id", "amount") == {"a": "6"}
+    landed = landing_table(Lake(spark, lake_dir), fees).read()
+    assert by_key(landed, "fee_id", "amount") == {"a": "6"}
 
 
 @pytest.mark.parametrize(
@@ -131,8 +132,9 @@ def test_plain_files_in_a_folder_are_loaded_as_they_come(spark, book, tmp_path,
         landed = ingest.ingest_crm(spark, data, lake_dir=lake_dir, inbox_dir=str(inbox))
         return by_key(landed, "customer_id", "name", "phone_number", "source_file")
 
-    windows = '﻿customer_id,name,phone_number\r\nC,"Ann ""A"",\nExample",+001\r\n'
-    assert deliver("a [1].csv", windows.encode(), 1) == {"C": ('Ann "A",\nExample', "+001", "a [1].csv")}
+    windows = 'customer_id,name,phone_number\r\nC,"Ann ""A"",\nExample",+001\r\n'
+    landed = deliver("a [1].csv", windows.encode("utf-8-sig"), 1)
+    assert landed == {"C": ('Ann "A",\nExample', "+001", "a [1].csv")}
     packed = gzip.compress(b"phone_number,name,customer_id\n+002,NA,C\n+003,Bo,C\n")
     assert deliver("b.csv.gz", packed, 2) == {"C": ("Bo", "+003", "b.csv.gz")}
     assert deliver("c.csv", b"customer_id,name,phone_number\nC,x,1\nD,,2\n", 3)["C"][0] == "Bo"
@@ -154,9 +156,9 @@ def test_files_laid_out_in_parts_read_back_line_for_line(spark, awkward_dir, tmp
 
 
 def test_a_line_with_an_open_quote_spoils_no_other_line(spark, book):
-    lines = ["a,one", 'b,"never closed', "", "message_id,status", "c,three"]
-    scanned = ingest.csv_scan_strings(spark, book(**spool(("messages", "message_id,status", lines))))
-    found = by_key(scanned, "message_id", "status")
+    lines = ["a,one", 'b,"never closed', "", " ", "#", "message_id,status", "c,three"]
+    data = book(**spool(("messages", "message_id,status", lines)))
+    found = by_key(ingest.csv_scan_strings(spark, data), "message_id", "status")
     assert len(found) == len(lines)
     assert found.items() >= {"a": "one", None: None, "message_id": "status", "c": "three"}.items()
 

@@ -58,14 +58,19 @@ def test_collections_can_be_limited_to_money_that_arrived(spark, one_loan):
 
 
 def test_a_follow_up_falls_due_after_a_full_day(spark, book):
+    loan_ids = ("a day", "longer", "never")
     data = book(
-        loans_raw=[{"loan_id": name, "loan_status": "active"} for name in ("24h", "25h", "never")],
-        calls_raw=[call("a", "24h", "2025-06-29 23:59:59"), call("b", "25h", "2025-06-29 23:59:58")],
+        loans_raw=[{"loan_id": name, "loan_status": "active"} for name in loan_ids],
+        calls_raw=[
+            call("a", "a day", "2025-06-29 23:59:59"),
+            call("b", "longer", "2025-06-29 23:59:58"),
+        ],
         agents=[{"agent_id": "A"}],
     )
-    assert by_key(gold.agent_assigned_loans(spark, data), "loan_id", "agent_id", "followup_due") == {
-        "24h": ("A", False),
-        "25h": ("A", True),
+    worklist = gold.agent_assigned_loans(spark, data)
+    assert by_key(worklist, "loan_id", "agent_id", "followup_due") == {
+        "a day": ("A", False),
+        "longer": ("A", True),
         "never": ("unassigned", True),
     }
 

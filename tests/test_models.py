@@ -46,19 +46,19 @@ def another_june(awkward_tables) -> dict[str, list[dict]]:
     def loaded_in_june(row: dict) -> bool:
         return row["etl_loaded_at"] >= at("2025-06-01")
 
-    def dated_in_june(column: str):
+    def late_in_june(column: str):
         return lambda row: (row[column] or "").startswith(("2025-06-2", "2025-06-3"))
 
     return {
         "loans_raw": altered("loans_raw", loaded_in_june, due_date="2020-01-01", emi_amount="3"),
         "crm_raw": altered("crm_raw", loaded_in_june, risk_category="very_high"),
-        "calls_raw": altered("calls_raw", dated_in_june("call_start_time"), call_status="busy"),
-        "payments_raw": altered("payments_raw", dated_in_june("payment_date"), gateway_status="nsf"),
+        "calls_raw": altered("calls_raw", late_in_june("call_start_time"), call_status="busy"),
+        "payments_raw": altered("payments_raw", late_in_june("payment_date"), gateway_status="nsf"),
     }
 
 
-@pytest.mark.parametrize(("job", "outcome", "_"), CLASSIFIERS)
-def test_the_scored_month_influences_no_score(spark, awkward_dir, another_june, book, job, outcome, _):
+@pytest.mark.parametrize(("job", "outcome"), [classifier[:2] for classifier in CLASSIFIERS])
+def test_the_scored_month_influences_no_score(spark, awkward_dir, another_june, book, job, outcome):
     real, altered = (frame(job(spark, data)) for data in (awkward_dir, book(**another_june)))
     both = real.merge(altered, on=real.columns[0], validate="one_to_one")
     assert len(both) == len(real) and real.score.between(0, 1).all()
@@ -90,7 +90,7 @@ def test_segment_features_come_from_all_the_borrowers_loans(spark, book):
         ],
         payments_raw=[
             {"payment_id": str(n), "loan_id": loan, "status": status}
-            for n, (loan, status) in enumerate([("a", "nsf"), ("b", "ok"), ("b", None), ("b", "ok")])
+            for n, (loan, status) in enumerate(zip("abbb", ["nsf", "ok", None, "ok"]))
         ],
         calls_raw=[
             {"call_id": "K", "loan_id": "b", "call_status": "completed", "call_duration_sec": "99"}
@@ -111,7 +111,7 @@ def test_topics_recover_planted_themes_from_whole_transcripts(spark, book):
     sample = random.Random(6).sample
     script = "Agent: " + "this call is recorded for training. " * 400
     calls = [
-        {"call_id": f"{theme}-{n}", "transcript": f"{script}\nCustomer: {', '.join(sample(words, 3))}"}
+        {"call_id": f"{theme}-{n}", "transcript": f"{script}Customer: {sample(words, 3)}"}
         for theme, words in themes.items()
         for n in range(40)
     ]
@@ -138,13 +138,13 @@ def test_targets_beat_each_branchs_past_average(spark, sample_dir):
 
 
 def test_targets_ignore_the_days_own_collections_and_fill_the_mart(spark, book, lake_dir):
-    amounts = {days: "100" if days else "150" for days in range(120)}
+    amounts = {days_ago(days): "100" if days else "150" for days in range(120)}
     data = book(
         loans_raw=[{"loan_id": "L"}],
-        calls_raw=[{"call_id": "K", "loan_id": "L", "call_start_time": f"{days_ago(119)} 09:00:00"}],
+        calls_raw=[{"call_id": "K", "loan_id": "L", "call_start_time": "2025-03-03 09:00:00"}],
         payments_raw=[
-            {"payment_id": str(days), "loan_id": "L", "amount": amount, "payment_date": days_ago(days)}
-            for days, amount in amounts.items()
+            {"payment_id": day, "loan_id": "L", "amount": amount, "payment_date": day}
+            for day, amount in amounts.items()
         ],
     )
     gold.manager_branch_summary(spark, data, lake_dir=lake_dir)

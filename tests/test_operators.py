@@ -34,13 +34,11 @@ def final_plan(frame) -> str:
 def test_a_timeline_equals_a_window_over_the_whole_key(spark):
     choose = random.Random(1).choice
     keys = ["hot"] * 5 + [None] * 3 + list("abcd")
-    rows = small_frame(
-        spark, [(choose(keys), n, choose([None, -2, 1, n])) for n in range(400)], "k string, n int, v int"
-    )
+    values = [(choose(keys), n, choose([None, -2, 1, n])) for n in range(400)]
+    rows = small_frame(spark, values, "k string, n int, v int")
     earlier = Window.partitionBy("k").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    expected = rows.select(
-        "*", F.coalesce(F.sum("v").over(earlier), F.lit(0)).alias("s"), F.max("v").over(earlier).alias("m")
-    )
+    windowed = rows.withColumns({"s": F.sum("v").over(earlier), "m": F.max("v").over(earlier)})
+    expected = windowed.fillna(0, ["s"])
     assert_same(Timeline(["k"], ["n"]).scan(rows, sums={"s": "v"}, maxima={"m": "v"}), expected)
 
 
@@ -67,7 +65,7 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, id % 500, 0) AS k", "md5(string(id)) AS v")
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, id % 500, 0) k", "md5(string(id)) v")
     versions = spark.range(2000).selectExpr("id % 500 AS k", "id AS etl_loaded_at")
     joined = lookup(rows, latest_versions(versions, "k"), "k")
     assert "skew=true" in final_plan(joined.agg(F.max("v"), F.max("etl_loaded_at")))
@@ -89,9 +87,9 @@ def test_null_keys_match_only_where_that_is_asked_for(spark):
 @pytest.mark.parametrize(("first", "last"), [(0, 3), (-7, 0), (-2, 2), (0, 0)])
 def test_nearby_days_are_exactly_those_in_range(spark, first, last):
     busy = sorted(random.Random(3).sample(range(40), 18))
-    daily = small_frame(spark, [("k", TODAY + timedelta(n), n) for n in busy], "k string, day date, n int")
-    rows = small_frame(spark, [("k", TODAY + timedelta(n), n) for n in range(40)], "k string, on date, n int")
-    found = with_nearby_days(rows, daily, "k", "on", first, last)
+    days = [("k", TODAY + timedelta(n), n) for n in range(40)]
+    rows = small_frame(spark, days, "k string, day date, n int")
+    found = with_nearby_days(rows, rows.filter(F.col("n").isin(busy)), "k", "day", first, last)
     assert by_key(found.selectExpr("n", "sort_array(nearby.n) AS days"), "n", "days") == {
         n: [day for day in busy if first <= day - n <= last] for n in range(40)
     }

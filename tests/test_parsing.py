@@ -33,7 +33,7 @@ CASES = {
         "328.0": 328,
         "-0": 0,
         "000999999999": 999_999_999,
-        **dict.fromkeys(["1000000000", "-1", "1.5", "2y", "7 ", None]),
+        **dict.fromkeys(["1000000000", "-1", "1.5", "2y", "7\u2028", None]),
     },
     parsing.iso_date: {
         "\n2024-02-29 ": date(2024, 2, 29),
@@ -47,7 +47,7 @@ CASES = {
         **dict.fromkeys(["2025-01-02", "2025-01-02 24:00:00", "31/02/2025 03:04:05", "soon"]),
     },
     parsing.code: {" no_Answer\t": "NO_ANSWER", " \r\n": None, "": None, None: None},
-    parsing.blank_to_null: {" a ": " a ", " ": " ", "\t": None},
+    parsing.blank_to_null: {" a ": " a ", "\u00a0": "\u00a0", "\t": None},
     parsing.is_blank: {"NA": False, " \t": True, "": True, None: True},
 }
 

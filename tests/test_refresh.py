@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlake import Clock
 from loanlake.plans import maintenance, quality, refresh, silver
@@ -17,14 +20,15 @@ from tests.compare import assert_matches_sql, assert_same, by_key, rows_of
 
 
 @pytest.mark.parametrize("source", ["loans", "payments", "calls"])
-def test_a_stopped_refresh_ends_like_a_full_rebuild(spark, awkward_dir, lake_dir, with_stops, source):
+def test_a_stopped_refresh_equals_a_rebuild(spark, awkward_dir, lake_dir, with_stops, source):
     with_stops(lambda: getattr(refresh, f"refresh_{source}")(spark, awkward_dir, lake_dir=lake_dir))
 
     rebuilt = getattr(silver, f"silver_{source}")(spark, awkward_dir)
     stored = getattr(Lake(spark, lake_dir), f"silver_{source}").read()
     assert_same(stored.select(rebuilt.columns), rebuilt)
 
-    pending = quality.check_extract_contract(spark, awkward_dir).groupBy("source").sum("pending_rows")
+    checks = quality.check_extract_contract(spark, awkward_dir)
+    pending = checks.groupBy("source").sum("pending_rows")
     copied = Lake(spark, lake_dir).table(f"bronze/{source}", "updated_at timestamp").read()
     assert copied.count() == dict(pending.collect())[source]
 
@@ -50,12 +54,13 @@ def test_loans_age_without_changes_and_bad_principals_only_warn(spark, book, lak
     assert rows_of(today.select(*columns)) == [("1-30 DPD", 1, 1)]
     assert "1 of 1 rows have no number in principal_amount" in caplog.text
 
-    next_day = refresh.refresh_loans(spark, data, lake_dir=lake_dir, clock=Clock.end_of(date(2025, 7, 1)))
+    tomorrow = Clock.end_of(date(2025, 7, 1))
+    next_day = refresh.refresh_loans(spark, data, lake_dir=lake_dir, clock=tomorrow)
     assert rows_of(next_day.select(*columns)) == [("31-60 DPD", 0, 0)]
 
 
 def interactions(*days: int) -> list[dict]:
-    return [{"crm_id": str(n), "updated_at": at(f"2025-06-{day:02d}")} for n, day in enumerate(days)]
+    return [{"crm_id": str(n), "updated_at": at(f"2025-06-0{day}")} for n, day in enumerate(days)]
 
 
 def test_a_poll_takes_all_ties_and_then_stays_put(spark, book, lake_dir):
@@ -74,9 +79,11 @@ def test_a_poll_takes_all_ties_and_then_stays_put(spark, book, lake_dir):
 def test_batches_continue_their_numbers_and_load_times(spark, book, lake_dir, with_stops):
     for days in ([1, 2, 2, 3, 4, 5], [1, 2, 2, 3, 4, 5, 6]):
         data = book(crm_interactions=interactions(*days))
-        stored = with_stops(lambda: refresh.refresh_crm(spark, data, lake_dir=lake_dir, batch_rows=2))
+        copy = partial(refresh.refresh_crm, spark, data, lake_dir=lake_dir, batch_rows=2)
+        stored = with_stops(copy)
     assert list(by_key(stored, "crm_id", "batch_no").values()) == [1, 1, 1, 2, 2, 3, 4]
-    stamps = by_key(stored.select("batch_no", "etl_loaded_at").distinct(), "batch_no", "etl_loaded_at")
+    batches = stored.select("batch_no", "etl_loaded_at").distinct()
+    stamps = by_key(batches, "batch_no", "etl_loaded_at")
     assert stamps[1] < stamps[2] < stamps[3] < stamps[4]
 
 
@@ -89,7 +96,8 @@ def test_message_batches_chain_their_cursors(spark, awkward_dir, awkward_tables)
 
 def test_a_missing_column_is_reported_and_stops_the_copy(spark, book, lake_dir):
     data = book()
-    write_table(Path(data, "messages_raw.parquet"), "messages_raw", [{"message_id": "M"}], ["channel"])
+    file = Path(data, "messages_raw.parquet")
+    write_table(file, "messages_raw", [{"message_id": "M"}], drop=["channel"])
     checks = quality.check_extract_contract(spark, data)
     assert by_key(checks, "source", "missing_columns", "passed") == {"messages": (1, False)}
     with pytest.raises(ValueError, match="channel"):
@@ -129,7 +137,14 @@ def test_a_database_gives_the_same_changes_as_files(spark, awkward_dir, database
 
 
 def test_the_database_filters_by_cursor_on_several_connections(spark, database):
-    calls = database.table(spark, "calls", at("2025-06-01"))
+    calls = database.table(spark, "calls", "call_id", at("2025-06-01"))
     pending = calls.filter(calls["updated_at"] > at("2025-06-01"))
     plan = pending._jdf.queryExecution().executedPlan().toString()
     assert "numPartitions=3" in plan and "*GreaterThan(UPDATED_AT" in plan
+
+
+def test_a_read_split_by_id_returns_every_row_once(spark, awkward_dir, database):
+    by_id = replace(database, hash_function="LENGTH")
+    calls = by_id.table(spark, "calls", "call_id", at("2025-06-01"))
+    assert_same(calls, Book(spark, awkward_dir).table("calls_raw"))
+    assert calls.select(F.spark_partition_id()).distinct().count() == 3

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 import random
 from datetime import date, datetime
@@ -11,6 +12,7 @@ from loanlake import Clock
 from loanlake.plans import gold, silver
 from loanlake.sources.lake import Lake
 from loanlake.streaming import jobs
+from loanlake.streaming.state import DerivedView
 from tests.books import at, write_table
 from tests.compare import assert_matches_sql, assert_same, by_key, rows_of
 
@@ -18,8 +20,12 @@ STREAMED = ("loans_raw", "payments_raw", "calls_raw", "messages_raw", "crm_inter
 
 
 @pytest.fixture
-def arrivals(tmp_path):
-    """Delivers rows to the arrivals folder, and returns the options that read from it."""
+def arrivals(tmp_path, monkeypatch):
+    """Delivers rows to the arrivals folder, and returns the options that read from it.
+
+    Results are adjusted rather than rebuilt, as they would be for small batches on a large book.
+    """
+    monkeypatch.setattr(DerivedView, "rebuild_above_share", math.inf)
     folder = tmp_path / "arrivals"
 
     def deliver(**tables) -> dict[str, str]:
@@ -48,11 +54,15 @@ def arrivals(tmp_path):
 def test_any_order_replays_and_stops_give_the_batch_result(
     spark, awkward_dir, awkward_tables, arrivals, with_stops, job
 ):
-    shuffle = random.Random(5).sample
-    shuffled = {table: shuffle(awkward_tables[table], len(awkward_tables[table])) for table in STREAMED}
+    shuffled = {table: list(awkward_tables[table]) for table in STREAMED}
+    for rows in shuffled.values():
+        random.Random(5).shuffle(rows)
 
     def deliver(start: float, end: float) -> dict[str, str]:
-        return arrivals(**{t: r[int(start * len(r)) : int(end * len(r))] for t, r in shuffled.items()})
+        def share(rows: list) -> list:
+            return rows[int(start * len(rows)) : int(end * len(rows))]
+
+        return arrivals(**{table: share(rows) for table, rows in shuffled.items()})
 
     job(spark, awkward_dir, **deliver(0, 0.5))
     job(spark, awkward_dir, **deliver(0.4, 0.97))
@@ -78,7 +88,7 @@ def test_a_stopped_replay_resumes(spark, awkward_dir, lake_dir, with_stops, job)
         (jobs.stream_agent_worklist, gold.agent_assigned_loans),
     ],
 )
-def test_results_age_when_only_the_clock_moves(spark, awkward_dir, awkward_tables, arrivals, stream, batch):
+def test_results_age_with_the_clock(spark, awkward_dir, awkward_tables, arrivals, stream, batch):
     options = arrivals(**{table: awkward_tables[table] for table in STREAMED})
     stream(spark, awkward_dir, **options)
     tomorrow = Clock.end_of(date(2025, 7, 1))
@@ -87,7 +97,7 @@ def test_results_age_when_only_the_clock_moves(spark, awkward_dir, awkward_table
 
 
 def call(call_id: str, start: str, loaded: str = "2025-06-10") -> dict:
-    return {"call_id": call_id, "loan_id": "L", "call_start_time": start, "etl_loaded_at": at(loaded)}
+    return dict(call_id=call_id, loan_id="L", call_start_time=start, etl_loaded_at=at(loaded))
 
 
 def test_a_date_left_without_calls_is_cleared(spark, empty_dir, arrivals):
@@ -122,7 +132,7 @@ def test_bronze_stamps_each_batch_and_refuses_a_missing_column(spark, empty_dir,
         jobs.stream_to_bronze(spark, empty_dir, **options)
 
 
-def test_payment_files_apply_in_order_of_arrival_not_of_pickup(spark, empty_dir, tmp_path, lake_dir):
+def test_payment_files_apply_by_arrival_not_by_pickup(spark, empty_dir, tmp_path, lake_dir):
     (tmp_path / "payments").mkdir()
 
     def deliver(name: str, text: str, arrived: datetime) -> list[tuple]:

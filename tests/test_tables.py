@@ -28,8 +28,9 @@ def frame(spark):
 def test_a_failed_write_is_never_read(spark, lake, frame):
     table = lake.table("t", SCHEMA)
     table.replace(frame(a=1))
+    failing = spark.range(8).selectExpr("'b' AS k", "if(id < 7, id, raise_error('broken')) AS v")
     with pytest.raises(Exception, match="broken"):
-        table.replace(spark.range(8).selectExpr("'b' AS k", "if(id < 7, id, raise_error('broken')) AS v"))
+        table.replace(failing)
     assert rows_of(table.read()) == [("a", 1)]
 
     table.replace(frame(c=3))
@@ -73,7 +74,8 @@ def test_dates_are_replaced_and_cleared_one_by_one(spark, lake):
     schema = "report_date date, v int"
     first, second, third = (date(2025, 6, day) for day in (1, 2, 3))
     table = lake.dated("t", schema, ["v"])
-    table.replace_dates(small_frame(spark, [(day, 1) for day in (first, second, third, None)], schema))
+    every_day = [(day, 1) for day in (first, second, third, None)]
+    table.replace_dates(small_frame(spark, every_day, schema))
     table.replace_dates(small_frame(spark, [(second, 2)], schema), emptied=[third, None])
     assert by_key(table.read(), "report_date", "v") == {first: 1, second: 2}
 
