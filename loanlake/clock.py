@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# Load times of successive batches differ by at least this much, even under one clock.
+STAMP_STEP = timedelta(milliseconds=1)
 _MICROSECOND = timedelta(microseconds=1)
 
 

@@ -32,7 +32,7 @@ def _only(rows: DataFrame, **wanted: object) -> DataFrame:
 
 def _lenders(book: Book, lake_dir: str | None, lender_id: str | None) -> DataFrame:
     if lake_dir:
-        portfolio = Lake(book.spark, lake_dir).portfolio.read()
+        portfolio = Lake(book.spark, lake_dir).portfolio.read_existing()
     else:
         portfolio = marts.portfolio(marts.exposure_sums(book.loans))
     return dashboards.lender_overview(_only(portfolio, lender_id=lender_id))
@@ -40,13 +40,13 @@ def _lenders(book: Book, lake_dir: str | None, lender_id: str | None) -> DataFra
 
 def _worklist(book: Book, lake_dir: str | None) -> DataFrame:
     if lake_dir:
-        return Lake(book.spark, lake_dir).worklist.read()
+        return Lake(book.spark, lake_dir).worklist.read_existing()
     return marts.worklist(book.loans, book.calls, book.agents, book.clock, book.customers)
 
 
 def _scorecard(book: Book, lake_dir: str | None) -> DataFrame:
     if lake_dir:
-        return Lake(book.spark, lake_dir).scorecard.read()
+        return Lake(book.spark, lake_dir).scorecard.read_existing()
     return marts.scorecard(marts.scorecard_sums(book.calls, book.payments))
 
 
@@ -128,7 +128,7 @@ def npa_alerts(
 ) -> DataFrame:
     """The most overdue non-performing loans across all lenders."""
     if lake_dir:
-        return dashboards.npa_alerts(Lake(spark, lake_dir).silver_loans.read(), limit)
+        return dashboards.npa_alerts(Lake(spark, lake_dir).silver_loans.read_existing(), limit)
     return dashboards.npa_alerts(Book(spark, data_dir, clock).loans, limit)
 
 
@@ -173,7 +173,7 @@ def branch_kpis(
     """The day's headline figures for the requested branches, with zeros where there are none."""
     book, today = Book(spark, data_dir, clock), clock.today
     if lake_dir:
-        summary = Lake(spark, lake_dir).branch_summary.read()
+        summary = Lake(spark, lake_dir).branch_summary.read_existing()
     else:
         sums = marts.branch_sums(book.calls, book.loans, book.payments, book.agents, today)
         summary = marts.branch_summary(sums, today)
@@ -196,7 +196,7 @@ def branch_top_agents(
 ) -> DataFrame:
     """The best agents of each branch and day, by successful calls."""
     book = Book(spark, data_dir)
-    calls = Lake(spark, lake_dir).silver_calls.read() if lake_dir else book.calls
+    calls = Lake(spark, lake_dir).silver_calls.read_existing() if lake_dir else book.calls
     return dashboards.top_agents(
         _only(calls, call_date=report_date), _only(book.agents, branch_id=branch_id), limit
     )

@@ -7,18 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.clock import PERIOD_END, Clock, from_micros
+from loanlake.clock import PERIOD_END, Clock
 from loanlake.functions.measures import money_total, total
-from loanlake.operators.versions import LOADED_AT
 from loanlake.plans.publishing import Facts, rebuild_silver, write_marts
 from loanlake.session import concurrently, union_all
 from loanlake.sources import schemas
-from loanlake.sources.book import Book
-from loanlake.sources.changes import STAMP_STEP
 from loanlake.sources.csv_folder import open_inbox
-from loanlake.sources.feeds import FEEDS, Feed
-from loanlake.sources.lake import Lake
-from loanlake.sources.landing import landing_table, load_feeds
+from loanlake.sources.feeds import FEEDS
+from loanlake.sources.lake import Lake, open_lake
+from loanlake.sources.landing import copy_to_bronze, load_feeds
 
 # For each mart: whose rows they are, the count to total and the amount to total.
 CONTROL_TOTALS = {
@@ -29,23 +26,6 @@ CONTROL_TOTALS = {
 }
 
 
-def _copy_landed_rows(book: Book, lake: Lake, feed: Feed) -> DataFrame:
-    """Append the rows that loads have changed to bronze, where they become the latest versions."""
-    landing = landing_table(lake, feed)
-    bronze = lake.table(f"bronze/landed/{feed.source}", schemas.INPUTS[feed.table])
-    loads, tag = bronze.not_yet_taken(landing, "landing")
-    if loads:
-        stored = book.table(feed.table).unionByName(bronze.read())
-        newest = stored.agg(F.unix_micros(F.max(LOADED_AT))).first()[0]
-        first_stamp = max(book.clock.now, from_micros(newest or 0) + STAMP_STEP)
-        versions = (
-            landing.rows_of([load]).withColumn(LOADED_AT, F.lit(first_stamp + index * STAMP_STEP))
-            for index, load in enumerate(loads)
-        )
-        bronze.append(union_all(versions).filter("file_id IS NOT NULL"), tag)
-    return bronze.read()
-
-
 def _control_totals(lake: Lake) -> DataFrame:
     return union_all(
         lake.marts[mart]
@@ -73,13 +53,12 @@ def feeds_to_marts(
     Loads and bronze appends that an earlier run finished are skipped, and silver and gold are
     replaced, so the job can be repeated or resumed. Returns control totals of the stored marts.
     """
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     load_feeds(book, lake, open_inbox(book, inbox_dir), FEEDS)
-
     versioned = [feed for feed in FEEDS if feed.table in schemas.BRONZE_TABLES]
-    appended = concurrently(spark, [partial(_copy_landed_rows, book, lake, f) for f in versioned])
-    book = book.with_appended({feed.table: rows for feed, rows in zip(versioned, appended)})
+    concurrently(spark, [partial(copy_to_bronze, book, lake, feed) for feed in versioned])
 
+    book = lake.book(data_dir, clock)
     concurrently(spark, [partial(rebuild_silver, lake, book, name) for name in lake.silver])
     write_marts(lake, Facts.stored(lake), book)
     return _control_totals(lake)

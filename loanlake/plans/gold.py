@@ -18,7 +18,7 @@ from loanlake.plans.publishing import Facts, export_branch_summary, mart_row_cou
 from loanlake.scratch import materialize
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
-from loanlake.sources.lake import Lake
+from loanlake.sources.lake import Lake, open_lake
 from loanlake.sources.tables import Table
 
 
@@ -48,16 +48,16 @@ def lender_portfolio_summary(
     payment_statuses: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store size, non-performing exposure and today's collections per lender and ageing bucket."""
-    book = Book(spark, data_dir, clock)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     sums = marts.portfolio_sums(book.loans, _payments(book, payment_statuses), clock.today)
-    return _replaced(Lake(spark, lake_dir).portfolio, marts.portfolio(sums))
+    return _replaced(lake.portfolio, marts.portfolio(sums))
 
 
 def lender_portfolio_all_time(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store the lender mart with the collections of all dates, in total and successful only."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     sums = marts.lifetime_portfolio_sums(book.loans, book.payments, clock.today)
     table = lake.table("gold/lender_portfolio_all_time", schemas.LIFETIME_PORTFOLIO)
     return _replaced(table, marts.portfolio(sums))
@@ -67,17 +67,17 @@ def agent_assigned_loans(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each agent's loans, with the last call and whether a follow-up is due."""
-    book = Book(spark, data_dir, clock)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     worklist = marts.worklist(book.loans, book.calls, book.agents, clock, book.customers)
-    return _replaced(Lake(spark, lake_dir).worklist, worklist)
+    return _replaced(lake.worklist, worklist)
 
 
 def agent_loans_by_borrower(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store the worklist for call systems that know the customer but not the loan."""
-    book = Book(spark, data_dir, clock)
-    table = Lake(spark, lake_dir).table(
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
+    table = lake.table(
         "gold/agent_loans_by_borrower", schemas.WORKLIST, ["agent_id", "loan_id"]
     )
     return _replaced(table, marts.worklist_by_borrower(book.loans, book.calls, clock))
@@ -92,8 +92,8 @@ def manager_branch_summary(
     payment_statuses: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store today's calls, collections and pending follow-ups per branch, keeping other dates."""
-    book = Book(spark, data_dir, clock)
-    table = Lake(spark, lake_dir).branch_summary
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
+    table = lake.branch_summary
     table.replace_dates(_branch_summary(book, _payments(book, payment_statuses)), [clock.today])
     return table.read().filter(F.col("report_date") == clock.today)
 
@@ -102,7 +102,7 @@ def branch_summary_backfill(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each branch's figures for every day of the reporting period, quiet days included."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     call_days = materialize(marts.branch_call_days(book.calls, book.agents, clock.today), "calls")
     table = lake.dated("gold/branch_history", schemas.BRANCH_HISTORY, ["branch_id"])
     table.replace_dates(marts.branch_history(call_days, book.loans, book.payments, clock))
@@ -117,9 +117,9 @@ def hr_agent_performance_daily(
     payment_statuses: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store each agent's daily calls, completion rate, talk time, collections and closed loans."""
-    book = Book(spark, data_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir)
     sums = marts.scorecard_sums(book.calls, _payments(book, payment_statuses), book.loans)
-    return _replaced(Lake(spark, lake_dir).scorecard, marts.scorecard(sums))
+    return _replaced(lake.scorecard, marts.scorecard(sums))
 
 
 def lender_portfolio_summary_joined(
@@ -160,7 +160,7 @@ def gold_rebuild(
     A failed gate writes nothing, so the dashboards keep their last good marts. Silver is cleaned
     from bronze, or with ``stored_silver`` read from the lake.
     """
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     facts = Facts.stored(lake) if stored_silver else Facts.cleaned(book)
     passed = facts.pass_gate()
     if passed:
@@ -183,6 +183,6 @@ def gold_json_export(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Publish today's branch summary as JSON for serving, and return what the files hold."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     export_branch_summary(lake, _branch_summary(book, book.payments))
     return lake.branch_export.read()

@@ -11,7 +11,7 @@ from loanlake.models import risks, segments, targets, topics
 from loanlake.operators.marts import branch_call_days, branch_history
 from loanlake.scratch import materialize
 from loanlake.sources.book import Book
-from loanlake.sources.lake import Lake
+from loanlake.sources.lake import open_lake
 
 
 def delinquency_model(
@@ -65,7 +65,7 @@ def branch_collection_targets(
 
     The targets are stored, and filled into this month's rows of the lake's branch summary.
     """
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     month, today = month_start(clock.today), clock.today
     call_days = materialize(branch_call_days(book.calls, book.agents, today), "calls")
     owing = owing_instalments(month_end_snapshots(book.loan_versions, clock), today)

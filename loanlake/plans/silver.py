@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.clock import PERIOD_END, Clock
 from loanlake.plans.publishing import rebuild_silver
-from loanlake.sources.book import Book
-from loanlake.sources.lake import Lake
+from loanlake.sources.lake import open_lake
 
 
 def silver_loans(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each loan's latest version, typed, with days past due, bucket and open balance."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     return rebuild_silver(lake, book, "silver_loans")
 
 
@@ -22,7 +21,7 @@ def silver_payments(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each payment's latest version, with its outcome and its share of the instalment."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     return rebuild_silver(lake, book, "silver_payments").drop("payment_method", "transaction_id")
 
 
@@ -30,7 +29,7 @@ def silver_calls(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each call's latest version, with its outcome, hour check and attempt number."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     return rebuild_silver(lake, book, "silver_calls").drop("call_date")
 
 
@@ -38,5 +37,5 @@ def silver_messages(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Store each message's latest version, with its delivery status and business-hour check."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
     return rebuild_silver(lake, book, "silver_messages").drop("delivered_time")

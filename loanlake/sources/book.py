@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanlake.clock import PERIOD_END, Clock, start_of
 from loanlake.operators import silver
@@ -16,6 +17,18 @@ from loanlake.session import configure
 from loanlake.sources import schemas
 
 
+def with_declared_types(rows: DataFrame, table: str) -> DataFrame:
+    """Cast the columns that an input table declares, and leave any others as they are."""
+    found = dict(rows.dtypes)
+    return rows.withColumns(
+        {
+            column.name: rows[column.name].cast(column.dataType)
+            for column in StructType.fromDDL(schemas.INPUTS[table])
+            if found.get(column.name) not in (None, column.dataType.simpleString())
+        }
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Book:
     """Lazy, read-only views of the ``<table>.parquet`` files or folders in ``data_dir``.
@@ -38,10 +51,6 @@ class Book:
         midnight = start_of(day + timedelta(days=1))
         return replace(self, clock=Clock.end_of(day), loaded_before=midnight)
 
-    def with_appended(self, rows_by_table: Mapping[str, DataFrame]) -> Book:
-        """The book with more rows in some of its tables."""
-        return replace(self, appended=rows_by_table)
-
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
@@ -55,10 +64,8 @@ class Book:
         return rows
 
     def as_found(self, name: str) -> DataFrame:
-        """Every stored row, with the columns that the files really have."""
-        rows = self.spark.read.parquet(self.path(name))
-        zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
-        return rows.withColumns({column: rows[column].cast("timestamp") for column in zoneless})
+        """The rows in ``data_dir``, with the columns that the files really have."""
+        return with_declared_types(self.spark.read.parquet(self.path(name)), name)
 
     def current(self, name: str) -> DataFrame:
         """One raw row per id."""

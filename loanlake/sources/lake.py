@@ -8,11 +8,26 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from loanlake.clock import PERIOD_END, Clock
 from loanlake.scratch import scratch_path
-from loanlake.session import configure
+from loanlake.session import configure, union_all
 from loanlake.sources import schemas
+from loanlake.sources.book import Book
+from loanlake.sources.filesystem import Folder
 from loanlake.sources.tables import DatedTable, JsonExport, KeyedTable, SummedTable, Table
 
+# Rows reach bronze from loaded files, from polls behind a cursor, or from a stream. Each route
+# has its own table, so that each table has one writer.
+LANDED, POLLED, STREAMED = BRONZE_ROUTES = ("landed", "polled", "streamed")
+
+
+def open_lake(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, clock: Clock = PERIOD_END
+) -> tuple[Book, Lake]:
+    """A job's lake, and its view of the loan book."""
+    lake = Lake(spark, lake_dir)
+    return lake.book(data_dir, clock), lake
+
 
 class Lake:
     """Names, keys and sort orders of the stored tables. Without a ``root`` it is a scratch lake."""
@@ -24,6 +39,21 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def book(self, data_dir: str, clock: Clock = PERIOD_END) -> Book:
+        """The input tables, together with the versions that jobs have added to bronze here."""
+        appended = {
+            name: union_all(
+                self.bronze(name, route, schemas.INPUTS[name]).read() for route in BRONZE_ROUTES
+            )
+            for name in Folder(self.spark, self.path("bronze")).names()
+            if name in schemas.BRONZE_TABLES
+        }
+        return Book(self.spark, data_dir, clock, appended=appended)
+
+    def bronze(self, name: str, route: str, schema: StructType | str) -> Table:
+        """The rows that were added to an input table by one of the :data:`BRONZE_ROUTES`."""
+        return self.table(f"bronze/{name}/{route}", schema)
+
     def table(self, name: str, schema: StructType | str, order: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(name), schema, order)
 

@@ -9,17 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.clock import Clock
+from loanlake.clock import STAMP_STEP, Clock, from_micros
 from loanlake.functions.parsing import moment
 from loanlake.operators.merges import upserted
 from loanlake.operators.versions import LOADED_AT
 from loanlake.quality.validation import Inspection, JudgedFiles, Verdict, describe
-from loanlake.session import concurrently, small_frame
+from loanlake.session import concurrently, small_frame, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.feeds import Feed, parents_first
 from loanlake.sources.inbox import FeedFile, Inbox, belongs_to, with_origin
-from loanlake.sources.lake import Lake
+from loanlake.sources.lake import LANDED, Lake
 from loanlake.sources.tables import KeyedTable, Table
 
 # What a landing row records of the last file that had it. Opening rows have no ``file_id``.
@@ -133,3 +133,23 @@ def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> l
             verdicts += outcome
     log_verdicts(lake.load_log, verdicts, book.clock)
     return verdicts
+
+
+def copy_to_bronze(book: Book, lake: Lake, feed: Feed) -> Table:
+    """Append the rows that loads have changed to bronze, where they become the latest versions.
+
+    Loads are tracked by their writes and not by ``updated_at``, so a file that arrived before the
+    last copy but was loaded after it is not missed.
+    """
+    landing = landing_table(lake, feed)
+    bronze = lake.bronze(feed.table, LANDED, schemas.INPUTS[feed.table])
+    loads, tag = bronze.not_yet_taken(landing, "landing")
+    if loads:
+        newest = book.table(feed.table).agg(F.unix_micros(F.max(LOADED_AT))).first()[0]
+        first_stamp = max(book.clock.now, from_micros(newest or 0) + STAMP_STEP)
+        versions = (
+            landing.rows_of([load]).withColumn(LOADED_AT, F.lit(first_stamp + index * STAMP_STEP))
+            for index, load in enumerate(loads)
+        )
+        bronze.append(union_all(versions).filter("file_id IS NOT NULL"), tag)
+    return bronze

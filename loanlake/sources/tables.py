@@ -78,9 +78,10 @@ class Table:
     def not_yet_taken(self, upstream: Table, label: str) -> tuple[list[Commit], str | None]:
         """Another table's writes that this one has yet to take in, and the tag for doing so.
 
-        A rewrite repeats the tag of the write before it and brings nothing new.
+        A write that takes in several tables joins their tags with '+'. A rewrite upstream repeats
+        the tag of the write before it and brings nothing new.
         """
-        tags = {commit.tag for commit in self.commits()}
+        tags = {tag for commit in self.commits() for tag in (commit.tag or "").split("+")}
         offered = upstream.commits()
         writes = offered[:1] + [now for last, now in pairwise(offered) if now.tag != last.tag]
         fresh = list(takewhile(lambda c: f"{label}-{c.number}" not in tags, reversed(writes)))[::-1]
@@ -95,6 +96,12 @@ class Table:
         """The current rows; none if the table was never written."""
         return self.rows_of(self._live())
 
+    def read_existing(self) -> DataFrame:
+        """The current rows, for readers to whom a missing table must not look like an empty one."""
+        if not self.exists:
+            raise FileNotFoundError(f"{self.path} has not been built yet")
+        return self.read()
+
     def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows exactly as those commits wrote them."""
         return self._scan([commit.path for commit in commits], self.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanlake.clock import EPOCH, from_micros
+from loanlake.clock import EPOCH, STAMP_STEP, from_micros
 from loanlake.functions.measures import money_total
 from loanlake.operators.joins import having_keys
 from loanlake.operators.merges import upserted
@@ -19,12 +19,12 @@ from loanlake.quality.validation import Inspection, JudgedFiles
 from loanlake.session import empty_frame
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
-from loanlake.sources.changes import STAMP_STEP, ChangeSource, with_load_time
+from loanlake.sources.changes import ChangeSource, with_load_time
 from loanlake.sources.csv_folder import CsvFolder
 from loanlake.sources.feeds import PAYMENTS
 from loanlake.sources.filesystem import literal_path, path_of_uri
 from loanlake.sources.inbox import Spool, having_column, with_origin
-from loanlake.sources.lake import Lake
+from loanlake.sources.lake import STREAMED, Lake
 from loanlake.sources.landing import LINEAGE, landing_schema, log_verdicts, unlogged
 from loanlake.sources.tables import Table
 from loanlake.streaming.replay import replay_files
@@ -52,7 +52,7 @@ class BronzeIntake(VersionView):
     def table(self) -> Table:
         rows = empty_frame(self.spark, schemas.INPUTS[self.source.table])
         schema = with_load_time(rows, F.lit(EPOCH)).schema
-        return self.lake.table(f"bronze/streamed/{self.source.name}", schema, ["updated_at"])
+        return self.lake.bronze(self.source.table, STREAMED, schema)
 
     def absorb(self, batch: Frames, tag: str) -> None:
         rows, change = batch[self.source.table], [self.source.key, "updated_at"]

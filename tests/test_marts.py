@@ -135,6 +135,11 @@ def test_stored_tables_give_the_same_answers(spark, awkward_dir, built_lake, job
     assert_matches_sql(job(spark, awkward_dir, lake_dir=built_lake), awkward_dir, job.__name__)
 
 
+def test_a_dashboard_refuses_a_lake_without_its_mart(spark, awkward_dir, lake_dir):
+    with pytest.raises(FileNotFoundError, match="has not been built"):
+        dashboards.hr_totals(spark, awkward_dir, lake_dir=lake_dir)
+
+
 def test_dashboard_filters_pick_rows_without_changing_them(spark, awkward_dir, built_lake):
     def ask(job, **filters):
         return rows_of(job(spark, awkward_dir, lake_dir=built_lake, **filters))

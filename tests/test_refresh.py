@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake import Clock
-from loanlake.plans import maintenance, quality, refresh, silver
+from loanlake.plans import gold, ingest, maintenance, quality, refresh, silver
 from loanlake.sources.book import Book
 from loanlake.sources.changes import CHANGE_SOURCES
 from loanlake.sources.database import Database
-from loanlake.sources.lake import Lake
-from tests.books import at, days_ago, write_table
+from loanlake.sources.lake import POLLED, Lake
+from tests.books import at, days_ago, spool, write_table
 from tests.compare import assert_matches_sql, assert_same, by_key, rows_of
 
 
@@ -29,7 +29,7 @@ def test_a_stopped_refresh_equals_a_rebuild(spark, awkward_dir, lake_dir, with_s
 
     checks = quality.check_extract_contract(spark, awkward_dir)
     pending = checks.groupBy("source").sum("pending_rows")
-    copied = Lake(spark, lake_dir).table(f"bronze/{source}", "updated_at timestamp").read()
+    copied = Lake(spark, lake_dir).bronze(f"{source}_raw", POLLED, "updated_at timestamp").read()
     assert copied.count() == dict(pending.collect())[source]
 
 
@@ -38,6 +38,19 @@ def test_a_second_refresh_finds_nothing_pending(spark, awkward_dir, lake_dir):
     assert refresh.refresh_calls(spark, awkward_dir, lake_dir=lake_dir).count() == 0
 
 
+def test_loaded_files_reach_the_marts_and_survive_a_rebuild(spark, book, lake_dir):
+    header = "loan_id,borrower_id,principal_amount,disbursement_date"
+    files = [("loans", header, [line]) for line in ("L,C,20,2020-01-01", "M,C,300,2020-01-01")]
+    for count, principal in ((1, 20), (2, 320)):
+        data = book(loans_raw=[{"loan_id": "L", "principal_amount": "1"}], **spool(*files[:count]))
+        ingest.ingest_loans(spark, data, lake_dir=lake_dir)
+        mart = refresh.refresh_loans(spark, data, lake_dir=lake_dir)
+        assert by_key(mart, "total_principal_disbursed", "loans_changed") == {principal: 1}
+
+    rebuilt = gold.lender_portfolio_summary(spark, data, lake_dir=lake_dir)
+    assert by_key(rebuilt, "total_principal_disbursed", "total_loans_count") == {320: 2}
+
+
 def test_stored_payments_follow_a_changed_instalment(spark, book, lake_dir):
     payments = [{"payment_id": "P", "loan_id": "L", "amount": "100"}]
     for instalment in ("100", "400"):
@@ -120,15 +133,20 @@ def test_merging_a_worklist_twice_leaves_the_same_values(spark, awkward_dir, lak
     assert_same(*(run.drop("merge_action") for run in runs))
 
 
+def embedded_database_url(spark) -> str:
+    """A new Derby database, embedded in the Spark process and held in memory."""
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir) -> Database:
-    """The landing tables in Derby, embedded in the Spark process and held in memory."""
-    jvm, url = spark._jvm, f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    landing = Database(embedded_database_url(spark), connections=3)
     for source in CHANGE_SOURCES:
         rows = Book(spark, awkward_dir).table(source.table)
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", source.name)
-    return Database(url, connections=3)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(landing.url, source.name)
+    return landing
 
 
 @pytest.mark.parametrize("job", [refresh.database_extract, refresh.refresh_payments])
@@ -148,3 +166,13 @@ def test_a_read_split_by_id_returns_every_row_once(spark, awkward_dir, database)
     calls = by_id.table(spark, "calls", "call_id", at("2025-06-01"))
     assert_same(calls, Book(spark, awkward_dir).table("calls_raw"))
     assert calls.select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_a_typed_table_without_load_times_is_refreshed_as_it_changes(spark, empty_dir, lake_dir):
+    landing = Database(embedded_database_url(spark))
+    for day, amount in ((1, 10), (2, 25)):
+        row = f"""SELECT 'P' PAYMENT_ID, 'L' LOAN_ID, {amount}.00 AMOUNT,
+            DATE '2025-06-01' PAYMENT_DATE, TIMESTAMP '2025-06-0{day}' UPDATED_AT"""
+        spark.sql(row).write.jdbc(landing.url, "payments", mode="overwrite")
+        merged = refresh.refresh_payments(spark, empty_dir, lake_dir=lake_dir, database=landing)
+        assert by_key(merged, "amount", "is_new") == {amount: day == 1}

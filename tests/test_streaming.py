@@ -121,10 +121,10 @@ def test_bronze_stamps_each_batch_and_refuses_a_missing_column(spark, empty_dir,
     options = arrivals(calls_raw=[call("b", ""), call("c", "")], loans_raw=[])
     jobs.stream_to_bronze(spark, empty_dir, **options)
 
-    bronze = Path(options["lake_dir"], "bronze", "streamed")
-    stamps = by_key(spark.read.parquet(f"{bronze}/calls/*"), "call_id", "batch_loaded_at")
+    bronze = Path(options["lake_dir"], "bronze")
+    stamps = by_key(spark.read.parquet(f"{bronze}/*/streamed/*"), "call_id", "batch_loaded_at")
     assert stamps["a"] == stamps["b"] < stamps["c"]
-    assert [folder.name for folder in bronze.iterdir()] == ["calls"]
+    assert [folder.name for folder in bronze.iterdir()] == ["calls_raw"]
 
     narrow = Path(options["arrivals_dir"], "calls_raw", "too narrow.parquet")
     write_table(narrow, "calls_raw", [call("d", "")], drop=["agent_id"])
