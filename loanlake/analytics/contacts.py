@@ -35,7 +35,7 @@ def all_contacts(calls: DataFrame, messages: DataFrame, reminders: DataFrame) ->
 
 
 def hours_audit(contacts: DataFrame, time_zones: Sequence[str]) -> DataFrame:
-    """Contacts outside the permitted hours, per day, as judged in each of the zones."""
+    """Contacts outside the permitted hours, per day, as seen in each of the zones."""
     local_time = F.from_utc_timestamp("contacted_at", F.col("time_zone"))
     hour = F.hour(local_time)
     disturbed = F.when(~is_contact_hour(hour), F.col("customer_id"))

@@ -129,7 +129,11 @@ def roll_rates(snapshots: DataFrame) -> DataFrame:
 
 
 def state_forecast(loans: DataFrame, rolls: DataFrame, months: int) -> DataFrame:
-    """Each lender's expected loans per state, if the observed roll rates keep repeating."""
+    """Each lender's expected loans per state, if the observed roll rates keep repeating.
+
+    Only the six-by-six table of moves leaves the cluster. A state that no loan was seen in keeps
+    its loans.
+    """
     observed = np.zeros((len(LOAN_STATES), len(LOAN_STATES)))
     for origin, target, count in rolls.groupBy("from_state", "to_state").sum("loans").collect():
         observed[LOAN_STATES.index(origin), LOAN_STATES.index(target)] = count

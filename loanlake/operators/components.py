@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.joins import lookup
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
+    def ranked(node: str) -> Column:
         rank = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,7 +50,7 @@ def with_nearby_days(
     """
     length = last - first + 1
 
-    def block(date_column: str, shift: int = 0):
+    def block(date_column: str, shift: int = 0) -> Column:
         return F.floor((F.unix_date(date_column) - shift) / length)
 
     values = [name for name in daily.columns if name != key]

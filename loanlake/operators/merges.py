@@ -17,8 +17,6 @@ def upserted(
     key: str,
     order: Column,
     supplied: Mapping[tuple[str, ...], Column],
-    *,
-    changed_only: bool = False,
 ) -> DataFrame:
     """The stored rows after ``changes``, as if those were applied one by one in ``order``.
 
@@ -41,8 +39,7 @@ def upserted(
         for name in names
     }
     merged["created_at"] = F.coalesce("created_at", "_first_change")
-    joined = folded.join(stored, key, "left" if changed_only else "full")
-    return joined.withColumns(merged).drop("_first_change", *groups)
+    return folded.join(stored, key, "full").withColumns(merged).drop("_first_change", *groups)
 
 
 def absent_keys(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:

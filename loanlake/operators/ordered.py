@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlake.functions.measures import or_else
@@ -68,7 +68,7 @@ class Timeline:
             .drop("_predecessors")
         )
         # A boundary cuts through at most one key, so there are fewer carried rows than segments.
-        continued = lookup(segments, F.broadcast(carried), place, match_nulls=True)
+        continued = lookup(one_task_each(segments), F.broadcast(carried), place, match_nulls=True)
 
         earlier_rows = _earlier(place, self.order)
         local = {name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()}
@@ -82,7 +82,12 @@ class Timeline:
         return self.look_back(self.split(rows), **aggregates).drop(SEGMENT)
 
 
-def _earlier(partition: Sequence[str], order: Sequence[Column | str]):
+def one_task_each(segments: DataFrame) -> DataFrame:
+    """Give every stored segment its own partition. Hashing would let some of them collide."""
+    return segments.repartitionById(max(len(segments.inputFiles()), 1), SEGMENT)
+
+
+def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake.operators.joins import having_keys
+
 LOADED_AT = "etl_loaded_at"
 
 
@@ -32,7 +34,7 @@ def first_versions(rows: DataFrame, *key: str) -> DataFrame:
 
 def newer_versions(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     """The latest offered version of each key, unless the stored one is as recent."""
-    held = stored.select(key, F.col(LOADED_AT).alias("_held_since"))
+    held = having_keys(stored, offered.select(key)).selectExpr(key, f"{LOADED_AT} AS _held_since")
     return (
         latest_versions(offered, key)
         .join(held, key, "left")

@@ -37,9 +37,9 @@ def column_defaults(
 ) -> DataFrame:
     """Store the new loans of valid files, typed, with defaults for the columns a file lacks."""
     book = Book(spark, data_dir, clock)
-    judged = Inspection(open_inbox(book, inbox_dir), feeds.LOANS, clock.today).judged()
-    files = judged.accepted_files
-    delivered = with_origin(judged.accepted_lines, files)
+    checked = Inspection(open_inbox(book, inbox_dir), feeds.LOANS, clock.today).checked()
+    files = checked.accepted_files
+    delivered = with_origin(checked.accepted_lines, files)
     new_loans = (
         first_per_key(delivered, ["loan_id"], ["updated_at", "file_id"])
         .join(book.table("loans_raw").select("loan_id").distinct(), "loan_id", "left_anti")

@@ -38,7 +38,7 @@ def _inspect_all(book: Book, inbox: Inbox) -> list[Inspection]:
     def known_ids(source: str) -> DataFrame:
         parent = inspections[source]
         stored = book.table(parent.feed.table).select(parent.feed.key)
-        return stored.union(parent.judged().accepted_lines.select(parent.feed.key))
+        return stored.union(parent.checked().accepted_lines.select(parent.feed.key))
 
     for group in parents_first(FEEDS):
         for feed in group:

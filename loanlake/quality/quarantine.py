@@ -30,15 +30,15 @@ def split_lines(book: Book, lake: Lake, feeds: Sequence[Feed]) -> None:
     An id on a good line counts as known to other feeds, even if its file has bad lines too.
     """
     spool = Spool(book)
-    judged: dict[Feed, DataFrame] = {}
+    checked: dict[Feed, DataFrame] = {}
 
     def good(feed: Feed) -> DataFrame:
-        return judged[feed].filter("reasons = ''")
+        return checked[feed].filter("reasons = ''")
 
     def known_ids(parent: Feed) -> DataFrame:
         return book.table(parent.table).select(parent.key).union(good(parent).select(parent.key))
 
-    def judge(feed: Feed) -> DataFrame:
+    def check(feed: Feed) -> DataFrame:
         known = {other.source: known_ids(other) for other in feeds if other.source in feed.parents}
         lines = Inspection(spool, feed, book.clock.today, known=known).with_reasons()
         bad_line = F.expr("if(reasons = '', NULL, csv_line)")
@@ -46,7 +46,7 @@ def split_lines(book: Book, lake: Lake, feeds: Sequence[Feed]) -> None:
         return materialize(labelled, feed.source)
 
     for group in parents_first(feeds):
-        judged.update(zip(group, concurrently(book.spark, [partial(judge, f) for f in group])))
+        checked.update(zip(group, concurrently(book.spark, [partial(check, f) for f in group])))
     writes = [partial(kept_lines(lake, feed).replace, good(feed)) for feed in feeds]
-    bad = union_all(judged.values()).filter("reasons != ''")
+    bad = union_all(checked.values()).filter("reasons != ''")
     concurrently(book.spark, [*writes, partial(lake.quarantine.replace, bad)])

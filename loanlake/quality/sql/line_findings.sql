@@ -5,7 +5,7 @@ WITH cells AS (
         bool_or(column_name = 'call_status' AND @code(cell) = 'COMPLETED')
             OVER (PARTITION BY file_id, row_no) AS is_completed
     FROM file_cells c JOIN waiting_files USING (file_id)
-), judged AS (
+), checked AS (
     SELECT file_id, source, row_no, column_name, field, unnest([
         CASE WHEN @blank(cell) AND (list_contains(required, column_name)
             OR field = 'loans.phone_number') THEN 'blank' END,
@@ -30,5 +30,5 @@ WITH cells AS (
 )
 SELECT file_id, source, row_no, rule_name, column_name,
     if(field = 'loans.phone_number', 'warning', 'error') AS severity
-FROM judged
+FROM checked
 WHERE rule_name IS NOT NULL

@@ -41,7 +41,7 @@ class Verdict:
 
 
 @dataclass(frozen=True)
-class JudgedFiles:
+class CheckedFiles:
     """Some files of one feed, with their verdicts and all their lines."""
 
     feed: Feed
@@ -98,8 +98,8 @@ class Inspection:
     def _rules(self, severity: str) -> dict[Rule, str]:
         return {rule: flag for rule, flag in self._flags.items() if rule.severity == severity}
 
-    def judged(self) -> JudgedFiles:
-        """Judge every file in one pass, which returns one row of counts per file."""
+    def checked(self) -> CheckedFiles:
+        """Check every file in one pass, which returns one row of counts per file."""
         warned = reduce(or_, map(F.col, self._rules(WARNING).values()), F.lit(False))
         counted = self._flagged.groupBy("file_id").agg(
             F.count("*").alias("lines"),
@@ -108,7 +108,7 @@ class Inspection:
         )
         by_file = {row["file_id"]: row.asDict() for row in counted.collect()}
         verdicts = [self._verdict(file, by_file.get(file.file_id, {})) for file in self.files]
-        return JudgedFiles(self.feed, verdicts, self.lines)
+        return CheckedFiles(self.feed, verdicts, self.lines)
 
     def _verdict(self, file: FeedFile, counts: Mapping[str, int]) -> Verdict:
         def broken(severity: str) -> dict[str, int]:
@@ -133,8 +133,9 @@ class Inspection:
             for rule, flag in self._flags.items()
         ]
         source = F.lit(self.feed.source).alias("source")
-        checked = self._flagged.select("file_id", source, "row_no", F.inline(F.array(*cases)))
-        return checked.filter("rule_name IS NOT NULL")
+        broken = F.when(F.expr(" OR ".join(self._flags.values())), F.array(*cases))
+        listed = self._flagged.select("file_id", source, "row_no", F.inline(broken))
+        return listed.filter("rule_name IS NOT NULL")
 
     def with_reasons(self) -> DataFrame:
         """The lines with ``reasons``: their errors, sorted and joined by ';', or '' if none."""

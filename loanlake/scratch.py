@@ -11,11 +11,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.sources.filesystem import Folder
+from loanlake.sources.filesystem import TemporaryFolder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
 _lock = threading.Lock()
-_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,31 +30,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own folder, which goes when the application ends."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            path = f"{shared_folder(spark)}/loanlake-{uuid.uuid4().hex}"
-            Folder(spark, path).create(remove_at_exit=True)
-            _application_folders[application] = path
-    path = f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
-    if (scoped := _scoped_paths.get()) is not None:
-        scoped.append(path)
-    return path
+            _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
+            _application_folders[application].remove_at_exit()
+        return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application, or the enclosing scope, ends."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made in this block at its end, as an endless stream must."""
-    made: list[str] = []
-    token = _scoped_paths.set(made)
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _scope_folder.set(folder)
     try:
         yield
     finally:
-        _scoped_paths.reset(token)
-        for path in made:
-            Folder(spark, path).remove()
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

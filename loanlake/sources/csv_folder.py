@@ -13,7 +13,7 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.clock import from_micros, to_micros
@@ -180,7 +180,7 @@ def _header_line(file: FeedFile) -> str:
     return ",".join(names)
 
 
-def _as_one_record(line):
+def _as_one_record(line: Column) -> Column:
     """Readers skip empty lines and run on past an open quote, so such lines become one field."""
     as_field = F.concat(F.lit('"'), F.replace(line, F.lit('"'), F.lit('""')), F.lit('",'))
     return F.when(line.rlike(_WELL_FORMED) & (line != ""), line).otherwise(as_field)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +28,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def path_of_uri(uri: str) -> str:
-    return unquote(uri)
-
-
 class Folder:
     """A folder on any file system that the session can reach. It need not exist."""
 
@@ -84,19 +80,26 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, *, remove_at_exit: bool = False) -> None:
-        """Make the folder. Only a folder that this call made is ever removed at exit."""
+    def create(self) -> None:
         if not self.exists():
             self._system.mkdirs(self._location)
-            if remove_at_exit:
-                self._system.deleteOnExit(self._location)
-
-    def remove(self) -> None:
-        """Delete a scratch folder that this run made."""
-        self._system.delete(self._location, True)
 
     def hand_over(self, name: str, target: Folder, new_name: str) -> None:
         """Move a finished entry into another folder, where it appears all at once."""
         target.create()
         if not self._system.rename(self._child(name), target._child(new_name)):
             raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, randomly named folder, which is the only kind that is ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/loanlake-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

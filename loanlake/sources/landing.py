@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import STAMP_STEP, Clock, from_micros
 from loanlake.functions.parsing import moment
+from loanlake.operators.joins import having_keys
 from loanlake.operators.merges import upserted
 from loanlake.operators.versions import LOADED_AT
-from loanlake.quality.validation import Inspection, JudgedFiles, Verdict, describe
+from loanlake.quality.validation import CheckedFiles, Inspection, Verdict, describe
 from loanlake.session import concurrently, small_frame, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
@@ -83,8 +84,8 @@ def log_verdicts(log: Table, verdicts: Sequence[Verdict], clock: Clock) -> None:
         log.append(small_frame(log.spark, rows, schemas.LOAD_LOG).coalesce(1))
 
 
-def _applied(stored: DataFrame, judged: JudgedFiles, *, changed_only: bool) -> DataFrame:
-    feed, files = judged.feed, judged.accepted_files
+def _applied(stored: DataFrame, checked: CheckedFiles) -> DataFrame:
+    feed, files = checked.feed, checked.accepted_files
     columns_by_files = {tuple(files): list(LINEAGE)}
     for name in feed.columns[1:]:
         carriers = tuple(file for file in files if name in feed.positions(file.header))
@@ -92,22 +93,22 @@ def _applied(stored: DataFrame, judged: JudgedFiles, *, changed_only: bool) -> D
     edit_time = [moment(feed.edited_at)] if feed.edited_at else []
     return upserted(
         stored,
-        with_origin(judged.accepted_lines, files),
+        with_origin(checked.accepted_lines, files),
         feed.key,
         F.struct("updated_at", "file_id", *edit_time, "row_no"),
         {tuple(names): belongs_to(carriers) for carriers, names in columns_by_files.items()},
-        changed_only=changed_only,
     )
 
 
-def _land(book: Book, table: KeyedTable, judged: JudgedFiles) -> None:
+def _land(book: Book, table: KeyedTable, checked: CheckedFiles) -> None:
     """The first load writes the whole table, and later ones only the rows that they change."""
-    tag = delivery_tag(judged.accepted_files)
+    tag = delivery_tag(checked.accepted_files)
     if not table.exists:
-        opening = opening_rows(book, judged.feed) if judged.feed.table else table.read()
-        table.replace(_applied(opening, judged, changed_only=False), tag)
-    elif judged.accepted_files:
-        table.merge(_applied(table.read(), judged, changed_only=True), tag)
+        opening = opening_rows(book, checked.feed) if checked.feed.table else table.read()
+        table.replace(_applied(opening, checked), tag)
+    elif checked.accepted_files:
+        touched = table.read(partial(having_keys, keys=checked.accepted_lines.select(table.key)))
+        table.merge(_applied(touched, checked), tag)
 
 
 def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> list[Verdict]:
@@ -115,7 +116,7 @@ def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> l
 
     One error rejects a whole file and leaves the others unaffected. A feed's valid files become
     visible in a single write, and the log is written last. After a stop the same files are
-    therefore judged again, and an upsert that had already finished is recognised and skipped.
+    therefore checked again, and an upsert that had already finished is recognised and skipped.
     """
     tables = {feed.source: landing_table(lake, feed) for feed in feeds}
     waiting = unlogged(lake.load_log, [file for feed in feeds for file in inbox.files(feed.source)])
@@ -123,9 +124,9 @@ def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> l
     def load(feed: Feed) -> Sequence[Verdict]:
         files = [file for file in waiting if file.source == feed.source]
         known = {name: tables[name].read().select(tables[name].key) for name in feed.parents}
-        judged = Inspection(inbox, feed, book.clock.today, files=files, known=known).judged()
-        _land(book, tables[feed.source], judged)
-        return judged.verdicts
+        checked = Inspection(inbox, feed, book.clock.today, files=files, known=known).checked()
+        _land(book, tables[feed.source], checked)
+        return checked.verdicts
 
     verdicts: list[Verdict] = []
     for group in parents_first(feeds):

@@ -31,6 +31,13 @@ PARTS_BEFORE_REWRITE = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_NAME = re.compile(rf"(\d+)\.({WHOLE}|{PART})(?:\.(.+))?")
 
+# Picks the keys that a reader wants, so that only their rows are shuffled to combine the writes.
+Restriction = Callable[[DataFrame], DataFrame]
+
+
+def everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -190,15 +197,15 @@ class KeyedTable(Table):
         self._write(union_all(changes), self._next_path(PART, tag), self._change_schema)
         self._rewrite_if_fragmented(tag)
 
-    def read(self) -> DataFrame:
+    def read(self, restrict: Restriction = everything) -> DataFrame:
         live = self._live()
-        base = self.rows_of(live[:1])
+        base = restrict(self.rows_of(live[:1]))
         if len(live) <= 1:
             return base
         changes = union_all(
             self._scan([part.path], self._change_schema).withColumn("_commit", F.lit(part.number))
             for part in live[1:]
-        )
+        ).transform(restrict)
         newest = first_per_key(changes, self.key, [F.desc("_commit"), "_removed"])
         untouched = base.join(changes, self.key, "left_anti").select(*base.columns)
         return untouched.union(newest.filter("NOT _removed").select(*base.columns))
@@ -225,10 +232,9 @@ class SummedTable(Table):
         """The stored rows before they are added up."""
         return self.rows_of(self._live())
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The totals. ``restrict`` may pick keys, and then only their increments are shuffled."""
+    def read(self, restrict: Restriction = everything) -> DataFrame:
         live = self._live()
-        rows = restrict(self.rows_of(live)) if restrict else self.rows_of(live)
+        rows = restrict(self.rows_of(live))
         return without_zeros(summed([rows], self.key) if len(live) > 1 else rows, self.key)
 
 
@@ -237,13 +243,17 @@ class DatedTable(Table):
 
     DATE = "report_date"
 
-    def replace_dates(self, rows: DataFrame, emptied: Iterable[date | str | None] = ()) -> None:
+    def replace_dates(
+        self, rows: DataFrame, emptied: Iterable[date | str | None] = (), tag: str | None = None
+    ) -> None:
         """Replace, all at once, the dates that occur in ``rows`` or ``emptied``."""
-        path = self._next_path(PART if self.exists else WHOLE, None)
+        if self.has(tag):
+            return
+        path = self._next_path(PART if self.exists else WHOLE, tag)
         for day in emptied:
             Folder(self.spark, f"{path}/{self.DATE}={day or _NULL_PARTITION}").create()
         self._write(rows, path, self.schema)
-        self._rewrite_if_fragmented(None)
+        self._rewrite_if_fragmented(tag)
 
     def read(self) -> DataFrame:
         live = self._live()

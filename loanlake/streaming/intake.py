@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from loanlake.operators.joins import having_keys
 from loanlake.operators.merges import upserted
 from loanlake.operators.silver import typed_payments
 from loanlake.operators.versions import LOADED_AT, first_versions
-from loanlake.quality.validation import Inspection, JudgedFiles
+from loanlake.quality.validation import CheckedFiles, Inspection
 from loanlake.session import empty_frame
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.changes import ChangeSource, with_load_time
 from loanlake.sources.csv_folder import CsvFolder
 from loanlake.sources.feeds import PAYMENTS
-from loanlake.sources.filesystem import literal_path, path_of_uri
+from loanlake.sources.filesystem import literal_path
 from loanlake.sources.inbox import Spool, having_column, with_origin
 from loanlake.sources.lake import STREAMED, Lake
 from loanlake.sources.landing import LINEAGE, landing_schema, log_verdicts, unlogged
@@ -62,6 +63,7 @@ class BronzeIntake(VersionView):
         stamp = F.lit(self.book.clock.now + len(self.table.commits()) * STAMP_STEP)
         arrived = first_versions(with_load_time(rows.dropna(subset="updated_at"), stamp), *change)
         in_range = F.col("updated_at").between(from_micros(oldest), from_micros(newest))
+        # An anti join would be moved ahead of the deduplication, where one change can be hot.
         stored = self.read().filter(in_range).select(*change, F.lit(True).alias("is_stored"))
         self.table.append(arrived.join(stored, change, "left").filter("is_stored IS NULL"), tag)
 
@@ -90,7 +92,7 @@ class BronzeIntake(VersionView):
             .first()
         )
         for uri in suspects:
-            self.source.require_columns(self.spark.read.parquet(literal_path(path_of_uri(uri))))
+            self.source.require_columns(self.spark.read.parquet(literal_path(unquote(uri))))
         return oldest, newest
 
 
@@ -143,16 +145,16 @@ class PaymentFiles(View):
         files = unlogged(self.log, inbox.files(PAYMENTS.source, paths))
         if not files:
             return
-        judged = Inspection(inbox, PAYMENTS, self.book.clock.today, files=files).judged()
-        if judged.accepted_files:
-            self._upsert(judged, tag)
+        checked = Inspection(inbox, PAYMENTS, self.book.clock.today, files=files).checked()
+        if checked.accepted_files:
+            self._upsert(checked, tag)
             self._total()
-        log_verdicts(self.log, judged.verdicts, self.book.clock)
+        log_verdicts(self.log, checked.verdicts, self.book.clock)
 
-    def _upsert(self, judged: JudgedFiles, tag: str) -> None:
-        files, values = judged.accepted_files, PAYMENTS.columns[1:]
+    def _upsert(self, checked: CheckedFiles, tag: str) -> None:
+        files, values = checked.accepted_files, PAYMENTS.columns[1:]
         flags = F.array(*(having_column(PAYMENTS, files, name) for name in values))
-        accepted = with_origin(judged.accepted_lines, files).withColumn("supplied", flags)
+        accepted = with_origin(checked.accepted_lines, files).withColumn("supplied", flags)
         self.lines.append(accepted, tag)
 
         supplied = {(name,): F.get("supplied", index) for index, name in enumerate(values)}

@@ -26,7 +26,7 @@ _LOAN = ("loan_status", "due_date", "principal_amount", "total_paid")
 _PAYMENTS = inputs.payments("loan_id", "payment_date", "amount")
 
 _Sums = Callable[[Frames], DataFrame]
-_Publish = Callable[[SummedTable, DataFrame | None], None]
+_Publish = Callable[[SummedTable, DataFrame | None, str], None]
 
 
 class SilverLoans(VersionView):
@@ -71,14 +71,10 @@ class _AdditiveMarts(DerivedView):
     def edition(self) -> str:
         return self.book.clock.today.isoformat()
 
-    @property
-    def results(self) -> Sequence[Table]:
-        return [totals.table for totals in self.totals]
-
     def rebuild(self, rows: Frames, tag: str) -> None:
         def replace(totals: _Totals) -> None:
             totals.table.replace(totals.sums(rows), tag)
-            totals.publish(totals.table, None)
+            totals.publish(totals.table, None, tag)
 
         concurrently(self.spark, [partial(replace, totals) for totals in self.totals])
 
@@ -87,7 +83,7 @@ class _AdditiveMarts(DerivedView):
             key = totals.table.key
             difference = summed([totals.sums(after), negated(totals.sums(before), key)], key)
             totals.table.add(without_zeros(difference, key), tag)
-            totals.publish(totals.table, totals.table.rows_tagged(tag))
+            totals.publish(totals.table, totals.table.rows_tagged(tag), tag)
 
         with self.touched_loans(changes) as (before, after):
             concurrently(self.spark, [partial(adjust, totals) for totals in self.totals])
@@ -107,6 +103,10 @@ class LenderPortfolio(_AdditiveMarts):
     def totals(self) -> Sequence[_Totals]:
         return [self._totals("sums", PORTFOLIO_KEY, self._sums, self._publish)]
 
+    @property
+    def results(self) -> Sequence[Table]:
+        return [self.lake.portfolio, *(totals.table for totals in self.totals)]
+
     def read(self) -> DataFrame:
         return self.lake.portfolio.read()
 
@@ -114,8 +114,8 @@ class LenderPortfolio(_AdditiveMarts):
         today = self.book.clock.today
         return marts.portfolio_sums(silver.aged(rows[LOANS], today), rows[PAYMENTS], today)
 
-    def _publish(self, sums: SummedTable, increments: DataFrame | None) -> None:
-        self.lake.portfolio.replace(marts.portfolio(sums.read()))
+    def _publish(self, sums: SummedTable, increments: DataFrame | None, tag: str) -> None:
+        self.lake.portfolio.replace(marts.portfolio(sums.read()), tag)
 
 
 class DatedMarts(_AdditiveMarts):
@@ -131,6 +131,11 @@ class DatedMarts(_AdditiveMarts):
             self._totals("branch_sums", BRANCH_SUMS_KEY, self._branch_sums, self._publish_branches),
         ]
 
+    @property
+    def results(self) -> Sequence[Table]:
+        published = [self.lake.scorecard, self.lake.branch_summary]
+        return [*published, *(totals.table for totals in self.totals)]
+
     def read(self) -> DataFrame:
         return self.lake.scorecard.read()
 
@@ -141,21 +146,23 @@ class DatedMarts(_AdditiveMarts):
         agents, today = self.book.agents, self.book.clock.today
         return marts.branch_sums(rows[CALLS], rows[LOANS], rows[PAYMENTS], agents, today)
 
-    def _publish_agents(self, sums: SummedTable, increments: DataFrame | None) -> None:
+    def _publish_agents(self, sums: SummedTable, increments: DataFrame | None, tag: str) -> None:
         """Rewrite only the dates whose sums moved, and clear those that are left without calls."""
         if increments is None:
-            self.lake.scorecard.replace(marts.scorecard(sums.read()))
+            self.lake.scorecard.replace(marts.scorecard(sums.read()), tag)
             return
         touched = _dates(increments)
         current = sums.read(partial(having_keys, keys=increments.select("report_date")))
-        self.lake.scorecard.replace_dates(marts.scorecard(current), touched - _dates(current))
+        self.lake.scorecard.replace_dates(marts.scorecard(current), touched - _dates(current), tag)
 
-    def _publish_branches(self, sums: SummedTable, increments: DataFrame | None) -> None:
+    def _publish_branches(self, sums: SummedTable, increments: DataFrame | None, tag: str) -> None:
         today = self.book.clock.today
-        self.lake.branch_summary.replace_dates(marts.branch_summary(sums.read(), today), [today])
+        summary = marts.branch_summary(sums.read(), today)
+        self.lake.branch_summary.replace_dates(summary, [today], tag)
 
 
 def _dates(rows: DataFrame) -> set[str | None]:
+    """The report dates that occur, which the calendar keeps few."""
     return {day for (day,) in rows.selectExpr("string(report_date)").distinct().collect()}
 
 

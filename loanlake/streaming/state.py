@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -18,7 +18,7 @@ from loanlake.session import cached, concurrently, empty_frame, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
-from loanlake.sources.tables import Table
+from loanlake.sources.tables import Restriction, Table, everything
 from loanlake.streaming.runner import Frames, VersionView
 
 WEIGHT = "weight"
@@ -54,7 +54,7 @@ class LatestRows:
         self.log.add(changes, tag)
         return self.log.rows_tagged(tag)
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, restrict: Restriction = everything) -> DataFrame:
         """The current rows, or those of them that ``restrict`` keeps."""
         return self.log.read(restrict).drop(WEIGHT)
 

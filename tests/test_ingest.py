@@ -12,6 +12,8 @@ from loanlake.plain_sql import statement
 from loanlake.plans import ingest, quality
 from loanlake.plans.end_to_end import CONTROL_TOTALS, feeds_to_marts
 from loanlake.quality import rules
+from loanlake.quality.quarantine import kept_lines
+from loanlake.session import union_all
 from loanlake.sources import feeds
 from loanlake.sources.book import Book
 from loanlake.sources.csv_folder import CsvFolder, lay_out
@@ -94,6 +96,23 @@ def test_an_upsert_takes_supplied_nulls_and_keeps_other_columns(spark, book, lak
     assert outcomes == {1: ("partial", 1, 0, 1), 2: ("failed", 0, 2, 0)}
 
 
+def test_every_line_is_either_kept_or_quarantined(spark, awkward_dir, lake_dir):
+    quarantined = quality.feed_quarantine(spark, awkward_dir, lake_dir=lake_dir)
+    kept = [kept_lines(Lake(spark, lake_dir), feed).read() for feed in feeds.FEEDS]
+    spooled = Spool(Book(spark, awkward_dir))
+    lines = spooled.lines([file for feed in feeds.FEEDS for file in spooled.files(feed.source)])
+    place = ["file_id", "row_no"]
+    assert_same(union_all(rows.select(place) for rows in [quarantined, *kept]), lines.select(place))
+
+
+def test_the_lakes_own_loads_are_watched_for_unusual_sizes(spark, book, lake_dir):
+    header = "customer_id,name,phone_number"
+    data = book(**spool(*(("crm", header, ["C,Ann,+01"] * size) for size in (4, 6, 8))))
+    ingest.ingest_crm(spark, data, lake_dir=lake_dir)
+    variance = quality.row_count_variance(spark, data, lake_dir=lake_dir)
+    assert by_key(variance, "row_count", "warned") == {4: False, 6: False, 8: True}
+
+
 def test_a_stopped_load_applies_and_logs_each_file_once(spark, awkward_dir, lake_dir, with_stops):
     def load():
         return ingest.ingest_calls(spark, awkward_dir, lake_dir=lake_dir)

@@ -8,6 +8,8 @@ import pytest
 
 from loanlake import Clock
 from loanlake.plans import dashboards, gold, quality, silver
+from loanlake.quality.audits import key_health
+from loanlake.session import small_frame
 from loanlake.sources.lake import Lake
 from tests.books import TODAY, days_ago
 from tests.compare import assert_matches_sql, by_key, rows_of
@@ -95,6 +97,11 @@ def test_a_failed_gate_leaves_the_last_good_marts(spark, book, one_loan, lake_di
     assert by_key(blocked, "mart", "gate_passed", "row_count") == dict.fromkeys(good, (False, 1))
 
 
+def test_the_gate_counts_blank_and_repeated_keys(spark):
+    rows = small_frame(spark, [("a",), ("a",), ("a",), ("b",), (" ",), (None,)], "id string")
+    assert rows_of(key_health(rows, "id")) == [(6, 2, 2, False)]
+
+
 def test_the_export_is_plain_json_and_replaces_the_last_one(spark, one_loan, lake_dir):
     gold.gold_json_export(spark, one_loan, lake_dir=lake_dir)
     later = Clock.end_of(date(2025, 7, 1))

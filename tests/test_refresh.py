@@ -38,6 +38,23 @@ def test_a_second_refresh_finds_nothing_pending(spark, awkward_dir, lake_dir):
     assert refresh.refresh_calls(spark, awkward_dir, lake_dir=lake_dir).count() == 0
 
 
+def test_a_late_call_rewrites_only_the_calls_that_it_displaces(spark, book, lake_dir):
+    def call(call_id: str, loan_id: str, day: int, changed: str = "2025-01-01") -> dict:
+        timing = {"call_start_time": f"2025-06-0{day} 09:00:00", "updated_at": at(changed)}
+        return {"call_id": call_id, "loan_id": loan_id, **timing}
+
+    stored = [call("first", "L", 1), call("displaced", "L", 3), call("elsewhere", "M", 4)]
+    data = book(
+        calls_raw=[*stored, call("late", "L", 2, changed="2025-06-09")],
+        etl_cursors=[{"source": "calls", "cursor_text": "2025-06-05 00:00:00"}],
+    )
+    report = refresh.refresh_calls(spark, data, lake_dir=lake_dir)
+    numbers = by_key(report, "call_id", "previous_seq", "contact_attempt_seq")
+    assert numbers == {"late": (None, 2), "displaced": (2, 3)}
+    table = Lake(spark, lake_dir).silver_calls
+    assert table.rows_of(table.commits()[-1:]).count() == 2
+
+
 def test_loaded_files_reach_the_marts_and_survive_a_rebuild(spark, book, lake_dir):
     header = "loan_id,borrower_id,principal_amount,disbursement_date"
     files = [("loans", header, [line]) for line in ("L,C,20,2020-01-01", "M,C,300,2020-01-01")]

@@ -70,7 +70,7 @@ def test_payments_are_classified_and_compared_with_the_instalment(spark, book):
     }
 
 
-def test_calls_are_judged_and_numbered_without_gaps(spark, book):
+def test_calls_are_checked_and_numbered_without_gaps(spark, book):
     def call(call_id, time, status, seconds):
         return {
             "call_id": call_id,
