@@ -13,7 +13,7 @@ from loanlake.functions.measures import or_else, percent, total
 from loanlake.operators.joins import lookup
 from loanlake.operators.ordered import Timeline, as_of, exact_medians
 from loanlake.operators.versions import LOADED_AT
-from loanlake.session import union_all
+from loanlake.session import parallelism, union_all
 
 MICROS_PER_SECOND = 1_000_000
 REDIAL_GAP = timedelta(minutes=30)
@@ -125,7 +125,7 @@ def attempts_to_contact(calls: DataFrame, loans: DataFrame) -> DataFrame:
     reached = F.expr("if(attempt = length, reached, 0)")
     return (
         stretches.selectExpr("*", chunks)
-        .repartition(calls.sparkSession.sparkContext.defaultParallelism, "chunk")
+        .repartition(parallelism(calls.sparkSession), "chunk")
         .selectExpr("*", attempts)
         .select(
             "loan_aging_bucket",

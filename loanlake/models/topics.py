@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from loanlake.models.clustering import best_kmeans
 from loanlake.operators.joins import lookup
 from loanlake.scratch import materialize
+from loanlake.session import parallelism
 
-VOCABULARY_SIZE = 2000
+VOCABULARY_SIZE = 1000
 KEYWORDS = 6
 RESTARTS = 3
 _AGENT_TURN = r"(?s)\bagent:.*?(?=\bcustomer:|\z)"
@@ -44,7 +45,8 @@ def tag_topics(calls: DataFrame, max_topics: int) -> DataFrame:
     """Each call with a transcript, with its ``topic``, that topic's ``keywords`` and ``fit``.
 
     ``fit`` is the cosine between the call and the centre of its topic, so low values mark calls
-    that deserve a listen. A call that shares no word with any other has no topic.
+    that deserve a listen. Themes are told apart by the most widely used words, and a call
+    with none of those has no topic.
     """
     worded = materialize(
         calls.filter("transcript IS NOT NULL").select(
@@ -80,7 +82,9 @@ def _embed(worded: DataFrame, uses: dict[str, int], max_topics: int) -> tuple[Da
         ]
     )
     weighted = weighting.transform(worded)
-    axes = PCA(k=min(max_topics, len(uses)), inputCol="weighted", outputCol="all").fit(weighted)
+    # Every task returns a matrix of word against word, so there should be no more tasks than cores.
+    analysis = PCA(k=min(max_topics, len(uses)), inputCol="weighted", outputCol="all")
+    axes = analysis.fit(weighted.coalesce(parallelism(worded.sparkSession)))
 
     # Centred data with n themes has n - 1 strong directions, followed by a drop.
     variances = np.nan_to_num(axes.explainedVariance.toArray())

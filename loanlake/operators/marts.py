@@ -27,13 +27,14 @@ from loanlake.functions.measures import (
 )
 from loanlake.operators.joins import lookup
 from loanlake.operators.silver import with_branch
-from loanlake.session import union_all
+from loanlake.session import parallelism, union_all
 
 PORTFOLIO_KEY = ("lender_id", "loan_aging_bucket")
 BRANCH_SUMS_KEY = ("branch_id", "active_agent")
 SCORECARD_KEY = ("agent_id", "report_date")
 UNASSIGNED = "unassigned"
 FOLLOW_UP_AFTER = timedelta(days=1)
+_BRANCHES_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -307,14 +308,24 @@ def branch_history(
 def to_calling_branches(loan_days: DataFrame, call_days: DataFrame) -> DataFrame:
     """Repeat a loan's daily rows for each branch that called it, with that ``first_call`` date.
 
-    ``loan_days`` has at most one row per loan and day of the reporting period, which bounds the
-    list that each loan's days travel in.
+    ``loan_days`` has at most one row per loan and day of the reporting period. Every branch calls
+    the house account, so branches meet a loan's days in small blocks, which are spread over the
+    cluster before they are unpacked.
     """
     day = F.struct(*loan_days.drop("loan_id").columns)
     days = loan_days.groupBy("loan_id").agg(F.collect_list(day).alias("days"))
-    callers = call_days.groupBy("branch_id", "loan_id").agg(F.min("call_date").alias("first_call"))
-    matched = lookup(callers, days, "loan_id", "inner")
-    return matched.select("branch_id", "first_call", F.inline("days"))
+    place = F.row_number().over(Window.partitionBy("loan_id").orderBy("branch_id"))
+    return (
+        call_days.groupBy("loan_id", "branch_id")
+        .agg(F.min("call_date").alias("first_call"))
+        .withColumn("block", F.ceil(place / _BRANCHES_PER_BLOCK))
+        .groupBy("loan_id", "block")
+        .agg(F.collect_list(F.struct("branch_id", "first_call")).alias("branches"))
+        .join(days, "loan_id")
+        .repartition(parallelism(call_days.sparkSession), "loan_id", "block")
+        .select(F.inline("branches"), "days")
+        .select("branch_id", "first_call", F.inline("days"))
+    )
 
 
 def scorecard_sums(

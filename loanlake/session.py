@@ -48,6 +48,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return configure(builder.getOrCreate())
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over when its input is too small for Spark to see its size."""
+    return spark.sparkContext.defaultParallelism
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import from_micros, to_micros
 from loanlake.scratch import materialize
-from loanlake.session import empty_frame, small_frame, union_all
+from loanlake.session import empty_frame, parallelism, small_frame, union_all
 from loanlake.sources.book import Book
 from loanlake.sources.filesystem import Entry, Folder, literal_path
 from loanlake.sources.inbox import (
@@ -31,7 +31,8 @@ from loanlake.sources.inbox import (
     parse_header,
 )
 
-LINES_PER_PART = 100_000
+_SMALLEST_PART = 5000
+_PARTS_PER_TASK = 4
 _HEADER_BYTES = 16_384
 _LAID_OUT = re.compile(r"file=(-?\d+)_(-?\d+)_(.*)")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
@@ -137,12 +138,16 @@ def open_inbox(book: Book, inbox_dir: str | None) -> Inbox:
     return CsvFolder(book.spark, inbox_dir) if inbox_dir else Spool(book)
 
 
-def lay_out(spool: Spool, source: str, path: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write a source's spooled files to a new folder as headered CSV, one task per part.
+def lay_out(spool: Spool, source: str, path: str, lines_per_part: int | None = None) -> None:
+    """Write a source's spooled files to a new folder as headered CSV.
 
-    Each file becomes a folder of parts that is named after its id, arrival time and name.
+    Each file becomes a folder of parts that is named after its id, arrival time and name. By
+    default parts are sized so that every core gets a few, however long the files are.
     """
     spark, files = spool.spark, spool.files(source)
+    if lines_per_part is None:
+        even_share = spool.lines(files).count() // (_PARTS_PER_TASK * parallelism(spark))
+        lines_per_part = max(even_share, _SMALLEST_PART)
     details = small_frame(
         spark,
         [(file.file_id, _folder_label(file), _header_line(file)) for file in files],
@@ -163,7 +168,7 @@ def lay_out(spool: Spool, source: str, path: str, lines_per_part: int = LINES_PE
     (
         union_all([headers, body])
         .withColumn("part", F.lpad("part", 8, "0"))
-        .repartition(spark.sparkContext.defaultParallelism, "file", "part")
+        .repartition(parallelism(spark), "file", "part")
         .sortWithinPartitions("file", "part", F.asc_nulls_first("row_no"))
         .drop("row_no")
         .write.partitionBy("file", "part")

@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from loanlake.operators.merges import summed, without_zeros
 from loanlake.operators.versions import first_per_key
-from loanlake.session import empty_frame, union_all
+from loanlake.session import empty_frame, parallelism, union_all
 from loanlake.sources.filesystem import Folder, literal_path
 
 WHOLE, PART = "whole", "part"
@@ -273,7 +273,7 @@ class DatedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # A date has one row per branch or agent, so one task and one file per date are enough.
-        spread = rows.repartition(self.spark.sparkContext.defaultParallelism, self.DATE)
+        spread = rows.repartition(parallelism(self.spark), self.DATE)
         arranged = spread.sortWithinPartitions(self.DATE, *self.order)
         return arranged.write.format("parquet").partitionBy(self.DATE)
 
