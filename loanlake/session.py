@@ -17,9 +17,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-REQUIRED_SETTINGS = {
-    # Days and hours are UTC throughout.
-    "spark.sql.session.timeZone": "UTC",
+PREFERRED_SETTINGS = {
     # The default, INT96, has no statistics, so time filters would skip no row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when that costs the next operator a shuffle.
@@ -27,12 +25,21 @@ REQUIRED_SETTINGS = {
     # Let a small cached micro-batch shrink to a few partitions like any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# Ids and codes compress so well that the default of 1 MB would leave a small book to one core.
+SINGLE_MACHINE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the jobs depend on to a session made elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Make days and hours UTC, and apply each preferred setting that the session leaves open."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    preferred = PREFERRED_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
