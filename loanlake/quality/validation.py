@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -18,7 +18,6 @@ from loanlake.sources.feeds import Feed
 from loanlake.sources.inbox import FeedFile, Inbox, belongs_to, having_column, read_lines
 
 SAMPLE_ROWS = 25
-_FINDING = ("file_id", "source", "rule_name", "column_name", "severity")
 
 
 @dataclass(frozen=True)
@@ -120,22 +119,14 @@ class Inspection:
         return Verdict(file, lines, warned, missing | broken(ERROR), broken(WARNING))
 
     def violations(self) -> DataFrame:
-        """One row per line and rule that it breaks."""
-        cases = [
-            F.when(
-                F.col(flag),
-                F.struct(
-                    F.lit(rule.name).alias("rule_name"),
-                    F.lit(rule.column).alias("column_name"),
-                    F.lit(rule.severity).alias("severity"),
-                ),
-            )
-            for rule, flag in self._flags.items()
-        ]
-        source = F.lit(self.feed.source).alias("source")
-        broken = F.when(F.expr(" OR ".join(self._flags.values())), F.array(*cases))
-        listed = self._flagged.select("file_id", source, "row_no", F.inline(broken))
-        return listed.filter("rule_name IS NOT NULL")
+        """One row per line and rule that it breaks; ``rule_no`` is the rule's place in the feed."""
+        flags = self._flags.values()
+        outcomes = f"if({' OR '.join(flags)}, array({', '.join(flags)}), NULL)"
+        return (
+            self._flagged.selectExpr("*", f"posexplode({outcomes}) AS (rule_no, is_broken)")
+            .filter("is_broken")
+            .select("file_id", "rule_no", "row_no")
+        )
 
     def with_reasons(self) -> DataFrame:
         """The lines with ``reasons``: their errors, sorted and joined by ';', or '' if none."""
@@ -150,25 +141,36 @@ class Inspection:
 def findings(inspections: Sequence[Inspection], sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per file and broken rule: how many lines break it, and the first of them."""
     violations = materialize(union_all(each.violations() for each in inspections), "violations")
+    finding = ["file_id", "rule_no"]
+    counts = violations.groupBy(*finding).agg(F.count("*").alias("violations"))
     # The limit is applied before the shuffle too, so a file that is bad throughout is no burden.
-    place = F.row_number().over(Window.partitionBy(*_FINDING).orderBy("row_no"))
+    place = F.row_number().over(Window.partitionBy(*finding).orderBy("row_no"))
     samples = (
         violations.withColumn("place", place)
         .filter(F.col("place") <= sample_rows)
-        .groupBy(*_FINDING)
+        .groupBy(*finding)
         .agg(F.sort_array(F.collect_list("row_no")).alias("first_rows"))
     )
-    counts = violations.groupBy(*_FINDING).agg(F.count("*").alias("violations"))
-    missing = small_frame(
+    possible = small_frame(
         violations.sparkSession,
-        [
-            (file.file_id, file.source, MISSING_COLUMN, column, ERROR, 0, [])
-            for each in inspections
-            for file in each.files
-            for column in each.feed.missing_columns(file.header)
-        ],
-        """file_id bigint, source string, rule_name string, column_name string, severity string,
-           violations bigint, first_rows array<bigint>""",
+        [row for each in inspections for row in _possible_findings(each.feed, each.files)],
+        """file_id bigint, rule_no int, source string, rule_name string, column_name string,
+           severity string""",
     )
     is_valid = F.bool_and(F.col("severity") != ERROR).over(Window.partitionBy("file_id"))
-    return counts.join(samples, list(_FINDING)).union(missing).withColumn("file_is_valid", is_valid)
+    return (
+        possible.join(counts.join(samples, finding), finding, "left")
+        .filter("violations > 0 OR rule_no IS NULL")
+        .withColumns({"first_rows": F.coalesce("first_rows", F.array()), "file_is_valid": is_valid})
+        .fillna(0, ["violations"])
+        .drop("rule_no")
+    )
+
+
+def _possible_findings(feed: Feed, files: Sequence[FeedFile]) -> Iterator[tuple]:
+    """Each file's rules by number, and without a number the columns that it is known to lack."""
+    for file in files:
+        for number, rule in enumerate(feed.rules):
+            yield file.file_id, number, feed.source, rule.name, rule.column, rule.severity
+        for column in feed.missing_columns(file.header):
+            yield file.file_id, None, feed.source, MISSING_COLUMN, column, ERROR

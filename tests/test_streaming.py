@@ -10,8 +10,10 @@ import pytest
 
 from loanlake import Clock
 from loanlake.plans import gold, silver
+from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
 from loanlake.streaming import jobs
+from loanlake.streaming.monitors import CallWindows
 from loanlake.streaming.state import DerivedView
 from tests.books import at, write_table
 from tests.compare import assert_matches_sql, assert_same, by_key, rows_of
@@ -31,7 +33,9 @@ def arrivals(tmp_path, monkeypatch):
     def deliver(**tables) -> dict[str, str]:
         for table, rows in tables.items():
             number = len(list(folder.glob(f"{table}/*")))
-            write_table(folder / table / f"{number}.parquet", table, rows)
+            unfinished = folder / table / "_unfinished"
+            write_table(unfinished, table, rows)
+            unfinished.rename(folder / table / f"{number}.parquet")
         return {"arrivals_dir": str(folder), "lake_dir": str(tmp_path / "lake")}
 
     return deliver
@@ -100,6 +104,20 @@ def call(call_id: str, start: str, loaded: str = "2025-06-10") -> dict:
     return dict(call_id=call_id, loan_id="L", call_start_time=start, etl_loaded_at=at(loaded))
 
 
+def test_a_view_can_run_continuously(spark, empty_dir, arrivals):
+    options = arrivals(calls_raw=[call("a", "2025-06-01 09:14:59")])
+    view = CallWindows(Book(spark, empty_dir), Lake(spark, options["lake_dir"]))
+    stream = view.writer(options["arrivals_dir"]).trigger(processingTime="1 second").start()
+    try:
+        stream.processAllAvailable()
+        assert by_key(view.read(), "window_start", "calls") == {datetime(2025, 6, 1, 9): 1}
+        arrivals(calls_raw=[call("a", "2025-06-01 09:15:00", loaded="2025-06-11")])
+        stream.processAllAvailable()
+        assert by_key(view.read(), "window_start", "calls") == {datetime(2025, 6, 1, 9, 15): 1}
+    finally:
+        stream.stop()
+
+
 def test_a_date_left_without_calls_is_cleared(spark, empty_dir, arrivals):
     for version in (call("K", "never"), call("K", "2025-06-02 09:00:00", "2025-06-11")):
         scorecard = jobs.stream_gold_refresh(spark, empty_dir, **arrivals(calls_raw=[version]))
