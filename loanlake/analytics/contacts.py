@@ -12,6 +12,7 @@ from loanlake.functions.lending import FIRST_CONTACT_HOUR, LAST_CONTACT_HOUR, is
 from loanlake.functions.measures import or_else, percent, total
 from loanlake.operators.joins import lookup
 from loanlake.operators.ordered import Timeline, as_of, exact_medians
+from loanlake.operators.silver import attempt_order
 from loanlake.operators.versions import LOADED_AT
 from loanlake.session import parallelism, union_all
 
@@ -87,8 +88,7 @@ def _chases(calls: DataFrame) -> DataFrame:
 
     Counting the calls up to the first success gives its attempt number without any sort.
     """
-    place = F.struct(F.isnull("call_start_time").alias("untimed"), "call_start_time", "call_id")
-    ordered = calls.select("loan_id", "call_success_flag", place.alias("place"))
+    ordered = calls.select("loan_id", "call_success_flag", attempt_order().alias("place"))
     first_successes = (
         ordered.filter("call_success_flag").groupBy("loan_id").agg(F.min("place").alias("success"))
     )

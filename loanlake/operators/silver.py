@@ -112,8 +112,13 @@ def typed_calls(raw: DataFrame) -> DataFrame:
     )
 
 
+def attempt_order() -> Column:
+    """A call's place among its loan's calls, for comparing: by time, untimed last, then by id."""
+    return F.struct(F.isnull("call_start_time").alias("untimed"), "call_start_time", "call_id")
+
+
 def attempt_numbers(calls: DataFrame) -> DataFrame:
-    """``contact_attempt_seq`` per ``call_id``: each loan's calls counted by time, untimed last."""
+    """``contact_attempt_seq`` per ``call_id``: each loan's calls counted in attempt order."""
     attempts = Timeline(["loan_id"], [F.asc_nulls_last("call_start_time"), "call_id"])
     counted = attempts.scan(
         calls.select("call_id", "loan_id", "call_start_time"), sums={"earlier_calls": F.lit(1)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import Clock
 from loanlake.operators import silver
-from loanlake.operators.joins import having_keys
+from loanlake.operators.joins import having_keys, lookup
 from loanlake.operators.versions import latest_versions, newer_versions
 from loanlake.scratch import materialize
 from loanlake.session import union_all
@@ -29,24 +29,45 @@ def changed_loans(stored: DataFrame, versions: DataFrame, today: date) -> DataFr
 
 def changed_payments(stored: DataFrame, versions: DataFrame, loans: DataFrame) -> DataFrame:
     """Payments with a newer version, and payments whose loan now has another instalment."""
+    # Few loans are repriced. Storing them lets Spark see that, and leave the payments unshuffled.
+    repriced = materialize(
+        stored.selectExpr("loan_id", "emi_amount AS stored_emi")
+        .distinct()
+        .join(loans, "loan_id", "left")
+        .filter("stored_emi != coalesce(emi_amount, 0)")
+        .select("loan_id"),
+        "repriced-loans",
+    )
     newer = newer_versions(stored, versions, "payment_id")
-    candidates = union_all([newer, stored.withColumnRenamed("emi_amount", "stored_emi")])
-    priced = silver.with_instalments(candidates, loans)
-    changed = priced.filter("NOT emi_amount <=> stored_emi").drop("stored_emi")
-    return latest_versions(changed, "payment_id")
+    changed = latest_versions(union_all([newer, having_keys(stored, repriced)]), "payment_id")
+    return silver.with_instalments(changed.drop("emi_amount"), loans)
 
 
 def changed_calls(stored: DataFrame, versions: DataFrame) -> DataFrame:
     """Calls with a newer version, and the calls whose attempt numbers they displace.
 
-    Only the loans that a call joins, leaves or moves within are renumbered.
+    A loan is renumbered only from the first place where a call joins or leaves it. Its earlier
+    calls are merely counted, so new calls on the house account don't sort its whole history.
     """
     newer = materialize(newer_versions(stored, versions, "call_id"), "newer-calls")
-    left_loans = stored.join(newer, "call_id", "left_semi").select("loan_id")
-    neighbours = (
-        having_keys(stored, left_loans.union(newer.select("loan_id")))
+    replaced = stored.join(newer, "call_id", "left_semi")
+    place = silver.attempt_order()
+    first_changes = union_all([newer, replaced]).groupBy("loan_id").agg(F.min(place).alias("since"))
+    affected = lookup(
+        stored, materialize(first_changes, "first-changes"), "loan_id", "inner", match_nulls=True
+    )
+
+    is_earlier = place < F.col("since")
+    earlier_calls = affected.filter(is_earlier).groupBy("loan_id").count()
+    later_calls = (
+        affected.filter(~is_earlier)
         .join(newer, "call_id", "left_anti")
         .withColumnRenamed("contact_attempt_seq", "stored_seq")
     )
-    renumbered = silver.with_attempt_numbers(union_all([newer, neighbours]))
-    return renumbered.filter("NOT contact_attempt_seq <=> stored_seq").drop("stored_seq")
+    renumbered = silver.with_attempt_numbers(union_all([newer, later_calls]))
+    return (
+        lookup(renumbered, earlier_calls, "loan_id", match_nulls=True)
+        .withColumn("contact_attempt_seq", F.expr("int(contact_attempt_seq + coalesce(count, 0))"))
+        .filter("NOT contact_attempt_seq <=> stored_seq")
+        .drop("stored_seq", "since", "count")
+    )

@@ -33,6 +33,20 @@ def test_a_stopped_refresh_equals_a_rebuild(spark, awkward_dir, lake_dir, with_s
     assert copied.count() == dict(pending.collect())[source]
 
 
+@pytest.mark.parametrize("source", ["payments", "calls"])
+def test_several_refreshes_equal_a_rebuild(spark, book, awkward_tables, lake_dir, source):
+    for now in ("2025-06-23", "2025-06-30 09:00", "2026-01-01"):
+        so_far = {
+            table: [row for row in awkward_tables[table] if row["updated_at"] <= at(now)]
+            for table in ("loans_raw", f"{source}_raw")
+        }
+        data = book(**so_far)
+        getattr(refresh, f"refresh_{source}")(spark, data, lake_dir=lake_dir)
+    rebuilt = getattr(silver, f"silver_{source}")(spark, data)
+    stored = Lake(spark, lake_dir).silver[f"silver_{source}"].read()
+    assert_same(stored.select(rebuilt.columns), rebuilt)
+
+
 def test_a_second_refresh_finds_nothing_pending(spark, awkward_dir, lake_dir):
     refresh.refresh_calls(spark, awkward_dir, lake_dir=lake_dir)
     assert refresh.refresh_calls(spark, awkward_dir, lake_dir=lake_dir).count() == 0
