@@ -54,7 +54,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 help="a JSON file with the JDBC url and, optionally, properties and connections",
             )
         elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_KINDS:
-            kind = _OPTION_KINDS[parameter.annotation]
+            kind = _OPTION_KINDS[parameter.annotation] | {"help": "default: %(default)s"}
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **kind)
 
 

@@ -45,8 +45,8 @@ def npa_alerts(loans: DataFrame, limit: int) -> DataFrame:
 
 
 def with_last_status(worklist: DataFrame, status: str | None) -> DataFrame:
-    """The worklist rows whose last call ended with ``status``, in any case; all rows for None."""
-    if status is None:
+    """The worklist rows whose last call ended with ``status``, in any case; without one, all."""
+    if not status:
         return worklist
     return worklist.filter(F.col("last_call_status") == status.strip().upper())
 

@@ -16,7 +16,7 @@ def lookup(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` that has one row per key.
+    """Join ``rows``, whose keys may be hot, to a ``table`` whose keys are not.
 
     Adaptive execution broadcasts ``table`` if it measures small, and otherwise splits the hot keys
     of ``rows`` over many tasks. It can do the second only when both sides come straight from a

@@ -89,7 +89,7 @@ class CsvFolder:
         """One task reads a whole part, so ``position`` runs through the part without gaps."""
         fields = ", ".join(f"{name} string" for name in field_names(files))
         paths_by_shape = defaultdict(list)
-        for file in files:
+        for file in filter(lambda file: file.header, files):
             shape = (tuple(field_names([file])), file.line_end)
             paths_by_shape[shape] += [literal_path(part.path) for part in file.parts]
         scans = [
@@ -105,7 +105,9 @@ class CsvFolder:
             "uri string, file_id bigint, part_no int",
         )
         no_lines = empty_frame(self.spark, f"{fields}, uri string, position bigint")
-        return union_all([no_lines, *scans]).join(origins, "uri").drop("uri")
+        traced = F.expr("coalesce(file_id, raise_error(concat('line of an unlisted file: ', uri)))")
+        lines = union_all([no_lines, *scans]).join(origins, "uri", "left")
+        return lines.withColumn("file_id", traced).drop("uri")
 
     def _parts(self, entry: Entry) -> Iterator[Entry]:
         if not entry.is_folder:
@@ -114,13 +116,16 @@ class CsvFolder:
         for child in Folder(self.spark, entry.path).entries():
             yield from self._parts(child)
 
+    def _opening_text(self, part: Entry) -> str:
+        """A file that is not text has no header, so it is rejected without ever being parsed."""
+        folder, _, name = part.path.rpartition("/")
+        head = Folder(self.spark, folder).first_bytes(name, _HEADER_BYTES)
+        is_text = b"\0" not in head.partition(b"\n")[0]
+        return head.decode("utf-8-sig", errors="replace") if is_text else ""
+
     def _describe(self, source: str, entry: Entry) -> CsvFile:
         parts = tuple(self._parts(entry))
-        start = ""
-        if parts:
-            folder, _, name = parts[0].path.rpartition("/")
-            head = Folder(self.spark, folder).first_bytes(name, _HEADER_BYTES)
-            start = head.decode("utf-8-sig", errors="replace")
+        start = self._opening_text(parts[0]) if parts else ""
         line_end = "\r\n" if start.partition("\n")[0].endswith("\r") else "\n"
 
         if laid_out := _LAID_OUT.fullmatch(unquote(entry.name)):

@@ -18,9 +18,10 @@ LONGEST_CALL_SECONDS = 7200
 class Feed:
     """A source of CSV files. Its name, id column, rules and header aliases are all it needs.
 
-    ``table`` is the input table with the rows loaded so far, if there is one. The feed keeps that
-    table's columns, those that its rules and aliases name, and any ``extra_columns``. Of two lines
-    for one id in a file the later wins, unless ``edited_at`` names a time column to decide by.
+    The id is always required. ``table`` is the input table with the rows loaded so far, if there is
+    one. The feed keeps that table's columns, those that its rules and aliases name, and any
+    ``extra_columns``. Of two lines for one id in a file the later wins, unless ``edited_at`` names
+    a time column to decide by.
     """
 
     source: str
@@ -144,6 +145,7 @@ MESSAGES = Feed(
     "messages",
     "message_id",
     rules=rules.required("customer_id", "channel", "sent_time", "status"),
+    # Header spellings that messaging gateways use.
     aliases={"sent_at": "sent_time", "message_type": "channel"},
     table="messages_raw",
 )

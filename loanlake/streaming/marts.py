@@ -16,14 +16,14 @@ from loanlake.operators.merges import negated, summed, without_zeros
 from loanlake.operators.silver_updates import changed_loans, stamped
 from loanlake.session import concurrently
 from loanlake.sources.tables import SummedTable, Table
-from loanlake.streaming import inputs
-from loanlake.streaming.inputs import CALLS, LOANS, PAYMENTS
+from loanlake.streaming import streamed
 from loanlake.streaming.runner import Frames, VersionView
 from loanlake.streaming.state import DerivedView
+from loanlake.streaming.streamed import CALLS, LOANS, PAYMENTS
 
 _CALL = ("loan_id", "agent_id", "call_date", "call_status", "call_duration_sec")
 _LOAN = ("loan_status", "due_date", "principal_amount", "total_paid")
-_PAYMENTS = inputs.payments("loan_id", "payment_date", "amount")
+_PAYMENTS = streamed.payments("loan_id", "payment_date", "amount")
 
 _Sums = Callable[[Frames], DataFrame]
 _Publish = Callable[[SummedTable, DataFrame | None, str], None]
@@ -97,7 +97,7 @@ class LenderPortfolio(_AdditiveMarts):
     """The lender mart. A loan that changes lender or bucket takes its payments along."""
 
     name = "lender_portfolio"
-    inputs = _PAYMENTS | inputs.loans("lender_id", *_LOAN)
+    inputs = _PAYMENTS | streamed.loans("lender_id", *_LOAN)
 
     @cached_property
     def totals(self) -> Sequence[_Totals]:
@@ -110,6 +110,11 @@ class LenderPortfolio(_AdditiveMarts):
     def read(self) -> DataFrame:
         return self.lake.portfolio.read()
 
+    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
+        if table == PAYMENTS:
+            return rows.filter(rows["payment_date"] == self.book.clock.today)
+        return rows
+
     def _sums(self, rows: Frames) -> DataFrame:
         today = self.book.clock.today
         return marts.portfolio_sums(silver.aged(rows[LOANS], today), rows[PAYMENTS], today)
@@ -122,7 +127,7 @@ class DatedMarts(_AdditiveMarts):
     """The agent scorecard and the branch summary. Agents are taken to be fixed for the day."""
 
     name = "dated_marts"
-    inputs = _PAYMENTS | inputs.loans("loan_status") | inputs.calls(*_CALL, "call_success_flag")
+    inputs = _PAYMENTS | streamed.loans("loan_status") | streamed.calls(*_CALL, "call_success_flag")
 
     @cached_property
     def totals(self) -> Sequence[_Totals]:
@@ -170,7 +175,7 @@ class AgentWorklist(DerivedView):
     """The worklist mart. A batch replaces the rows of the loans that it touches."""
 
     name = "agent_worklist"
-    inputs = inputs.loans("borrower_id", *_LOAN) | inputs.calls(*_CALL, "call_start_time")
+    inputs = streamed.loans("borrower_id", *_LOAN) | streamed.calls(*_CALL, "call_start_time")
 
     @property
     def edition(self) -> str:

@@ -19,10 +19,10 @@ from loanlake.operators.silver import successful, with_branch
 from loanlake.operators.versions import LOADED_AT, latest_versions
 from loanlake.session import cached
 from loanlake.sources.tables import KeyedTable, SummedTable, Table
-from loanlake.streaming import inputs
-from loanlake.streaming.inputs import CALLS, PAYMENTS
+from loanlake.streaming import streamed
 from loanlake.streaming.runner import Frames, VersionView
 from loanlake.streaming.state import WEIGHT, DerivedView
+from loanlake.streaming.streamed import CALLS, PAYMENTS
 
 
 class _OneTableView(DerivedView):
@@ -41,7 +41,7 @@ class CallWindows(_OneTableView):
 
     name = "call_windows"
     rebuild_above_share = math.inf
-    inputs = inputs.calls(
+    inputs = streamed.calls(
         "agent_id", "call_start_time", "call_duration_sec", "call_success_flag", "is_within_hours"
     )
 
@@ -82,7 +82,7 @@ class RedialSessions(_OneTableView):
     """Bursts of calls per loan. A late or corrected call can join two bursts, or split one."""
 
     name = "redial_sessions"
-    inputs = inputs.calls("loan_id", "agent_id", "call_start_time", "call_success_flag")
+    inputs = streamed.calls("loan_id", "agent_id", "call_start_time", "call_success_flag")
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -118,7 +118,7 @@ class CallConversion(_OneTableView):
     """The money that followed each successful call. Either side may arrive first."""
 
     name = "call_conversion"
-    inputs = inputs.calls("loan_id", "call_date", "call_success_flag") | inputs.payments(
+    inputs = streamed.calls("loan_id", "call_date", "call_success_flag") | streamed.payments(
         "loan_id", "payment_date", "amount", "payment_status"
     )
 
@@ -158,7 +158,7 @@ class PaymentReversals(VersionView):
     """
 
     name = "payment_reversals"
-    inputs = inputs.payments("loan_id", "amount", "payment_status")
+    inputs = streamed.payments("loan_id", "amount", "payment_status")
 
     @cached_property
     def alerts(self) -> Table:

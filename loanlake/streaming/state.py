@@ -108,11 +108,20 @@ class DerivedView(VersionView):
         if not self._is_current():
             self._rebuild(uuid.uuid4().hex)
 
+    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
+        """Those rows of an input that can bear on the results of this edition."""
+        return rows
+
     @contextmanager
     def touched_loans(self, changes: Frames) -> Iterator[tuple[Frames, Frames]]:
-        """All rows of the loans that the changes touch, before the batch and after it."""
+        """The relevant rows of the loans that the changes touch, before the batch and after it."""
+        changes = {table: self.relevant(table, rows) for table, rows in changes.items()}
         loans = union_all(rows.select("loan_id") for rows in changes.values())
-        after = {t: state.read(partial(having_keys, keys=loans)) for t, state in self.state.items()}
+
+        def touched(table: str, rows: DataFrame) -> DataFrame:
+            return having_keys(self.relevant(table, rows), loans)
+
+        after = {table: state.read(partial(touched, table)) for table, state in self.state.items()}
         before = {
             table: after[table]
             .join(changes[table], state.key, "left_anti")

@@ -160,6 +160,20 @@ def test_plain_files_in_a_folder_are_loaded_as_they_come(spark, book, tmp_path,
     assert broken_rows(spark, data, inbox_dir=str(inbox)) == {"blank:name": [1]}
 
 
+def test_empty_and_binary_files_fail_without_stopping_the_others(spark, empty_dir, tmp_path):
+    contents = {
+        "empty.csv": b"",
+        "sheet.xlsx": b"PK\x03\x04\x00\x00" + b"," * 50_000,
+        "good.csv": b"customer_id,name,phone_number\nC,Ann,+01",
+    }
+    (tmp_path / "crm").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "crm" / name).write_bytes(content)
+    log = ingest.ingest_all_feeds(spark, empty_dir, inbox_dir=str(tmp_path))
+    outcomes = by_key(log, "file_name", "status")
+    assert outcomes == {"empty.csv": "failed", "sheet.xlsx": "failed", "good.csv": "success"}
+
+
 def test_files_laid_out_in_parts_read_back_line_for_line(spark, awkward_dir, tmp_path):
     spooled, folder = Spool(Book(spark, awkward_dir)), CsvFolder(spark, str(tmp_path))
     lay_out(spooled, "messages", folder.folder("messages").path, lines_per_part=7)
