@@ -56,11 +56,10 @@ def rolling_reach(contacts: DataFrame, clock: Clock, days: int) -> DataFrame:
 
     Contacts are sketched once per day, and only the sketches are repeated across windows.
     """
-    first_day = clock.period_start
     windows = (
         contacts.withColumn("day", F.to_date("contacted_at"))
         .filter("customer_id IS NOT NULL")
-        .filter(F.col("day").between(first_day - timedelta(days - 1), clock.today))
+        .filter(F.col("day").between(clock.period_start - timedelta(days - 1), clock.today))
         .groupBy("channel", "day")
         .agg(F.count("*").alias("contacts"), _sketch("customer_id"))
         .withColumn("channel", F.explode(F.array("channel", F.lit("all"))))
@@ -73,11 +72,7 @@ def rolling_reach(contacts: DataFrame, clock: Clock, days: int) -> DataFrame:
     )
     calendar = small_frame(
         contacts.sparkSession,
-        [
-            (channel, first_day + timedelta(offset))
-            for channel in (*CHANNELS, "all")
-            for offset in range((clock.today - first_day).days + 1)
-        ],
+        [(channel, day) for channel in (*CHANNELS, "all") for day in clock.period_days],
         "channel string, report_date date",
     )
     return calendar.join(windows, ["channel", "report_date"], "left").fillna(0)

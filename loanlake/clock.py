@@ -56,6 +56,11 @@ class Clock:
     def period_start(self) -> date:
         return month_start(self.today, 1 - self.months)
 
+    @property
+    def period_days(self) -> list[date]:
+        length = (self.today - self.period_start).days + 1
+        return [self.period_start + timedelta(days=offset) for offset in range(length)]
+
     @property
     def previous_month_end(self) -> date:
         return month_start(self.today) - timedelta(days=1)

@@ -42,9 +42,9 @@ def upserted(
     return folded.join(stored, key, "full").withColumns(merged).drop("_first_change", *groups)
 
 
-def absent_keys(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
-    """The offered keys that the table lacks, once each."""
-    return offered.select(key).distinct().join(stored, key, "left_anti")
+def absent_rows(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    """The offered rows, one per key, whose key the table lacks."""
+    return offered.join(stored.select(key).distinct(), key, "left_anti")
 
 
 def with_defaults(

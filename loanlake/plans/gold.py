@@ -105,7 +105,8 @@ def branch_summary_backfill(
     book, lake = open_lake(spark, data_dir, lake_dir, clock)
     call_days = materialize(marts.branch_call_days(book.calls, book.agents, clock.today), "calls")
     table = lake.dated("gold/branch_history", schemas.BRANCH_HISTORY, ["branch_id"])
-    table.replace_dates(marts.branch_history(call_days, book.loans, book.payments, clock))
+    history = marts.branch_history(call_days, book.loans, book.payments, clock)
+    table.replace_dates(history, emptied=clock.period_days if table.exists else ())
     return table.read().filter(F.col("report_date").between(clock.period_start, clock.today))
 
 

@@ -13,7 +13,7 @@ from loanlake.clock import PERIOD_END, Clock, start_of, to_micros
 from loanlake.functions.measures import percent
 from loanlake.functions.parsing import is_filled, money, whole
 from loanlake.operators import marts, silver
-from loanlake.operators.merges import absent_keys, summed, with_defaults
+from loanlake.operators.merges import absent_rows, summed, with_defaults
 from loanlake.operators.versions import LOADED_AT, first_per_key, first_versions
 from loanlake.quality.audits import compaction_account
 from loanlake.quality.validation import Inspection
@@ -22,7 +22,7 @@ from loanlake.sources import feeds, schemas
 from loanlake.sources.book import Book
 from loanlake.sources.csv_folder import open_inbox
 from loanlake.sources.inbox import having_column, with_origin
-from loanlake.sources.lake import Lake
+from loanlake.sources.lake import Lake, open_lake
 
 ACTIVITY_TABLES = ("payments_raw", "calls_raw", "messages_raw", "tts_reminders")
 
@@ -35,46 +35,49 @@ def column_defaults(
     inbox_dir: str | None = None,
     clock: Clock = PERIOD_END,
 ) -> DataFrame:
-    """Store the new loans of valid files, typed, with defaults for the columns a file lacks."""
+    """Register the new loans of valid files, typed, with defaults for the columns a file lacks."""
     book = Book(spark, data_dir, clock)
     checked = Inspection(open_inbox(book, inbox_dir), feeds.LOANS, clock.today).checked()
     files = checked.accepted_files
     delivered = with_origin(checked.accepted_lines, files)
-    new_loans = (
-        first_per_key(delivered, ["loan_id"], ["updated_at", "file_id"])
-        .join(book.table("loans_raw").select("loan_id").distinct(), "loan_id", "left_anti")
-        .withColumns(
-            {
-                "principal_amount": money("principal_amount"),
-                "emi_amount": money("emi_amount"),
-                "tenure_months": whole("tenure_months"),
-                "dpd_days": whole("days_overdue"),
-                "created_at": F.col("updated_at"),
-            }
-        )
+    typed = first_per_key(delivered, ["loan_id"], ["updated_at", "file_id"]).withColumns(
+        {
+            "principal_amount": money("principal_amount"),
+            "emi_amount": money("emi_amount"),
+            "tenure_months": whole("tenure_months"),
+            "dpd_days": whole("days_overdue"),
+            "created_at": F.col("updated_at"),
+        }
     )
     supplied = {
         "tenure_months": having_column(feeds.LOANS, files, "tenure_months"),
         "dpd_days": having_column(feeds.LOANS, files, "days_overdue"),
     }
-    table = Lake(spark, lake_dir).table("registers/new_loans", schemas.NEW_LOANS, ["loan_id"])
-    table.replace(with_defaults(new_loans, schemas.NEW_LOAN_DEFAULTS, supplied))
-    return table.read()
+    offered = with_defaults(typed, schemas.NEW_LOAN_DEFAULTS, supplied)
+
+    register = Lake(spark, lake_dir).table("registers/new_loans", schemas.NEW_LOANS, ["loan_id"])
+    known = book.table("loans_raw").select("loan_id").union(register.read().select("loan_id"))
+    register.append(absent_rows(known, offered, "loan_id"))
+    return register.read()
 
 
 def insert_if_absent(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
-    """Add every customer id seen in activity to the customer register, changing no stored row."""
-    book = Book(spark, data_dir)
+    """Add every customer id seen in activity to the customer register, changing no stored row.
+
+    Customers on record enter with their latest details, and the others with their id alone.
+    """
+    book, lake = open_lake(spark, data_dir, lake_dir)
+    key = "customer_id"
     on_record = book.current("crm_raw").withColumn("inserted", F.lit(False))
-    register = Lake(spark, lake_dir).table("registers/customers", on_record.schema, ["customer_id"])
-    register.create_if_absent(on_record)
+    seen = union_all(book.table(name).select(key) for name in ACTIVITY_TABLES)
+    bare_ids = seen.filter(is_filled(key)).distinct().withColumn("inserted", F.lit(True))
 
-    seen = union_all(book.table(name).select("customer_id") for name in ACTIVITY_TABLES)
-    new_ids = absent_keys(register.read(), seen.filter(is_filled("customer_id")), "customer_id")
-    register.append(union_all([on_record.limit(0), new_ids.withColumn("inserted", F.lit(True))]))
-    return register.read().select("customer_id", "name", "risk_category", "inserted")
+    register = lake.table("registers/customers", on_record.schema, [key])
+    for offered in (on_record, union_all([on_record.limit(0), bare_ids])):
+        register.append(absent_rows(register.read(), offered, key))
+    return register.read().select(key, "name", "risk_category", "inserted")
 
 
 def bronze_compaction(
@@ -108,14 +111,15 @@ def merge_additive(
     summary opens with the calls loaded before the day ``opened_days_ago``. ``calls_added`` is the
     share of the latest batch.
     """
-    raw = Book(spark, data_dir).table("calls_raw")
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
+    raw = book.table("calls_raw")
     calls, loaded = silver.typed_calls(first_versions(raw, "call_id")), F.unix_micros(LOADED_AT)
     key = ["agent_id", "report_month"]
     opening = to_micros(start_of(clock.today - timedelta(opened_days_ago))) - 1
     opening_sums = monthly_call_sums(calls.filter(loaded <= opening))
 
     # A write's tag is the last load time that it covers, in microseconds.
-    summary = Lake(spark, lake_dir).summed("gold/agent_monthly_calls", opening_sums.schema, key)
+    summary = lake.summed("gold/agent_monthly_calls", opening_sums.schema, key)
     if not summary.exists:
         summary.add(opening_sums, str(opening))
     covered = int(summary.last_tag)
@@ -135,7 +139,8 @@ def merge_replacing(
     A new standing worklist opens as it was at the last month-end. Rows that today's list lacks,
     such as those of loans closed since, stay as they were.
     """
-    book, key = Book(spark, data_dir, clock), ["agent_id", "loan_id"]
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
+    key = ["agent_id", "loan_id"]
 
     def worklist(known: Book, loans: DataFrame) -> DataFrame:
         return marts.worklist(loans, known.calls, known.agents, known.clock).select(
@@ -149,7 +154,7 @@ def merge_replacing(
 
     earlier = book.as_known_on(clock.previous_month_end)
     opening = worklist(earlier, earlier.loans)
-    standing = Lake(spark, lake_dir).keyed("gold/standing_worklist", opening.schema, key)
+    standing = lake.keyed("gold/standing_worklist", opening.schema, key)
     standing.create_if_absent(opening)
     was_stored = standing.read().select(*key, F.lit(True).alias("was_stored"))
     standing.merge(worklist(book, book.loans.filter("NOT loan_status <=> 'CLOSED'")))

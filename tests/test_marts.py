@@ -85,6 +85,12 @@ def test_the_branch_mart_replaces_its_date_and_keeps_the_others(spark, one_loan,
     assert pending == {date(2025, 7, 1): 0, date(2025, 7, 2): 2}
 
 
+def test_a_repeated_backfill_clears_days_that_lost_their_calls(spark, book, lake_dir):
+    for first_call, days in (("2025-06-27 09:00:00", 4), ("2025-06-29 09:00:00", 2)):
+        data = book(calls_raw=[call("a", "L", first_call)])
+        assert gold.branch_summary_backfill(spark, data, lake_dir=lake_dir).count() == days
+
+
 def test_a_failed_gate_leaves_the_last_good_marts(spark, book, one_loan, lake_dir):
     good = by_key(gold.gold_rebuild(spark, one_loan, lake_dir=lake_dir), "mart", "row_count")
     spoilt = book(

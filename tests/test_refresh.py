@@ -151,7 +151,13 @@ def test_a_missing_column_is_reported_and_stops_the_copy(spark, book, lake_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [maintenance.merge_additive, maintenance.insert_if_absent, quality.feed_quarantine],
+    [
+        maintenance.bronze_compaction,
+        maintenance.column_defaults,
+        maintenance.insert_if_absent,
+        maintenance.merge_additive,
+        quality.feed_quarantine,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_running_twice_changes_nothing(spark, awkward_dir, lake_dir, job):
@@ -159,6 +165,18 @@ def test_running_twice_changes_nothing(spark, awkward_dir, lake_dir, job):
     assert_matches_sql(job(spark, awkward_dir, lake_dir=lake_dir), awkward_dir, job.__name__)
 
 
+def test_a_later_batch_adds_only_calls_that_are_new(spark, book, lake_dir):
+    def call(call_id: str, loaded: str) -> dict:
+        timing = {"call_start_time": "2025-06-01 09:00:00", "etl_loaded_at": at(loaded)}
+        return {"call_id": call_id, "agent_id": "A", **timing}
+
+    first = [call("a", "2025-06-14 23:59:59"), call("b", "2025-06-15"), call("c", "2025-06-20")]
+    second = [*first, call("a", "2025-06-21"), call("d", "2025-06-21")]
+    for calls, expected in ((first, (3, 2)), (second, (4, 1))):
+        summary = maintenance.merge_additive(spark, book(calls_raw=calls), lake_dir=lake_dir)
+        assert rows_of(summary.select("total_calls", "calls_added")) == [expected]
+
+
 def test_merging_a_worklist_twice_leaves_the_same_values(spark, awkward_dir, lake_dir):
     runs = [maintenance.merge_replacing(spark, awkward_dir, lake_dir=lake_dir) for _ in range(2)]
     assert_same(*(run.drop("merge_action") for run in runs))
