@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake.session import is_single_machine
 from loanlake.sources.filesystem import TemporaryFolder
 
-_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.Lock()
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
@@ -32,12 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _application_folders:
-            _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
-            _application_folders[application].remove_at_exit()
-        return _application_folders[application]
+        parent = shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, parent)
+        if owner not in _application_folders:
+            _application_folders[owner] = TemporaryFolder(spark, parent)
+            _application_folders[owner].remove_at_exit()
+        return _application_folders[owner]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
