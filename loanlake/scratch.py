@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,9 +59,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and cut its lineage. The result outlives any executor."""
-    spark = rows.sparkSession
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``work`` returns, and remove the intermediate tables that it made."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(work(), path)

@@ -24,20 +24,19 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached micro-batch shrink to a few partitions like any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Batches of long texts are copied several times on their way to Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
-# Ids and codes compress so well that the default of 1 MB would leave a small book to one core.
-SINGLE_MACHINE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Make days and hours UTC, and apply each preferred setting that the session leaves open."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    preferred = PREFERRED_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})
-    for name, value in preferred.items():
+    for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
