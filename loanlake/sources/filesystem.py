@@ -42,6 +42,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._location).toString()
+
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
