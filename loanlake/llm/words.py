@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from loanlake.llm.batches import bounds_of, cut_bytes, joined_bytes, owners_of, ranges
+from loanlake.llm.batches import bounds_of, cut_bytes, joined_bytes, ranges
 
 _SPACES = frozenset(string.whitespace.encode())
 _LETTERS = frozenset((string.ascii_letters + string.digits).encode()) | frozenset(range(128, 256))
