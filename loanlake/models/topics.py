@@ -2,132 +2,94 @@
 
 This is spectral clustering of the graph that links calls to their words. Words that keep
 appearing in the same calls span one principal direction, even if no two calls are worded alike.
+Every word of every transcript takes part, as a sparse TF-IDF entry in a hashed vocabulary.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-    VectorSlicer,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.models.clustering import best_kmeans
+from loanlake.models.word_graph import WORD_SLOTS, WordGraph
 from loanlake.operators.joins import lookup
 from loanlake.scratch import materialize
-from loanlake.session import parallelism
 
-VOCABULARY_SIZE = 1000
 KEYWORDS = 6
 RESTARTS = 3
+# Agents follow a script that has variants, which would otherwise pass for themes.
+BACKGROUND_WEIGHT = 0.05
 _AGENT_TURN = r"(?s)\bagent:.*?(?=\bcustomer:|\z)"
-_WORD = r"[\p{L}\p{M}]{3,}"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def customer_words(transcript: Column) -> Column:
-    """The distinct words of the whole transcript, less the agent's turns, which follow a script."""
-    spoken = F.regexp_replace(F.lower(transcript), _AGENT_TURN, " ")
-    ignored = " ".join(["customer", *StopWordsRemover.loadDefaultStopWords("english")])
-    words = F.regexp_extract_all(spoken, F.lit(_WORD), 0)
-    return F.array_except(words, F.split(F.lit(ignored), " "))
+def weighted_words(transcript: Column) -> Column:
+    """Each distinct ``word`` and its ``weight``, which is low for filler and for the agent's lines.
+
+    Every call also gets the empty word, so that even one without any other has a place.
+    """
+    text = F.lower(transcript)
+    filler = " ".join(["customer", *StopWordsRemover.loadDefaultStopWords("english")])
+    spoken = F.regexp_extract_all(F.regexp_replace(text, _AGENT_TURN, " "), F.lit(_WORD), 0)
+    telling = F.array_except(spoken, F.split(F.lit(filler), " "))
+    rest = F.array_append(F.array_except(F.regexp_extract_all(text, F.lit(_WORD), 0), telling), "")
+
+    def weighing(words: Column, weight: float) -> Column:
+        each = F.lit(weight).alias("weight")
+        return F.transform(words, lambda word: F.struct(word.alias("word"), each))
+
+    return F.concat(weighing(telling, 1.0), weighing(rest, BACKGROUND_WEIGHT))
 
 
 def tag_topics(calls: DataFrame, max_topics: int) -> DataFrame:
     """Each call with a transcript, with its ``topic``, that topic's ``keywords`` and ``fit``.
 
     ``fit`` is the cosine between the call and the centre of its topic, so low values mark calls
-    that deserve a listen. Themes are told apart by the most widely used words, and a call
-    with none of those has no topic.
+    that deserve a listen, such as those in which only the agent spoke.
     """
-    worded = materialize(
-        calls.filter("transcript IS NOT NULL").select(
-            "call_id", "loan_id", "agent_id", customer_words(F.col("transcript")).alias("words")
-        ),
-        "words",
-    )
-    uses = (
-        worded.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .filter("count > 1")
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
-    )
-    clustered = _cluster(worded, dict(uses), max_topics) if len(uses) > 2 else None
-    if clustered is None:
-        tagged = worded.selectExpr("*", "int(NULL) AS topic", "double(NULL) AS fit")
-    else:
-        tagged = materialize(clustered, "topics")
+    words = weighted_words(F.col("transcript")).alias("words")
+    transcribed = calls.filter("transcript IS NOT NULL")
+    worded = materialize(transcribed.select("call_id", "loan_id", "agent_id", words), "words")
+    slots = F.transform("words.word", lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS)))
+    graph = WordGraph(worded, slots, F.col("words.weight"))
+
+    # With n themes there are n strong directions, followed by a drop.
+    strengths, directions = graph.principal_directions(max_topics + 1)
+    themes = int(np.argmax(-np.diff(strengths)[1:])) + 2 if len(strengths) > 2 else 1
+    placed = worded.withColumn("position", graph.positions(directions[:, :themes]))
+    tagged = materialize(_clustered(materialize(placed, "positions"), themes), "topics")
     labelled = lookup(tagged, _keywords(tagged), "topic")
     return labelled.select("call_id", "loan_id", "agent_id", "topic", "keywords", "fit")
 
 
-def _embed(worded: DataFrame, uses: dict[str, int], max_topics: int) -> tuple[DataFrame, int]:
-    """Give each call unit ``features`` along the strong directions, and count the themes."""
-    rarity = Vectors.dense([count**-0.5 for count in uses.values()])
-    weighting = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(uses), "words", "present"),
-            Normalizer(inputCol="present", outputCol="unit"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="unit", outputCol="weighted"),
-        ]
-    )
-    weighted = weighting.transform(worded)
-    # Every task returns a matrix of word against word, so there should be no more tasks than cores.
-    analysis = PCA(k=min(max_topics, len(uses)), inputCol="weighted", outputCol="all")
-    axes = analysis.fit(weighted.coalesce(parallelism(worded.sparkSession)))
-
-    # Centred data with n themes has n - 1 strong directions, followed by a drop.
-    variances = np.nan_to_num(axes.explainedVariance.toArray())
-    directions = int(np.argmax(variances[:-1] - variances[1:])) + 1
-    projection = PipelineModel(
-        [
-            axes,
-            VectorSlicer(inputCol="all", outputCol="strong", indices=list(range(directions))),
-            Normalizer(inputCol="strong", outputCol="features"),
-        ]
-    )
-    return projection.transform(weighted), directions + 1
-
-
-def _cluster(worded: DataFrame, uses: dict[str, int], max_topics: int) -> DataFrame | None:
-    points, themes = _embed(worded, uses, max_topics)
-    coordinates = vector_to_array("features")
-    has_words = F.exists(coordinates, lambda value: value != 0)
-    model = best_kmeans(points.filter(has_words), themes, RESTARTS)
+def _clustered(placed: DataFrame, themes: int) -> DataFrame:
+    points = placed.withColumn("features", array_to_vector(F.col("position")))
+    model = best_kmeans(points, themes, RESTARTS)
     if model is None:
-        return None
+        return placed.withColumns({"topic": F.lit(0), "fit": F.lit(1.0)})
 
     centres = (centre / (np.linalg.norm(centre) or 1) for centre in model.clusterCenters())
     own_centre = F.array(*(F.lit(centre.tolist()) for centre in centres))[F.col("prediction")]
     cosine = F.aggregate(
-        F.zip_with(coordinates, own_centre, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
-    )
-    return model.transform(points).select(
-        *worded.columns,
-        F.when(has_words, F.col("prediction")).alias("topic"),
-        F.when(has_words, cosine).alias("fit"),
+        F.zip_with("position", own_centre, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
     )
+    topic = F.col("prediction").alias("topic")
+    return model.transform(points).select(*placed.columns, topic, cosine.alias("fit"))
 
 
 def _keywords(tagged: DataFrame) -> DataFrame:
     """Per topic, the words that are both frequent in it and rare outside it."""
-    typicality = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word"))
+    typicality = F.col("uses") ** 2 / F.sum("uses").over(Window.partitionBy("word"))
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("typicality"), "word"))
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
     return (
-        tagged.select("topic", F.explode("words").alias("word"))
+        tagged.select("topic", F.inline("words"))
+        .filter("word != ''")
         .groupBy("topic", "word")
-        .count()
+        .agg(F.sum("weight").alias("uses"))
         .withColumn("typicality", typicality)
         .withColumn("rank", rank)
         .filter(F.col("rank") <= KEYWORDS)

@@ -118,13 +118,26 @@ def test_topics_recover_planted_themes_from_whole_transcripts(spark, book):
     odd = [{"call_id": "mute", "transcript": script}, {"call_id": "blank", "transcript": " "}]
     tagged = frame(predictions.transcript_topics(spark, book(calls_raw=calls + odd)))
 
-    assert list(tagged[tagged.topic.isna()].call_id) == ["mute"]
+    assert tagged.topic.notna().all() and tagged.call_id[tagged.fit.idxmin()] == "mute"
     assert len(tagged) == len(calls) + 1 and tagged.topic.nunique() == len(themes)
     for theme, words in themes.items():
         [keywords] = tagged[tagged.call_id.str.startswith(theme)].keywords.unique()
         assert set(keywords.split(", ")) == set(words)
 
 
+def test_a_small_theme_is_found_among_thousands_of_words(spark, book):
+    sample, sizes = random.Random(7).sample, {"large": 1500, "middling": 800, "small": 200}
+    # The transcripts are made up.
+    calls = [
+        {"call_id": f"{theme}-{n}", "transcript": f"Agent: Good day. Customer: {sample(words, 12)}"}
+        for theme, words in ((theme, [f"{theme}{n}" for n in range(550)]) for theme in sizes)
+        for n in range(sizes[theme])
+    ]
+    tagged = frame(predictions.transcript_topics(spark, book(calls_raw=calls)))
+    found = tagged.groupby("topic").call_id.agg(lambda ids: {i.split("-")[0] for i in ids})
+    assert sorted(map(list, found)) == [[theme] for theme in sizes]
+
+
 def test_targets_beat_each_branchs_past_average(spark, sample_dir):
     targets = frame(predictions.branch_collection_targets(spark, sample_dir))
     history = frame(gold.branch_summary_backfill(spark, sample_dir))
