@@ -5,6 +5,6 @@ tables, cleaned into silver tables and aggregated into the gold marts behind the
 branch and HR dashboards. The jobs are in :mod:`loanlake.plans` and :mod:`loanlake.streaming`.
 """
 
-from loanlake.clock import PERIOD_END, Clock
+from loanlake.clock import PERIOD_END, Clock, wall_clock
 
-__all__ = ["PERIOD_END", "Clock"]
+__all__ = ["PERIOD_END", "Clock", "wall_clock"]

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.lending import is_missed
 from loanlake.functions.measures import MONEY_TOTAL, money_total, or_else, percent
-from loanlake.functions.parsing import code
+from loanlake.functions.parsing import blank_to_null, code, money
 from loanlake.operators.joins import lookup, with_nearby_days
 from loanlake.operators.ordered import Timeline
 from loanlake.operators.silver import successful, with_instalments
+from loanlake.operators.versions import LOADED_AT
 
 ATTRIBUTION_DAYS = 7
 PROMISE_DAYS = 7
@@ -186,3 +187,79 @@ def call_conversion(calls: DataFrame, payments: DataFrame) -> DataFrame:
     reached = calls.filter("call_success_flag AND loan_id IS NOT NULL AND call_date IS NOT NULL")
     dated = reached.select("call_id", "loan_id", "call_date")
     return with_receipts(dated, payments, "loan_id", "call_date", RESPONSE_DAYS)
+
+
+def restatements(versions: DataFrame) -> DataFrame:
+    """Per day, how its successful collections moved from the close of that day to now.
+
+    A payment can only have been reported for a day on which one of its versions is dated. Those
+    few days each take the payment's last version by then from one entry per load day.
+    """
+    version = F.struct(LOADED_AT, "payment_date", "payment_status", "amount")
+    histories = (
+        versions.groupBy("payment_id", F.to_date(LOADED_AT))
+        .agg(F.max(version).alias("version"))
+        .groupBy("payment_id")
+        .agg(F.collect_list("version").alias("history"), F.max("version").alias("latest"))
+    )
+    at_close = f"array_max(filter(history, v -> to_date(v.{LOADED_AT}) <= report_date))"
+    counts = "{0}.payment_status <=> 'SUCCESS' AND {0}.payment_date <=> report_date"
+    is_reversed = "latest.payment_status != 'SUCCESS'"
+    amounts = {
+        "reported": ("closing.amount", "is_reported"),
+        "late": ("latest.amount", "is_final AND NOT is_reported"),
+        "reversed": ("closing.amount", f"is_reported AND {is_reversed}"),
+        "redated": ("closing.amount", f"is_reported AND NOT is_final AND NOT {is_reversed}"),
+        "corrected": ("latest.amount - closing.amount", "is_reported AND is_final"),
+        "final": ("latest.amount", "is_final"),
+    }
+    return (
+        histories.withColumn("report_date", F.explode(F.array_distinct("history.payment_date")))
+        .withColumn("closing", F.expr(at_close))
+        .withColumn("is_reported", F.expr(counts.format("closing")))
+        .withColumn("is_final", F.expr(counts.format("latest")))
+        .filter("report_date IS NOT NULL AND (is_reported OR is_final)")
+        .groupBy("report_date")
+        .agg(*(money_total(*terms).alias(f"{name}_amount") for name, terms in amounts.items()))
+    )
+
+
+def repayment_reconciliation(raw_loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per loan, the rise in the lender's ``total_paid`` against the payments in the same time.
+
+    A *statement* is a version with a readable ``total_paid``, dated by its ``updated_at``.
+    """
+    statement = F.expr(f"if(paid IS NULL, NULL, struct(updated_at, {LOADED_AT}, paid))")
+    loans = (
+        raw_loans.withColumn("paid", money("total_paid"))
+        .groupBy("loan_id")
+        .agg(
+            F.max_by(blank_to_null("lender_id"), LOADED_AT).alias("lender_id"),
+            F.to_date(F.min(statement)["updated_at"]).alias("opening_date"),
+            F.to_date(F.max(statement)["updated_at"]).alias("closing_date"),
+            (F.max(statement)["paid"] - F.min(statement)["paid"]).alias("reported_amount"),
+        )
+        .withColumn("reported_amount", F.col("reported_amount").cast(MONEY_TOTAL))
+    )
+    # The calendar bounds the days of a loan, so no key of this join is hot.
+    by_day = successful(payments).groupBy("loan_id", "payment_date")
+    daily = by_day.agg(F.sum("amount").alias("paid"))
+
+    def paid(when: str) -> Column:
+        return F.when(F.col("closing_date").isNotNull(), money_total("paid", when))
+
+    verdict = """
+        CASE WHEN closing_date IS NULL THEN 'no_statement'
+             WHEN reported_amount > received_amount THEN 'unsupported'
+             WHEN reported_amount < received_amount THEN 'unbooked'
+             ELSE 'match' END"""
+    between = "payment_date > opening_date AND payment_date <= closing_date"
+    return (
+        loans.join(daily, "loan_id", "left")
+        .groupBy(*loans.columns)
+        .agg(
+            paid(between).alias("received_amount"),
+            paid("payment_date > closing_date").alias("later_amount"),
+        )
+        .withColumn("verdict", F.expr(verdict))
+    )

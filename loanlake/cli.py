@@ -6,11 +6,11 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from loanlake.catalog import jobs
-from loanlake.clock import Clock
+from loanlake.clock import Clock, wall_clock
 from loanlake.session import build_session
 from loanlake.sources.database import Database
 
@@ -43,7 +43,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 "--as-of",
                 dest="clock",
                 type=_clock,
-                default=Clock(datetime.now(UTC)),
+                default=wall_clock(),
                 help="an ISO time, or a date for the end of that day (default: now)",
             )
         elif name == "database":

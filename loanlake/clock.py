@@ -1,7 +1,8 @@
-"""The moment a run reports on. Jobs never read the wall clock, so any run can be repeated."""
+"""The moment a run reports on. Jobs are told the time, so any run can be repeated."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -66,5 +67,14 @@ class Clock:
         return month_start(self.today) - timedelta(days=1)
 
 
+# What a stream asks for the time before each batch.
+MovingClock = Callable[[], Clock]
+
+
+def wall_clock() -> Clock:
+    """The present moment: the moving clock of a stream that runs in real time."""
+    return Clock(datetime.now(UTC))
+
+
 # Close of the first half of 2025: the clock of a job that is called without one.
 PERIOD_END = Clock.end_of(date(2025, 6, 30))

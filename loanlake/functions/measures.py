@@ -18,10 +18,6 @@ def or_else(value: Expression, default: object) -> Column:
     return F.coalesce(_column(value), F.lit(default))
 
 
-def count_where(condition: Expression) -> Column:
-    return F.count_if(_column(condition))
-
-
 def total(value: Expression, where: Expression | None = None) -> Column:
     """A sum, optionally over some rows only, that is 0 rather than null when nothing counts."""
     counted = _column(value) if where is None else F.when(_column(where), _column(value))

@@ -80,14 +80,3 @@ def daily_targets(history: DataFrame, due: DataFrame, month: date) -> DataFrame:
         .withColumn("target_achievement_pct", percent("collection_amount", "collection_target"))
         .drop("is_seasoned", "inputs")
     )
-
-
-def with_targets(branch_summary: DataFrame, targets: DataFrame) -> DataFrame:
-    """Fill the target columns of the branch summary; they stay 0 where there is no target."""
-    key = ["branch_id", "report_date"]
-    return (
-        branch_summary.drop("collection_target")
-        .join(targets.select(*key, "collection_target"), key, "left")
-        .fillna(0, ["collection_target"])
-        .withColumn("target_achievement_pct", percent("collection_today", "collection_target"))
-    )

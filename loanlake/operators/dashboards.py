@@ -5,6 +5,7 @@ Each answers for every lender, agent or branch at once. Filter the input to ask
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.measures import money_total, or_else, percent, total
 from loanlake.operators.joins import lookup
 from loanlake.operators.ordered import top_ranked
+from loanlake.session import small_frame
 
 
 def lender_overview(portfolio: DataFrame) -> DataFrame:
@@ -62,19 +64,26 @@ def with_worklist_totals(worklist: DataFrame) -> DataFrame:
     return lookup(worklist, worklist_totals(worklist), "agent_id", "inner")
 
 
-def branch_kpis(summary: DataFrame, branches: DataFrame, day: date) -> DataFrame:
-    """One row per requested ``branch_id``, with zeros where the mart has nothing for that day."""
-    figures = summary.filter(F.col("report_date") == day).withColumnsRenamed(
+def branch_kpis(summary: DataFrame, branches: DataFrame, first: date, last: date) -> DataFrame:
+    """One row per requested ``branch_id`` and day, with zeros where the mart has nothing."""
+    figures = summary.filter(F.col("report_date").between(first, last)).withColumnsRenamed(
         {"total_calls_made": "calls_made", "target_achievement_pct": "target_pct"}
     )
     return (
         branches.distinct()
-        .join(figures.drop("avg_call_duration"), "branch_id", "left")
-        .withColumn("report_date", F.lit(day))
+        .withColumn("report_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .join(figures.drop("avg_call_duration"), ["branch_id", "report_date"], "left")
         .fillna(0)
     )
 
 
+def requested_branches(agents: DataFrame, named: Sequence[str], all_known: bool) -> DataFrame:
+    """The named branches and, if asked for, the agents' and the one for calls without any."""
+    names = [*named, "unknown"] if all_known else named
+    requested = small_frame(agents.sparkSession, [(name,) for name in names], "branch_id string")
+    return requested.union(agents.select("branch_id").dropna()) if all_known else requested
+
+
 def top_agents(calls: DataFrame, agents: DataFrame, limit: int) -> DataFrame:
     """The best agents of each branch and day. Agents without a branch compete nowhere."""
     exact_mean = F.sum("call_duration_sec").cast("decimal(20,0)") / F.count("*")

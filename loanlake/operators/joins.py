@@ -39,6 +39,15 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
 
 
+def having_any_keys(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """The rows that :func:`having_keys` gives for any of several frames, each of them once."""
+    marks = [f"_in_set_{number}" for number in range(len(key_sets))]
+    for mark, keys in zip(marks, key_sets):
+        marked = keys.distinct().withColumn(mark, F.lit(True))
+        rows = lookup(rows, marked, keys.columns, match_nulls=True)
+    return rows.filter(" OR ".join(marks)).drop(*marks)
+
+
 def with_nearby_days(
     rows: DataFrame, daily: DataFrame, key: str, day: str, first: int, last: int
 ) -> DataFrame:

@@ -5,6 +5,7 @@ and a loan with very many of both never produces their product.
 
 Three marts are built in two steps. ``*_sums`` gives only measures that add up across loans, which
 is what lets a stream update them from the loans that changed. The second step derives the ratios.
+Wherever a mart takes ``calls``, it takes their :func:`call_tallies` as well.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from loanlake.clock import EPOCH, Clock
 from loanlake.functions.measures import (
     MONEY_TOTAL,
-    count_where,
     money_total,
     or_else,
     percent,
@@ -32,9 +32,18 @@ from loanlake.session import parallelism, union_all
 PORTFOLIO_KEY = ("lender_id", "loan_aging_bucket")
 BRANCH_SUMS_KEY = ("branch_id", "active_agent")
 SCORECARD_KEY = ("agent_id", "report_date")
+TALLY_KEY = ("loan_id", "agent_id", "call_date")
 UNASSIGNED = "unassigned"
 FOLLOW_UP_AFTER = timedelta(days=1)
 _BRANCHES_PER_BLOCK = 64
+# What a single call adds to each count of a tally.
+_CALL_COUNTS = {
+    "calls": "1L",
+    "completed": "bigint(call_status <=> 'COMPLETED')",
+    "successes": "bigint(call_success_flag)",
+    "timed": "bigint(call_duration_sec > 0)",
+    "seconds": "call_duration_sec",
+}
 
 
 @dataclass(frozen=True)
@@ -118,11 +127,29 @@ def portfolio(sums: DataFrame) -> DataFrame:
     return sums.withColumn("collection_efficiency_pct", efficiency).drop("total_paid")
 
 
+def _as_tallies(calls: DataFrame) -> DataFrame:
+    if "last_call" in calls.columns:
+        return calls
+    last_call = "struct(call_start_time, call_id, call_status, call_duration_sec) AS last_call"
+    counts = (f"{value} AS {name}" for name, value in _CALL_COUNTS.items())
+    return calls.selectExpr("*", last_call, *counts)
+
+
+def call_tallies(calls: DataFrame) -> DataFrame:
+    """All that the marts need to know of the calls of one loan, agent and day."""
+    counts = (F.sum(name).alias(name) for name in _CALL_COUNTS)
+    last_call = F.max("last_call").alias("last_call")
+    return _as_tallies(calls).groupBy(*TALLY_KEY).agg(*counts, last_call)
+
+
 def _last_calls(calls: DataFrame, subject: Column | str, agent: str, today: date) -> DataFrame:
-    call = F.struct("call_start_time", "call_id", "call_status", "call_duration_sec")
-    return calls.groupBy(subject, or_else(agent, UNASSIGNED).alias("agent_id")).agg(
-        F.max(call).alias("last_call"),
-        F.count_if(F.col("call_date") == today).alias("calls_today"),
+    return (
+        _as_tallies(calls)
+        .groupBy(subject, or_else(agent, UNASSIGNED).alias("agent_id"))
+        .agg(
+            F.max("last_call").alias("last_call"),
+            total("calls", F.col("call_date") == today).alias("calls_today"),
+        )
     )
 
 
@@ -195,17 +222,17 @@ def branch_sums(
     day = F.col("call_date")
     by_loan, by_agent = ["branch_id", "loan_id"], list(BRANCH_SUMS_KEY)
     counted = (
-        with_branch(calls, agents)
+        with_branch(_as_tallies(calls), agents)
         .withColumns({"is_today": day == today, "is_stale": day < today - FOLLOW_UP_AFTER})
         .selectExpr("*", "if(is_today, listed_agent, NULL) AS active_agent")
         .groupingSets([by_loan, by_agent], *by_loan, "active_agent")
         .agg(
             F.expr("grouping(loan_id) = 0 AS is_by_loan"),
-            F.count("*").alias("calls"),
-            count_where("is_today").alias("calls_today"),
-            count_where("is_today AND call_success_flag").alias("successes_today"),
-            total("call_duration_sec", where="is_today").alias("seconds_today"),
-            count_where("is_stale").alias("stale_calls"),
+            total("calls").alias("calls"),
+            total("calls", where="is_today").alias("calls_today"),
+            total("successes", where="is_today").alias("successes_today"),
+            total("seconds", where="is_today").alias("seconds_today"),
+            total("calls", where="is_stale").alias("stale_calls"),
         )
     )
     paid = _paid_today(payments, today) if grain is ONCE else _paid_ever(payments, today)
@@ -240,10 +267,22 @@ def branch_summary(sums: DataFrame, today: date) -> DataFrame:
     )
 
 
+def with_targets(summary: DataFrame, targets: DataFrame) -> DataFrame:
+    """Fill the target columns of the branch summary; they are 0 where there is no target."""
+    key = ["branch_id", "report_date"]
+    return (
+        summary.drop("collection_target")
+        .join(targets.select(*key, "collection_target"), key, "left")
+        .fillna(0, ["collection_target"])
+        .withColumn("target_achievement_pct", percent("collection_today", "collection_target"))
+    )
+
+
 def branch_call_days(calls: DataFrame, agents: DataFrame, today: date) -> DataFrame:
     """The dated calls up to today, narrowed to what :func:`branch_history` reads."""
     dated = with_branch(calls.filter(F.col("call_date") <= today), agents)
-    return dated.select("branch_id", "listed_agent", "loan_id", "call_date", "call_success_flag")
+    measures = ("call_success_flag", "call_duration_sec")
+    return dated.select("branch_id", "listed_agent", "loan_id", "call_date", *measures)
 
 
 def branch_history(
@@ -257,6 +296,7 @@ def branch_history(
         F.count_distinct("listed_agent").alias("agents"),
         F.count("*").alias("calls"),
         F.count_if("call_success_flag").alias("successes"),
+        F.sum("call_duration_sec").alias("seconds"),
     )
     active_loans = loans.filter("loan_status = 'ACTIVE'").select("loan_id")
     stale_from = F.date_add("call_date", FOLLOW_UP_AFTER.days + 1).alias("report_date")
@@ -274,7 +314,7 @@ def branch_history(
     )
     credited = to_calling_branches(receipts, call_days).filter("first_call <= report_date")
 
-    measures = ("agents", "calls", "successes", "paid", "stale")
+    measures = ("agents", "calls", "successes", "seconds", "paid", "stale")
     so_far = Window.partitionBy("branch_id").orderBy("report_date")
     eventful_days = (
         union_all([activity, turning_stale, credited])
@@ -301,10 +341,18 @@ def branch_history(
             "if(day = report_date, successes, 0) AS calls_successful",
             f"CAST(if(day = report_date, paid, 0) AS {MONEY_TOTAL}) AS collection_amount",
             "followups_pending",
+            "if(day = report_date, try_divide(seconds, calls), NULL) AS avg_call_duration",
         )
     )
 
 
+def history_as_summary(history: DataFrame) -> DataFrame:
+    """Days of :func:`branch_history` in the columns of the branch summary, without targets."""
+    names = {"agents_active": "agents_active_today", "collection_amount": "collection_today"}
+    no_targets = {"collection_target": F.lit(0), "target_achievement_pct": F.lit(0.0)}
+    return history.withColumnsRenamed(names).withColumns(no_targets)
+
+
 def to_calling_branches(loan_days: DataFrame, call_days: DataFrame) -> DataFrame:
     """Repeat a loan's daily rows for each branch that called it, with that ``first_call`` date.
 
@@ -335,12 +383,7 @@ def scorecard_sums(
 
     ``loans_resolved`` is given only if ``loans`` is.
     """
-    worked = calls.groupBy("agent_id", F.col("call_date").alias("report_date"), "loan_id").agg(
-        F.count("*").alias("calls"),
-        count_where("call_status = 'COMPLETED'").alias("completed"),
-        count_where("call_duration_sec > 0").alias("timed"),
-        F.sum("call_duration_sec").alias("seconds"),
-    )
+    worked = call_tallies(calls).withColumnRenamed("call_date", "report_date")
     daily = payments.groupBy("loan_id", F.col("payment_date").alias("report_date"))
     worked = lookup(worked, daily.agg(F.sum("amount").alias("paid")), ["loan_id", "report_date"])
     if grain is not ONCE:

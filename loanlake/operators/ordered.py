@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from loanlake.functions.measures import or_else
 from loanlake.operators.joins import lookup
 from loanlake.scratch import materialize
 
 SEGMENT = "_segment"
+_SAMPLES_PER_RANGE = 100
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class Timeline:
 
         earlier_segments = _earlier(self.key, [SEGMENT])
         carried = (
-            segments.groupBy(*place)
+            self._of_edge_keys(segments)
+            .groupBy(*place)
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
             .select(
                 *place,
@@ -77,6 +80,12 @@ class Timeline:
             | {name: F.greatest(local[name], name) for name in maxima}
         )
 
+    def _of_edge_keys(self, segments: DataFrame) -> DataFrame:
+        """The rows of the keys that end a segment, as no other key has anything to carry over."""
+        key = F.struct(*self.key)
+        edges = segments.groupBy(SEGMENT).agg(F.max(key).alias("_edge")).select("_edge")
+        return segments.join(F.broadcast(edges), key == F.col("_edge"), "left_semi")
+
     def scan(self, rows: DataFrame, **aggregates: Mapping[str, Column | str]) -> DataFrame:
         """:meth:`split`, then one :meth:`look_back`."""
         return self.look_back(self.split(rows), **aggregates).drop(SEGMENT)
@@ -92,6 +101,53 @@ def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowS
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def numbered(rows: DataFrame, key: Column, order: Column, name: str) -> DataFrame:
+    """Number each key's rows from 1 in an order without ties, and leave them range-partitioned.
+
+    This is for wide rows that are to be stored in that order: they are shuffled once and never
+    set aside. The ranges and what a key carries from one to the next are worked out beforehand
+    from the two columns alone, which must be made of strings, whole numbers and booleans.
+    """
+    place = F.struct(key.alias("key"), order.alias("order"))
+    places = materialize(rows.select(place.alias("_place")), "places")
+    cuts, count = _even_cuts(places)
+    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length() + 1))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.get(cuts, passed + step - 1) < F.col("_place")
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    def in_ranges(placed: DataFrame) -> DataFrame:
+        segment = F.aggregate(steps, F.lit(0), advance)
+        return placed.withColumns({SEGMENT: segment, "_key": F.col("_place.key")})
+
+    so_far = F.sum("count").over(Window.partitionBy("_key").orderBy(SEGMENT))
+    carried = (
+        in_ranges(places)
+        .filter(F.col("_key") == F.get(cuts, SEGMENT)["key"])
+        .groupBy(SEGMENT, "_key")
+        .count()
+        .select((F.col(SEGMENT) + 1).alias(SEGMENT), "_key", so_far.alias("_carried"))
+    )
+    within = F.row_number().over(Window.partitionBy(SEGMENT, "_key").orderBy("_place"))
+    ranged = in_ranges(rows.withColumn("_place", place)).repartitionById(count + 1, SEGMENT)
+    return (
+        lookup(ranged, F.broadcast(carried), [SEGMENT, "_key"])
+        .withColumn(name, within + or_else("_carried", 0))
+        .drop(SEGMENT, "_key", "_place", "_carried")
+    )
+
+
+def _even_cuts(places: DataFrame) -> tuple[Column, int]:
+    """The last ``_place`` of each of some even ranges as a constant array, and their number."""
+    ranges = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = places.orderBy(F.xxhash64("_place")).limit(ranges * _SAMPLES_PER_RANGE - 1)
+    ordered = F.sort_array(F.collect_list("_place"))
+    cuts = F.filter(ordered, lambda _, at: (at + 1) % _SAMPLES_PER_RANGE == 0)
+    text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
+    return F.from_json(F.lit(text), ArrayType(places.schema["_place"].dataType)), count
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows with their position. Only those rows are ever ranked together."""
     position = F.row_number().over(Window.orderBy(*order))

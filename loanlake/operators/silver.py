@@ -15,7 +15,7 @@ from loanlake.functions import lending
 from loanlake.functions.measures import or_else
 from loanlake.functions.parsing import blank_to_null, code, iso_date, moment, money, whole
 from loanlake.operators.joins import lookup
-from loanlake.operators.ordered import Timeline
+from loanlake.operators.ordered import numbered
 from loanlake.operators.versions import LOADED_AT
 
 _PAYMENT_STATUS_COLUMNS = ("gateway_status", "payment_status", "status")
@@ -117,18 +117,12 @@ def attempt_order() -> Column:
     return F.struct(F.isnull("call_start_time").alias("untimed"), "call_start_time", "call_id")
 
 
-def attempt_numbers(calls: DataFrame) -> DataFrame:
-    """``contact_attempt_seq`` per ``call_id``: each loan's calls counted in attempt order."""
-    attempts = Timeline(["loan_id"], [F.asc_nulls_last("call_start_time"), "call_id"])
-    counted = attempts.scan(
-        calls.select("call_id", "loan_id", "call_start_time"), sums={"earlier_calls": F.lit(1)}
-    )
-    return counted.selectExpr("call_id", "int(earlier_calls + 1) AS contact_attempt_seq")
-
-
 def with_attempt_numbers(calls: DataFrame) -> DataFrame:
-    """Only three narrow columns are sorted for the numbers; transcripts stay where they are."""
-    return calls.join(attempt_numbers(calls), "call_id")
+    """Add ``contact_attempt_seq``. The calls come out in ranges of loan and attempt, null last."""
+    loan = F.struct(F.isnull("loan_id").alias("unknown"), "loan_id")
+    order = attempt_order().withField("call_start_time", F.unix_micros("call_start_time"))
+    counted = numbered(calls, loan, order, "contact_attempt_seq")
+    return counted.withColumn("contact_attempt_seq", F.col("contact_attempt_seq").cast("int"))
 
 
 def typed_messages(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The rows of a stored silver table that a batch of new versions changes."""
+"""The rows of a stored silver table that a batch of new versions changes.
+
+``held`` is the stored rows of the batch's own ids. It is looked up once, and then stands in for the
+table wherever it can.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlake.clock import Clock
 from loanlake.operators import silver
-from loanlake.operators.joins import having_keys, lookup
+from loanlake.operators.joins import lookup
 from loanlake.operators.versions import latest_versions, newer_versions
 from loanlake.scratch import materialize
 from loanlake.session import union_all
@@ -19,55 +23,66 @@ def stamped(rows: DataFrame, clock: Clock) -> DataFrame:
     return rows.withColumn("refreshed_at", F.lit(clock.now))
 
 
-def changed_loans(stored: DataFrame, versions: DataFrame, today: date) -> DataFrame:
-    """Loans with a newer version, and loans that have aged since they were stored."""
-    reaged = silver.aged(stored.withColumn("stored_days", F.col("dpd_days")), today)
-    newer = silver.aged(newer_versions(stored, versions, "loan_id"), today)
+def changed_loans(
+    held: DataFrame, versions: DataFrame, today: date, unaged: DataFrame | None
+) -> DataFrame:
+    """Loans with a newer version, and those of ``unaged`` whose days past due have moved on."""
+    newer = silver.aged(newer_versions(held, versions, "loan_id"), today)
+    if unaged is None:
+        return newer
+    reaged = silver.aged(unaged.withColumn("stored_days", F.col("dpd_days")), today)
     changed = union_all([newer, reaged.filter("dpd_days != stored_days").drop("stored_days")])
     return latest_versions(changed, "loan_id")
 
 
-def changed_payments(stored: DataFrame, versions: DataFrame, loans: DataFrame) -> DataFrame:
-    """Payments with a newer version, and payments whose loan now has another instalment."""
-    # Few loans are repriced. Storing them lets Spark see that, and leave the payments unshuffled.
-    repriced = materialize(
-        stored.selectExpr("loan_id", "emi_amount AS stored_emi")
-        .distinct()
-        .join(loans, "loan_id", "left")
-        .filter("stored_emi != coalesce(emi_amount, 0)")
-        .select("loan_id"),
-        "repriced-loans",
+def changed_instalments(priced: DataFrame, loans: DataFrame) -> DataFrame:
+    """The loans whose ``emi_amount`` is no longer that of ``priced``. An unknown loan's is 0."""
+    return (
+        priced.selectExpr("loan_id", "emi_amount AS priced_at")
+        .join(loans.select("loan_id", "emi_amount"), "loan_id", "full")
+        .fillna(0)
+        .filter("priced_at != emi_amount")
+        .select("loan_id", "emi_amount")
     )
-    newer = newer_versions(stored, versions, "payment_id")
-    changed = latest_versions(union_all([newer, having_keys(stored, repriced)]), "payment_id")
+
+
+def changed_payments(
+    held: DataFrame, versions: DataFrame, repriced: DataFrame, loans: DataFrame
+) -> DataFrame:
+    """Payments with a newer version, and the ``repriced`` ones, against today's instalments."""
+    newer = newer_versions(held, versions, "payment_id")
+    changed = latest_versions(union_all([newer, repriced]), "payment_id")
     return silver.with_instalments(changed.drop("emi_amount"), loans)
 
 
-def changed_calls(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Calls with a newer version, and the calls whose attempt numbers they displace.
+def changed_calls(held: DataFrame, versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Calls with a newer version and calls that they displace, each with its ``previous_seq``.
 
-    A loan is renumbered only from the first place where a call joins or leaves it. Its earlier
-    calls are merely counted, so new calls on the house account don't sort its whole history.
+    A loan is renumbered only from the first place where a call joins or leaves it. One pass over
+    ``stored`` fetches its later calls and merely counts the earlier ones, so new calls on the house
+    account don't move its whole history.
     """
-    newer = materialize(newer_versions(stored, versions, "call_id"), "newer-calls")
-    replaced = stored.join(newer, "call_id", "left_semi")
+    newer = materialize(newer_versions(held, versions, "call_id"), "newer-calls")
+    replaced = held.join(newer, "call_id", "left_semi")
     place = silver.attempt_order()
     first_changes = union_all([newer, replaced]).groupBy("loan_id").agg(F.min(place).alias("since"))
-    affected = lookup(
-        stored, materialize(first_changes, "first-changes"), "loan_id", "inner", match_nulls=True
-    )
+    first_changes = materialize(first_changes, "first-changes")
 
-    is_earlier = place < F.col("since")
-    earlier_calls = affected.filter(is_earlier).groupBy("loan_id").count()
-    later_calls = (
-        affected.filter(~is_earlier)
-        .join(newer, "call_id", "left_anti")
-        .withColumnRenamed("contact_attempt_seq", "stored_seq")
-    )
-    renumbered = silver.with_attempt_numbers(union_all([newer, later_calls]))
+    later_call = F.when(place >= F.col("since"), F.struct(*stored.columns)).alias("later")
+    of_loans = lookup(stored, first_changes, "loan_id", "inner", match_nulls=True)
+    affected = materialize(of_loans.groupBy("loan_id", later_call).count(), "affected-calls")
+    earlier_calls = affected.filter("later IS NULL").drop("later")
+    later_calls = affected.filter("later IS NOT NULL").select("later.*")
+
+    unsettled = union_all(
+        [
+            newer.join(held.select("call_id", "contact_attempt_seq"), "call_id", "left"),
+            later_calls.join(newer, "call_id", "left_anti"),
+        ]
+    ).withColumnRenamed("contact_attempt_seq", "previous_seq")
     return (
-        lookup(renumbered, earlier_calls, "loan_id", match_nulls=True)
+        lookup(silver.with_attempt_numbers(unsettled), earlier_calls, "loan_id", match_nulls=True)
         .withColumn("contact_attempt_seq", F.expr("int(contact_attempt_seq + coalesce(count, 0))"))
-        .filter("NOT contact_attempt_seq <=> stored_seq")
-        .drop("stored_seq", "since", "count")
+        .filter("refreshed_at IS NULL OR contact_attempt_seq != previous_seq")
+        .drop("count")
     )

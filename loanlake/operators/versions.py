@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.operators.joins import having_keys
-
 LOADED_AT = "etl_loaded_at"
 
 
@@ -32,12 +30,11 @@ def first_versions(rows: DataFrame, *key: str) -> DataFrame:
     return first_per_key(rows, key, [LOADED_AT])
 
 
-def newer_versions(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
-    """The latest offered version of each key, unless the stored one is as recent."""
-    held = having_keys(stored, offered.select(key)).selectExpr(key, f"{LOADED_AT} AS _held_since")
+def newer_versions(held: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    """The latest offered version of each key, unless the one that is held is as recent."""
     return (
         latest_versions(offered, key)
-        .join(held, key, "left")
+        .join(held.selectExpr(key, f"{LOADED_AT} AS _held_since"), key, "left")
         .filter(f"_held_since IS NULL OR {LOADED_AT} > _held_since")
         .drop("_held_since")
     )

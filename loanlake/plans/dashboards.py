@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 from loanlake.clock import PERIOD_END, Clock
 from loanlake.operators import dashboards, marts
 from loanlake.scratch import materialize
-from loanlake.session import small_frame
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
 
-# Listed on the manager dashboard besides the agents' own branches.
-PLACEHOLDER_BRANCHES = ("unknown", "BR_NONE")
-
 
 def _only(rows: DataFrame, **wanted: object) -> DataFrame:
     """Apply the filters that were given. Values are literals, never SQL text."""
@@ -139,15 +135,29 @@ def agent_worklist(
     lake_dir: str | None = None,
     clock: Clock = PERIOD_END,
     agent_id: str | None = None,
-    status: str | None = "no_answer",
+    status: str | None = None,
 ) -> DataFrame:
-    """The loans whose last call ended with a given status, beside each agent's totals."""
+    """Each agent's loans beside their totals, or only those whose last call has a given status."""
     worklist = _only(_worklist(Book(spark, data_dir, clock), lake_dir), agent_id=agent_id)
     chosen = dashboards.with_last_status(worklist, status)
     # The rows are read twice, so they are stored unless they already come from the mart.
     return dashboards.with_worklist_totals(chosen if lake_dir else materialize(chosen, "worklist"))
 
 
+def unanswered_worklist(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    clock: Clock = PERIOD_END,
+    agent_id: str | None = None,
+) -> DataFrame:
+    """The redial list: each agent's loans whose last call went unanswered."""
+    return agent_worklist(
+        spark, data_dir, lake_dir=lake_dir, clock=clock, agent_id=agent_id, status="no_answer"
+    )
+
+
 def agent_worklist_totals(
     spark: SparkSession,
     data_dir: str,
@@ -169,8 +179,12 @@ def branch_kpis(
     lake_dir: str | None = None,
     clock: Clock = PERIOD_END,
     branch_ids: Sequence[str] | None = None,
+    extra_branch_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """The day's headline figures for the requested branches, with zeros where there are none."""
+    """The day's headline figures for the requested branches, with zeros where there are none.
+
+    By default those are all known branches, and any ``extra_branch_ids`` that have no agents yet.
+    """
     book, today = Book(spark, data_dir, clock), clock.today
     if lake_dir:
         summary = Lake(spark, lake_dir).branch_summary.read_existing()
@@ -178,11 +192,9 @@ def branch_kpis(
         sums = marts.branch_sums(book.calls, book.loans, book.payments, book.agents, today)
         summary = marts.branch_summary(sums, today)
 
-    named = PLACEHOLDER_BRANCHES if branch_ids is None else branch_ids
-    requested = small_frame(spark, [(name,) for name in named], "branch_id string")
-    if branch_ids is None:
-        requested = requested.union(book.agents.select("branch_id").dropna())
-    return dashboards.branch_kpis(summary, requested, today)
+    named = [*(branch_ids or ()), *extra_branch_ids]
+    requested = dashboards.requested_branches(book.agents, named, all_known=branch_ids is None)
+    return dashboards.branch_kpis(summary, requested, today, today)
 
 
 def branch_top_agents(

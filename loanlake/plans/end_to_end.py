@@ -1,21 +1,26 @@
-"""The whole flow in one call, from waiting CSV files to the dashboard marts."""
+"""Jobs that chain several others on one lake."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.clock import PERIOD_END, Clock
-from loanlake.functions.measures import money_total, total
-from loanlake.plans.publishing import Facts, rebuild_silver, write_marts
-from loanlake.session import concurrently, union_all
+from loanlake.functions.measures import MONEY_TOTAL, money_total, total
+from loanlake.operators import dashboards
+from loanlake.plans import gold, maintenance, quality, reports
+from loanlake.plans.publishing import Facts, export_branch_summary, rebuild_silver, write_marts
+from loanlake.session import concurrently, small_frame, union_all
 from loanlake.sources import schemas
-from loanlake.sources.csv_folder import open_inbox
+from loanlake.sources.book import Book
+from loanlake.sources.changes import CHANGE_SOURCES, open_copies
 from loanlake.sources.feeds import FEEDS
-from loanlake.sources.lake import Lake, open_lake
+from loanlake.sources.lake import Lake
 from loanlake.sources.landing import copy_to_bronze, load_feeds
+from loanlake.sources.live_book import open_book, open_lake
 
 # For each mart: whose rows they are, the count to total and the amount to total.
 CONTROL_TOTALS = {
@@ -24,6 +29,22 @@ CONTROL_TOTALS = {
     "manager_branch_summary": ("branch_id", "total_calls_made", "collection_today"),
     "hr_agent_performance_daily": ("agent_id", "total_calls", "amount_collected"),
 }
+# What a load's audit totals of each report.
+AUDIT_ITEMS = {
+    "check_foreign_key": [f"{t}.{key}" for t, keys in quality.FOREIGN_KEYS.items() for key in keys],
+    "load_reconciliation": [feed.source for feed in FEEDS],
+    "check_extract_contract": [source.name for source in CHANGE_SOURCES],
+    "bronze_compaction": schemas.BRONZE_TABLES,
+    "borrower_overview": [
+        "loans", "overdue_amount", "amount_paid", "calls", "interactions", "messages", "reminders",
+    ],
+}
+
+
+def _load_to_bronze(book: Book, lake: Lake, inbox_dir: str | None) -> None:
+    load_feeds(book, lake, inbox_dir, FEEDS)
+    versioned = [feed for feed in FEEDS if feed.table in schemas.BRONZE_TABLES]
+    concurrently(book.spark, [partial(copy_to_bronze, book, lake, feed) for feed in versioned])
 
 
 def _control_totals(lake: Lake) -> DataFrame:
@@ -54,11 +75,111 @@ def feeds_to_marts(
     replaced, so the job can be repeated or resumed. Returns control totals of the stored marts.
     """
     book, lake = open_lake(spark, data_dir, lake_dir, clock)
-    load_feeds(book, lake, open_inbox(book, inbox_dir), FEEDS)
-    versioned = [feed for feed in FEEDS if feed.table in schemas.BRONZE_TABLES]
-    concurrently(spark, [partial(copy_to_bronze, book, lake, feed) for feed in versioned])
+    _load_to_bronze(book, lake, inbox_dir)
 
-    book = lake.book(data_dir, clock)
+    book = open_book(spark, data_dir, lake.root, clock)
     concurrently(spark, [partial(rebuild_silver, lake, book, name) for name in lake.silver])
     write_marts(lake, Facts.stored(lake), book)
     return _control_totals(lake)
+
+
+def _audit_totals(full: Mapping[str, DataFrame]) -> DataFrame:
+    def items(report: str, item: Column | str, value: str) -> DataFrame:
+        return full[report].select(F.lit(report), item, F.col(value).cast(MONEY_TOTAL))
+
+    measures = AUDIT_ITEMS["borrower_overview"]
+    borrowers = full["borrower_overview"].agg(*(money_total(name).alias(name) for name in measures))
+    full = {**full, "borrower_overview": borrowers.unpivot([], measures, "item", "value")}
+    listed = [(report, item, 0) for report, names in AUDIT_ITEMS.items() for item in names]
+    parts = [
+        small_frame(borrowers.sparkSession, listed, "report string, item string, value int"),
+        items("check_foreign_key", F.concat_ws(".", "table_name", "column_name"), "orphan_rows"),
+        items("load_reconciliation", "source", "times_logged"),
+        items("check_extract_contract", "source", "pending_rows"),
+        items("bronze_compaction", "table_name", "rows_kept"),
+        items("borrower_overview", "item", "value"),
+    ]
+    values = union_all(part.toDF("report", "item", "value") for part in parts)
+    return values.groupBy("report", "item").agg(money_total("value").alias("value"))
+
+
+def post_load_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    inbox_dir: str | None = None,
+    clock: Clock = PERIOD_END,
+) -> DataFrame:
+    """Load the waiting files and copy all changes; returns five reports' totals before and after.
+
+    The reports read the live tables, and those from after the load are stored in full under
+    ``audits``. A run that resumes a stopped one keeps the totals from before that one began.
+    """
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
+    schema = f"report string, item string, value {MONEY_TOTAL}"
+    before, after = (lake.table(f"audits/totals_{when}", schema) for when in ("before", "after"))
+    run = f"audit-{len(after.commits())}"
+    audits = {
+        "check_foreign_key": quality.check_foreign_key,
+        "load_reconciliation": quality.load_reconciliation,
+        "check_extract_contract": quality.check_extract_contract,
+        "bronze_compaction": maintenance.bronze_compaction,
+        "borrower_overview": partial(reports.borrower_overview, clock=clock),
+    }
+
+    def live(name: str) -> DataFrame:
+        return audits[name](spark, data_dir, lake_dir=lake.root)
+
+    def stored(name: str) -> DataFrame:
+        rows = live(name)
+        table = lake.table(f"audits/{name}", rows.schema)
+        table.replace(rows, run)
+        return table.read()
+
+    if not before.has(run):
+        before.replace(_audit_totals({name: live(name) for name in audits}), run)
+    _load_to_bronze(book, lake, inbox_dir)
+    copies = open_copies(book, lake, None, CHANGE_SOURCES)
+    concurrently(spark, [partial(copy.copy_all, clock) for copy in copies])
+    full = concurrently(spark, [partial(stored, name) for name in audits])
+    after.replace(_audit_totals(dict(zip(audits, full))), run)
+
+    compared = before.read().join(after.read(), ["report", "item"])
+    return compared.toDF("report", "item", "value_before", "value_after")
+
+
+def branch_history_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    clock: Clock = PERIOD_END,
+    extra_branch_ids: Sequence[str] = (),
+) -> DataFrame:
+    """Backfill and refresh the branch summary, export all its dates, and look every day up.
+
+    Returns the dashboard of all known branches and any ``extra_branch_ids`` for each day of the
+    reporting period, beside what the export holds for that branch and day.
+    """
+    book, lake = open_lake(spark, data_dir, lake_dir, clock)
+    for job in (gold.branch_summary_backfill, gold.manager_branch_summary):
+        job(spark, data_dir, lake_dir=lake.root, clock=clock)
+    summary = lake.branch_summary.read()
+    export_branch_summary(lake, summary)
+
+    exported = (
+        lake.branch_export.read()
+        .groupBy("branch_id", F.to_date("report_date").alias("report_date"))
+        .agg(
+            F.count("*").alias("exported_rows"),
+            money_total("collection_today").alias("exported_collection"),
+        )
+    )
+    branches = dashboards.requested_branches(book.agents, extra_branch_ids, all_known=True)
+    return (
+        dashboards.branch_kpis(summary, branches, clock.period_start, clock.today)
+        .drop("collection_target", "target_pct")
+        .join(exported, ["branch_id", "report_date"], "left")
+        .fillna(0)
+    )

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from loanlake.clock import PERIOD_END, Clock
 from loanlake.operators import marts
 from loanlake.operators.marts import ONCE, PER_PAIR, Grain
-from loanlake.plans.publishing import Facts, export_branch_summary, mart_row_counts, write_marts
+from loanlake.plans.publishing import (
+    Facts,
+    export_branch_summary,
+    mart_row_counts,
+    publish_branch_summary,
+    write_marts,
+)
 from loanlake.scratch import materialize
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
-from loanlake.sources.lake import Lake, open_lake
+from loanlake.sources.lake import Lake
+from loanlake.sources.live_book import open_book, open_lake
 from loanlake.sources.tables import Table
 
 
@@ -93,21 +100,24 @@ def manager_branch_summary(
 ) -> DataFrame:
     """Store today's calls, collections and pending follow-ups per branch, keeping other dates."""
     book, lake = open_lake(spark, data_dir, lake_dir, clock)
-    table = lake.branch_summary
-    table.replace_dates(_branch_summary(book, _payments(book, payment_statuses)), [clock.today])
-    return table.read().filter(F.col("report_date") == clock.today)
+    summary = _branch_summary(book, _payments(book, payment_statuses))
+    publish_branch_summary(lake, summary, [clock.today])
+    return lake.branch_summary.only([clock.today]).read()
 
 
 def branch_summary_backfill(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
-    """Store each branch's figures for every day of the reporting period, quiet days included."""
+    """Fill the branch summary with the past days of the reporting period, quiet days included.
+
+    Returns every day's figures up to today. Today's stored rows are left to the daily job.
+    """
     book, lake = open_lake(spark, data_dir, lake_dir, clock)
     call_days = materialize(marts.branch_call_days(book.calls, book.agents, clock.today), "calls")
-    table = lake.dated("gold/branch_history", schemas.BRANCH_HISTORY, ["branch_id"])
-    history = marts.branch_history(call_days, book.loans, book.payments, clock)
-    table.replace_dates(history, emptied=clock.period_days if table.exists else ())
-    return table.read().filter(F.col("report_date").between(clock.period_start, clock.today))
+    history = materialize(marts.branch_history(call_days, book.loans, book.payments, clock), "days")
+    past = marts.history_as_summary(history.filter(F.col("report_date") < clock.today))
+    publish_branch_summary(lake, past, clock.period_days[:-1])
+    return history.drop("avg_call_duration")
 
 
 def hr_agent_performance_daily(
@@ -124,26 +134,28 @@ def hr_agent_performance_daily(
 
 
 def lender_portfolio_summary_joined(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """The lender mart as older reports gave it, counting a loan once per payment."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     sums = marts.lifetime_portfolio_sums(book.loans, book.payments, clock.today, PER_PAIR)
     mart = marts.portfolio(sums).drop("total_collected_success")
     return mart.select(*mart.drop("total_collected").columns, "total_collected")
 
 
 def manager_branch_summary_joined(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """The branch mart as older reports gave it, counting every pair of call and payment."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     return _branch_summary(book, book.payments, PER_PAIR)
 
 
-def hr_agent_performance_daily_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+def hr_agent_performance_daily_joined(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """The daily scorecard as older reports gave it, counting every pair of call and payment."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     sums = marts.scorecard_sums(book.calls, book.payments, book.loans, PER_PAIR)
     return marts.scorecard(sums)
 
@@ -166,24 +178,36 @@ def gold_rebuild(
     passed = facts.pass_gate()
     if passed:
         write_marts(lake, facts, book)
-    return mart_row_counts(lake).select("mart", F.lit(passed).alias("gate_passed"), "row_count")
+    counts = mart_row_counts(lake, if_missing=0)
+    return counts.select("mart", F.lit(passed).alias("gate_passed"), "row_count")
 
 
 def gold_row_counts(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
-    """A health check: the rows in each stored mart. Without a lake, they are built first."""
+    """A health check: the rows in each stored mart, or null for one that was never built.
+
+    Without a lake, the marts are built first.
+    """
     lake = Lake(spark, lake_dir)
     if not lake_dir:
         book = Book(spark, data_dir, clock)
         write_marts(lake, Facts.cleaned(book), book)
-    return mart_row_counts(lake)
+    return mart_row_counts(lake, if_missing=None)
 
 
 def gold_json_export(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
-    """Publish today's branch summary as JSON for serving, and return what the files hold."""
+    """Publish every stored date of the branch summary as JSON, and return what the files hold.
+
+    If today isn't stored yet, it is derived from bronze.
+    """
     book, lake = open_lake(spark, data_dir, lake_dir, clock)
-    export_branch_summary(lake, _branch_summary(book, book.payments))
+    summary = lake.branch_summary.read()
+    if clock.today.isoformat() not in lake.branch_summary.dates():
+        targets = lake.branch_targets.only([clock.today]).read()
+        today = marts.with_targets(_branch_summary(book, book.payments), targets)
+        summary = summary.unionByName(today)
+    export_branch_summary(lake, summary)
     return lake.branch_export.read()

@@ -18,9 +18,9 @@ from loanlake.functions.parsing import iso_date, money, number
 from loanlake.scratch import scratch_path
 from loanlake.sources import feeds
 from loanlake.sources.book import Book
-from loanlake.sources.csv_folder import CsvFolder, lay_out, open_inbox
+from loanlake.sources.csv_folder import CsvFolder, lay_out
 from loanlake.sources.feeds import FEEDS, Feed
-from loanlake.sources.inbox import Spool, conformed, with_origin
+from loanlake.sources.inbox import Spool, read_lines, with_origin
 from loanlake.sources.lake import Lake
 from loanlake.sources.landing import landing_table, load_feeds
 
@@ -29,7 +29,7 @@ def _landed(book: Book, lake_dir: str | None, inbox_dir: str | None, feed: Feed)
     """Load a feed, after the feeds that it refers to, and read its landing table."""
     lake = Lake(book.spark, lake_dir)
     parents = [other for other in FEEDS if other.source in feed.parents]
-    load_feeds(book, lake, open_inbox(book, inbox_dir), [*parents, feed])
+    load_feeds(book, lake, inbox_dir, [*parents, feed])
     return landing_table(lake, feed).read().drop("file_id")
 
 
@@ -122,17 +122,17 @@ def ingest_all_feeds(
 ) -> DataFrame:
     """Load every feed, loans before calls, and return the log with each file's outcome."""
     book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
-    load_feeds(book, lake, open_inbox(book, inbox_dir), [*FEEDS, *extra_feeds])
+    load_feeds(book, lake, inbox_dir, [*FEEDS, *extra_feeds])
     return lake.load_log.read().drop("logged_at")
 
 
 def _scanned(book: Book, inbox_dir: str | None, feed: Feed) -> DataFrame:
     """All lines of a feed's CSV files, unvalidated. Spooled files are laid out as CSV first."""
-    folder = CsvFolder(book.spark, inbox_dir or scratch_path(book.spark, "inbox"))
+    folder = CsvFolder(book.spark, inbox_dir or scratch_path(book.spark, "inbox"), numbered=False)
     if not inbox_dir:
         lay_out(Spool(book), feed.source, folder.folder(feed.source).path)
     files = folder.files(feed.source)
-    lines = with_origin(conformed(folder.scan(files), feed, files), files)
+    lines = with_origin(read_lines(folder, feed, files), files)
     return lines.select(*feed.columns, "source_file", F.lit(book.clock.now).alias("ingested_at"))
 
 

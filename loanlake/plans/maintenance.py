@@ -21,8 +21,9 @@ from loanlake.session import concurrently, union_all
 from loanlake.sources import feeds, schemas
 from loanlake.sources.book import Book
 from loanlake.sources.csv_folder import open_inbox
-from loanlake.sources.inbox import having_column, with_origin
-from loanlake.sources.lake import Lake, open_lake
+from loanlake.sources.inbox import having_column
+from loanlake.sources.lake import Lake
+from loanlake.sources.live_book import open_lake
 
 ACTIVITY_TABLES = ("payments_raw", "calls_raw", "messages_raw", "tts_reminders")
 
@@ -38,8 +39,7 @@ def column_defaults(
     """Register the new loans of valid files, typed, with defaults for the columns a file lacks."""
     book = Book(spark, data_dir, clock)
     checked = Inspection(open_inbox(book, inbox_dir), feeds.LOANS, clock.today).checked()
-    files = checked.accepted_files
-    delivered = with_origin(checked.accepted_lines, files)
+    delivered = checked.accepted_lines
     typed = first_per_key(delivered, ["loan_id"], ["updated_at", "file_id"]).withColumns(
         {
             "principal_amount": money("principal_amount"),
@@ -50,8 +50,8 @@ def column_defaults(
         }
     )
     supplied = {
-        "tenure_months": having_column(feeds.LOANS, files, "tenure_months"),
-        "dpd_days": having_column(feeds.LOANS, files, "days_overdue"),
+        "tenure_months": having_column(feeds.LOANS, "tenure_months"),
+        "dpd_days": having_column(feeds.LOANS, "days_overdue"),
     }
     offered = with_defaults(typed, schemas.NEW_LOAN_DEFAULTS, supplied)
 
@@ -84,7 +84,7 @@ def bronze_compaction(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Store copies of the bronze tables with only the latest versions, and account for the rest."""
-    book, lake = Book(spark, data_dir), Lake(spark, lake_dir)
+    book, lake = open_lake(spark, data_dir, lake_dir)
 
     def compact(name: str) -> DataFrame:
         key = schemas.IDS[name]

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake.analytics.portfolio import month_end_snapshots, owing_instalments
 from loanlake.clock import PERIOD_END, Clock, month_start
 from loanlake.models import risks, segments, targets, topics
 from loanlake.operators.marts import branch_call_days, branch_history
+from loanlake.plans.publishing import publish_branch_summary
 from loanlake.scratch import materialize
-from loanlake.sources.book import Book
-from loanlake.sources.lake import open_lake
+from loanlake.sources.live_book import open_book, open_lake
 
 
 def delinquency_model(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """The chance that each active loan slips into a worse ageing bucket during this month."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     known = book.as_known_on(clock.previous_month_end)
     snapshots = month_end_snapshots(book.loan_versions, clock)
     month = month_start(clock.today)
@@ -26,19 +25,19 @@ def delinquency_model(
 
 
 def call_success_model(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """The chance that each of this month's outbound calls reaches the borrower."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     known = book.as_known_on(clock.previous_month_end)
     return risks.call_success_scores(book.calls, known.customers, month_start(clock.today))
 
 
 def payment_failure_model(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """The chance that each of this month's payment attempts fails or bounces."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     known = book.as_known_on(clock.previous_month_end)
     snapshots = month_end_snapshots(known.loan_versions, known.clock)
     month = month_start(clock.today)
@@ -46,16 +45,24 @@ def payment_failure_model(
 
 
 def borrower_segments(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    clock: Clock = PERIOD_END,
+    count: int = 5,
 ) -> DataFrame:
     """Sort borrowers into behaviour segments, each of which can get its own collection strategy."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     return segments.with_segments(segments.behaviour(book.loans, book.payments, book.calls), count)
 
 
-def transcript_topics(spark: SparkSession, data_dir: str, *, max_topics: int = 16) -> DataFrame:
+def transcript_topics(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, max_topics: int = 16
+) -> DataFrame:
     """Discover what customers talk about, such as promises or hardship, and tag every call."""
-    return topics.tag_topics(Book(spark, data_dir).calls, max_topics)
+    book = open_book(spark, data_dir, lake_dir)
+    return topics.tag_topics(book.calls, max_topics)
 
 
 def branch_collection_targets(
@@ -63,7 +70,8 @@ def branch_collection_targets(
 ) -> DataFrame:
     """Set each branch's collection target for every day of this month so far.
 
-    The targets are stored, and filled into this month's rows of the lake's branch summary.
+    The targets are stored by date. They are filled into the branch summary now and whenever one of
+    its dates is published again.
     """
     book, lake = open_lake(spark, data_dir, lake_dir, clock)
     month, today = month_start(clock.today), clock.today
@@ -74,9 +82,9 @@ def branch_collection_targets(
         targets.instalments_due(owing, call_days),
         month,
     )
-    table = lake.table("gold/branch_targets", daily.schema, ["report_date", "branch_id"])
-    table.replace(daily)
-    if lake.branch_summary.exists:
-        summary = lake.branch_summary.read().filter(F.col("report_date").between(month, today))
-        lake.branch_summary.replace_dates(targets.with_targets(summary, table.read()))
-    return table.read()
+    days = [day for day in clock.period_days if day >= month]
+    lake.branch_targets.replace_dates(daily, days)
+    stored_dates = lake.branch_summary.dates()
+    if stored := [day for day in days if day.isoformat() in stored_dates]:
+        publish_branch_summary(lake, lake.branch_summary.only(stored).read(), stored)
+    return lake.branch_targets.only(days).read()

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.clock import Clock
 from loanlake.operators import marts
 from loanlake.operators.silver import with_attempt_numbers, with_instalments
-from loanlake.operators.silver_updates import stamped
+from loanlake.operators.silver_updates import changed_loans, stamped
 from loanlake.quality import audits
 from loanlake.scratch import materialize
 from loanlake.session import concurrently, union_all
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
+from loanlake.sources.tables import KeyedTable
 
 # How each silver table is built from bronze.
 SILVER_BUILDS: dict[str, Callable[[Book], DataFrame]] = {
@@ -48,7 +52,9 @@ class Facts:
 
     @classmethod
     def stored(cls, lake: Lake) -> Facts:
-        return cls(lake.silver_loans.read(), lake.silver_payments.read(), lake.silver_calls.read())
+        """Raises ``FileNotFoundError`` for a missing table, which would empty the marts."""
+        tables = (lake.silver_loans, lake.silver_payments, lake.silver_calls)
+        return cls(*(table.read_existing() for table in tables))
 
     @classmethod
     def cleaned(cls, book: Book, loans: DataFrame | None = None) -> Facts:
@@ -74,13 +80,43 @@ class Facts:
         return all(table["passed"] for table in report.collect())
 
 
+def replace_silver(table: KeyedTable, rows: DataFrame, clock: Clock) -> None:
+    """Write a silver table in ranges of its order, so that a reader can skip whole files."""
+    is_in_ranges = "contact_attempt_seq" in rows.columns
+    ranged = rows if is_in_ranges else rows.repartitionByRange(*map(F.asc_nulls_last, table.order))
+    table.replace(stamped(ranged, clock))
+
+
 def rebuild_silver(lake: Lake, book: Book, name: str) -> DataFrame:
     """Replace a silver table, and read it back without its refresh time."""
     table = lake.silver[name]
-    table.replace(stamped(SILVER_BUILDS[name](book), book.clock))
+    replace_silver(table, SILVER_BUILDS[name](book), book.clock)
     return table.read().drop("refreshed_at")
 
 
+def merge_silver_loans(
+    lake: Lake, held: DataFrame, versions: DataFrame, clock: Clock, tag: str | None, writer: str
+) -> None:
+    """Merge in newer versions, which have a ``tag`` if there are any.
+
+    Only a day's first merge reads all stored loans, to age them.
+    """
+    table, aged_today = lake.silver_loans, f"aged-{clock.today}"
+    unaged = None if (table.last_tag or "").endswith(aged_today) else table.read()
+    if tag or unaged is not None:
+        changed = changed_loans(held, versions, clock.today, unaged)
+        table.merge(stamped(changed, clock), f"{writer}+{tag or uuid.uuid4().hex}+{aged_today}")
+
+
+def publish_branch_summary(
+    lake: Lake, summary: DataFrame, dates: Sequence[date], tag: str | None = None
+) -> None:
+    """Replace these dates of the branch summary, with whatever targets are stored for them."""
+    if lake.branch_targets.exists:
+        summary = marts.with_targets(summary, lake.branch_targets.only(dates).read())
+    lake.branch_summary.replace_dates(summary, dates, tag)
+
+
 def write_marts(lake: Lake, facts: Facts, book: Book) -> None:
     """Replace the four marts side by side. The branch summary keeps its earlier dates."""
     loans, payments, calls = facts.loans, facts.payments, facts.calls
@@ -94,7 +130,7 @@ def write_marts(lake: Lake, facts: Facts, book: Book) -> None:
 
     def branch_summary() -> None:
         sums = marts.branch_sums(calls, loans, payments, agents, today)
-        lake.branch_summary.replace_dates(marts.branch_summary(sums, today), [today])
+        publish_branch_summary(lake, marts.branch_summary(sums, today), [today])
 
     def scorecard() -> None:
         lake.scorecard.replace(marts.scorecard(marts.scorecard_sums(calls, payments, loans)))
@@ -107,8 +143,11 @@ def export_branch_summary(lake: Lake, summary: DataFrame) -> None:
     lake.branch_export.replace(summary.withColumn("report_date", iso_date))
 
 
-def mart_row_counts(lake: Lake) -> DataFrame:
+def mart_row_counts(lake: Lake, if_missing: int | None) -> DataFrame:
     return union_all(
-        table.read().agg(F.lit(name).alias("mart"), F.count("*").alias("row_count"))
+        table.read().agg(
+            F.lit(name).alias("mart"),
+            F.when(F.lit(table.exists), F.count("*")).otherwise(if_missing).alias("row_count"),
+        )
         for name, table in lake.marts.items()
     )

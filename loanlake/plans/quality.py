@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,19 @@ from loanlake.quality.validation import Inspection, findings
 from loanlake.session import union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
-from loanlake.sources.changes import CHANGE_SOURCES, daily_checks, opening_cursors
+from loanlake.sources.changes import (
+    CHANGE_SOURCES,
+    ChangeSource,
+    daily_checks,
+    opening_cursors,
+    stored_position,
+)
 from loanlake.sources.csv_folder import open_inbox
 from loanlake.sources.feeds import FEEDS, parents_first
 from loanlake.sources.inbox import Inbox
 from loanlake.sources.lake import Lake
+from loanlake.sources.landing import logged_loads
+from loanlake.sources.live_book import open_book, open_lake
 
 # The columns of each table that hold another table's ids.
 FOREIGN_KEYS = {
@@ -31,6 +41,11 @@ FOREIGN_KEYS = {
 }
 
 
+def _waiting_files(book: Book, lake_dir: str | None, inbox_dir: str | None) -> Inbox:
+    """With a lake, the files that it has dealt with are no longer waiting."""
+    return open_inbox(book, inbox_dir, Lake(book.spark, lake_dir).load_log if lake_dir else None)
+
+
 def _inspect_all(book: Book, inbox: Inbox) -> list[Inspection]:
     """Inspect every feed. An id is known if it is stored, or waiting in a valid file."""
     inspections: dict[str, Inspection] = {}
@@ -40,31 +55,48 @@ def _inspect_all(book: Book, inbox: Inbox) -> list[Inspection]:
         stored = book.table(parent.feed.table).select(parent.feed.key)
         return stored.union(parent.checked().accepted_lines.select(parent.feed.key))
 
-    for group in parents_first(FEEDS):
-        for feed in group:
-            known = {source: known_ids(source) for source in feed.parents}
-            inspections[feed.source] = Inspection(inbox, feed, book.clock.today, known=known)
+    waiting = inbox.files(*(feed.source for feed in FEEDS))
+    parents = {source for feed in FEEDS for source in feed.parents}
+    for feed in chain.from_iterable(parents_first(FEEDS)):
+        inspections[feed.source] = Inspection(
+            inbox,
+            feed,
+            book.clock.today,
+            files=[file for file in waiting if file.source == feed.source],
+            known={source: known_ids(source) for source in feed.parents},
+            single_pass=feed.source not in parents,
+        )
     return list(inspections.values())
 
 
 def validation_report(
-    spark: SparkSession, data_dir: str, *, inbox_dir: str | None = None, clock: Clock = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    inbox_dir: str | None = None,
+    clock: Clock = PERIOD_END,
 ) -> DataFrame:
     """Every rule that a waiting file breaks, with a count and the first 25 row numbers."""
-    book = Book(spark, data_dir, clock)
-    inbox = open_inbox(book, inbox_dir)
+    book = open_book(spark, data_dir, lake_dir, clock)
+    inbox = _waiting_files(book, lake_dir, inbox_dir)
     return findings(_inspect_all(book, inbox))
 
 
 def validation_summary(
-    spark: SparkSession, data_dir: str, *, inbox_dir: str | None = None, clock: Clock = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    inbox_dir: str | None = None,
+    clock: Clock = PERIOD_END,
 ) -> DataFrame:
     """One record per waiting file to send back to its supplier: verdict, findings and profile.
 
     ``errors`` and ``warnings`` list ``rule:column``; ``null_counts`` is a JSON object by column.
     """
-    book = Book(spark, data_dir, clock)
-    inbox = open_inbox(book, inbox_dir)
+    book = open_book(spark, data_dir, lake_dir, clock)
+    inbox = _waiting_files(book, lake_dir, inbox_dir)
 
     def broken_rules(severity: str) -> Column:
         label = F.when(F.col("severity") == severity, F.concat_ws(":", "rule_name", "column_name"))
@@ -96,21 +128,27 @@ def feed_quarantine(
     return lake.quarantine.read()
 
 
-def null_profile(spark: SparkSession, data_dir: str, *, inbox_dir: str | None = None) -> DataFrame:
+def null_profile(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """The null and blank values in every column of every waiting file."""
-    return profiles.missing_values(open_inbox(Book(spark, data_dir), inbox_dir), FEEDS)
+    book = open_book(spark, data_dir, lake_dir)
+    return profiles.missing_values(_waiting_files(book, lake_dir, inbox_dir), FEEDS)
 
 
 def duplicate_count(
-    spark: SparkSession, data_dir: str, *, inbox_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """The ids that each waiting file repeats, and those that an earlier file already sent."""
-    return profiles.repeated_ids(open_inbox(Book(spark, data_dir), inbox_dir), FEEDS)
+    book = open_book(spark, data_dir, lake_dir)
+    return profiles.repeated_ids(_waiting_files(book, lake_dir, inbox_dir), FEEDS)
 
 
-def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_key(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Every loan, agent and customer id that current rows mention but that doesn't exist."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
 
     def ids(table: str) -> DataFrame:
         return book.table(table).select(schemas.IDS[table])
@@ -125,14 +163,18 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_extract_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_extract_contract(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Whether each day's pending changes have their required columns and readable principals."""
-    book = Book(spark, data_dir)
-    cursors = opening_cursors(book.table("etl_cursors"))
-    return union_all(
-        daily_checks(source, book.as_found(source.table), cursors[source.name])
-        for source in CHANGE_SOURCES
-    )
+    book, lake = open_lake(spark, data_dir, lake_dir)
+    opening = opening_cursors(book.table("etl_cursors"))
+
+    def checks(source: ChangeSource) -> DataFrame:
+        cursor = stored_position(lake, source, opening[source.name]).cursor
+        return daily_checks(source, book.as_found(source.table), cursor)
+
+    return union_all(map(checks, CHANGE_SOURCES))
 
 
 def row_count_variance(
@@ -148,8 +190,7 @@ def row_count_variance(
     The loads are those of the ingestion log, or with ``lake_dir`` those logged in that lake.
     """
     if lake_dir:
-        names = {"file_id": "log_id", "rows_written": "row_count"}
-        log = Lake(spark, lake_dir).load_log.read().withColumnsRenamed(names)
+        log = logged_loads(Lake(spark, lake_dir))
     else:
         log = Book(spark, data_dir).table("ingestion_log")
     return audits.volume_warnings(log, lookback, tolerance_pct)
@@ -168,8 +209,10 @@ def silver_gold_gate(
     )
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconciliation(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Compare the ingestion log with the stored rows, file by file, to find lost loads."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     stored = {feed.source: book.table(feed.table).select(feed.key, "source_file") for feed in FEEDS}
     return audits.reconcile_loads(book.table("ingestion_log"), stored)

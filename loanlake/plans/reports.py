@@ -1,4 +1,7 @@
-"""Analyses of the portfolio, its payments, its borrowers and the contacts made with them."""
+"""Analyses of the portfolio, its payments, its borrowers and the contacts made with them.
+
+With ``lake_dir`` they also see everything that has been loaded or copied into that lake.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,12 @@ from pyspark.sql import functions as F
 
 from loanlake.analytics import borrowers, contacts, estimates, payments, portfolio
 from loanlake.clock import PERIOD_END, Clock
+from loanlake.operators.silver import typed_payments
 from loanlake.operators.versions import LOADED_AT
 from loanlake.session import union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
+from loanlake.sources.live_book import open_book
 
 
 def _month_ends(book: Book) -> DataFrame:
@@ -20,92 +25,136 @@ def _month_ends(book: Book) -> DataFrame:
 
 
 def portfolio_daily_trend(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Each lender's ageing profile on every day of the period, as it was known on that day."""
-    return portfolio.daily_trend(Book(spark, data_dir).loan_versions, clock)
+    book = open_book(spark, data_dir, lake_dir)
+    return portfolio.daily_trend(book.loan_versions, clock)
 
 
 def bucket_roll_rates(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """How loans moved between ageing buckets, or closed, from one month-end to the next."""
-    return portfolio.roll_rates(_month_ends(Book(spark, data_dir, clock)))
+    book = open_book(spark, data_dir, lake_dir, clock)
+    return portfolio.roll_rates(_month_ends(book))
 
 
 def bucket_forecast(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END, months: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    clock: Clock = PERIOD_END,
+    months: int = 12,
 ) -> DataFrame:
     """Each lender's expected loans per bucket in the months ahead, at the observed roll rates."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     return portfolio.state_forecast(book.loans, portfolio.roll_rates(_month_ends(book)), months)
 
 
-def vintage_curves(spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END) -> DataFrame:
+def vintage_curves(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
+) -> DataFrame:
     """How the loans of each disbursement month fell behind as they aged."""
-    return portfolio.vintage_curves(_month_ends(Book(spark, data_dir, clock)))
+    book = open_book(spark, data_dir, lake_dir, clock)
+    return portfolio.vintage_curves(_month_ends(book))
 
 
 def monthly_collection_rate(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Instalments due against money received, per month, lender and opening ageing bucket."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     return portfolio.collection_rates(_month_ends(book), book.payments, clock.today)
 
 
 def instalment_arrears(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """Every instalment that is due and not fully paid, with payments going to the oldest first."""
-    return portfolio.instalment_arrears(Book(spark, data_dir, clock).loans, clock.today)
+    book = open_book(spark, data_dir, lake_dir, clock)
+    return portfolio.instalment_arrears(book.loans, clock.today)
 
 
-def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_status_history(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """An audit trail of each loan's statuses, with the times between which each was on record."""
-    return portfolio.status_history(Book(spark, data_dir).loan_versions)
+    book = open_book(spark, data_dir, lake_dir)
+    return portfolio.status_history(book.loan_versions)
 
 
-def collections_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def collections_rollup(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Payment outcomes by lender, month and method, with subtotals and a grand total."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return payments.rollup(book.payments, book.loans)
 
 
-def bounce_streaks(spark: SparkSession, data_dir: str, *, at_least: int = 2) -> DataFrame:
+def collections_restatement(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
+    """Why each day's collections changed after it closed: late, reversed, re-dated or corrected."""
+    book = open_book(spark, data_dir, lake_dir)
+    return payments.restatements(typed_payments(book.table("payments_raw")))
+
+
+def repayment_reconciliation(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
+    """Check what lenders report as repaid on each loan against the payments on record."""
+    book = open_book(spark, data_dir, lake_dir)
+    return payments.repayment_reconciliation(book.table("loans_raw"), book.payments)
+
+
+def bounce_streaks(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, at_least: int = 2
+) -> DataFrame:
     """An early warning: failed or bounced payments in a row on one loan, and when they ended."""
-    return payments.bounce_streaks(Book(spark, data_dir).payments, at_least)
+    book = open_book(spark, data_dir, lake_dir)
+    return payments.bounce_streaks(book.payments, at_least)
 
 
-def double_posted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_posted_payments(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Successful payments that book an earlier one's transaction again under another id."""
-    return payments.double_postings(Book(spark, data_dir).payments)
+    book = open_book(spark, data_dir, lake_dir)
+    return payments.double_postings(book.payments)
 
 
-def payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_attribution(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Credit each successful payment to at most one agent, so that collections add up."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return payments.attribution(book.payments, book.calls)
 
 
-def promises_kept(spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END) -> DataFrame:
+def promises_kept(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
+) -> DataFrame:
     """Check each logged promise to pay against the payments of the following week."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     promises = book.table("crm_interactions")
     return payments.promise_outcomes(promises, book.payments, book.loans, clock.today)
 
 
-def reminder_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def reminder_response(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """How often customers paid within three days of a voice reminder, by language and status."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return payments.reminder_response(book.reminders, book.payments)
 
 
 def borrower_overview(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """One record per borrower, with exposure, payments and the contacts on every channel."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     return borrowers.overview(
         book.loans,
         book.payments,
@@ -117,54 +166,71 @@ def borrower_overview(
     )
 
 
-def linked_borrowers(spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END) -> DataFrame:
+def linked_borrowers(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
+) -> DataFrame:
     """Groups of customers chained together by shared phones or emails, with their exposure."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     return borrowers.linked_groups(book.customers, book.loans)
 
 
 def contact_hours_audit(
-    spark: SparkSession, data_dir: str, *, time_zones: Sequence[str] = ("UTC", "+05:30")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    time_zones: Sequence[str] = ("UTC", "+05:30"),
 ) -> DataFrame:
     """Outgoing calls, messages and reminders before 08:00 or from 20:00, in each time zone."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     outbound = book.calls.filter("call_direction = 'OUTBOUND'")
     outgoing = contacts.all_contacts(outbound, book.messages, book.reminders)
     return contacts.hours_audit(outgoing, time_zones)
 
 
-def contact_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_frequency(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Each loan's heaviest week and day of calling, to spot borrowers who are called too often."""
-    return contacts.calling_peaks(Book(spark, data_dir).calls)
+    book = open_book(spark, data_dir, lake_dir)
+    return contacts.calling_peaks(book.calls)
 
 
 def attempts_to_contact(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
 ) -> DataFrame:
     """How many calls it takes to first reach a borrower, per ageing bucket."""
-    book = Book(spark, data_dir, clock)
+    book = open_book(spark, data_dir, lake_dir, clock)
     return contacts.attempts_to_contact(book.calls, book.loans)
 
 
-def call_outcomes_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_outcomes_by_risk(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """The best hours to call, by the risk category that the customer had at the time."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return contacts.outcomes_by_risk(book.calls, book.customer_versions)
 
 
-def agent_call_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_call_overlaps(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Days on which an agent's reported talk time is overstated because calls overlap."""
-    return contacts.call_overlaps(Book(spark, data_dir).calls)
+    book = open_book(spark, data_dir, lake_dir)
+    return contacts.call_overlaps(book.calls)
 
 
-def message_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_funnel(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """The daily delivery funnel and median delivery delay of each message channel."""
-    return contacts.message_funnel(Book(spark, data_dir).messages)
+    book = open_book(spark, data_dir, lake_dir)
+    return contacts.message_funnel(book.messages)
 
 
-def unfilled_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+def unfilled_templates(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Placeholders such as ``{amount}`` that reached customers in messages or voice reminders."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return contacts.unfilled_placeholders(
         {
             "messages": book.messages.select("message_id", "customer_id", "message_body"),
@@ -173,30 +239,41 @@ def unfilled_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_branch_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_branch_reach(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct agents, loans and customers per branch, by month and overall."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return estimates.branch_reach(book.calls, book.agents)
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, *, clock: Clock = PERIOD_END, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    clock: Clock = PERIOD_END,
+    days: int = 30,
 ) -> DataFrame:
     """For every day, the estimated distinct customers contacted lately, by channel and overall."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     made = contacts.all_contacts(book.calls, book.messages, book.reminders)
     return estimates.rolling_reach(made, clock, days)
 
 
-def approx_call_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_call_duration(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Estimated median, 90th and 99th percentile length of each branch's completed calls."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return estimates.call_duration_quantiles(book.calls, book.agents)
 
 
-def approx_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_load_lag(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Freshness: how long each day's changes waited for bronze, against a 15-minute schedule."""
-    book = Book(spark, data_dir)
+    book = open_book(spark, data_dir, lake_dir)
     return estimates.load_lag(
         union_all(
             book.table(name).select(

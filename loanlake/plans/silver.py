@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.clock import PERIOD_END, Clock
 from loanlake.plans.publishing import rebuild_silver
-from loanlake.sources.lake import open_lake
+from loanlake.sources.live_book import open_lake
 
 
 def silver_loans(

@@ -1,4 +1,3 @@
 SELECT *, count(*) OVER (PARTITION BY agent_id) AS total_loans,
     count(*) FILTER (followup_due) OVER (PARTITION BY agent_id) AS followups_due
 FROM agent_assigned_loans
-WHERE last_call_status = 'NO_ANSWER'

@@ -8,6 +8,6 @@ SELECT branch_id, DATE '2025-06-30' AS report_date,
     coalesce(followups_pending, 0) AS followups_pending
 FROM (
     SELECT branch_id FROM agents WHERE NOT @blank(branch_id)
-    UNION SELECT 'unknown' UNION SELECT 'BR_NONE'
+    UNION SELECT 'unknown'
 )
 LEFT JOIN manager_branch_summary USING (branch_id)

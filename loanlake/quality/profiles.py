@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.measures import total
 from loanlake.functions.parsing import is_filled
+from loanlake.operators.joins import lookup
 from loanlake.session import small_frame
 from loanlake.sources.feeds import Feed
-from loanlake.sources.inbox import Inbox, belongs_to, field_at, file_details
+from loanlake.sources.inbox import FeedFile, Inbox, file_details, has_value, picked
+
+
+def _positions(inbox: Inbox, feeds: Sequence[Feed]) -> dict[FeedFile, dict[str, list[int]]]:
+    by_source = {feed.source: feed for feed in feeds}
+    return {file: by_source[file.source].positions(file.header) for file in inbox.files(*by_source)}
 
 
 def missing_values(inbox: Inbox, feeds: Sequence[Feed]) -> DataFrame:
@@ -20,21 +26,15 @@ def missing_values(inbox: Inbox, feeds: Sequence[Feed]) -> DataFrame:
     Header names can be any text, so the counting is by slot: a file's first column, its second,
     and so on. The names are joined on afterwards.
     """
-    layouts = {
-        file: feed.positions(file.header) for feed in feeds for file in inbox.files(feed.source)
-    }
-    places = {file.file_id: dict(enumerate(layout.values())) for file, layout in layouts.items()}
-    slots = {
-        f"slot_{slot}": field_at({file_id: at.get(slot, ()) for file_id, at in places.items()})
-        for slot in range(max([1, *map(len, places.values())]))
-    }
+    layouts = _positions(inbox, feeds)
+    places = {file: list(layout.values()) for file, layout in layouts.items()}
+    slots = [f"slot_{slot}" for slot in range(max([1, *map(len, places.values())]))]
     tallies = (
         F.struct(F.count(slot).alias("present"), F.count_if(is_filled(slot)).alias("filled"))
         for slot in slots
     )
     counted = (
-        inbox.records(list(layouts))
-        .withColumns(slots)
+        picked(inbox, places, slots)
         .groupBy("file_id")
         .agg(F.count("*").alias("total_rows"), F.array(*tallies).alias("tallies"))
         .select("file_id", "total_rows", F.posexplode("tallies").alias("slot", "tally"))
@@ -64,29 +64,22 @@ def missing_values(inbox: Inbox, feeds: Sequence[Feed]) -> DataFrame:
 
 def repeated_ids(inbox: Inbox, feeds: Sequence[Feed]) -> DataFrame:
     """Per file: lines beyond the first of each id, and ids that an earlier file delivered."""
-    places = {
-        file: feed.positions(file.header).get(feed.key, ())
-        for feed in feeds
-        for file in inbox.files(feed.source)
-    }
-    files = list(places)
-    details = file_details(inbox.spark, files)
-    identifier = field_at({file.file_id: positions for file, positions in places.items()})
-    has_ids = belongs_to(file for file in files if places[file])
+    keys = {feed.source: feed.key for feed in feeds}
+    layouts = _positions(inbox, feeds)
+    places = {file: [layout.get(keys[file.source], [])] for file, layout in layouts.items()}
+    details = file_details(inbox.spark, list(places))
+    ids = picked(inbox, places, ["id"]).groupBy("file_id", "id", has_value(0).alias("has_ids"))
     # After the first aggregate an id has at most one row per file, however often it was sent.
     delivery = F.row_number().over(
         Window.partitionBy("source", "id").orderBy("arrived_at", "file_id")
     )
     counted = (
-        inbox.records(files)
-        .groupBy("file_id", identifier.alias("id"))
-        .count()
-        .join(F.broadcast(details), "file_id")
+        lookup(ids.count(), details, "file_id", "inner")
         .withColumn("is_resent", F.col("id").isNotNull() & (delivery > 1))
         .groupBy("file_id")
         .agg(
             total("count").alias("total_rows"),
-            total(F.col("count") - 1, has_ids).alias("duplicate_count"),
+            total(F.col("count") - 1, "has_ids").alias("duplicate_count"),
             F.count_if("is_resent").alias("resent_ids"),
         )
     )

@@ -40,7 +40,8 @@ def split_lines(book: Book, lake: Lake, feeds: Sequence[Feed]) -> None:
 
     def check(feed: Feed) -> DataFrame:
         known = {other.source: known_ids(other) for other in feeds if other.source in feed.parents}
-        lines = Inspection(spool, feed, book.clock.today, known=known).with_reasons()
+        inspection = Inspection(spool, feed, book.clock.today, known=known, single_pass=True)
+        lines = inspection.with_reasons()
         bad_line = F.expr("if(reasons = '', NULL, csv_line)")
         labelled = lines.withColumns({"source": F.lit(feed.source), "csv_line": bad_line})
         return materialize(labelled, feed.source)

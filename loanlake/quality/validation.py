@@ -15,7 +15,7 @@ from loanlake.quality.rules import ERROR, MISSING_COLUMN, WARNING, KnownIds, Lin
 from loanlake.scratch import materialize
 from loanlake.session import small_frame, union_all
 from loanlake.sources.feeds import Feed
-from loanlake.sources.inbox import FeedFile, Inbox, belongs_to, having_column, read_lines
+from loanlake.sources.inbox import FeedFile, Inbox, having_column, read_lines, with_origin
 
 SAMPLE_ROWS = 25
 
@@ -53,7 +53,8 @@ class CheckedFiles:
 
     @property
     def accepted_lines(self) -> DataFrame:
-        return self.lines.filter(belongs_to(self.accepted_files))
+        """The lines of the valid files, with their origin."""
+        return with_origin(self.lines, self.accepted_files)
 
 
 def describe(findings: Mapping[str, int]) -> list[str]:
@@ -61,7 +62,10 @@ def describe(findings: Mapping[str, int]) -> list[str]:
 
 
 class Inspection:
-    """The lines of some files of one feed, with a flag per rule."""
+    """The lines of some files of one feed, with a flag per rule.
+
+    They are parsed once and stored, unless the caller will make a ``single_pass`` over them.
+    """
 
     def __init__(
         self,
@@ -71,10 +75,13 @@ class Inspection:
         *,
         files: Sequence[FeedFile] | None = None,
         known: KnownIds | None = None,
+        single_pass: bool = False,
     ):
         self.feed = feed
         self.files = inbox.files(feed.source) if files is None else list(files)
         self.lines = read_lines(inbox, feed, self.files)
+        if self.files and not single_pass:
+            self.lines = materialize(self.lines.drop("csv_line"), f"{feed.source}-lines")
         self._flags = {rule: f"_breaks_{number}" for number, rule in enumerate(feed.rules)}
         self._flagged = self._flag(today, known or {})
 
@@ -92,7 +99,7 @@ class Inspection:
         return flagged
 
     def _has(self, column: str) -> Column:
-        return having_column(self.feed, self.files, column)
+        return having_column(self.feed, column)
 
     def _rules(self, severity: str) -> dict[Rule, str]:
         return {rule: flag for rule, flag in self._flags.items() if rule.severity == severity}

@@ -59,18 +59,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def _stored(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage. The result outlives any executor."""
-    return _stored(rows, scratch_path(rows.sparkSession, label))
+    spark = reader or rows.sparkSession
+    return _stored(rows, scratch_path(spark, label), spark)
 
 
 def materialize_result(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``work`` returns, and remove the intermediate tables that it made."""
     path = scratch_path(spark, label)
     with scratch_scope(spark):
-        return _stored(work(), path)
+        return _stored(work(), path, spark)

@@ -22,7 +22,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let a small cached micro-batch shrink to a few partitions like any other shuffle.
+    # Streams keep a version per id, which would not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let a small cached frame shrink to a few partitions like any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Batches of long texts are copied several times on their way to Python, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",

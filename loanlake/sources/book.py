@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -41,7 +40,6 @@ class Book:
     data_dir: str
     clock: Clock = PERIOD_END
     loaded_before: datetime | None = None
-    appended: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -56,9 +54,13 @@ class Book:
 
     def table(self, name: str) -> DataFrame:
         """Every stored row, in the table's declared schema."""
-        rows = self.spark.read.schema(schemas.INPUTS[name]).parquet(self.path(name))
-        if name in self.appended:
-            rows = rows.unionByName(self.appended[name])
+        return self._known(name, self._rows(name, count_once=True))
+
+    def _rows(self, name: str, count_once: bool) -> DataFrame:
+        """Without ``count_once``, a row that is stored in several places may come as often."""
+        return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.path(name))
+
+    def _known(self, name: str, rows: DataFrame) -> DataFrame:
         if self.loaded_before and name in schemas.BRONZE_TABLES:
             return rows.filter(rows[LOADED_AT] < self.loaded_before)
         return rows
@@ -69,7 +71,7 @@ class Book:
 
     def current(self, name: str) -> DataFrame:
         """One raw row per id."""
-        rows = self.table(name)
+        rows = self._known(name, self._rows(name, count_once=False))
         return latest_versions(rows, schemas.IDS[name]) if name in schemas.BRONZE_TABLES else rows
 
     @cached_property

@@ -6,17 +6,21 @@ Quoted line breaks make CSV unsplittable, so large deliveries should come in par
 
 from __future__ import annotations
 
+import csv
 import hashlib
+import io
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.clock import from_micros, to_micros
+from loanlake.operators.joins import lookup
 from loanlake.scratch import materialize
 from loanlake.session import empty_frame, parallelism, small_frame, union_all
 from loanlake.sources.book import Book
@@ -27,13 +31,17 @@ from loanlake.sources.inbox import (
     Inbox,
     Spool,
     field_names,
-    in_arrival_order,
-    parse_header,
+    file_details,
+    unlogged,
 )
+from loanlake.sources.tables import Table
 
 _SMALLEST_PART = 5000
 _PARTS_PER_TASK = 4
-_HEADER_BYTES = 16_384
+_FILES_OPEN_AT_ONCE = 16
+_FIRST_READ_BYTES = 4096
+# Spark's CSV reader takes no more columns than this.
+_MOST_COLUMNS = 20_480
 _LAID_OUT = re.compile(r"file=(-?\d+)_(-?\d+)_(.*)")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -42,39 +50,49 @@ _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 @dataclass(frozen=True)
 class CsvFile(FeedFile):
     parts: tuple[Entry, ...]
-    line_end: str
+    line_end: str = "\n"
 
 
 class CsvFolder:
     """The files under ``<root>/<source>/``.
 
     A file counts as arrived when it was last modified. Its id is derived from that time and its
-    name, so a corrected file delivered under the same name is a new file.
+    name, so a corrected file delivered under the same name is a new file. Files that the ``log``
+    knows are never opened. Without ``numbered``, lines get no ``row_no`` and need not be stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(
+        self, spark: SparkSession, root: str, log: Table | None = None, numbered: bool = True
+    ):
+        self.spark, self.root = spark, root
+        self._log, self._numbered = log, numbered
 
     def folder(self, source: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{source}")
 
-    def files(self, source: str, paths: Collection[str] | None = None) -> list[CsvFile]:
-        """The source's files in order of arrival; with ``paths``, those with a part among them."""
-        entries = self.folder(source).entries()
+    def files(
+        self, *sources: str, limit: int | None = None, paths: Collection[str] | None = None
+    ) -> list[CsvFile]:
+        """With ``paths``, only the files that have a part among them."""
+        entries = [(source, entry) for source in sources for entry in self.folder(source).entries()]
         if paths is not None:
             wanted = {path[: end.start()] for path in paths for end in re.finditer("/|$", path)}
-            entries = [entry for entry in entries if entry.path in wanted]
-        described = (self._describe(source, entry) for entry in entries)
-        return in_arrival_order(file for file in described if file.parts)
-
-    def scan(self, files: Sequence[CsvFile]) -> DataFrame:
-        """``file_id`` and the fields of each line, straight from the files and unnumbered."""
-        return self._parse(files).drop("part_no", "position")
-
-    def records(self, files: Sequence[CsvFile]) -> DataFrame:
+            entries = [(source, entry) for source, entry in entries if entry.path in wanted]
+        listed = [file for entry in entries if (file := self._identified(*entry)).parts]
+        ids = unlogged(file_details(self.spark, listed), self._log).select("file_id").collect()
+        by_id = {file.file_id: file for file in listed}
+        waiting = sorted((by_id[row[0]] for row in ids), key=lambda f: (f.arrived_at, f.file_id))
+        with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+            return list(pool.map(self._with_header, waiting[:limit]))
+
+    def records(self, files: Sequence[CsvFile], details: DataFrame) -> DataFrame:
+        parsed = self._parse(files)
+        lines = self._with_row_numbers(parsed) if self._numbered else parsed
+        return lookup(lines.drop("part_no", "position"), details, "file_id", "inner")
+
+    def _with_row_numbers(self, lines: DataFrame) -> DataFrame:
         """Parse the files once, and number each file's lines across its parts."""
-        parsed = materialize(self._parse(files), "records")
+        parsed = materialize(lines, "records")
         so_far = Window.partitionBy("file_id").orderBy("part_no")
         shifts = (
             parsed.groupBy("file_id", "part_no")
@@ -82,7 +100,7 @@ class CsvFolder:
             .withColumn("shift", F.sum("lines").over(so_far) - 1 - F.col("last"))
         )
         return parsed.join(shifts, ["file_id", "part_no"]).selectExpr(
-            "file_id", "position + shift AS row_no", *field_names(files)
+            "file_id", "position + shift AS row_no", "fields"
         )
 
     def _parse(self, files: Sequence[CsvFile]) -> DataFrame:
@@ -107,7 +125,8 @@ class CsvFolder:
         no_lines = empty_frame(self.spark, f"{fields}, uri string, position bigint")
         traced = F.expr("coalesce(file_id, raise_error(concat('line of an unlisted file: ', uri)))")
         lines = union_all([no_lines, *scans]).join(origins, "uri", "left")
-        return lines.withColumn("file_id", traced).drop("uri")
+        values = F.expr(f"array({', '.join(field_names(files))})").alias("fields")
+        return lines.select(traced.alias("file_id"), "part_no", "position", values)
 
     def _parts(self, entry: Entry) -> Iterator[Entry]:
         if not entry.is_folder:
@@ -116,18 +135,30 @@ class CsvFolder:
         for child in Folder(self.spark, entry.path).entries():
             yield from self._parts(child)
 
-    def _opening_text(self, part: Entry) -> str:
-        """A file that is not text has no header, so it is rejected without ever being parsed."""
-        folder, _, name = part.path.rpartition("/")
-        head = Folder(self.spark, folder).first_bytes(name, _HEADER_BYTES)
-        is_text = b"\0" not in head.partition(b"\n")[0]
-        return head.decode("utf-8-sig", errors="replace") if is_text else ""
-
-    def _describe(self, source: str, entry: Entry) -> CsvFile:
+    def _with_header(self, file: CsvFile) -> CsvFile:
+        """Read to the end of the first record, however long it is.
+
+        A file that is no CSV text gets no header, so it is rejected without ever being parsed.
+        """
+        path, _, name = file.parts[0].path.rpartition("/")
+        folder, size = Folder(self.spark, path), _FIRST_READ_BYTES
+        while True:
+            head = folder.first_bytes(name, size)
+            text = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")
+            try:
+                header = next(csv.reader(text), [])
+            except csv.Error:
+                return file
+            record = text.getvalue()[: text.tell()]
+            if "\0" in record or len(header) > _MOST_COLUMNS:
+                return file
+            if text.read(1) or len(head) < size:
+                line_end = "\r\n" if record.endswith("\r\n") else "\n"
+                return replace(file, header=tuple(header), line_end=line_end)
+            size *= 4
+
+    def _identified(self, source: str, entry: Entry) -> CsvFile:
         parts = tuple(self._parts(entry))
-        start = self._opening_text(parts[0]) if parts else ""
-        line_end = "\r\n" if start.partition("\n")[0].endswith("\r") else "\n"
-
         if laid_out := _LAID_OUT.fullmatch(unquote(entry.name)):
             file_id, name = int(laid_out[1]), unquote(laid_out[3])
             arrived_at = from_micros(int(laid_out[2]))
@@ -135,12 +166,12 @@ class CsvFolder:
             name, arrived_at = entry.name, max((p.modified_at for p in parts), default=None)
             digest = hashlib.blake2b(f"{source}/{name}/{arrived_at}".encode(), digest_size=7)
             file_id = int(digest.hexdigest(), 16)
-        return CsvFile(file_id, source, name, arrived_at, parse_header(start), parts, line_end)
+        return CsvFile(file_id, source, name, arrived_at, (), parts)
 
 
-def open_inbox(book: Book, inbox_dir: str | None) -> Inbox:
-    """The folder if one is given, otherwise the book's spool tables."""
-    return CsvFolder(book.spark, inbox_dir) if inbox_dir else Spool(book)
+def open_inbox(book: Book, inbox_dir: str | None, log: Table | None = None) -> Inbox:
+    """The folder if one is given, otherwise the book's spool tables, less the logged files."""
+    return CsvFolder(book.spark, inbox_dir, log) if inbox_dir else Spool(book, log)
 
 
 def lay_out(spool: Spool, source: str, path: str, lines_per_part: int | None = None) -> None:
@@ -164,10 +195,10 @@ def lay_out(spool: Spool, source: str, path: str, lines_per_part: int | None = N
         lines.select("file_id", "part")
         .union(first_parts)
         .distinct()
-        .join(F.broadcast(details), "file_id")
+        .join(details, "file_id")
         .selectExpr("file", "part", "header AS text")
     )
-    body = lines.join(F.broadcast(details), "file_id").select(
+    body = lines.join(details, "file_id").select(
         "file", "part", "row_no", _as_one_record(F.col("csv_line")).alias("text")
     )
     (

@@ -70,10 +70,6 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def size(self) -> int:
-        """The bytes of all files within."""
-        return self._system.getContentSummary(self._location).getLength()
-
     def first_bytes(self, name: str, count: int) -> bytes:
         """The start of a file, decompressed if its extension names a codec."""
         location = self._child(name)

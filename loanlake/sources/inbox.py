@@ -1,32 +1,32 @@
 """Delivered CSV files, and reading each of them by its own header.
 
 Files wait either in the spool tables (:class:`Spool`) or in a folder
-(:class:`loanlake.sources.csv_folder.CsvFolder`). Both split lines into fields by position.
-:func:`conformed` then picks each file's fields by name, in one pass over all files.
+(:class:`loanlake.sources.csv_folder.CsvFolder`). Both split lines into fields by position. Each
+line is joined to its file's *layout*, which says where the wanted values stand, so one plan of a
+fixed size reads any number of files with any headers.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.clock import from_micros
+from loanlake.operators.joins import lookup
 from loanlake.session import small_frame
 from loanlake.sources.book import Book
 from loanlake.sources.feeds import Feed
+from loanlake.sources.tables import Table
 
-# The list of waiting files is held in memory and broadcast; their lines never are.
-MAX_FILES = 100_000
 CSV_DIALECT = {"quote": '"', "escape": '"'}
+PLACES = "_places"
 
 
 @dataclass(frozen=True)
@@ -38,39 +38,32 @@ class FeedFile:
     header: tuple[str, ...]
 
 
+# For each file and each of some values, the positions of the fields that may hold it.
+Layouts = Mapping[FeedFile, Sequence[Sequence[int]]]
+
+
 class Inbox(Protocol):
     spark: SparkSession
 
-    def files(self, source: str) -> list[FeedFile]:
-        """The source's files in order of arrival."""
+    def files(self, *sources: str, limit: int | None = None) -> list[FeedFile]:
+        """The first or all of the sources' files that aren't logged yet, in order of arrival."""
 
-    def records(self, files: Sequence[FeedFile]) -> DataFrame:
-        """``file_id``, ``row_no`` from 0, and the fields of each line by position."""
+    def records(self, files: Sequence[FeedFile], details: DataFrame) -> DataFrame:
+        """Each line's ``row_no`` from 0 and its ``fields``, with its file's row of ``details``."""
 
 
 def parse_header(text: str) -> tuple[str, ...]:
     return tuple(next(csv.reader(io.StringIO(text, newline="")), ()))
 
 
-def in_arrival_order(files: Iterable[FeedFile]) -> list[FeedFile]:
-    ordered = sorted(files, key=lambda file: (file.arrived_at, file.file_id))
-    if len(ordered) > MAX_FILES:
-        raise ValueError(f"more than {MAX_FILES} files are waiting; archive the loaded ones")
-    return ordered
-
-
 def field_names(files: Iterable[FeedFile]) -> list[str]:
     width = max((len(file.header) for file in files), default=0)
     return [f"field_{position}" for position in range(max(width, 1))]
 
 
-def belongs_to(files: Iterable[FeedFile]) -> Column:
-    return F.expr(_among(file.file_id for file in files))
-
-
-def _among(file_ids: Iterable[int]) -> str:
-    listed = ", ".join(f"{file_id}L" for file_id in file_ids)
-    return f"file_id IN ({listed})" if listed else "false"
+def unlogged(listing: DataFrame, log: Table | None) -> DataFrame:
+    """The rows of the files that the log doesn't know by ``file_id``."""
+    return listing.join(log.read(), "file_id", "left_anti") if log and log.exists else listing
 
 
 def file_details(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
@@ -80,42 +73,44 @@ def file_details(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
 
 
 def with_origin(lines: DataFrame, files: Sequence[FeedFile]) -> DataFrame:
-    """Stamp lines with ``source_file`` and, as ``updated_at``, that file's arrival time."""
+    """These files' lines with ``source_file`` and, as ``updated_at``, that file's arrival time."""
     origin = file_details(lines.sparkSession, files).selectExpr(
         "file_id", "file_name AS source_file", "arrived_at AS updated_at"
     )
-    return lines.join(F.broadcast(origin), "file_id")
+    return lookup(lines, origin, "file_id", "inner")
 
 
-def field_at(places: Mapping[int, Sequence[int]]) -> Column:
-    """A value whose positions are given per file id; the leftmost non-null field counts."""
-    files_by_place = defaultdict(list)
-    for file_id, positions in places.items():
-        if positions:
-            files_by_place[", ".join(f"field_{position}" for position in positions)].append(file_id)
-    cases = " ".join(
-        f"WHEN {_among(ids)} THEN coalesce({fields})" for fields, ids in files_by_place.items()
-    )
-    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS string)")
+def picked(inbox: Inbox, layouts: Layouts, names: Sequence[str]) -> DataFrame:
+    """The files' lines with a column for each name; of several fields the first non-null counts."""
+    rows = [(file.file_id, places) for file, places in layouts.items()]
+    details = small_frame(inbox.spark, rows, f"file_id bigint, {PLACES} array<array<int>>")
+    records = inbox.records(list(layouts), details)
+    choices = range(max([1, *(len(at) for places in layouts.values() for at in places)]))
 
+    def value(slot: int, name: str) -> str:
+        fields = (f"get(fields, get(get({PLACES}, {slot}), {choice}))" for choice in choices)
+        return f"coalesce({', '.join(fields)}) AS `{name}`"
 
-def conformed(records: DataFrame, feed: Feed, files: Sequence[FeedFile]) -> DataFrame:
-    """Replace positional fields by the feed's columns. A column that a file lacks is null."""
-    positions = {file.file_id: feed.positions(file.header) for file in files}
-    values = (
-        field_at({file_id: found.get(name, ()) for file_id, found in positions.items()}).alias(name)
-        for name in feed.columns
-    )
-    return records.select(*(c for c in records.columns if not c.startswith("field_")), *values)
+    values = (value(slot, name) for slot, name in enumerate(names))
+    return records.selectExpr(*records.drop("fields").columns, *values)
 
 
 def read_lines(inbox: Inbox, feed: Feed, files: Sequence[FeedFile]) -> DataFrame:
-    return conformed(inbox.records(files), feed, files)
+    """The files' lines in the feed's columns. A column that a file lacks is null."""
+    columns = feed.columns
+    positions = {header: feed.positions(header) for header in {file.header for file in files}}
+    places = {header: [at.get(name, []) for name in columns] for header, at in positions.items()}
+    return picked(inbox, {file: places[file.header] for file in files}, columns)
+
 
+def has_value(slot: int) -> Column:
+    """Whether a :func:`picked` line comes from a file that has a field for that value."""
+    return F.expr(f"size(get({PLACES}, {slot})) > 0")
 
-def having_column(feed: Feed, files: Sequence[FeedFile], column: str) -> Column:
-    """Whether a line comes from a file that has the column."""
-    return belongs_to(file for file in files if column in feed.positions(file.header))
+
+def having_column(feed: Feed, column: str) -> Column:
+    """Whether a line of :func:`read_lines` comes from a file that has the column."""
+    return has_value(feed.columns.index(column))
 
 
 class Spool:
@@ -125,29 +120,33 @@ class Spool:
     with broken quoting cannot swallow the lines after it.
     """
 
-    def __init__(self, book: Book):
+    def __init__(self, book: Book, log: Table | None = None):
         self.spark = book.spark
-        self._book = book
+        self._book, self._log = book, log
 
-    @cached_property
-    def _files(self) -> list[FeedFile]:
-        listed = self._book.table("feed_files").selectExpr(
-            "file_id", "source", "file_name", "unix_micros(arrived_at)", "header_line"
+    def files(self, *sources: str, limit: int | None = None) -> list[FeedFile]:
+        listing = self._book.table("feed_files").filter(F.col("source").isin(*sources))
+        waiting = unlogged(listing, self._log).selectExpr(
+            "unix_micros(arrived_at) AS arrived", "file_id", "source", "file_name", "header_line"
         )
-        return in_arrival_order(
+        rows = waiting.orderBy("arrived", "file_id").take(limit) if limit else waiting.collect()
+        return [
             FeedFile(file_id, source, name, from_micros(arrived), parse_header(header))
-            for file_id, source, name, arrived, header in listed.take(MAX_FILES + 1)
-        )
-
-    def files(self, source: str) -> list[FeedFile]:
-        return [file for file in self._files if file.source == source]
-
-    def lines(self, files: Sequence[FeedFile]) -> DataFrame:
-        return self._book.table("feed_lines").filter(belongs_to(files))
-
-    def records(self, files: Sequence[FeedFile]) -> DataFrame:
+            for arrived, file_id, source, name, header in sorted(rows)
+        ]
+
+    def lines(self, files: Sequence[FeedFile], details: DataFrame | None = None) -> DataFrame:
+        """The range of ids lets the scan skip the lines of files that were loaded long ago."""
+        ids = [file.file_id for file in files]
+        in_range = F.col("file_id").between(min(ids, default=1), max(ids, default=0))
+        if details is None:
+            details = file_details(self.spark, files).select("file_id")
+        return lookup(self._book.table("feed_lines").filter(in_range), details, "file_id", "inner")
+
+    def records(self, files: Sequence[FeedFile], details: DataFrame) -> DataFrame:
         """The records keep their ``csv_line``."""
-        schema = ", ".join(f"{name} string" for name in field_names(files))
-        fields = F.from_csv("csv_line", schema, CSV_DIALECT)
+        lines, names = self.lines(files, details), field_names(files)
+        parsed = F.from_csv("csv_line", ", ".join(f"{name} string" for name in names), CSV_DIALECT)
         # A generator runs once per line, where a projection is copied into every later filter.
-        return self.lines(files).select("*", F.inline(F.array(fields)))
+        split = lines.select("*", F.inline(F.array(parsed)))
+        return split.selectExpr(*lines.columns, f"array({', '.join(names)}) AS fields")

@@ -8,25 +8,16 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from loanlake.clock import PERIOD_END, Clock
 from loanlake.scratch import scratch_path
-from loanlake.session import configure, union_all
+from loanlake.session import configure
 from loanlake.sources import schemas
-from loanlake.sources.book import Book
-from loanlake.sources.filesystem import Folder
-from loanlake.sources.tables import DatedTable, JsonExport, KeyedTable, SummedTable, Table
+from loanlake.sources.tables import DatedMart, JsonExport, KeyedTable, SummedTable, Table
 
 # Rows reach bronze from loaded files, from polls behind a cursor, or from a stream. Each route
 # has its own table, so that each table has one writer.
 LANDED, POLLED, STREAMED = BRONZE_ROUTES = ("landed", "polled", "streamed")
 
-
-def open_lake(
-    spark: SparkSession, data_dir: str, lake_dir: str | None, clock: Clock = PERIOD_END
-) -> tuple[Book, Lake]:
-    """A job's lake, and its view of the loan book."""
-    lake = Lake(spark, lake_dir)
-    return lake.book(data_dir, clock), lake
+Schema = StructType | str
 
 
 class Lake:
@@ -39,34 +30,32 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def book(self, data_dir: str, clock: Clock = PERIOD_END) -> Book:
-        """The input tables, together with the versions that jobs have added to bronze here."""
-        appended = {
-            name: union_all(
-                self.bronze(name, route, schemas.INPUTS[name]).read() for route in BRONZE_ROUTES
-            )
-            for name in Folder(self.spark, self.path("bronze")).names()
-            if name in schemas.BRONZE_TABLES
-        }
-        return Book(self.spark, data_dir, clock, appended=appended)
-
-    def bronze(self, name: str, route: str, schema: StructType | str) -> Table:
+    def bronze(self, name: str, route: str, schema: Schema | None = None) -> Table:
         """The rows that were added to an input table by one of the :data:`BRONZE_ROUTES`."""
-        return self.table(f"bronze/{name}/{route}", schema)
+        return self.table(f"bronze/{name}/{route}", schema or schemas.INPUTS[name])
 
-    def table(self, name: str, schema: StructType | str, order: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, order)
+    def table(
+        self, name: str, schema: Schema, order: Sequence[str] = (), bucket_by: str | None = None
+    ) -> Table:
+        return Table(self.spark, self.path(name), schema, order, bucket_by)
 
     def keyed(
-        self, name: str, schema: StructType | str, key: Sequence[str], order: Sequence[str] = ()
+        self,
+        name: str,
+        schema: Schema,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        bucket_by: str | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key, order)
+        return KeyedTable(self.spark, self.path(name), schema, key, order, bucket_by)
 
-    def summed(self, name: str, schema: StructType | str, key: Sequence[str]) -> SummedTable:
-        return SummedTable(self.spark, self.path(name), schema, key)
+    def summed(
+        self, name: str, schema: Schema, key: Sequence[str], order: Sequence[str] = ()
+    ) -> SummedTable:
+        return SummedTable(self.spark, self.path(name), schema, key, order)
 
-    def dated(self, name: str, schema: str, order: Sequence[str]) -> DatedTable:
-        return DatedTable(self.spark, self.path(name), schema, order)
+    def dated(self, name: str, schema: Schema, order: Sequence[str]) -> DatedMart:
+        return DatedMart(self.spark, self.path(name), schema, order)
 
     @cached_property
     def load_log(self) -> Table:
@@ -87,7 +76,7 @@ class Lake:
 
     @cached_property
     def silver_calls(self) -> KeyedTable:
-        order = ["loan_id", "call_start_time"]
+        order = ["loan_id", "call_start_time", "call_id"]
         return self.keyed("silver/calls", schemas.SILVER_CALLS, ["call_id"], order)
 
     @cached_property
@@ -114,11 +103,15 @@ class Lake:
         return self.keyed("gold/agent_assigned_loans", schemas.WORKLIST, ["agent_id", "loan_id"])
 
     @cached_property
-    def branch_summary(self) -> DatedTable:
+    def branch_summary(self) -> DatedMart:
         return self.dated("gold/manager_branch_summary", schemas.BRANCH_SUMMARY, ["branch_id"])
 
     @cached_property
-    def scorecard(self) -> DatedTable:
+    def branch_targets(self) -> DatedMart:
+        return self.dated("gold/branch_targets", schemas.BRANCH_TARGETS, ["branch_id"])
+
+    @cached_property
+    def scorecard(self) -> DatedMart:
         return self.dated("gold/hr_agent_performance_daily", schemas.SCORECARD, ["agent_id"])
 
     @property

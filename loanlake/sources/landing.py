@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from loanlake.quality.validation import CheckedFiles, Inspection, Verdict, descr
 from loanlake.session import concurrently, small_frame, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
+from loanlake.sources.csv_folder import open_inbox
 from loanlake.sources.feeds import Feed, parents_first
-from loanlake.sources.inbox import FeedFile, Inbox, belongs_to, with_origin
-from loanlake.sources.lake import LANDED, Lake
+from loanlake.sources.inbox import FeedFile, having_column
+from loanlake.sources.lake import BRONZE_ROUTES, LANDED, Lake
 from loanlake.sources.tables import KeyedTable, Table
 
 # What a landing row records of the last file that had it. Opening rows have no ``file_id``.
 LINEAGE = ("file_id", "source_file", "updated_at")
+FILES_PER_LOAD = 10_000
 
 
 def landing_schema(feed: Feed) -> str:
@@ -54,15 +57,6 @@ def delivery_tag(files: Sequence[FeedFile]) -> str:
     return "files-" + hashlib.blake2b(listing.encode(), digest_size=10).hexdigest()
 
 
-def unlogged(log: Table, files: Sequence[FeedFile]) -> list[FeedFile]:
-    """The files that have not been dealt with yet."""
-    if not log.exists:
-        return list(files)
-    logged = log.read().filter(belongs_to(files)).select("file_id")
-    done = {row["file_id"] for row in logged.collect()}
-    return [file for file in files if file.file_id not in done]
-
-
 def log_verdicts(log: Table, verdicts: Sequence[Verdict], clock: Clock) -> None:
     """Append one row per file, rejected ones included."""
     rows = [
@@ -90,14 +84,13 @@ def _applied(stored: DataFrame, checked: CheckedFiles) -> DataFrame:
     for name in feed.columns[1:]:
         carriers = tuple(file for file in files if name in feed.positions(file.header))
         columns_by_files.setdefault(carriers, []).append(name)
+    supplied = {
+        tuple(names): F.lit(True) if "file_id" in names else having_column(feed, names[0])
+        for names in columns_by_files.values()
+    }
     edit_time = [moment(feed.edited_at)] if feed.edited_at else []
-    return upserted(
-        stored,
-        with_origin(checked.accepted_lines, files),
-        feed.key,
-        F.struct("updated_at", "file_id", *edit_time, "row_no"),
-        {tuple(names): belongs_to(carriers) for carriers, names in columns_by_files.items()},
-    )
+    order = F.struct("updated_at", "file_id", *edit_time, "row_no")
+    return upserted(stored, checked.accepted_lines, feed.key, order, supplied)
 
 
 def _land(book: Book, table: KeyedTable, checked: CheckedFiles) -> None:
@@ -111,46 +104,74 @@ def _land(book: Book, table: KeyedTable, checked: CheckedFiles) -> None:
         table.merge(_applied(touched, checked), tag)
 
 
-def load_feeds(book: Book, lake: Lake, inbox: Inbox, feeds: Sequence[Feed]) -> list[Verdict]:
+def load_feeds(book: Book, lake: Lake, inbox_dir: str | None, feeds: Sequence[Feed]) -> None:
     """Validate the unlogged files of each feed, upsert the valid ones and log them all.
 
-    One error rejects a whole file and leaves the others unaffected. A feed's valid files become
-    visible in a single write, and the log is written last. After a stop the same files are
-    therefore checked again, and an upsert that had already finished is recognised and skipped.
+    One error rejects a whole file and leaves the others unaffected. Files are taken in order of
+    arrival, :data:`FILES_PER_LOAD` at a time, until none is left. Those of one feed become visible
+    in a single write, and the log is written last. After a stop the same files are therefore
+    checked again, and an upsert that had already finished is recognised and skipped.
     """
+    inbox = open_inbox(book, inbox_dir, lake.load_log)
     tables = {feed.source: landing_table(lake, feed) for feed in feeds}
-    waiting = unlogged(lake.load_log, [file for feed in feeds for file in inbox.files(feed.source)])
 
-    def load(feed: Feed) -> Sequence[Verdict]:
+    def load(feed: Feed, waiting: Sequence[FeedFile]) -> Sequence[Verdict]:
         files = [file for file in waiting if file.source == feed.source]
+        if not files and tables[feed.source].exists:
+            return []
         known = {name: tables[name].read().select(tables[name].key) for name in feed.parents}
         checked = Inspection(inbox, feed, book.clock.today, files=files, known=known).checked()
         _land(book, tables[feed.source], checked)
         return checked.verdicts
 
-    verdicts: list[Verdict] = []
     for group in parents_first(feeds):
-        for outcome in concurrently(book.spark, [partial(load, feed) for feed in group]):
-            verdicts += outcome
-    log_verdicts(lake.load_log, verdicts, book.clock)
-    return verdicts
+        while True:
+            waiting = inbox.files(*(feed.source for feed in group), limit=FILES_PER_LOAD)
+            outcomes = concurrently(book.spark, [partial(load, feed, waiting) for feed in group])
+            log_verdicts(lake.load_log, list(chain.from_iterable(outcomes)), book.clock)
+            if len(waiting) < FILES_PER_LOAD:
+                break
 
 
-def copy_to_bronze(book: Book, lake: Lake, feed: Feed) -> Table:
-    """Append the rows that loads have changed to bronze, where they become the latest versions.
+def logged_loads(lake: Lake) -> DataFrame:
+    """The lake's load log in the columns of the ingestion log."""
+    log = lake.load_log.read().drop("total_rows", "rows_skipped", "rows_warned")
+    return log.withColumnsRenamed({"file_id": "log_id", "rows_written": "row_count"})
+
+
+def _uncopied(book: Book, lake: Lake, feed: Feed) -> tuple[list[DataFrame], str | None]:
+    """The rows of each load that bronze lacks, as its latest versions, and the tag to copy them by.
 
     Loads are tracked by their writes and not by ``updated_at``, so a file that arrived before the
     last copy but was loaded after it is not missed.
     """
     landing = landing_table(lake, feed)
-    bronze = lake.bronze(feed.table, LANDED, schemas.INPUTS[feed.table])
-    loads, tag = bronze.not_yet_taken(landing, "landing")
-    if loads:
-        newest = book.table(feed.table).agg(F.unix_micros(F.max(LOADED_AT))).first()[0]
-        first_stamp = max(book.clock.now, from_micros(newest or 0) + STAMP_STEP)
-        versions = (
-            landing.rows_of([load]).withColumn(LOADED_AT, F.lit(first_stamp + index * STAMP_STEP))
-            for index, load in enumerate(loads)
-        )
-        bronze.append(union_all(versions).filter("file_id IS NOT NULL"), tag)
-    return bronze
+    loads, tag = lake.bronze(feed.table, LANDED).not_yet_taken(landing, "landing")
+    if not loads:
+        return [], None
+    stored = [Book(book.spark, book.data_dir).table(feed.table)]
+    stored += [lake.bronze(feed.table, route).read() for route in BRONZE_ROUTES]
+    newest = union_all(stored).agg(F.unix_micros(F.max(LOADED_AT))).first()[0]
+    first_stamp = max(book.clock.now, from_micros(newest or 0) + STAMP_STEP)
+    versions = [
+        landing.rows_of([load])
+        .filter("file_id IS NOT NULL")
+        .withColumn(LOADED_AT, F.lit(first_stamp + index * STAMP_STEP))
+        .select(stored[0].columns)
+        for index, load in enumerate(loads)
+    ]
+    return versions, tag
+
+
+def landed_versions(book: Book, lake: Lake, feed: Feed) -> list[DataFrame]:
+    """The versions that loaded files have made, whether or not they have reached bronze yet."""
+    bronze = lake.bronze(feed.table, LANDED)
+    waiting, _ = _uncopied(book, lake, feed)
+    return [bronze.read(), *waiting] if bronze.exists else waiting
+
+
+def copy_to_bronze(book: Book, lake: Lake, feed: Feed) -> None:
+    """Append the rows that loads have changed to bronze."""
+    versions, tag = _uncopied(book, lake, feed)
+    if versions:
+        lake.bronze(feed.table, LANDED).append(union_all(versions), tag)

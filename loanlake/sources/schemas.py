@@ -126,9 +126,10 @@ BRANCH_SUMMARY = """
 
 BRANCH_EXPORT = BRANCH_SUMMARY.replace("report_date date", "report_date string")
 
-BRANCH_HISTORY = """
-    branch_id string, report_date date, agents_active bigint, total_calls_made bigint,
-    calls_successful bigint, collection_amount decimal(25,2), followups_pending bigint"""
+BRANCH_TARGETS = """
+    branch_id string, report_date date, instalments_due decimal(25,2),
+    collection_amount decimal(25,2), collection_target decimal(25,2),
+    target_achievement_pct double"""
 
 SCORECARD = """
     agent_id string, report_date date, total_calls bigint, calls_completed bigint,

@@ -11,13 +11,15 @@ lists those that a retention policy may expire.
 
 from __future__ import annotations
 
+import copy
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import pairwise, takewhile
+from itertools import takewhile
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -26,10 +28,11 @@ from loanlake.operators.versions import first_per_key
 from loanlake.session import empty_frame, parallelism, union_all
 from loanlake.sources.filesystem import Folder, literal_path
 
-WHOLE, PART = "whole", "part"
-PARTS_BEFORE_REWRITE = 16
+WHOLE, PART, FOLD = "whole", "part", "fold"
+PARTS_PER_FOLD = 16
+BUCKETS = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FOLDER_NAME = re.compile(rf"(\d+)\.({WHOLE}|{PART})(?:\.(.+))?")
+_FOLDER_NAME = re.compile(rf"(\d+)\.({WHOLE}|{PART}|{FOLD})(\d*)(?:\.(.+))?")
 
 # Picks the keys that a reader wants, so that only their rows are shuffled to combine the writes.
 Restriction = Callable[[DataFrame], DataFrame]
@@ -39,28 +42,68 @@ def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def bucket_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS))
+
+
+def partitions_of(rows: DataFrame, partition: Column | str) -> set[str | None]:
+    """The dates or buckets that occur, which the calendar and :data:`BUCKETS` keep few."""
+    found = rows.select(partition).toDF("value").selectExpr("string(value)").distinct()
+    return {value for (value,) in found.collect()}
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: the whole table, or a part that adds to what came before."""
+    """One finished write: the whole table, a part that adds to it, or a fold of such parts.
+
+    A fold stands in for the writes of a lower ``level`` that come right before it.
+    """
 
     number: int
     kind: str
+    level: int
     tag: str | None
     path: str
 
 
 class Table:
-    """Rows with a declared schema, sorted by ``order`` within each file."""
+    """Rows with a declared schema, sorted by ``order`` within each file.
+
+    With ``bucket_by`` they lie in a folder for each :func:`bucket_of` that column.
+    """
+
+    partition_column = "bucket"
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        order: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.order = tuple(order)
+        self.bucket_by = bucket_by
         self._folder = Folder(spark, path)
         self._finished: set[str] = set()
+        self._partition_names: dict[str, set[str]] = {}
+        self._chosen: set[str] | None = None
+        self._unseen_from: str | None = None
+
+    def only(self, partitions: Iterable[object]) -> Self:
+        """This table for a reader who wants some of its buckets or dates, and opens no others."""
+        narrowed = copy.copy(self)
+        narrowed._chosen = set(map(self._partition_name, partitions))
+        return narrowed
+
+    def before(self, tag: str) -> Self:
+        """This table for a reader who wants it as it was before the write with this tag."""
+        earlier = copy.copy(self)
+        earlier._unseen_from = tag
+        return earlier
 
     def commits(self) -> list[Commit]:
         attempts = self._attempts()
@@ -68,7 +111,8 @@ class Table:
             name = attempt.path.rpartition("/")[2]
             if attempt.path not in self._finished and self._folder.holds(f"{name}/_SUCCESS"):
                 self._finished.add(attempt.path)
-        return [attempt for attempt in attempts if attempt.path in self._finished]
+        finished = (attempt for attempt in attempts if attempt.path in self._finished)
+        return list(takewhile(lambda c: c.tag is None or c.tag != self._unseen_from, finished))
 
     @property
     def exists(self) -> bool:
@@ -85,19 +129,18 @@ class Table:
     def not_yet_taken(self, upstream: Table, label: str) -> tuple[list[Commit], str | None]:
         """Another table's writes that this one has yet to take in, and the tag for doing so.
 
-        A write that takes in several tables joins their tags with '+'. A rewrite upstream repeats
-        the tag of the write before it and brings nothing new.
+        A write that takes in several tables joins their tags with '+'.
         """
         tags = {tag for commit in self.commits() for tag in (commit.tag or "").split("+")}
-        offered = upstream.commits()
-        writes = offered[:1] + [now for last, now in pairwise(offered) if now.tag != last.tag]
+        writes = [commit for commit in upstream.commits() if commit.kind != FOLD]
         fresh = list(takewhile(lambda c: f"{label}-{c.number}" not in tags, reversed(writes)))[::-1]
         return fresh, f"{label}-{fresh[-1].number}" if fresh else None
 
     def obsolete_paths(self) -> list[str]:
-        """Folders that were replaced or abandoned before the last full rewrite."""
+        """Folders that were replaced, folded or abandoned before the last write."""
         live = self._live()
-        return [old.path for old in self._attempts() if live and old.number < live[0].number]
+        older = (attempt for attempt in self._attempts() if live and attempt not in live)
+        return [attempt.path for attempt in older if attempt.number < live[-1].number]
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
@@ -111,18 +154,12 @@ class Table:
 
     def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows exactly as those commits wrote them."""
-        return self._scan([commit.path for commit in commits], self.schema)
+        return self._scan([path for commit in commits for path in self._paths(commit)], self.schema)
 
     def rows_tagged(self, tag: str) -> DataFrame:
         """The rows of the first write with this tag."""
         return self.rows_of([commit for commit in self.commits() if commit.tag == tag][:1])
 
-    def share_of(self, tag: str) -> float:
-        """The size of the first write with this tag, relative to the whole table."""
-        [write, *_] = (commit for commit in self.commits() if commit.tag == tag)
-        written, *live = (Folder(self.spark, each.path).size() for each in (write, *self._live()))
-        return written / sum(live)
-
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         if not self.has(tag):
             self._write(rows, self._next_path(WHOLE, tag), self.schema)
@@ -137,21 +174,43 @@ class Table:
 
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches]
+        return [
+            Commit(int(m[1]), m[2], int(m[3] or 0), m[4], f"{self.path}/{m[0]}") for m in matches
+        ]
 
     def _live(self) -> list[Commit]:
-        commits = self.commits()
-        wholes = [index for index, commit in enumerate(commits) if commit.kind == WHOLE]
-        return commits[wholes[-1] :] if wholes else commits
+        live: list[Commit] = []
+        for commit in self.commits():
+            while len(live) > 1 and live[-1].level < commit.level:
+                live.pop()
+            live = [commit] if commit.kind == WHOLE else [*live, commit]
+        return live
 
     def _next_path(self, kind: str, tag: str | None) -> str:
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         return f"{self.path}/{number:08d}.{kind}" + (f".{tag}" if tag else "")
 
-    def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    def _partition_name(self, value: object) -> str:
+        return f"{self.partition_column}={_NULL_PARTITION if value is None else value}"
+
+    def _partitions(self, commit: Commit) -> set[str]:
+        """The names of a write's partition folders, as far as the reader wants them."""
+        if commit.path not in self._partition_names:
+            names = Folder(self.spark, commit.path).names()
+            self._partition_names[commit.path] = {name for name in names if "=" in name}
+        names = self._partition_names[commit.path]
+        return names if self._chosen is None else names & self._chosen
+
+    def _paths(self, commit: Commit) -> list[str]:
+        if self._chosen is None:
+            return [commit.path]
+        return [f"{commit.path}/{name}" for name in self._partitions(commit)]
+
+    def _scan(self, paths: Collection[str], schema: StructType, **options: str) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).options(**options).parquet(*map(literal_path, paths))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", bool(self.bucket_by))
+        return reader.options(**options).parquet(*map(literal_path, sorted(paths)))
 
     def _write(self, rows: DataFrame, path: str, schema: StructType) -> None:
         casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
@@ -159,16 +218,33 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        arranged = rows.sortWithinPartitions(*self.order) if self.order else rows
-        return arranged.write.format("parquet")
+        if self.bucket_by:
+            return self._partitioned(rows.withColumn("bucket", bucket_of(self.bucket_by)))
+        order = [F.asc_nulls_last(name) for name in self.order]
+        return (rows.sortWithinPartitions(*order) if order else rows).write.format("parquet")
+
+    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
+        arranged = self._spread(rows).sortWithinPartitions(self.partition_column, *self.order)
+        return arranged.write.format("parquet").partitionBy(self.partition_column)
 
-    def _rewrite_if_fragmented(self, tag: str | None) -> None:
-        if len(self._live()) > PARTS_BEFORE_REWRITE:
-            self._write(self.read(), self._next_path(WHOLE, tag), self.schema)
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Ranges give a small partition one file, and a large one many tasks."""
+        return rows.repartitionByRange(parallelism(self.spark), self.partition_column, *self.order)
+
+    def _fold_parts(self, tag: str | None, write: Callable[[Sequence[Commit], str], None]) -> None:
+        """Replace the last writes by one whenever :data:`PARTS_PER_FOLD` of them share a level.
+
+        Only what those writes touched is written again, a logarithmic number of times.
+        """
+        while True:
+            last = self._live()[1:][-PARTS_PER_FOLD:]
+            if len(last) < PARTS_PER_FOLD or last[0].level != last[-1].level:
+                return
+            write(last, self._next_path(f"{FOLD}{last[0].level + 1}", tag))
 
 
 class KeyedTable(Table):
-    """One row per non-null key. A merge writes only the rows that changed."""
+    """One row per key, in which null is a value. A merge writes only the rows that changed."""
 
     def __init__(
         self,
@@ -177,8 +253,9 @@ class KeyedTable(Table):
         schema: StructType | str,
         key: Sequence[str],
         order: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, path, schema, order or key)
+        super().__init__(spark, path, schema, order or key, bucket_by)
         self.key = list(key)
         self._change_schema = StructType([*self.schema, StructField("_removed", BooleanType())])
 
@@ -195,20 +272,30 @@ class KeyedTable(Table):
         if removed is not None:
             changes.append(removed.select(*self.key, F.lit(True).alias("_removed")))
         self._write(union_all(changes), self._next_path(PART, tag), self._change_schema)
-        self._rewrite_if_fragmented(tag)
+        self._fold_parts(tag, self._fold)
 
     def read(self, restrict: Restriction = everything) -> DataFrame:
         live = self._live()
         base = restrict(self.rows_of(live[:1]))
         if len(live) <= 1:
             return base
-        changes = union_all(
-            self._scan([part.path], self._change_schema).withColumn("_commit", F.lit(part.number))
-            for part in live[1:]
-        ).transform(restrict)
-        newest = first_per_key(changes, self.key, [F.desc("_commit"), "_removed"])
-        untouched = base.join(changes, self.key, "left_anti").select(*base.columns)
-        return untouched.union(newest.filter("NOT _removed").select(*base.columns))
+        changes = restrict(self._changes(live[1:]))
+        changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
+        is_changed = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key]
+        newest = self._newest(changes).filter("NOT _removed").select(*base.columns)
+        return base.join(changed, is_changed, "left_anti").union(newest)
+
+    def _changes(self, parts: Sequence[Commit]) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", rf".*/(\d+)\.(?:{PART}|{FOLD})", 1)
+        paths = [path for part in parts for path in self._paths(part)]
+        changes = self._scan(paths, self._change_schema)
+        return changes.withColumn("_commit", number.cast("int") if paths else F.lit(0))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.key, [F.desc("_commit"), "_removed"])
+
+    def _fold(self, parts: Sequence[Commit], path: str) -> None:
+        self._write(self._newest(self._changes(parts)), path, self._change_schema)
 
 
 class SummedTable(Table):
@@ -218,70 +305,89 @@ class SummedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        order: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, order)
         self.key = list(key)
 
     def add(self, increments: DataFrame, tag: str) -> None:
         """Add sums that have one row per key. The tag makes a repeated batch count once."""
         self.append(increments, tag)
-        self._rewrite_if_fragmented(tag)
-
-    def increments(self) -> DataFrame:
-        """The stored rows before they are added up."""
-        return self.rows_of(self._live())
+        self._fold_parts(tag, self._fold)
 
     def read(self, restrict: Restriction = everything) -> DataFrame:
-        live = self._live()
-        rows = restrict(self.rows_of(live))
-        return without_zeros(summed([rows], self.key) if len(live) > 1 else rows, self.key)
+        return self._totals(self._live(), restrict)
+
+    def _totals(self, commits: Sequence[Commit], restrict: Restriction = everything) -> DataFrame:
+        rows = restrict(self.rows_of(commits))
+        return without_zeros(summed([rows], self.key) if len(commits) > 1 else rows, self.key)
+
+    def _fold(self, parts: Sequence[Commit], path: str) -> None:
+        self._write(self._totals(parts), path, self.schema)
 
 
 class DatedTable(Table):
-    """A mart with one folder per ``report_date``, so that a day is read or replaced alone."""
+    """A table with one folder per ``report_date``, so that a day is read or replaced alone."""
 
-    DATE = "report_date"
+    DATE = partition_column = "report_date"
 
     def replace_dates(
         self, rows: DataFrame, emptied: Iterable[date | str | None] = (), tag: str | None = None
     ) -> None:
         """Replace, all at once, the dates that occur in ``rows`` or ``emptied``."""
-        if self.has(tag):
-            return
-        path = self._next_path(PART if self.exists else WHOLE, tag)
-        for day in emptied:
-            Folder(self.spark, f"{path}/{self.DATE}={day or _NULL_PARTITION}").create()
-        self._write(rows, path, self.schema)
-        self._rewrite_if_fragmented(tag)
+        if not self.exists:
+            self.replace(rows, tag)
+        elif not self.has(tag):
+            self._write_dates(rows, map(self._partition_name, emptied), self._next_path(PART, tag))
+            self._fold_parts(tag, self._fold)
 
-    def read(self) -> DataFrame:
-        live = self._live()
-        if len(live) <= 1:
-            return self.rows_of(live)
-        parts, seen = [], set()
-        for commit in reversed(live):
-            names = Folder(self.spark, commit.path).names()
-            days = {name for name in names if name.startswith(f"{self.DATE}=")} - seen
-            seen |= days
-            paths = [f"{commit.path}/{day}" for day in sorted(days)]
-            parts.append(self._scan(paths, self.schema, basePath=commit.path))
+    def dates(self) -> set[str | None]:
+        """The dates that have a folder, in ISO form. Some may have been emptied since."""
+        names = {name for commit in self._live() for name in self._partitions(commit)}
+        days = {name.partition("=")[2] for name in names}
+        return {None if day == _NULL_PARTITION else day for day in days}
+
+    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        """Each date as the last of these commits to have it wrote it."""
+        parts, seen = [empty_frame(self.spark, self.schema)], set()
+        for commit in reversed(commits):
+            if self._chosen is None and len(commits) == 1:
+                paths = [commit.path]
+            else:
+                paths = [f"{commit.path}/{name}" for name in self._partitions(commit) - seen]
+                seen |= self._partitions(commit)
+            if paths:
+                parts.append(self._scan(paths, self.schema, basePath=commit.path))
         return union_all(parts)
 
-    def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
-        return super()._scan(paths, schema, **options).select(*schema.names)
+    def _write_dates(self, rows: DataFrame, names: Iterable[str], path: str) -> None:
+        for name in names:
+            Folder(self.spark, f"{path}/{name}").create()
+        self._write(rows, path, self.schema)
+
+    def _fold(self, parts: Sequence[Commit], path: str) -> None:
+        self._write_dates(self.rows_of(parts), set().union(*map(self._partitions, parts)), path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # A date has one row per branch or agent, so one task and one file per date are enough.
-        spread = rows.repartition(parallelism(self.spark), self.DATE)
-        arranged = spread.sortWithinPartitions(self.DATE, *self.order)
-        return arranged.write.format("parquet").partitionBy(self.DATE)
+        return self._partitioned(rows)
+
+
+class DatedMart(DatedTable):
+    """A dated table with a row per branch or agent, for which one task per date is enough."""
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(parallelism(self.spark), self.DATE)
 
 
 class JsonExport(Table):
     """A table published as JSON lines, with ISO dates and explicit nulls."""
 
-    def _scan(self, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    def _scan(self, paths: Collection[str], schema: StructType, **options: str) -> DataFrame:
         if not paths:
             return super()._scan(paths, schema)
         return self.spark.read.json([literal_path(path) for path in paths], schema, mode="FAILFAST")

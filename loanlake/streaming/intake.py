@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanlake.clock import EPOCH, STAMP_STEP, from_micros
+from loanlake.clock import EPOCH, STAMP_STEP, MovingClock, from_micros
 from loanlake.functions.measures import money_total
 from loanlake.operators.joins import having_keys
-from loanlake.operators.merges import upserted
+from loanlake.operators.merges import negated, summed, upserted
 from loanlake.operators.silver import typed_payments
 from loanlake.operators.versions import LOADED_AT, first_versions
 from loanlake.quality.validation import CheckedFiles, Inspection
@@ -24,14 +24,12 @@ from loanlake.sources.changes import ChangeSource, with_load_time
 from loanlake.sources.csv_folder import CsvFolder
 from loanlake.sources.feeds import PAYMENTS
 from loanlake.sources.filesystem import literal_path
-from loanlake.sources.inbox import Spool, having_column, with_origin
+from loanlake.sources.inbox import Spool, having_column
 from loanlake.sources.lake import STREAMED, Lake
-from loanlake.sources.landing import LINEAGE, landing_schema, log_verdicts, unlogged
-from loanlake.sources.tables import Table
+from loanlake.sources.landing import LINEAGE, landing_schema, log_verdicts
+from loanlake.sources.tables import Table, bucket_of, partitions_of
 from loanlake.streaming.replay import replay_files
-from loanlake.streaming.runner import WATCH_OPTIONS, Frames, VersionView, View
-
-FILES_PER_BATCH = 1000
+from loanlake.streaming.runner import FILES_PER_BATCH, WATCH_OPTIONS, Frames, VersionView, View
 
 
 class BronzeIntake(VersionView):
@@ -43,8 +41,8 @@ class BronzeIntake(VersionView):
 
     unread = ()
 
-    def __init__(self, book: Book, lake: Lake, source: ChangeSource):
-        super().__init__(book, lake)
+    def __init__(self, book: Book, lake: Lake, clock: MovingClock | None, source: ChangeSource):
+        super().__init__(book, lake, clock)
         self.source = source
         self.name = f"bronze_{source.name}"
         self.inputs = {source.table: lambda rows: rows.selectExpr("*", "_metadata.file_path")}
@@ -74,7 +72,7 @@ class BronzeIntake(VersionView):
         """Fail if a file lacks a required column, and return the batch's range of change times.
 
         Under a declared schema a missing column reads as nulls, so only files in which a required
-        column is null throughout need their own schema looked at.
+        column is null throughout need their own schema looked at. A batch has few files.
         """
         required = (*self.source.required, "updated_at")
         oldest, newest, suspects = (
@@ -99,35 +97,37 @@ class BronzeIntake(VersionView):
 class PaymentFiles(View):
     """Payment CSV files, validated and upserted as they appear, with daily totals by status.
 
-    A file may be picked up after one that arrived later. So accepted lines are kept, and a
-    payment's row is folded again from all its lines whenever another one comes.
+    A file may be picked up after one that arrived later. So accepted lines are kept, in buckets
+    by id, and a payment's row is folded again from all its lines whenever another one comes.
     """
 
     name = "payment_files"
 
-    def __init__(self, book: Book, lake: Lake):
-        super().__init__(book, lake)
+    def __init__(self, book: Book, lake: Lake, clock: MovingClock | None = None):
+        super().__init__(book, lake, clock)
         lineage = """
             supplied array<boolean>, source_file string, updated_at timestamp, file_id bigint,
             row_no bigint"""
-        columns = schemas.text_columns(PAYMENTS.columns)
-        self.lines = lake.table(self.own("accepted_lines"), f"{columns}, {lineage}")
-        self.landing = lake.keyed(self.own("landing"), landing_schema(PAYMENTS), [PAYMENTS.key])
+        line_schema, key = f"{schemas.text_columns(PAYMENTS.columns)}, {lineage}", PAYMENTS.key
+        self.lines = lake.table(self.own("accepted_lines"), line_schema, [key, "row_no"], key)
+        self.landing = lake.keyed(self.own("landing"), landing_schema(PAYMENTS), [key], (), key)
         self.log = lake.table(self.own("load_log"), schemas.LOAD_LOG)
-        self.totals = lake.table(
+        self.totals = lake.summed(
             self.own("daily_totals"),
             "payment_date date, payment_status string, payments bigint, total_amount decimal(25,2)",
+            ["payment_date", "payment_status"],
         )
 
-    def writer(self, arrivals_dir: str) -> DataStreamWriter:
+    def writer(self, arrivals_dir: str, files: int | None = FILES_PER_BATCH) -> DataStreamWriter:
         """Only file names are streamed, because every file has to be read by its own header."""
-        inbox = CsvFolder(self.spark, arrivals_dir)
+        inbox = CsvFolder(self.spark, arrivals_dir, self.log)
         folder = inbox.folder(PAYMENTS.source)
         folder.create()
         reader = self.spark.readStream.format("binaryFile").schema(
             "path string, modificationTime timestamp, length bigint, content binary"
         )
-        paths = reader.load(folder.path, maxFilesPerTrigger=FILES_PER_BATCH, **WATCH_OPTIONS)
+        pace = {"maxFilesPerTrigger": files or FILES_PER_BATCH}
+        paths = reader.load(folder.path, **WATCH_OPTIONS, **pace)
 
         def on_batch(batch: DataFrame, tag: str) -> None:
             self._load(inbox, [row["path"] for row in batch.collect()], tag)
@@ -142,35 +142,38 @@ class PaymentFiles(View):
         return self.totals.read()
 
     def _load(self, inbox: CsvFolder, paths: list[str], tag: str) -> None:
-        files = unlogged(self.log, inbox.files(PAYMENTS.source, paths))
+        files = inbox.files(PAYMENTS.source, paths=paths)
         if not files:
             return
         checked = Inspection(inbox, PAYMENTS, self.book.clock.today, files=files).checked()
         if checked.accepted_files:
             self._upsert(checked, tag)
-            self._total()
         log_verdicts(self.log, checked.verdicts, self.book.clock)
 
     def _upsert(self, checked: CheckedFiles, tag: str) -> None:
-        files, values = checked.accepted_files, PAYMENTS.columns[1:]
-        flags = F.array(*(having_column(PAYMENTS, files, name) for name in values))
-        accepted = with_origin(checked.accepted_lines, files).withColumn("supplied", flags)
-        self.lines.append(accepted, tag)
+        values = PAYMENTS.columns[1:]
+        flags = F.array(*(having_column(PAYMENTS, name) for name in values))
+        self.lines.append(checked.accepted_lines.withColumn("supplied", flags), tag)
+        ids = self.lines.rows_tagged(tag).select(PAYMENTS.key)
+        buckets = partitions_of(ids, bucket_of(PAYMENTS.key))
+        of_ids = partial(having_keys, keys=ids)
 
         supplied = {(name,): F.get("supplied", index) for index, name in enumerate(values)}
         folded = upserted(
             empty_frame(self.spark, self.landing.schema),
-            having_keys(self.lines.read(), self.lines.rows_tagged(tag).select(PAYMENTS.key)),
+            of_ids(self.lines.only(buckets).read()),
             PAYMENTS.key,
             F.struct("updated_at", "file_id", "row_no"),
             supplied | {LINEAGE: F.lit(True)},
         )
         self.landing.merge(folded, tag)
 
-    def _total(self) -> None:
-        payments = typed_payments(self.landing.read().withColumnRenamed("updated_at", LOADED_AT))
-        self.totals.replace(
-            payments.groupBy("payment_date", "payment_status").agg(
-                F.count("*").alias("payments"), money_total("amount").alias("total_amount")
-            )
+        old = self._sums(self.landing.before(tag).only(buckets).read(of_ids))
+        new = self._sums(self.landing.rows_tagged(tag))
+        self.totals.add(summed([new, negated(old, self.totals.key)], self.totals.key), tag)
+
+    def _sums(self, landed: DataFrame) -> DataFrame:
+        payments = typed_payments(landed.withColumnRenamed("updated_at", LOADED_AT))
+        return payments.groupBy(*self.totals.key).agg(
+            F.count("*").alias("payments"), money_total("amount").alias("total_amount")
         )

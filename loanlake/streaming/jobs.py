@@ -2,20 +2,24 @@
 
 Each takes in what has arrived in ``<arrivals_dir>/<table>/`` since its last run in the same lake,
 and returns its stored result. Without ``arrivals_dir`` it replays the tables in ``data_dir`` as a
-stream. To keep a stream running, start its view's ``writer`` with a processing-time trigger.
+stream. ``clock`` is a fixed time, or a function that is asked before each batch. To keep a stream
+running, use its view's ``running``.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.clock import PERIOD_END, Clock
+from loanlake.clock import PERIOD_END, Clock, MovingClock
 from loanlake.session import concurrently, union_all
 from loanlake.sources.book import Book
 from loanlake.sources.changes import CHANGE_SOURCES, ChangeSource, daily_volumes
 from loanlake.sources.lake import Lake
+from loanlake.sources.live_book import open_lake
+from loanlake.streaming.day_close import DayClose
 from loanlake.streaming.intake import BronzeIntake, PaymentFiles
 from loanlake.streaming.marts import AgentWorklist, DatedMarts, LenderPortfolio, SilverLoans
 from loanlake.streaming.monitors import (
@@ -26,16 +30,23 @@ from loanlake.streaming.monitors import (
 )
 
 
+def _setting(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, clock: Clock | MovingClock
+) -> tuple[Book, Lake, MovingClock]:
+    moving = clock if callable(clock) else lambda: clock
+    return *open_lake(spark, data_dir, lake_dir, moving()), moving
+
+
 def stream_payment_files(
     spark: SparkSession,
     data_dir: str,
     *,
     lake_dir: str | None = None,
     inbox_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Validate and upsert the files in ``<inbox_dir>/payments/``; returns the daily totals."""
-    return PaymentFiles(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(inbox_dir)
+    return PaymentFiles(*_setting(spark, data_dir, lake_dir, clock)).run(inbox_dir)
 
 
 def stream_to_bronze(
@@ -44,13 +55,13 @@ def stream_to_bronze(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Store every change of the five sources once; returns the stored rows per source and day."""
-    book, lake = Book(spark, data_dir, clock), Lake(spark, lake_dir)
+    setting = _setting(spark, data_dir, lake_dir, clock)
 
     def copy(source: ChangeSource) -> DataFrame:
-        return daily_volumes(source, BronzeIntake(book, lake, source).run(arrivals_dir))
+        return daily_volumes(source, BronzeIntake(*setting, source).run(arrivals_dir))
 
     return union_all(concurrently(spark, [partial(copy, source) for source in CHANGE_SOURCES]))
 
@@ -61,10 +72,10 @@ def stream_silver_latest(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Keep silver loans current, with each later version replacing the stored row."""
-    loans = SilverLoans(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    loans = SilverLoans(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)
     return loans.select(
         "loan_id",
         "borrower_id",
@@ -87,10 +98,10 @@ def stream_lender_portfolio(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Keep the lender mart current as loan and payment versions arrive."""
-    return LenderPortfolio(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    return LenderPortfolio(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)
 
 
 def stream_agent_worklist(
@@ -99,10 +110,10 @@ def stream_agent_worklist(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Keep the agents' worklists and follow-up flags current as calls and loans arrive."""
-    return AgentWorklist(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    return AgentWorklist(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)
 
 
 def stream_gold_refresh(
@@ -111,10 +122,31 @@ def stream_gold_refresh(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Keep the agent scorecard and the branch summary current; returns the scorecard."""
-    return DatedMarts(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    return DatedMarts(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)
+
+
+def stream_day_close(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    arrivals_dir: str | None = None,
+    clock: Clock | MovingClock = PERIOD_END,
+    replay_days_before: int = 2,
+    replay_days_after: int = 1,
+) -> DataFrame:
+    """Keep three marts current across midnight; returns their totals at the close of each day.
+
+    A replay lives through the days around the clock's, with each row arriving on its load day.
+    """
+    view = DayClose(*_setting(spark, data_dir, lake_dir, clock))
+    if arrivals_dir:
+        return view.run(arrivals_dir)
+    offsets = range(-replay_days_before, replay_days_after + 1)
+    return view.replay_days([view.book.clock.today + timedelta(days) for days in offsets])
 
 
 def stream_call_windows(
@@ -123,10 +155,10 @@ def stream_call_windows(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Monitor calls, successes and out-of-hours calls per branch in 15-minute intervals."""
-    return CallWindows(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    return CallWindows(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)
 
 
 def stream_redial_sessions(
@@ -135,10 +167,10 @@ def stream_redial_sessions(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Group each loan's calls into bursts of redials, and tell whether each got through."""
-    return RedialSessions(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    return RedialSessions(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)
 
 
 def stream_call_conversion(
@@ -147,10 +179,10 @@ def stream_call_conversion(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Match successful calls with the payments made on their loan within three days."""
-    return CallConversion(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    return CallConversion(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)
 
 
 def stream_payment_reversals(
@@ -159,7 +191,7 @@ def stream_payment_reversals(
     *,
     lake_dir: str | None = None,
     arrivals_dir: str | None = None,
-    clock: Clock = PERIOD_END,
+    clock: Clock | MovingClock = PERIOD_END,
 ) -> DataFrame:
     """Raise one alert whenever a payment reported successful comes back failed or bounced."""
-    return PaymentReversals(Book(spark, data_dir, clock), Lake(spark, lake_dir)).run(arrivals_dir)
+    return PaymentReversals(*_setting(spark, data_dir, lake_dir, clock)).run(arrivals_dir)

@@ -1,202 +1,296 @@
-"""Silver loans and the four dashboard marts, kept current from streams of versions."""
+"""Silver loans and the four dashboard marts, kept current from streams of versions.
+
+Agents and customer names are taken to be fixed for the day. The formulas are those of the batch
+marts, applied to the few tallies, payments and loans that a batch bears on.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanlake.clock import to_micros
+from loanlake.clock import from_micros, to_micros
+from loanlake.functions.measures import or_else
 from loanlake.operators import marts, silver
-from loanlake.operators.joins import having_keys
-from loanlake.operators.marts import BRANCH_SUMS_KEY, PORTFOLIO_KEY, SCORECARD_KEY
+from loanlake.operators.joins import having_any_keys, having_keys
+from loanlake.operators.marts import FOLLOW_UP_AFTER, UNASSIGNED
 from loanlake.operators.merges import negated, summed, without_zeros
-from loanlake.operators.silver_updates import changed_loans, stamped
-from loanlake.session import concurrently
-from loanlake.sources.tables import SummedTable, Table
+from loanlake.operators.versions import latest_versions
+from loanlake.plans.publishing import merge_silver_loans, publish_branch_summary
+from loanlake.scratch import materialize
+from loanlake.session import union_all
+from loanlake.sources.tables import Restriction, Table, bucket_of, partitions_of
 from loanlake.streaming import streamed
-from loanlake.streaming.runner import Frames, VersionView
-from loanlake.streaming.state import DerivedView
+from loanlake.streaming.runner import Frames
+from loanlake.streaming.state import TALLIES, DerivedView, LatestView, Result, Tables
 from loanlake.streaming.streamed import CALLS, LOANS, PAYMENTS
 
-_CALL = ("loan_id", "agent_id", "call_date", "call_status", "call_duration_sec")
-_LOAN = ("loan_status", "due_date", "principal_amount", "total_paid")
-_PAYMENTS = streamed.payments("loan_id", "payment_date", "amount")
+LOAN_TERMS = ("loan_status", "due_date", "principal_amount", "total_paid")
+RECEIPTS = streamed.payments("loan_id", "payment_date", "amount")
+TALLIED_CALLS = streamed.calls(
+    *marts.TALLY_KEY, "call_start_time", "call_status", "call_duration_sec", "call_success_flag"
+)
 
-_Sums = Callable[[Frames], DataFrame]
-_Publish = Callable[[SummedTable, DataFrame | None, str], None]
 
+class SilverLoans(LatestView):
+    """The lake's silver loans. A version no newer than the stored one changes nothing.
 
-class SilverLoans(VersionView):
-    """The lake's silver loans. A version no newer than the stored one changes nothing."""
+    The state store knows the latest versions, so the table is read only to age it once a day, or
+    if other jobs have written to it too.
+    """
 
     name = "silver_loans"
     inputs = {LOANS: silver.typed_loans}
-    _has_aged = False
 
     def absorb(self, batch: Frames, tag: str) -> None:
-        table, clock = self.lake.silver_loans, self.book.clock
-        table.merge(stamped(changed_loans(table.read(), batch[LOANS], clock.today), clock))
-        self._has_aged = True
+        table, versions = self.lake.silver_loans, batch[LOANS]
+        if all(self.name in (commit.tag or "") for commit in table.commits()):
+            held = versions.limit(0)
+        else:
+            held = table.read(partial(having_keys, keys=versions.select("loan_id")))
+        merge_silver_loans(self.lake, held, versions, self.book.clock, tag, writer=self.name)
 
     def catch_up(self) -> None:
-        if not self._has_aged:
-            self.absorb({LOANS: self.read().limit(0)}, "ageing")
+        nothing = self.read().limit(0)
+        merge_silver_loans(self.lake, nothing, nothing, self.book.clock, None, writer=self.name)
 
     def read(self) -> DataFrame:
         return self.lake.silver_loans.read()
 
 
-@dataclass(frozen=True)
-class _Totals:
-    """A mart's additive sums. ``publish`` is given the increments, or None after a rebuild."""
+class _TouchedLoans:
+    """The loans that some frames name, for reading the tables that are stored by loan."""
 
-    table: SummedTable
-    sums: _Sums
-    publish: _Publish
+    def __init__(self, *frames: DataFrame):
+        self.ids = union_all(rows.select("loan_id") for rows in frames).distinct()
+        self._buckets = partitions_of(self.ids, bucket_of("loan_id"))
 
+    def read(self, table: Table, restrict: Restriction | None = None) -> DataFrame:
+        return table.only(self._buckets).read(restrict or partial(having_keys, keys=self.ids))
 
-class _AdditiveMarts(DerivedView):
-    """Marts whose measures add up over loans.
 
-    A batch takes the old contribution of the loans it touches out of the stored sums and puts their
-    new contribution in. The formulas are those of the batch marts.
-    """
+class _AdditiveMart(Result):
+    """A mart behind sums that add up over loans, and over a loan's days or branches.
 
-    totals: Sequence[_Totals]
-
-    @property
-    def edition(self) -> str:
-        return self.book.clock.today.isoformat()
+    A batch adds the signed difference that it makes to the sums of the rows it bears on.
+    """
 
-    def rebuild(self, rows: Frames, tag: str) -> None:
-        def replace(totals: _Totals) -> None:
-            totals.table.replace(totals.sums(rows), tag)
-            totals.publish(totals.table, None, tag)
+    key: Sequence[str]
 
-        concurrently(self.spark, [partial(replace, totals) for totals in self.totals])
+    def __init__(self, view: DerivedView, mart: Table):
+        super().__init__(view)
+        no_rows = {name: table.only([]).read() for name, table in view.current.items()}
+        name = view.own(f"{mart.path.rpartition('/')[2]}_sums")
+        self.totals = self.lake.summed(name, self.sums(no_rows).schema, self.key, self.key[-1:])
+        self.tables = [mart, self.totals]
 
-    def update(self, changes: Frames, tag: str) -> None:
-        def adjust(totals: _Totals) -> None:
-            key = totals.table.key
-            difference = summed([totals.sums(after), negated(totals.sums(before), key)], key)
-            totals.table.add(without_zeros(difference, key), tag)
-            totals.publish(totals.table, totals.table.rows_tagged(tag), tag)
+    @abstractmethod
+    def sums(self, rows: Frames) -> DataFrame:
+        """The sums per key over some or all of the current rows."""
 
-        with self.touched_loans(changes) as (before, after):
-            concurrently(self.spark, [partial(adjust, totals) for totals in self.totals])
+    @abstractmethod
+    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
+        """How to read, as of before or after the batch, the rows whose sums it can alter."""
 
-    def _totals(self, name: str, key: Sequence[str], sums: _Sums, publish: _Publish) -> _Totals:
-        schema = sums({table: state.read() for table, state in self.state.items()}).schema
-        return _Totals(self.lake.summed(self.own(name), schema, key), sums, publish)
+    @abstractmethod
+    def publish(self, increments: DataFrame | None, tag: str) -> None:
+        """Write the mart, after a rebuild or after these increments to its sums."""
 
+    def rebuild(self, tag: str) -> None:
+        rows = {name: table.read() for name, table in self.view.current.items()}
+        self.totals.replace(self.sums(rows), tag)
+        self.publish(None, tag)
 
-class LenderPortfolio(_AdditiveMarts):
-    """The lender mart. A loan that changes lender or bucket takes its payments along."""
+    def update(self, changes: Frames, before: Tables, tag: str) -> None:
+        affected = self.affected(changes)
+        old, new = (self.sums(affected(tables)) for tables in (before, self.view.current))
+        difference = summed([new, negated(old, self.key)], self.key)
+        self.totals.add(without_zeros(difference, self.key), tag)
+        self.publish(self.totals.rows_tagged(tag), tag)
 
-    name = "lender_portfolio"
-    inputs = _PAYMENTS | streamed.loans("lender_id", *_LOAN)
+    def _paid_today(self, changes: Frames) -> DataFrame:
+        return changes[PAYMENTS].filter(F.col("payment_date") == self.view.book.clock.today)
 
-    @cached_property
-    def totals(self) -> Sequence[_Totals]:
-        return [self._totals("sums", PORTFOLIO_KEY, self._sums, self._publish)]
 
-    @property
-    def results(self) -> Sequence[Table]:
-        return [self.lake.portfolio, *(totals.table for totals in self.totals)]
+class Portfolio(_AdditiveMart):
+    """A loan that changes lender or bucket takes its payments along."""
 
-    def read(self) -> DataFrame:
-        return self.lake.portfolio.read()
+    key, daily = marts.PORTFOLIO_KEY, True
 
-    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
-        if table == PAYMENTS:
-            return rows.filter(rows["payment_date"] == self.book.clock.today)
-        return rows
+    def __init__(self, view: DerivedView):
+        super().__init__(view, view.lake.portfolio)
 
-    def _sums(self, rows: Frames) -> DataFrame:
-        today = self.book.clock.today
+    def sums(self, rows: Frames) -> DataFrame:
+        today = self.view.book.clock.today
         return marts.portfolio_sums(silver.aged(rows[LOANS], today), rows[PAYMENTS], today)
 
-    def _publish(self, sums: SummedTable, increments: DataFrame | None, tag: str) -> None:
-        self.lake.portfolio.replace(marts.portfolio(sums.read()), tag)
+    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
+        touched = _TouchedLoans(changes[LOANS], self._paid_today(changes))
+        return lambda tables: {
+            LOANS: touched.read(tables[LOANS]),
+            PAYMENTS: tables[PAYMENTS].only([self.view.book.clock.today]).read(),
+        }
 
+    def publish(self, increments: DataFrame | None, tag: str) -> None:
+        self.lake.portfolio.replace(marts.portfolio(self.totals.read()), tag)
 
-class DatedMarts(_AdditiveMarts):
-    """The agent scorecard and the branch summary. Agents are taken to be fixed for the day."""
 
-    name = "dated_marts"
-    inputs = _PAYMENTS | streamed.loans("loan_status") | streamed.calls(*_CALL, "call_success_flag")
+class Scorecard(_AdditiveMart):
+    """A call or payment bears on one day of its loan, and a loan's own change on all of them."""
 
-    @cached_property
-    def totals(self) -> Sequence[_Totals]:
-        return [
-            self._totals("agent_sums", SCORECARD_KEY, self._agent_sums, self._publish_agents),
-            self._totals("branch_sums", BRANCH_SUMS_KEY, self._branch_sums, self._publish_branches),
-        ]
+    key = marts.SCORECARD_KEY
 
-    @property
-    def results(self) -> Sequence[Table]:
-        published = [self.lake.scorecard, self.lake.branch_summary]
-        return [*published, *(totals.table for totals in self.totals)]
-
-    def read(self) -> DataFrame:
-        return self.lake.scorecard.read()
+    def __init__(self, view: DerivedView):
+        super().__init__(view, view.lake.scorecard)
 
-    def _agent_sums(self, rows: Frames) -> DataFrame:
-        return marts.scorecard_sums(rows[CALLS], rows[PAYMENTS], rows[LOANS])
+    def sums(self, rows: Frames) -> DataFrame:
+        return marts.scorecard_sums(rows[TALLIES], rows[PAYMENTS], rows[LOANS])
 
-    def _branch_sums(self, rows: Frames) -> DataFrame:
-        agents, today = self.book.agents, self.book.clock.today
-        return marts.branch_sums(rows[CALLS], rows[LOANS], rows[PAYMENTS], agents, today)
+    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
+        loan_days = union_all([changes[CALLS], changes[PAYMENTS]]).select("loan_id", "report_date")
+        keys = loan_days.toDF("loan_id", "call_date"), changes[LOANS].select("loan_id")
+        touched, days = _TouchedLoans(*keys), partitions_of(loan_days, "report_date")
+        return lambda tables: {
+            TALLIES: touched.read(tables[TALLIES], lambda rows: having_any_keys(rows, *keys)),
+            PAYMENTS: having_keys(tables[PAYMENTS].only(days).read(), loan_days),
+            LOANS: touched.read(tables[LOANS]),
+        }
 
-    def _publish_agents(self, sums: SummedTable, increments: DataFrame | None, tag: str) -> None:
-        """Rewrite only the dates whose sums moved, and clear those that are left without calls."""
+    def publish(self, increments: DataFrame | None, tag: str) -> None:
+        """Rewrite only the dates whose sums moved, which clears those left without calls."""
         if increments is None:
-            self.lake.scorecard.replace(marts.scorecard(sums.read()), tag)
+            self.lake.scorecard.replace(marts.scorecard(self.totals.read()), tag)
             return
-        touched = _dates(increments)
-        current = sums.read(partial(having_keys, keys=increments.select("report_date")))
-        self.lake.scorecard.replace_dates(marts.scorecard(current), touched - _dates(current), tag)
+        days, day = partitions_of(increments, "report_date"), F.col("report_date")
+        listed = ", ".join(f"DATE '{each}'" if each else "NULL" for each in days) or "NULL"
+        moved = F.expr(f"report_date IN ({listed})") | (day.isNull() & (None in days))
+        current = self.totals.read(lambda rows: rows.filter(moved))
+        self.lake.scorecard.replace_dates(marts.scorecard(current), days, tag)
 
-    def _publish_branches(self, sums: SummedTable, increments: DataFrame | None, tag: str) -> None:
-        today = self.book.clock.today
-        summary = marts.branch_summary(sums.read(), today)
-        self.lake.branch_summary.replace_dates(summary, [today], tag)
 
+class BranchSummary(_AdditiveMart):
+    """A call bears on its own branch, and a loan or its payment on every branch that called it."""
 
-def _dates(rows: DataFrame) -> set[str | None]:
-    """The report dates that occur, which the calendar keeps few."""
-    return {day for (day,) in rows.selectExpr("string(report_date)").distinct().collect()}
+    key, daily = marts.BRANCH_SUMS_KEY, True
 
+    def __init__(self, view: DerivedView):
+        super().__init__(view, view.lake.branch_summary)
 
-class AgentWorklist(DerivedView):
-    """The worklist mart. A batch replaces the rows of the loans that it touches."""
+    def sums(self, rows: Frames) -> DataFrame:
+        agents, today = self.view.book.agents, self.view.book.clock.today
+        return marts.branch_sums(rows[TALLIES], rows[LOANS], rows[PAYMENTS], agents, today)
 
-    name = "agent_worklist"
-    inputs = streamed.loans("borrower_id", *_LOAN) | streamed.calls(*_CALL, "call_start_time")
+    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
+        book = self.view.book
+        called = silver.with_branch(changes[CALLS], book.agents).select("loan_id", "branch_id")
+        whole = changes[LOANS].select("loan_id").union(self._paid_today(changes).select("loan_id"))
+        touched = _TouchedLoans(called, whole)
 
-    @property
-    def edition(self) -> str:
-        return str(to_micros(self.book.clock.now))
+        def restrict(rows: DataFrame) -> DataFrame:
+            placed = silver.with_branch(rows, book.agents)
+            return having_any_keys(placed, called, whole).select(rows.columns)
 
-    @property
-    def results(self) -> Sequence[Table]:
-        return [self.lake.worklist]
+        return lambda tables: {
+            TALLIES: touched.read(tables[TALLIES], restrict),
+            PAYMENTS: tables[PAYMENTS].only([book.clock.today]).read(),
+            LOANS: touched.read(tables[LOANS]),
+        }
 
-    def rebuild(self, rows: Frames, tag: str) -> None:
-        self.lake.worklist.replace(self._worklist(rows), tag)
+    def publish(self, increments: DataFrame | None, tag: str) -> None:
+        today = self.view.book.clock.today
+        summary = marts.branch_summary(self.totals.read(), today)
+        publish_branch_summary(self.lake, summary, [today], tag)
 
-    def update(self, changes: Frames, tag: str) -> None:
-        with self.touched_loans(changes) as (_, after):
-            outdated = having_keys(self.read(), after[LOANS].select("loan_id"))
-            self.lake.worklist.merge(self._worklist(after), tag, removed=outdated)
 
-    def read(self) -> DataFrame:
-        return self.lake.worklist.read()
+class Worklist(Result):
+    """A call bears on its own agent's row, and a loan on all of its rows.
+
+    A write's tag ends with the time that it holds for. When the clock moves, only the rows of
+    calls that have turned a day old in between are written again.
+    """
+
+    daily = True
+
+    def __init__(self, view: DerivedView):
+        super().__init__(view)
+        self.tables = [self.lake.worklist]
+
+    def rebuild(self, tag: str) -> None:
+        loans, tallies = (self.view.current[name].read() for name in (LOANS, TALLIES))
+        rows = self._rows(loans, tallies, self.view.book.customers)
+        self.lake.worklist.replace(rows, self._timed(tag))
+
+    def age(self, tag: str) -> None:
+        if not self.lake.worklist.last_tag.endswith(self._timed("")):
+            current = self.view.current
+            self.update({name: current[name].only([]).read() for name in current}, current, tag)
+
+    def update(self, changes: Frames, before: Tables, tag: str) -> None:
+        current, whole = self.view.current, changes[LOANS].select("loan_id")
+        calls = union_all([changes[CALLS], self._calls_turned_stale()])
+        touched = _TouchedLoans(calls, whole)
+        # A loan's row for being never called comes and goes with any of its calls.
+        placeholders = touched.ids.withColumn("owner", F.lit(UNASSIGNED))
+        pairs = self._with_owner(calls).select("loan_id", "owner").union(placeholders)
 
-    def _worklist(self, rows: Frames) -> DataFrame:
-        book = self.book
-        loans = silver.aged(rows[LOANS], book.clock.today)
-        return marts.worklist(loans, rows[CALLS], book.agents, book.clock, book.customers)
+        def restrict(rows: DataFrame) -> DataFrame:
+            return having_any_keys(self._with_owner(rows), pairs, whole).select(rows.columns)
+
+        tallies = materialize(touched.read(current[TALLIES], restrict), "tallies")
+        emptied = touched.ids.join(tallies.select("loan_id").distinct(), "loan_id", "left_anti")
+        by_others = touched.read(current[TALLIES], partial(having_keys, keys=emptied))
+        still_called = by_others.select("loan_id").distinct()
+        loans = touched.read(current[LOANS]).join(still_called, "loan_id", "left_anti")
+        loans = materialize(loans, "loans")
+
+        borrowers = loans.selectExpr("borrower_id AS customer_id")
+        records = having_keys(self.view.book.table("crm_raw"), borrowers)
+        customers = silver.typed_customers(latest_versions(records, "customer_id"))
+        rows, outdated = self._rows(loans, tallies, customers), pairs.toDF("loan_id", "agent_id")
+        self.lake.worklist.merge(rows, self._timed(tag), removed=outdated)
+
+    def _timed(self, tag: str) -> str:
+        return f"{tag}@{to_micros(self.view.book.clock.now)}"
+
+    def _calls_turned_stale(self) -> DataFrame:
+        written_at = from_micros(int(self.lake.worklist.last_tag.rpartition("@")[2]))
+        first, last = sorted(at - FOLLOW_UP_AFTER for at in (written_at, self.view.book.clock.now))
+        calls = self.view.current[CALLS].only([first.date()] if first < last else []).read()
+        return calls.filter(F.col("call_start_time").between(first, last))
+
+    def _with_owner(self, calls: DataFrame) -> DataFrame:
+        listed = silver.with_branch(calls, self.view.book.agents)
+        return listed.withColumn("owner", or_else("listed_agent", UNASSIGNED))
+
+    def _rows(self, loans: DataFrame, tallies: DataFrame, customers: DataFrame) -> DataFrame:
+        book = self.view.book
+        aged = silver.aged(loans, book.clock.today)
+        return marts.worklist(aged, tallies, book.agents, book.clock, customers)
+
+
+class LenderPortfolio(DerivedView):
+    """The lender mart."""
+
+    name = "lender_portfolio"
+    inputs = RECEIPTS | streamed.loans("lender_id", *LOAN_TERMS)
+    result_kinds = [Portfolio]
+
+
+class DatedMarts(DerivedView):
+    """The agent scorecard and the branch summary."""
+
+    name = "dated_marts"
+    inputs = RECEIPTS | TALLIED_CALLS | streamed.loans("loan_status")
+    result_kinds, keeps_tallies = [Scorecard, BranchSummary], True
+
+
+class AgentWorklist(DerivedView):
+    """The worklist mart."""
+
+    name = "agent_worklist"
+    inputs = TALLIED_CALLS | streamed.loans("borrower_id", *LOAN_TERMS)
+    result_kinds, keeps_tallies = [Worklist], True

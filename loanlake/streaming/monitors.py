@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.analytics.contacts import REDIAL_GAP, redial_sessions
@@ -17,56 +15,40 @@ from loanlake.operators.joins import having_keys, lookup
 from loanlake.operators.ordered import Timeline
 from loanlake.operators.silver import successful, with_branch
 from loanlake.operators.versions import LOADED_AT, latest_versions
-from loanlake.session import cached
-from loanlake.sources.tables import KeyedTable, SummedTable, Table
+from loanlake.scratch import materialize
+from loanlake.sources.tables import KeyedTable, Restriction, Table, bucket_of, partitions_of
 from loanlake.streaming import streamed
 from loanlake.streaming.runner import Frames, VersionView
-from loanlake.streaming.state import WEIGHT, DerivedView
-from loanlake.streaming.streamed import CALLS, PAYMENTS
+from loanlake.streaming.state import WEIGHT, DerivedView, Result, Tables
+from loanlake.streaming.streamed import CALLS, DAY_OF, PAYMENTS
 
+_DIALLED = ("loan_id", "agent_id", "call_date", "call_start_time", "call_success_flag")
 
-class _OneTableView(DerivedView):
-    table: Table
 
-    @property
-    def results(self) -> Sequence[Table]:
-        return [self.table]
+class _Windows(Result):
+    """Daily, because agents are taken to keep their branches for the day."""
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
-class CallWindows(_OneTableView):
-    """Call volume per branch and quarter of an hour. A corrected call leaves its old interval."""
-
-    name = "call_windows"
-    rebuild_above_share = math.inf
-    inputs = streamed.calls(
-        "agent_id", "call_start_time", "call_duration_sec", "call_success_flag", "is_within_hours"
-    )
-
-    @property
-    def edition(self) -> str:
-        """Agents are taken to keep their branches for the day."""
-        return self.book.clock.today.isoformat()
+    daily = True
 
-    @cached_property
-    def table(self) -> SummedTable:
+    def __init__(self, view: DerivedView):
+        super().__init__(view)
         schema = """
             branch_id string, window_start timestamp, calls bigint, calls_successful bigint,
             calls_outside_hours bigint, talk_seconds bigint"""
-        return self.lake.summed(self.own("windows"), schema, ["branch_id", "window_start"])
+        self.table = self.lake.summed(view.own("windows"), schema, ["branch_id", "window_start"])
+        self.tables = [self.table]
 
-    def rebuild(self, rows: Frames, tag: str) -> None:
-        self.table.replace(self._sums(rows[CALLS].withColumn(WEIGHT, F.lit(1))), tag)
+    def rebuild(self, tag: str) -> None:
+        calls = self.view.current[CALLS].read()
+        self.table.replace(self._sums(calls.withColumn(WEIGHT, F.lit(1))), tag)
 
-    def update(self, changes: Frames, tag: str) -> None:
+    def update(self, changes: Frames, before: Tables, tag: str) -> None:
         self.table.add(self._sums(changes[CALLS]), tag)
 
     def _sums(self, calls: DataFrame) -> DataFrame:
         interval = F.window("call_start_time", "15 minutes")
         return (
-            with_branch(calls, self.book.agents)
+            with_branch(calls, self.view.book.agents)
             .withColumn("window_start", interval["start"])
             .groupBy(*self.table.key)
             .agg(
@@ -78,61 +60,79 @@ class CallWindows(_OneTableView):
         )
 
 
-class RedialSessions(_OneTableView):
-    """Bursts of calls per loan. A late or corrected call can join two bursts, or split one."""
+class CallWindows(DerivedView):
+    """Call volume per branch and quarter of an hour. A corrected call leaves its old interval."""
 
-    name = "redial_sessions"
-    inputs = streamed.calls("loan_id", "agent_id", "call_start_time", "call_success_flag")
+    name = "call_windows"
+    inputs = streamed.calls(*_DIALLED, "call_duration_sec", "is_within_hours")
+    result_kinds = [_Windows]
 
-    @cached_property
-    def table(self) -> KeyedTable:
+
+class _Sessions(Result):
+    def __init__(self, view: DerivedView):
+        super().__init__(view)
         schema = """
             loan_id string, session_start timestamp, last_call_at timestamp, calls bigint,
             agents bigint, reached boolean"""
-        return self.lake.keyed(self.own("sessions"), schema, ["loan_id", "session_start"])
+        self.table = self.lake.keyed(view.own("sessions"), schema, ["last_call_at", "loan_id"])
+        self.tables = [self.table]
 
-    def rebuild(self, rows: Frames, tag: str) -> None:
-        self.table.replace(redial_sessions(rows[CALLS]), tag)
+    def rebuild(self, tag: str) -> None:
+        sessions = redial_sessions(self.view.current[CALLS].read())
+        self.table.replace(sessions.repartitionByRange(*self.table.key), tag)
 
-    def update(self, changes: Frames, tag: str) -> None:
+    def update(self, changes: Frames, before: Tables, tag: str) -> None:
         """Regroup a loan's calls only from the first burst that its earliest change can reach."""
-        earliest = changes[CALLS].groupBy("loan_id").agg(F.min("call_start_time").alias("since"))
-        reopened = lookup(self.read(), earliest, "loan_id", "inner").filter(
-            F.col("last_call_at") + REDIAL_GAP > F.col("since")
-        )
-        horizon = (
-            earliest.union(reopened.select("loan_id", "session_start"))
-            .groupBy("loan_id")
-            .agg(F.min("since").alias("since"))
-        )
-        calls = self.state[CALLS].read(
-            lambda rows: lookup(rows, horizon, "loan_id", "inner")
-            .filter("call_start_time >= since")
-            .drop("since")
-        )
-        with cached(reopened, calls):
-            self.table.merge(redial_sessions(calls), tag, removed=reopened)
+        changed = changes[CALLS].selectExpr("loan_id", "call_start_time AS since").dropna()
+        reach = changed.withColumn("since", F.col("since") - REDIAL_GAP)
+        reopened = materialize(self.table.read(_from_then_on(reach, "last_call_at")), "reopened")
+        horizon = changed.union(reopened.select("loan_id", "session_start"))
+
+        calls = self.view.current[CALLS].read()
+        recent = calls.filter(F.col("report_date") >= F.to_date(_earliest(horizon)))
+        regrouped = redial_sessions(_from_then_on(horizon, "call_start_time")(recent))
+        self.table.merge(regrouped, tag, removed=reopened)
+
+
+def _earliest(moments: DataFrame) -> Column:
+    """The least ``since`` as a constant, by which scans can skip files."""
+    micros = moments.agg(F.min(F.unix_micros("since"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def _from_then_on(moments: DataFrame, time: str) -> Restriction:
+    """Keeps the rows whose ``time`` is not before the least ``since`` of their loan."""
+    is_recent = F.col(time) >= _earliest(moments)
+    starts = moments.groupBy("loan_id").agg(F.min("since").alias("since"))
+    return lambda rows: (
+        lookup(rows.filter(is_recent), starts, "loan_id", "inner")
+        .filter(F.col(time) >= F.col("since"))
+        .drop("since")
+    )
 
 
-class CallConversion(_OneTableView):
-    """The money that followed each successful call. Either side may arrive first."""
+class RedialSessions(DerivedView):
+    """Bursts of calls per loan. A late or corrected call can join two bursts, or split one."""
 
-    name = "call_conversion"
-    inputs = streamed.calls("loan_id", "call_date", "call_success_flag") | streamed.payments(
-        "loan_id", "payment_date", "amount", "payment_status"
-    )
+    name = "redial_sessions"
+    inputs = streamed.calls(*_DIALLED)
+    result_kinds = [_Sessions]
 
-    @cached_property
-    def table(self) -> KeyedTable:
+
+class _Conversions(Result):
+    def __init__(self, view: DerivedView):
+        super().__init__(view)
         schema = """
             call_id string, loan_id string, call_date date, payments bigint,
             amount_paid decimal(25,2), first_payment_date date"""
-        return self.lake.keyed(self.own("conversions"), schema, ["call_id"])
+        self.table = self.lake.keyed(view.own("conversions"), schema, ["call_id"])
+        self.tables = [self.table]
 
-    def rebuild(self, rows: Frames, tag: str) -> None:
-        self.table.replace(call_conversion(rows[CALLS], rows[PAYMENTS]), tag)
+    def rebuild(self, tag: str) -> None:
+        calls, payments = (self.view.current[name].read() for name in (CALLS, PAYMENTS))
+        self.table.replace(call_conversion(calls, payments), tag)
 
-    def update(self, changes: Frames, tag: str) -> None:
+    def update(self, changes: Frames, before: Tables, tag: str) -> None:
         """Match again only the days of a loan that a changed call or payment bears on."""
         days_before = f"explode(sequence(payment_date - {RESPONSE_DAYS}, payment_date))"
         call_days = (
@@ -144,12 +144,23 @@ class CallConversion(_OneTableView):
         payment_days = call_days.selectExpr(
             "loan_id", f"explode(sequence(call_date, call_date + {RESPONSE_DAYS})) AS payment_date"
         )
-        matched = call_conversion(
-            self.state[CALLS].read(partial(having_keys, keys=call_days)),
-            self.state[PAYMENTS].read(partial(having_keys, keys=payment_days)),
-        )
+        matched = call_conversion(self._on(CALLS, call_days), self._on(PAYMENTS, payment_days))
         self.table.merge(matched, tag, removed=changes[CALLS].filter(f"{WEIGHT} < 0"))
 
+    def _on(self, name: str, loan_days: DataFrame) -> DataFrame:
+        days = partitions_of(loan_days, DAY_OF[name])
+        return having_keys(self.view.current[name].only(days).read(), loan_days)
+
+
+class CallConversion(DerivedView):
+    """The money that followed each successful call. Either side may arrive first."""
+
+    name = "call_conversion"
+    inputs = streamed.calls("loan_id", "call_date", "call_success_flag") | streamed.payments(
+        "loan_id", "payment_date", "amount", "payment_status"
+    )
+    result_kinds = [_Conversions]
+
 
 class PaymentReversals(VersionView):
     """An alert for every successful payment whose next version is failed or bounced.
@@ -172,11 +183,14 @@ class PaymentReversals(VersionView):
         schema = """
             payment_id string, loan_id string, amount decimal(15,2), payment_status string,
             etl_loaded_at timestamp"""
-        return self.lake.keyed(self.own("last_seen"), schema, ["payment_id"])
+        key = "payment_id"
+        return self.lake.keyed(self.own("last_seen"), schema, [key], bucket_by=key)
 
     def absorb(self, batch: Frames, tag: str) -> None:
         version = F.struct(LOADED_AT, "payment_status", "loan_id", "amount")
-        held = self.last_seen.read().select("payment_id", version.alias("held"))
+        ids = batch[PAYMENTS].select("payment_id")
+        seen = self.last_seen.only(partitions_of(ids, bucket_of("payment_id")))
+        held = seen.read(partial(having_keys, keys=ids)).select("payment_id", version.alias("held"))
         timeline = Timeline(["payment_id"], [LOADED_AT])
         unseen = timeline.split(
             lookup(batch[PAYMENTS].distinct(), held, "payment_id").filter(

@@ -7,10 +7,11 @@ that was stopped continues with the waves that are still staged.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.operators.versions import LOADED_AT
@@ -22,17 +23,39 @@ from loanlake.sources.inbox import Spool
 WAVES = 3
 
 
+def wave_by_share(rows: DataFrame) -> Column:
+    """Waves of about equal size, in the order in which the rows were loaded."""
+    loaded = F.unix_seconds(LOADED_AT if LOADED_AT in rows.columns else "updated_at")
+    shares = [wave / WAVES for wave in range(1, WAVES)]
+    cuts = rows.agg(F.percentile_approx(loaded, shares, 100)).first()[0] or []
+    return sum((F.when(loaded > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+
+
+def wave_by_day(days: Sequence[date]) -> Callable[[DataFrame], Column]:
+    """A wave for each of some consecutive days. The first and last also take what lies beyond."""
+    offset = F.datediff(F.to_date(LOADED_AT), F.lit(days[0]))
+    return lambda _: F.least(F.greatest(offset, F.lit(0)), F.lit(len(days) - 1))
+
+
 def replay_tables(
-    tables: Mapping[str, DataFrame], staging_dir: str, arrivals_dir: str
+    tables: Mapping[str, DataFrame],
+    staging_dir: str,
+    arrivals_dir: str,
+    wave_of: Callable[[DataFrame], Column] = wave_by_share,
+    waves: Sequence[int] = range(WAVES),
 ) -> Iterator[int]:
-    """Deliver each table in waves of about equal size, in the order its rows were loaded."""
+    """Deliver these waves of each table, pausing after each."""
     spark = next(iter(tables.values())).sparkSession
+
+    def write_waves(rows: DataFrame, path: str) -> None:
+        rows.withColumn("wave", wave_of(rows)).write.partitionBy("wave").parquet(path)
+
     staging = [
-        partial(_staged, spark, f"{staging_dir}/{name}", partial(_write_waves, rows))
+        partial(_staged, spark, f"{staging_dir}/{name}", partial(write_waves, rows))
         for name, rows in tables.items()
     ]
     staged = dict(zip(tables, concurrently(spark, staging)))
-    for wave in range(WAVES):
+    for wave in waves:
         for name, folder in staged.items():
             if folder.holds(f"wave={wave}"):
                 arrivals = Folder(spark, f"{arrivals_dir}/{name}")
@@ -60,11 +83,3 @@ def _staged(spark: SparkSession, parent: str, write: Callable[[str], None]) -> F
     path = f"{parent}/{uuid.uuid4().hex}"
     write(path)
     return Folder(spark, path)
-
-
-def _write_waves(rows: DataFrame, path: str) -> None:
-    loaded = F.unix_seconds(LOADED_AT if LOADED_AT in rows.columns else "updated_at")
-    shares = [wave / WAVES for wave in range(1, WAVES)]
-    cuts = rows.agg(F.percentile_approx(loaded, shares, 100)).first()[0] or []
-    wave = sum((F.when(loaded > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(path)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanlake.scratch import scratch_scope
-from loanlake.session import cached, union_all
+from loanlake.clock import MovingClock
+from loanlake.scratch import materialize, scratch_scope
+from loanlake.session import union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.filesystem import Folder
@@ -20,6 +23,7 @@ from loanlake.streaming.replay import replay_tables
 
 Frames = Mapping[str, DataFrame]
 
+FILES_PER_BATCH = 1000
 # By default Spark silently skips a file that is a week older than the newest it has seen.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # PySpark's first foreachBatch sets up its callbacks, which two threads must not do at once.
@@ -27,16 +31,21 @@ _callback_setup = threading.Lock()
 
 
 class View(ABC):
-    """Stored results with a checkpointed stream that updates them, both kept in one lake."""
+    """Stored results with a checkpointed stream that updates them, both kept in one lake.
+
+    ``clock`` is asked for the time once per batch. Without it, time stands at the book's clock.
+    """
 
     name: str
 
-    def __init__(self, book: Book, lake: Lake):
+    def __init__(self, book: Book, lake: Lake, clock: MovingClock | None = None):
         self.book, self.lake, self.spark = book, lake, book.spark
+        self.clock = clock or (lambda: book.clock)
+        self._turn = threading.Lock()
 
     @abstractmethod
-    def writer(self, arrivals_dir: str) -> DataStreamWriter:
-        """The stream from a folder into this view, ready to be started with any trigger."""
+    def writer(self, arrivals_dir: str, files: int | None = FILES_PER_BATCH) -> DataStreamWriter:
+        """The stream from a folder into this view, in batches of at most so many ``files``."""
 
     @abstractmethod
     def replay(self, arrivals_dir: str) -> Iterator[int]:
@@ -47,32 +56,58 @@ class View(ABC):
         """The results so far."""
 
     def catch_up(self) -> None:
-        """Bring results that age without new data up to the clock."""
+        """Bring results that age without new data up to the book's clock."""
 
     def run(self, arrivals_dir: str | None = None) -> DataFrame:
         """Take in what has arrived since the last run; without a folder, replay the book."""
-        folder = arrivals_dir or self.lake.path(self.own("arrivals"))
-        writer = self.writer(folder).trigger(availableNow=True)
-        waves = range(1) if arrivals_dir else self.replay(folder)
+        if arrivals_dir:
+            writer, waves = self.writer(arrivals_dir), range(1)
+        else:
+            # The files of one wave are in no order, so they have to come in one batch.
+            folder = self.lake.path(self.own("arrivals"))
+            writer, waves = self.writer(folder, files=None), self.replay(folder)
         for _ in waves:
-            writer.start().awaitTermination()
-        self.catch_up()
+            writer.trigger(availableNow=True).start().awaitTermination()
+        self._take_turn(self.catch_up)
         return self.read()
 
+    @contextmanager
+    def running(self, arrivals_dir: str, every: str = "1 second") -> Iterator[Callable[[], None]]:
+        """Keep the stream running for the length of a block.
+
+        The block gets a function that waits for what has arrived and then ages the results. Call
+        it now and then, because Spark starts no batch while nothing arrives.
+        """
+        query = self.writer(arrivals_dir).trigger(processingTime=every).start()
+
+        def settle() -> None:
+            query.processAllAvailable()
+            self._take_turn(self.catch_up)
+
+        try:
+            yield settle
+        finally:
+            query.stop()
+
     def own(self, name: str) -> str:
         """The name, within the lake, of something that belongs to this view."""
         return f"streams/{self.name}/{name}"
 
+    def _take_turn(self, step: Callable[[], None]) -> None:
+        with self._turn, scratch_scope(self.spark):
+            self.book = replace(self.book, clock=self.clock())
+            step()
+
     def _checkpointed(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, str], None]
     ) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
-                on_batch(batch, f"batch-{batch_id}")
+            self._take_turn(lambda: on_batch(batch, f"batch-{batch_id}"))
 
         checkpoint = self.lake.path(self.own("checkpoint"))
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         with _callback_setup:
-            return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+            return writer.foreachBatch(handle)
 
 
 class VersionView(View):
@@ -90,22 +125,27 @@ class VersionView(View):
     def absorb(self, batch: Frames, tag: str) -> None:
         """Take in a micro-batch. After a restart the same batch may come again with its tag."""
 
-    def writer(self, arrivals_dir: str) -> DataStreamWriter:
-        streams = []
+    def combined(self, streams: Frames) -> DataFrame:
+        """One stream with a struct column per input, of which each row fills one."""
+        return union_all(rows.select(F.struct("*").alias(table)) for table, rows in streams.items())
+
+    def writer(self, arrivals_dir: str, files: int | None = FILES_PER_BATCH) -> DataStreamWriter:
+        streams, pace = {}, {"maxFilesPerTrigger": files} if files else {}
         for table, prepare in self.inputs.items():
             folder = Folder(self.spark, f"{arrivals_dir}/{table}")
             folder.create()
             reader = self.spark.readStream.schema(schemas.INPUTS[table])
-            rows = prepare(reader.options(**WATCH_OPTIONS).parquet(folder.path))
-            streams.append(rows.select(F.struct("*").alias(table)))
+            streams[table] = prepare(reader.options(**WATCH_OPTIONS, **pace).parquet(folder.path))
 
         def on_batch(batch: DataFrame, tag: str) -> None:
-            frames = {t: batch.filter(f"{t} IS NOT NULL").select(f"{t}.*") for t in self.inputs}
-            with cached(batch):
-                self.absorb(frames, tag)
+            # A stream's own session has adaptive execution off, so the batch is read back in ours.
+            rows = materialize(batch, "batch", self.spark)
+            self.absorb({t: rows.dropna(subset=t).select(f"{t}.*") for t in self.inputs}, tag)
 
-        return self._checkpointed(union_all(streams), on_batch)
+        return self._checkpointed(self.combined(streams), on_batch)
 
     def replay(self, arrivals_dir: str) -> Iterator[int]:
-        tables = {table: self.book.as_found(table).drop(*self.unread) for table in self.inputs}
-        return replay_tables(tables, self.lake.path(self.own("staging")), arrivals_dir)
+        return replay_tables(self.history(), self.lake.path(self.own("staging")), arrivals_dir)
+
+    def history(self) -> Frames:
+        return {table: self.book.as_found(table).drop(*self.unread) for table in self.inputs}

@@ -1,143 +1,175 @@
-"""The latest version of every row seen on a stream, and views that are derived from it."""
+"""From a stream of versions to the current rows, and to results that follow their changes.
+
+Spark's state store decides which version of an id is the latest, and remembers the days that its
+versions were dated. The current rows are plain Parquet: calls and payments by day, loans by a hash
+of their id. So a batch finds the rows that it replaces, and all that its results need, by opening
+only the partitions that it touches.
+"""
 
 from __future__ import annotations
 
 import uuid
-from abc import abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loanlake.operators.joins import having_keys
-from loanlake.operators.versions import LOADED_AT, latest_versions
-from loanlake.session import cached, concurrently, empty_frame, union_all
+from loanlake.operators.marts import TALLY_KEY, call_tallies
+from loanlake.operators.merges import summed, without_zeros
+from loanlake.operators.versions import LOADED_AT
+from loanlake.scratch import materialize
+from loanlake.session import concurrently, empty_frame, union_all
 from loanlake.sources import schemas
-from loanlake.sources.book import Book
-from loanlake.sources.lake import Lake
-from loanlake.sources.tables import Restriction, Table, everything
+from loanlake.sources.tables import DatedTable, KeyedTable, Table, bucket_of, partitions_of
 from loanlake.streaming.runner import Frames, VersionView
+from loanlake.streaming.streamed import CALLS, DAY_OF
 
-WEIGHT = "weight"
+Tables = Mapping[str, Table]
 
+WEIGHT = "weight"
+TALLIES = "call_tallies"
+_DAYS = "_days"
 
-class LatestRows:
-    """Each id's latest version, stored as the log of changes to it.
 
-    A version that takes over is logged with weight 1, and the one it displaces again with weight
-    -1. So a batch writes only its own changes, weighted sums over the log are always right, and a
-    filter on any column can run before the weights are added up.
-    """
+class LatestView(VersionView):
+    """A view whose batches hold the latest version so far of each id that has just arrived."""
 
-    def __init__(self, lake: Lake, name: str, schema: StructType, key: str):
-        self.key, self.columns = key, schema.names
-        weighted = StructType([*schema, StructField(WEIGHT, IntegerType())])
-        self.log = lake.summed(name, weighted, self.columns)
-
-    def absorb(self, versions: DataFrame, tag: str) -> DataFrame:
-        """Log and return the weighted rows of a batch. A stale version changes nothing."""
-        held = having_keys(self.log.increments().filter(f"{WEIGHT} > 0"), versions.select(self.key))
-        old, new = (
-            latest_versions(rows, self.key).select(
-                self.key, F.struct(*self.columns, F.lit(weight).alias(WEIGHT)).alias(name)
+    def combined(self, streams: Frames) -> DataFrame:
+        versions = union_all(
+            rows.select(
+                F.lit(table).alias("table"),
+                F.col(schemas.IDS[table]).alias("id"),
+                F.expr(f"date({DAY_OF.get(table, 'NULL')})").alias("day"),
+                LOADED_AT,
+                F.struct("*").alias(table),
             )
-            for name, rows, weight in (("old", held, -1), ("new", versions, 1))
+            for table, rows in streams.items()
         )
-        changes = (
-            new.join(old, self.key, "left")
-            .filter(f"old IS NULL OR new.{LOADED_AT} > old.{LOADED_AT}")
-            .selectExpr("inline(if(old IS NULL, array(new), array(old, new)))")
+        latest = versions.groupBy("table", "id").agg(
+            F.collect_set(F.struct("day")).alias(_DAYS),
+            *(F.max_by(table, LOADED_AT).alias(table) for table in streams),
         )
-        self.log.add(changes, tag)
-        return self.log.rows_tagged(tag)
+        days = F.col(_DAYS)["day"]
+        return latest.select([F.col(name).withField(_DAYS, days).alias(name) for name in streams])
 
-    def read(self, restrict: Restriction = everything) -> DataFrame:
-        """The current rows, or those of them that ``restrict`` keeps."""
-        return self.log.read(restrict).drop(WEIGHT)
 
+class Result(ABC):
+    """Stored ``tables`` that a :class:`DerivedView` keeps in line with its current rows.
 
-class DerivedView(VersionView):
-    """A view computed from the latest versions of its inputs.
-
-    A batch first updates those, and then only the results that its changes touch. Results hold for
-    one ``edition``, such as a report day. They are built anew when that differs, and also after a
-    batch so large, as in a backfill, that adjusting them would be more work.
+    They are built on the first batch, and again each day if they are ``daily``. Any other batch,
+    of whatever size, adjusts them.
     """
 
-    edition = "all"
-    rebuild_above_share = 0.25
-
-    def __init__(self, book: Book, lake: Lake):
-        super().__init__(book, lake)
-        self.state = {
-            table: LatestRows(
-                lake,
-                self.own(table),
-                prepare(empty_frame(self.spark, schemas.INPUTS[table])).schema,
-                schemas.IDS[table],
-            )
-            for table, prepare in self.inputs.items()
-        }
+    tables: Sequence[Table]
+    daily = False
 
-    @property
-    @abstractmethod
-    def results(self) -> Sequence[Table]:
-        """The tables that :meth:`rebuild` and :meth:`update` write under their tag."""
+    def __init__(self, view: DerivedView):
+        self.view, self.lake = view, view.lake
 
     @abstractmethod
-    def rebuild(self, rows: Frames, tag: str) -> None:
-        """Replace the results, given all current rows."""
+    def rebuild(self, tag: str) -> None:
+        """Replace the tables, from all current rows."""
 
     @abstractmethod
-    def update(self, changes: Frames, tag: str) -> None:
-        """Adjust the results, given a batch's weighted changes."""
+    def update(self, changes: Frames, before: Tables, tag: str) -> None:
+        """Adjust the tables to changes that weigh 1 for a new row and -1 for a replaced one."""
+
+    def age(self, tag: str) -> None:
+        """Adjust the tables to a clock that has moved within the day."""
+
+    def read(self) -> DataFrame:
+        return self.tables[0].read()
+
+    def follow(self, changes: Frames | None, batch_tag: str) -> None:
+        """Take in a batch's changes, or without any just the time."""
+        edition = f"{self.view.name}.{self.view.book.clock.today if self.daily else 'all'}."
+        if not all((table.last_tag or "").startswith(edition) for table in self.tables):
+            self.rebuild(edition + batch_tag)
+        elif changes is None:
+            self.age(edition + batch_tag)
+        else:
+            before = {name: table.before(batch_tag) for name, table in self.view.current.items()}
+            self.update(changes, before, edition + batch_tag)
+
+
+class DerivedView(LatestView):
+    """Keeps the ``current`` rows of its inputs, and one result of each of ``result_kinds``.
+
+    With ``keeps_tallies``, calls are also tallied by loan, agent and day and stored beside their
+    loans, so that a change to a loan reads no calls.
+    """
+
+    result_kinds: Sequence[type[Result]]
+    keeps_tallies = False
+
+    @cached_property
+    def current(self) -> Tables:
+        tables: dict[str, Table] = {}
+        for name, prepare in self.inputs.items():
+            rows = prepare(empty_frame(self.spark, schemas.INPUTS[name])).drop(LOADED_AT)
+            if name in DAY_OF:
+                schema = rows.withColumn(DatedTable.DATE, F.col(DAY_OF[name])).schema
+                path = self.lake.path(self.own(name))
+                tables[name] = DatedTable(self.spark, path, schema, ["loan_id", schemas.IDS[name]])
+            else:
+                tables[name] = self._by_loan(name, rows, ["loan_id"])
+            if name == CALLS and self.keeps_tallies:
+                tables[TALLIES] = self._by_loan(TALLIES, call_tallies(rows), TALLY_KEY)
+        return tables
+
+    @cached_property
+    def results(self) -> Sequence[Result]:
+        return [kind(self) for kind in self.result_kinds]
+
+    def read(self) -> DataFrame:
+        return self.results[0].read()
 
     def absorb(self, batch: Frames, tag: str) -> None:
-        steps = [partial(self.state[table].absorb, rows, tag) for table, rows in batch.items()]
-        changes = dict(zip(batch, concurrently(self.spark, steps)))
-        share = max(state.log.share_of(tag) for state in self.state.values())
-        if share <= self.rebuild_above_share and self._is_current():
-            self.update(changes, self._edition_tag(tag))
-        else:
-            self._rebuild(tag)
+        steps = [
+            partial(self._store_by_day if name in DAY_OF else self._store_loans, name, rows, tag)
+            for name, rows in batch.items()
+        ]
+        self._follow(dict(zip(batch, concurrently(self.spark, steps))), tag)
 
     def catch_up(self) -> None:
-        if not self._is_current():
-            self._rebuild(uuid.uuid4().hex)
-
-    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
-        """Those rows of an input that can bear on the results of this edition."""
-        return rows
-
-    @contextmanager
-    def touched_loans(self, changes: Frames) -> Iterator[tuple[Frames, Frames]]:
-        """The relevant rows of the loans that the changes touch, before the batch and after it."""
-        changes = {table: self.relevant(table, rows) for table, rows in changes.items()}
-        loans = union_all(rows.select("loan_id") for rows in changes.values())
-
-        def touched(table: str, rows: DataFrame) -> DataFrame:
-            return having_keys(self.relevant(table, rows), loans)
-
-        after = {table: state.read(partial(touched, table)) for table, state in self.state.items()}
-        before = {
-            table: after[table]
-            .join(changes[table], state.key, "left_anti")
-            .unionByName(changes[table].filter(f"{WEIGHT} < 0").drop(WEIGHT))
-            for table, state in self.state.items()
-        }
-        with cached(*after.values()):
-            yield before, after
-
-    def _edition_tag(self, tag: str) -> str:
-        return f"{self.name}.{self.edition}.{tag}"
-
-    def _is_current(self) -> bool:
-        prefix = self._edition_tag("")
-        return all((table.last_tag or "").startswith(prefix) for table in self.results)
-
-    def _rebuild(self, tag: str) -> None:
-        rows = {table: state.read() for table, state in self.state.items()}
-        self.rebuild(rows, self._edition_tag(tag))
+        self._follow(None, uuid.uuid4().hex)
+
+    def _follow(self, changes: Frames | None, tag: str) -> None:
+        concurrently(self.spark, [partial(result.follow, changes, tag) for result in self.results])
+
+    def _by_loan(self, name: str, rows: DataFrame, key: Sequence[str]) -> KeyedTable:
+        return self.lake.keyed(self.own(name), rows.schema, key, bucket_by="loan_id")
+
+    def _store_loans(self, name: str, latest: DataFrame, tag: str) -> DataFrame:
+        table = self.current[name]
+        earlier = table.before(tag).only(partitions_of(latest, bucket_of("loan_id")))
+        held = earlier.read(partial(having_keys, keys=latest.select("loan_id")))
+        changes = _signed_changes(held, latest)
+        table.merge(changes.filter(F.col(WEIGHT) > 0), tag)
+        return changes
+
+    def _store_by_day(self, name: str, latest: DataFrame, tag: str) -> DataFrame:
+        table, key = self.current[name], schemas.IDS[name]
+        earlier = table.before(tag).only(partitions_of(latest, F.explode(_DAYS)))
+        held = earlier.read().join(latest, key, "left_semi")
+        changes = _signed_changes(held, latest.withColumn(table.DATE, F.col(DAY_OF[name])))
+
+        if days := partitions_of(changes, table.DATE):
+            unchanged = earlier.only(days).read().join(changes, key, "left_anti")
+            came, left = changes.filter(F.col(WEIGHT) > 0), changes.filter(F.col(WEIGHT) < 0)
+            table.replace_dates(union_all([unchanged, came]), days, tag)
+            if name == CALLS and self.keeps_tallies:
+                touched = changes.select(*TALLY_KEY)
+                tallies = call_tallies(having_keys(table.only(days).read(), touched))
+                self.current[TALLIES].merge(tallies, tag, removed=left)
+        return changes
+
+
+def _signed_changes(held: DataFrame, latest: DataFrame) -> DataFrame:
+    """A version that changes none of the stored columns cancels out."""
+    old = held.withColumn(WEIGHT, F.lit(-1))
+    new = latest.select(*held.columns, F.lit(1).alias(WEIGHT))
+    return materialize(without_zeros(summed([old, new], held.columns), held.columns), "changes")

@@ -11,6 +11,7 @@ from loanlake.operators.versions import LOADED_AT
 
 Inputs = dict[str, Callable[[DataFrame], DataFrame]]
 LOANS, PAYMENTS, CALLS = "loans_raw", "payments_raw", "calls_raw"
+DAY_OF = {PAYMENTS: "payment_date", CALLS: "call_date"}
 
 
 def loans(*columns: str) -> Inputs:

@@ -14,9 +14,10 @@ from loanlake.plans.end_to_end import CONTROL_TOTALS, feeds_to_marts
 from loanlake.quality import rules
 from loanlake.quality.quarantine import kept_lines
 from loanlake.session import union_all
-from loanlake.sources import feeds
+from loanlake.sources import feeds, landing
 from loanlake.sources.book import Book
 from loanlake.sources.csv_folder import CsvFolder, lay_out
+from loanlake.sources.filesystem import Folder
 from loanlake.sources.inbox import Spool, read_lines
 from loanlake.sources.lake import Lake
 from loanlake.sources.landing import landing_table
@@ -174,6 +175,45 @@ def test_empty_and_binary_files_fail_without_stopping_the_others(spark, empty_di
     assert outcomes == {"empty.csv": "failed", "sheet.xlsx": "failed", "good.csv": "success"}
 
 
+def test_a_header_of_any_length_loads_every_column(spark, empty_dir, tmp_path):
+    extras = [f"unknown_column_{n}" for n in range(1200)]
+    header = ["payment_id,loan_id,amount,payment_date,status", *extras, '"a\nb",gateway_status']
+    (tmp_path / "payments").mkdir()
+    line = "P,L,5,2025-06-01,ok" + "," * (len(extras) + 2) + "nsf"
+    (tmp_path / "payments" / "wide.csv").write_text(",".join(header) + "\n" + line)
+    assert len(",".join(header)) > 20_000
+    landed = ingest.ingest_payments(spark, empty_dir, inbox_dir=str(tmp_path))
+    assert by_key(landed, "payment_id", "gateway_status") == {"P": "nsf"}
+
+
+def test_a_backlog_loads_in_chunks_whatever_else_is_spooled(spark, book, lake_dir, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_LOAD", 2)
+    own = [("crm", "customer_id,name,phone_number", [f"C,{n},1", f"C{n},x,1"]) for n in range(5)]
+    data = book(**spool(*[("tts", "tts_id", [])] * 2000, *own))
+    landed = by_key(ingest.ingest_crm(spark, data, lake_dir=lake_dir), "customer_id", "name")
+    assert landed == {"C": "4"} | {f"C{n}": "x" for n in range(5)}
+    log = Lake(spark, lake_dir).load_log
+    assert [log.rows_of([load]).count() for load in log.commits()] == [2, 2, 1]
+
+
+def test_a_logged_file_is_never_opened_again(spark, empty_dir, tmp_path, lake_dir, monkeypatch):
+    (tmp_path / "crm").mkdir()
+    (tmp_path / "crm" / "a.csv").write_text("customer_id,name,phone_number\nC,Ann,+01")
+    ingest.ingest_crm(spark, empty_dir, lake_dir=lake_dir, inbox_dir=str(tmp_path))
+    monkeypatch.delattr(Folder, "first_bytes")
+    again = ingest.ingest_crm(spark, empty_dir, lake_dir=lake_dir, inbox_dir=str(tmp_path))
+    assert again.count() == 1
+
+
+def test_the_plan_does_not_grow_with_the_number_of_files(spark, book):
+    def plan_size(count: int) -> int:
+        spooled = Spool(Book(spark, book(**spool(*[("loans", LOAN_HEADER, [])] * count))))
+        lines = read_lines(spooled, feeds.LOANS, spooled.files("loans"))
+        return len(lines._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_size(5000) < 1.2 * plan_size(2)
+
+
 def test_files_laid_out_in_parts_read_back_line_for_line(spark, awkward_dir, tmp_path):
     spooled, folder = Spool(Book(spark, awkward_dir)), CsvFolder(spark, str(tmp_path))
     lay_out(spooled, "messages", folder.folder("messages").path, lines_per_part=7)

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from loanlake import Clock
 from loanlake.plans import silver
@@ -108,3 +109,19 @@ def test_a_rerun_replaces_the_sorted_and_stamped_table(spark, awkward_dir, lake_
     for file in Path(table.commits()[-1].path).glob("*.parquet"):
         loan_ids = pq.read_table(file)["loan_id"].to_pylist()
         assert loan_ids == sorted(loan_ids)
+
+
+@pytest.mark.parametrize("name", ["loans", "payments", "calls", "messages"])
+def test_files_hold_ranges_of_the_order_that_do_not_overlap(
+    spark, sample_dir, lake_dir, settings, name
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    getattr(silver, f"silver_{name}")(spark, sample_dir, lake_dir=lake_dir)
+    table = Lake(spark, lake_dir).silver[f"silver_{name}"]
+    files = sorted(Path(table.commits()[-1].path).glob("*.parquet"))
+    places = [
+        [(value is None, value) for value in row.values()]
+        for file in files
+        for row in pq.read_table(file, columns=list(table.order)).to_pylist()
+    ]
+    assert len(files) > 2 and places == sorted(places)

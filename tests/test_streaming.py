@@ -1,33 +1,32 @@
 from __future__ import annotations
 
-import math
 import os
 import random
-from datetime import date, datetime
+import re
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from loanlake import Clock
+from loanlake.plain_sql import statement
 from loanlake.plans import gold, silver
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
+from loanlake.sources.tables import PART, WHOLE, bucket_of
 from loanlake.streaming import jobs
+from loanlake.streaming.day_close import CLOSING_TOTALS, DayClose
 from loanlake.streaming.monitors import CallWindows
-from loanlake.streaming.state import DerivedView
 from tests.books import at, write_table
-from tests.compare import assert_matches_sql, assert_same, by_key, rows_of
+from tests.compare import assert_matches_sql, assert_same, by_key, rows_of, run_sql
 
 STREAMED = ("loans_raw", "payments_raw", "calls_raw", "messages_raw", "crm_interactions")
 
 
 @pytest.fixture
-def arrivals(tmp_path, monkeypatch):
-    """Delivers rows to the arrivals folder, and returns the options that read from it.
-
-    Results are adjusted rather than rebuilt, as they would be for small batches on a large book.
-    """
-    monkeypatch.setattr(DerivedView, "rebuild_above_share", math.inf)
+def arrivals(tmp_path):
+    """Delivers rows to the arrivals folder, and returns the options that read from it."""
     folder = tmp_path / "arrivals"
 
     def deliver(**tables) -> dict[str, str]:
@@ -107,15 +106,126 @@ def call(call_id: str, start: str, loaded: str = "2025-06-10") -> dict:
 def test_a_view_can_run_continuously(spark, empty_dir, arrivals):
     options = arrivals(calls_raw=[call("a", "2025-06-01 09:14:59")])
     view = CallWindows(Book(spark, empty_dir), Lake(spark, options["lake_dir"]))
-    stream = view.writer(options["arrivals_dir"]).trigger(processingTime="1 second").start()
-    try:
-        stream.processAllAvailable()
+    with view.running(options["arrivals_dir"]) as settle:
+        settle()
         assert by_key(view.read(), "window_start", "calls") == {datetime(2025, 6, 1, 9): 1}
         arrivals(calls_raw=[call("a", "2025-06-01 09:15:00", loaded="2025-06-11")])
-        stream.processAllAvailable()
+        settle()
         assert by_key(view.read(), "window_start", "calls") == {datetime(2025, 6, 1, 9, 15): 1}
-    finally:
-        stream.stop()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_agent_worklist,
+        jobs.stream_gold_refresh,
+        jobs.stream_call_windows,
+        jobs.stream_redial_sessions,
+        jobs.stream_call_conversion,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_new_call_on_the_house_account_opens_only_its_own_partitions(spark, book, arrivals, job):
+    reached = {"call_status": "completed", "call_duration_sec": "60", "agent_id": "A"}
+    days = {f"2025-06-{day:02}": "L" if day % 2 else f"M{day}" for day in range(1, 12)}
+    history = {
+        "loans_raw": [{"loan_id": loan, "loan_status": "active"} for loan in set(days.values())],
+        "calls_raw": [call(d, f"{d} 09:00:00") | reached | {"loan_id": days[d]} for d in days],
+        "payments_raw": [
+            {"payment_id": d, "loan_id": days[d], "payment_date": d, "amount": "5", "status": "ok"}
+            for d in days
+        ],
+    }
+    new_call = call("new", "2025-06-30 09:00:00") | reached
+    everything = history | {"calls_raw": [*history["calls_raw"], new_call]}
+    data, options = book(agents=[{"agent_id": "A"}], **everything), arrivals(**history)
+    job(spark, data, **options)
+
+    # All other stored partitions are corrupted on purpose, so that reading one would fail.
+    [(bucket,)] = rows_of(spark.sql("SELECT 'L' AS loan_id").select(bucket_of("loan_id")))
+    stored = Path(options["lake_dir"], "streams").glob("*/*/*/*=*/*.parquet")
+    others = [file for file in stored if file.parent.name != f"bucket={bucket}"]
+    assert len(others) >= len(days)
+    for file in others:
+        file.write_bytes(b"not to be read")
+    assert_matches_sql(job(spark, data, **arrivals(calls_raw=[new_call])), data, job.__name__)
+
+
+def test_a_running_stream_ages_rows_by_the_hour_and_crosses_midnight(spark, empty_dir, arrivals):
+    loan = {"loan_status": "active", "due_date": "2025-04-01", "principal_amount": "9"}
+    options = arrivals(
+        loans_raw=[loan | {"loan_id": "L"}, loan | {"loan_id": "never called"}],
+        calls_raw=[call("a", "2025-06-29 12:00:00")],
+    )
+    lake, times = Lake(spark, options["lake_dir"]), [at("2025-06-30 12:00:00")]
+    view = DayClose(Book(spark, empty_dir), lake, lambda: Clock(times[-1]))
+
+    def state_of_loan() -> tuple:
+        return by_key(lake.worklist.read(), "loan_id", "dpd_days", "followup_due")["L"]
+
+    with view.running(options["arrivals_dir"]) as settle:
+        settle()
+        assert state_of_loan() == (90, False)
+        times.append(at("2025-06-30 12:00:01"))
+        settle()
+        assert state_of_loan() == (90, True)
+        built, flipped = lake.worklist.commits()
+        assert (built.kind, flipped.kind) == (WHOLE, PART)
+        assert {row.loan_id for row in lake.worklist.rows_of([flipped]).collect()} == {"L"}
+
+        times.append(at("2025-07-01 00:00:05"))
+        arrivals(calls_raw=[call("late", "2025-06-30 23:00:00", loaded="2025-07-01")])
+        settle()
+        assert state_of_loan() == (91, False)
+    assert by_key(view.read(), "mart", "close_date", "flagged_count") == {
+        "lender_portfolio_summary": (date(2025, 6, 30), 0),
+        "agent_assigned_loans": (date(2025, 6, 30), 2),
+        "manager_branch_summary": (date(2025, 6, 30), 0),
+    }
+    pending = by_key(lake.branch_summary.read(), "report_date", "followups_pending")
+    assert pending == {date(2025, 6, 30): 0, date(2025, 7, 1): 1}
+
+
+def test_each_close_equals_the_batch_marts_of_what_had_arrived(
+    spark, awkward_dir, awkward_tables, book, lake_dir, monkeypatch
+):
+    def expected(day: date) -> pa.Table:
+        def arrived(row: dict) -> bool:
+            return row["etl_loaded_at"].date() <= day or day == date(2025, 7, 1)
+
+        streamed = {name: list(filter(arrived, awkward_tables[name])) for name in STREAMED[:3]}
+        totals = " UNION ALL ".join(
+            f"""SELECT DATE '2025-06-30' AS close_date, '{mart}' AS mart, {owner} AS owner_id,
+                    sum({flagged}::BIGINT)::BIGINT AS flagged_count,
+                    sum({amount})::DECIMAL(25,2) AS total_amount
+                FROM ({statement(mart)}) GROUP BY {owner}"""
+            for mart, (owner, flagged, amount) in CLOSING_TOTALS.items()
+        )
+        moved = re.sub("2025-06-(29|30)", lambda d: str(day - timedelta(30 - int(d[1]))), totals)
+        return run_sql(book(**awkward_tables | streamed), moved)
+
+    follow = DayClose._follow
+
+    def stop_in_second_batch(view: DayClose, changes, tag: str) -> None:
+        if tag == "batch-1":
+            raise RuntimeError("stopped on purpose")
+        follow(view, changes, tag)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(DayClose, "_follow", stop_in_second_batch)
+        jobs.stream_day_close(spark, awkward_dir, lake_dir=lake_dir)
+    closes = pa.concat_tables(expected(date(2025, 6, 28) + timedelta(n)) for n in range(4))
+    for _ in range(2):
+        assert_same(jobs.stream_day_close(spark, awkward_dir, lake_dir=lake_dir), closes)
+
+
+def test_a_stale_version_leaves_silver_that_a_batch_job_built(spark, book, arrivals):
+    days = ("2025-06-01", "2025-06-02")
+    stale, newer = ({"loan_id": "L", "lender_id": n, "etl_loaded_at": at(n)} for n in days)
+    data, options = book(loans_raw=[newer]), arrivals(loans_raw=[stale])
+    silver.silver_loans(spark, data, lake_dir=options["lake_dir"])
+    stored = jobs.stream_silver_latest(spark, data, **options)
+    assert by_key(stored, "loan_id", "lender_id") == {"L": newer["lender_id"]}
 
 
 def test_a_date_left_without_calls_is_cleared(spark, empty_dir, arrivals):

@@ -46,9 +46,9 @@ def test_a_tagged_write_happens_once(lake, frame):
     assert rows_of(table.read()) == [("a", 1), ("a", 1)]
 
 
-@pytest.mark.parametrize("parts_before_rewrite", [2, 16])
-def test_merges_replace_and_remove_rows(lake, frame, monkeypatch, parts_before_rewrite):
-    monkeypatch.setattr(tables, "PARTS_BEFORE_REWRITE", parts_before_rewrite)
+@pytest.mark.parametrize("parts_per_fold", [2, 16])
+def test_merges_replace_and_remove_rows(lake, frame, monkeypatch, parts_per_fold):
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", parts_per_fold)
     table = lake.keyed("t", SCHEMA, ["k"])
     table.merge(frame(a=1, b=1, c=1, d=1))
     earlier = table.read()
@@ -59,25 +59,44 @@ def test_merges_replace_and_remove_rows(lake, frame, monkeypatch, parts_before_r
     assert by_key(earlier, "k", "v") == dict.fromkeys("abcd", 1)
 
 
-@pytest.mark.parametrize("parts_before_rewrite", [1, 16])
-def test_sums_add_up_and_cancel_out(lake, frame, monkeypatch, parts_before_rewrite):
-    monkeypatch.setattr(tables, "PARTS_BEFORE_REWRITE", parts_before_rewrite)
+@pytest.mark.parametrize("parts_per_fold", [2, 16])
+def test_sums_add_up_and_cancel_out(lake, frame, monkeypatch, parts_per_fold):
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", parts_per_fold)
     table = lake.summed("t", SCHEMA, ["k"])
-    table.add(frame(a=1, b=2), "one")
+    table.add(frame(a=1), "opening")
+    table.add(frame(b=2), "one")
     for _ in range(2):
         table.add(frame(a=-1, b=3, c=4), "two")
     assert by_key(table.read(), "k", "v") == {"b": 5, "c": 4}
     assert by_key(table.rows_tagged("two"), "k", "v") == {"a": -1, "b": 3, "c": 4}
 
 
-def test_dates_are_replaced_and_cleared_one_by_one(spark, lake):
+@pytest.mark.parametrize("parts_per_fold", [2, 16])
+def test_dates_are_replaced_and_cleared_one_by_one(spark, lake, monkeypatch, parts_per_fold):
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", parts_per_fold)
     schema = "report_date date, v int"
     first, second, third = (date(2025, 6, day) for day in (1, 2, 3))
     table = lake.dated("t", schema, ["v"])
     every_day = [(day, 1) for day in (first, second, third, None)]
     table.replace_dates(small_frame(spark, every_day, schema))
     table.replace_dates(small_frame(spark, [(second, 2)], schema), emptied=[third, None])
-    assert by_key(table.read(), "report_date", "v") == {first: 1, second: 2}
+    table.replace_dates(small_frame(spark, [(second, 3)], schema), tag="last")
+    assert by_key(table.read(), "report_date", "v") == {first: 1, second: 3}
+    assert rows_of(table.before("last").only([second, third]).read()) == [(second, 2)]
+    assert table.commits()[0].path in table.only([first]).read().inputFiles()[0]
+
+
+def test_folding_keeps_few_parts_and_never_rewrites_untouched_rows(lake, frame, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", 2)
+    table = lake.keyed("t", SCHEMA, ["k"], bucket_by="k")
+    table.merge(frame(untouched=0, gone=0))
+    for value in range(4):
+        table.merge(frame(busy=value), removed=frame(gone=0) if value == 0 else None)
+    assert by_key(table.read(), "k", "v") == {"untouched": 0, "busy": 3}
+    base, fold = (c for c in table.commits() if c.path not in table.obsolete_paths())
+    assert (base.number, set(by_key(table.rows_of([fold]), "k", "v"))) == (1, {"busy", "gone"})
+    buckets = tables.partitions_of(frame(busy=0), tables.bucket_of("k"))
+    assert rows_of(table.only(buckets).read()) == [("busy", 3)]
 
 
 def test_intermediate_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark, frame):
