@@ -54,6 +54,50 @@ def test_a_call_counts_once_unless_the_legacy_arithmetic_is_asked_for(spark, one
     assert rows_of(per_pair.select("total_calls", "amount_collected")) == [(4, 60)]
 
 
+def test_a_branch_counts_pairs_only_in_the_legacy_arithmetic(spark, one_loan):
+    per_pair = gold.manager_branch_summary_joined(spark, one_loan)
+    assert by_key(per_pair, "branch_id", "total_calls_made", "collection_today") == {"B": (4, 60)}
+
+
+def test_lifetime_collections_and_the_nested_buckets_of_one_loan(spark, one_loan):
+    lifetime = gold.lender_portfolio_all_time(spark, one_loan)
+    assert rows_of(lifetime.select("total_collected", "total_collected_success")) == [(30, 10)]
+    [(lender, loans, [bucket])] = rows_of(dashboards.lender_bucket_array(spark, one_loan))
+    assert (lender, loans, *bucket.values()) == ("unknown", 1, "CURRENT", 1, 1000)
+
+
+def test_a_call_to_a_borrower_covers_all_their_loans_for_exactly_a_day(spark, book):
+    borrowers = {"L": "C", "M": "C", "lapsed": "D", "uncalled": "E"}
+    times = {"C": f"{days_ago(1)} 23:59:59", "D": f"{days_ago(1)} 23:59:58"}
+    data = book(
+        loans_raw=[
+            {"loan_id": loan, "borrower_id": borrower, "loan_status": "active"}
+            for loan, borrower in borrowers.items()
+        ],
+        calls_raw=[call(c, "elsewhere", time) | {"customer_id": c} for c, time in times.items()],
+    )
+    worklist = gold.agent_loans_by_borrower(spark, data)
+    assert by_key(worklist, "loan_id", "agent_id", "followup_due") == {
+        "L": ("A", False),
+        "M": ("A", False),
+        "lapsed": ("A", True),
+        "uncalled": ("unassigned", True),
+    }
+
+
+def test_only_a_loans_last_call_puts_it_on_the_redial_list(spark, book):
+    statuses = {("L", 8): "busy", ("L", 9): "No_Answer", ("M", 8): "no_answer", ("M", 9): "busy"}
+    data = book(
+        loans_raw=[{"loan_id": "L", "loan_status": "active"}, {"loan_id": "M"}],
+        calls_raw=[
+            call(f"{loan}{hour}", loan, f"2025-06-01 0{hour}:00:00") | {"call_status": status}
+            for (loan, hour), status in statuses.items()
+        ],
+    )
+    assert by_key(dashboards.unanswered_worklist(spark, data), "loan_id", "total_loans") == {"L": 1}
+    assert rows_of(dashboards.agent_worklist_totals(spark, data)) == [("unassigned", 2, 1)]
+
+
 def test_collections_can_be_limited_to_money_that_arrived(spark, one_loan):
     summary = gold.manager_branch_summary(spark, one_loan, payment_statuses=["SUCCESS"])
     assert by_key(summary, "branch_id", "collection_today") == {"B": 10}
