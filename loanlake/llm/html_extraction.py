@@ -32,6 +32,7 @@ FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+CONTAINER_TAGS = frozenset("article div section td tr".split())
 
 SHORTEST_PARAGRAPH = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -77,13 +78,16 @@ def _is_hidden(element: Element) -> bool:
 
 
 class _ScoredPage:
-    """Measures of a page's elements, in lists by element number."""
+    """Measures of a page's elements, in lists by element number.
+
+    ``most_points`` is the most that any one element within earns from its own blocks.
+    """
 
     def __init__(self, tree: Tree):
         self.elements = tree.elements
         self.labels = [_labels(e) if e.attributes else {e.tag} for e in self.elements]
-        self.chars, self.link_chars, self.links, self.points = (
-            [0] * len(self.elements) for _ in range(4)
+        self.chars, self.link_chars, self.links, self.points, self.most_points = (
+            [0] * len(self.elements) for _ in range(5)
         )
         self.blocks: list[tuple[str, Element]] = []
 
@@ -93,8 +97,10 @@ class _ScoredPage:
             if text := " ".join("".join(run for run, _ in runs).split()):
                 self._score(text, [run.strip() for run, is_link in runs if is_link], block.holder)
         for element in reversed(self.elements[1:]):
+            child, parent = element.number, element.parent.number
             for totals in (self.chars, self.link_chars, self.links):
-                totals[element.parent.number] += totals[element.number]
+                totals[parent] += totals[child]
+            self.most_points[parent] = max(self.most_points[parent], self.most_points[child])
 
     def _within(self, *tags: str) -> list[bool]:
         within = [False]
@@ -137,6 +143,7 @@ class _ScoredPage:
         commas = sum(map(text.count, ",،、，"))
         points = (1 + commas + min(len(text) / 100, 3)) * min(len(text) / SHORTEST_PARAGRAPH, 1)
         ancestor = holder.parent if holder.tag in PARAGRAPH_TAGS else holder
+        self.most_points[ancestor.number] += points
         for share in ANCESTOR_SHARES:
             self.points[ancestor.number] += points * share
             if not (ancestor := ancestor.parent):
@@ -157,15 +164,19 @@ class _ScoredPage:
         return 2 * merit + min(bonus, 10 * merit)
 
     def _continues(self, sibling: Element, best: Element, best_merit: float) -> bool:
+        """Loose prose and a twin of the best container do. Any other needs long prose of its own.
+
+        That leaves out threads of comments and teasers, whose paragraphs each have a wrapper.
+        """
         if sibling.tag in HEADINGS and sibling.number < best.number:
             return self._link_density(sibling) < 0.5
         if "article" in (best.tag, sibling.tag) and best.tag != sibling.tag:
             return False
-        is_twin = best.attributes and sibling.attributes == best.attributes
-        if is_twin or sibling.tag not in ("div", "td", "tr"):
-            return self._link_density(sibling) < 0.25
-        is_strong = self._merit(sibling) >= max(10, SIBLING_SHARE * best_merit)
-        return is_strong and self._link_density(sibling) < 0.5
+        looks_alike = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
+        is_twin = looks_alike and (best.attributes or best.tag == "section")
+        is_strong = self.most_points[sibling.number] >= max(10, SIBLING_SHARE * best_merit)
+        is_loose = sibling.tag not in CONTAINER_TAGS
+        return (is_twin or is_strong or is_loose) and self._link_density(sibling) < 0.25
 
     def _is_menu(self, element: Element) -> bool:
         is_container = element.tag in BLOCK_TAGS and element.tag not in PARAGRAPH_TAGS

@@ -30,6 +30,7 @@ LAYOUTS = {
     "longer comments": f"""<div>{STORY}</div>
         <section id=comments><article>{CHATTER}</article><article>{CHATTER}</article></section>""",
     "unlabelled comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
+    "unlabelled thread": f"<div>{STORY}</div><section>{f'<div><p>{NOISE}</div>' * 4}</section>",
     "furniture within": f"""<article><p>{ONE}</p><div class="ad-slot">{NOISE}</div><p>{TWO}
         <span hidden>no</span></p><ul>{LINKS}</ul><form><p>{NOISE}</p></form><script>"</p>"</script>
         <style>p {{}}</style><p style="display: none">no</p><!-- <p>no --><p>{THREE}</article>""",
