@@ -69,7 +69,7 @@ class WordGraph:
 
     def __init__(self, texts: DataFrame, slots: Column, weights: Column):
         self._text = F.struct(slots.alias("slots"), weights.alias("weights"))
-        self._texts = texts.select(self._text)
+        self._texts = texts.select(self._text.alias("text"))
         used = texts.select(F.explode(slots).alias("slot"))
         uses = used.groupBy("slot").count().toArrow().sort_by("slot")
         counts = uses["count"].to_numpy()
