@@ -6,6 +6,8 @@ tables. Every stage but the last returns the columns that it was given.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from loanlake.llm.jobs import quality_model, read_table
 from loanlake.llm.near_duplicates import drop_near_duplicates
 from loanlake.llm.secret_scan import redact_secrets
 from loanlake.llm.tokenization import PieceTokenizer
-from loanlake.scratch import materialize, materialize_result
+from loanlake.scratch import materialize_result
 from loanlake.session import configure
 
 
@@ -66,13 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads its predecessor's result back from Parquet."""
-    *cleaning, (_, last) = STAGES
-
-    def cleaned() -> DataFrame:
-        (_, first), *others = cleaning
-        docs = first(spark, read_table(spark, sf_dir, "documents"), sf_dir)
-        for name, stage in others:
-            docs = stage(spark, materialize(docs, f"before-{name}"), sf_dir)
-        return docs
-
-    return last(spark, materialize_result(spark, cleaned, "cleaned-documents"), sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
+    return docs

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from loanlake.llm import jobs
 from loanlake.llm.tokenization import PieceTokenizer
-from loanlake.scratch import materialize
 from tests.llm.samples import odd_documents, prose, table, unordered, with_clashes, write_tables
 
 JOBS = [
@@ -41,7 +40,7 @@ def test_each_stage_acts_on_its_own_cases_and_clean_documents_pass(spark, tmp_pa
         labels=[(n, int(n < 40)) for n in range(10, 55)],
         benchmark=[(1, prose("item", 40))],
     )
-    tokens = materialize(corpus_pipeline.run(spark, data_dir), "tokens")
+    tokens = corpus_pipeline.run(spark, data_dir)
     rows = PieceTokenizer.from_file().decode(tokens).collect()
     expected = clean | {63: prose(63, 90) + ' token = "[SECRET]".'}
     assert unordered((row.doc_id, row.text) for row in rows) == unordered(expected.items())
