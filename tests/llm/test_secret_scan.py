@@ -136,3 +136,9 @@ def test_redaction_replaces_overlapping_secrets_once_and_nothing_else(spark):
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
     assert unordered(redacted) == [(n, t, *["mine"] * 5) for n, t in enumerate(cases.values())]
+
+
+def test_only_a_redacted_text_is_measured_again(spark):
+    docs = table(spark, "documents", [(1, "é 0123456789abcdef"), (2, "clean")])
+    redacted = redact_secrets(docs.selectExpr("*", "-1 AS n_chars"))
+    assert unordered(redacted) == [(1, "é [SECRET]", 10), (2, "clean", -1)]
