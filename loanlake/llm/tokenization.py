@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,8 +30,9 @@ from loanlake.llm.piece_model import MARKER, PieceModel
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _IDS = pa.list_(pa.int32())
-_TEXTS_PER_CALL = 1 << 14
-_LEXICON_BYTES = 16 << 20
+_RESULT = pa.struct({"ids": _IDS, "differs": pa.bool_()})
+_UNITS_PER_CALL = 1 << 12
+_MEMORY_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -57,16 +59,12 @@ class PieceTokenizer:
         """Add ``token_ids`` and ``n_tokens`` for ``text``. A null or empty text has no tokens.
 
         ``verify`` checks every text and adds two flags. ``parity``: the ``sentencepiece`` library
-        gives the same ids. ``round_trip``: the ids decode to the text, which they can't if the
-        model normalises it or if it holds the marker ``▁``, which comes back as a space.
+        gives the same ids for all of it. ``round_trip``: the ids decode to the text, which they
+        can't if the model normalises it or if it holds the marker ``▁``, which becomes a space.
         """
 
         def encode(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(self.serialized_model, self.threads)
-            for texts in chunks:
-                ids = codec.encode(texts)
-                checks = codec.verify(texts, ids) if verify else {}
-                yield records(token_ids=ids, n_tokens=_sizes(ids), **checks)
+            return map(_Encoder(self.serialized_model, self.threads, verify).encode, chunks)
 
         returns = "token_ids array<int>, n_tokens long"
         flags = ", parity boolean, round_trip boolean" if verify else ""
@@ -111,54 +109,58 @@ class _Decoder:
         return pa.array([data[a:b].decode(errors="replace") for a, b in spans], pa.string())
 
 
-class _Codec:
-    """A task's encoder. Where the model allows it, each distinct word is encoded only once."""
+class _Encoder:
+    """A task's encoder, which encodes and checks each distinct *unit* of text only once.
 
-    def __init__(self, serialized_model: bytes, threads: int):
+    Units are words if no piece of the model can span two of them, and whole texts otherwise.
+    """
+
+    def __init__(self, serialized_model: bytes, threads: int, verify: bool):
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         model = PieceModel.parse(serialized_model)
         self._tokenizer, self._decoder = model.tokenizer(), _Decoder(model)
-        self._original = SentencePieceProcessor(model_proto=serialized_model)
-        self._by_word = model.encodes_words_apart()
-        self._forget_words()
+        self._original = SentencePieceProcessor(model_proto=serialized_model) if verify else None
+        self._split = _split_before_spaces if model.encodes_words_apart() else _unsplit
+        self._forget_units()
 
-    def _forget_words(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+    def _forget_units(self) -> None:
+        self._units, self._results = pa.array([], pa.large_binary()), pa.array([], _RESULT)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return self._encode_batches(texts)
-        words, bounds = _split_before_spaces(texts)
-        coded = words.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return lists(np.diff(ids.offsets.to_numpy()[bounds]), ids.flatten())
-
-    def verify(self, texts: pa.Array, ids: pa.Array) -> dict[str, pa.Array]:
-        expected = pa.array(self._original.encode(texts.to_pylist(), num_threads=1), _IDS)
-        return {
-            "parity": pa.array([ours.equals(theirs) for ours, theirs in zip(ids, expected)]),
-            "round_trip": pc.equal(self._decoder.decode(ids), texts),
-        }
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > _LEXICON_BYTES:
-            self._forget_words()
-        places = np.full(len(words), -1)
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        units, bounds = self._split(texts)
+        coded = units.dictionary_encode()
+        unit_ids, differs = self._look_up(coded.dictionary).take(coded.indices).flatten()
+        ids = lists(np.diff(unit_ids.offsets.to_numpy()[bounds]), unit_ids.flatten())
+        fields = {"token_ids": ids, "n_tokens": _sizes(ids)}
+        if self._original is not None:
+            differing = pc.indices_nonzero(differs).to_numpy()
+            fields["parity"] = np.diff(differing.searchsorted(bounds)) == 0
+            fields["round_trip"] = pc.equal(self._decoder.decode(ids), texts)
+        return records(**fields)
+
+    def _look_up(self, units: pa.Array) -> pa.Array:
+        if self._units.nbytes + self._results.nbytes > _MEMORY_BYTES:
+            self._forget_units()
+        places = np.full(len(units), -1)
+        wanted = pc.index_in(self._units, units).fill_null(-1).to_numpy()
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_batches(new)])
-        return self._word_ids.take(places)
-
-    def _encode_batches(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = texts[first : first + _TEXTS_PER_CALL].cast(pa.large_string()).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        new = units.filter(places < 0)
+        places[places < 0] = len(self._units) + np.arange(len(new))
+        batches = (new[first:][:_UNITS_PER_CALL] for first in range(0, len(new), _UNITS_PER_CALL))
+        self._units = pa.concat_arrays([self._units, new])
+        self._results = pa.concat_arrays([self._results, *map(self._encode_batch, batches)])
+        return self._results.take(places)
+
+    def _encode_batch(self, units: pa.Array) -> pa.Array:
+        texts = units.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        expected = ids if self._original is None else self._original.encode(texts, num_threads=1)
+        return records(ids=pa.array(ids, _IDS), differs=list(map(operator.ne, ids, expected)))
+
+
+def _unsplit(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return cut_bytes(*joined_bytes(texts)), np.arange(len(texts) + 1)
 
 
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -87,6 +87,15 @@ def test_other_kinds_of_model_keep_parity(spark, algorithm, byte_fallback, norma
         assert row.text == original.decode(row.token_ids), texts[row.doc_id]
 
 
+def test_a_text_on_which_the_libraries_differ_is_flagged(spark):
+    # Two merges with one score: the original takes the leftmost, the rebuilt model a fixed one.
+    tied = b"".join(field(1, field(1, piece) + field(2, -0.5)) for piece in (b"ec", b"he"))
+    tokenizer = PieceTokenizer(handmade_model(kinds.BPE, True, b"") + tied)
+    docs = table(spark, "documents", enumerate(["a hec a", "", "a he ec", "hec"])).coalesce(1)
+    flags = tokenizer.encode(docs, verify=True).select("doc_id", "parity")
+    assert unordered(flags) == [(0, False), (1, True), (2, True), (3, False)]
+
+
 def test_any_list_of_ids_decodes(spark):
     tokenizer = PieceTokenizer.from_file()
     hello = PieceModel.parse(tokenizer.serialized_model).pieces.index("▁Hello")
