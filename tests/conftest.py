@@ -20,6 +20,10 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Tiny inputs never repay the optimizing compiler, or a checksum file beside each file.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             # Keeps even tiny inputs in several partitions, so that boundaries are exercised.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
