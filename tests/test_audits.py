@@ -68,8 +68,8 @@ def test_the_last_line_of_the_last_valid_file_wins(spark, book, job, source, hea
 
 
 def test_only_the_latest_version_can_be_an_orphan(spark, book):
-    references = {"corrected": "gone", "blank": " ", "padded": "L ", "padded too": "L "}
-    calls = [{"call_id": call_id, "loan_id": loan} for call_id, loan in references.items()]
+    loan_ids = {"corrected": "gone", "blank": " ", "padded": "L ", "padded too": "L "}
+    calls = [{"call_id": call_id, "loan_id": loan} for call_id, loan in loan_ids.items()]
     calls.append({"call_id": "corrected", "loan_id": "L", "etl_loaded_at": at("2025-02-01")})
     orphans = quality.check_foreign_key(spark, book(loans_raw=[{"loan_id": "L"}], calls_raw=calls))
     assert rows_of(orphans) == [("calls_raw", "loan_id", "L ", 2, "padded")]
