@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from loanlake.quality import audits, profiles
 from loanlake.quality.quarantine import split_lines
 from loanlake.quality.rules import ERROR, WARNING
 from loanlake.quality.validation import Inspection, findings
-from loanlake.session import union_all
+from loanlake.session import concurrently, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.changes import (
@@ -49,23 +49,25 @@ def _waiting_files(book: Book, lake_dir: str | None, inbox_dir: str | None) -> I
 def _inspect_all(book: Book, inbox: Inbox) -> list[Inspection]:
     """Inspect every feed. An id is known if it is stored, or waiting in a valid file."""
     inspections: dict[str, Inspection] = {}
-
-    def known_ids(source: str) -> DataFrame:
-        parent = inspections[source]
-        stored = book.table(parent.feed.table).select(parent.feed.key)
-        return stored.union(parent.checked().accepted_lines.select(parent.feed.key))
-
     waiting = inbox.files(*(feed.source for feed in FEEDS))
     parents = {source for feed in FEEDS for source in feed.parents}
-    for feed in chain.from_iterable(parents_first(FEEDS)):
+
+    def known_ids(parent: Inspection) -> DataFrame:
+        return book.table(parent.feed.table).select(parent.feed.key).union(parent.valid_ids())
+
+    def inspect(feed: Feed) -> DataFrame:
         inspections[feed.source] = Inspection(
             inbox,
             feed,
             book.clock.today,
             files=[file for file in waiting if file.source == feed.source],
-            known={source: known_ids(source) for source in feed.parents},
+            known={source: known_ids(inspections[source]) for source in feed.parents},
             single_pass=feed.source not in parents,
         )
+        return inspections[feed.source].violations
+
+    for group in parents_first(FEEDS):
+        concurrently(book.spark, [partial(inspect, feed) for feed in group])
     return list(inspections.values())
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
+from functools import cached_property, reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake.operators.joins import lookup
 from loanlake.quality.rules import ERROR, MISSING_COLUMN, WARNING, KnownIds, LineRule, Rule
 from loanlake.scratch import materialize
 from loanlake.session import small_frame, union_all
@@ -125,15 +126,22 @@ class Inspection:
         lines, warned = counts.get("lines", 0), counts.get("warned", 0)
         return Verdict(file, lines, warned, missing | broken(ERROR), broken(WARNING))
 
+    @cached_property
     def violations(self) -> DataFrame:
-        """One row per line and rule that it breaks; ``rule_no`` is the rule's place in the feed."""
+        """A stored row per line and broken rule; ``rule_no`` is the rule's place in the feed."""
         flags = self._flags.values()
         outcomes = f"if({' OR '.join(flags)}, array({', '.join(flags)}), NULL)"
-        return (
-            self._flagged.selectExpr("*", f"posexplode({outcomes}) AS (rule_no, is_broken)")
-            .filter("is_broken")
-            .select("file_id", "rule_no", "row_no")
-        )
+        by_rule = self._flagged.selectExpr("*", f"posexplode({outcomes}) AS (rule_no, is_broken)")
+        broken = by_rule.filter("is_broken").select("file_id", "rule_no", "row_no")
+        return materialize(broken, f"{self.feed.source}-violations")
+
+    def valid_ids(self) -> DataFrame:
+        """The ids in the files that have all required columns and no error among their lines."""
+        errors = [number for number, rule in enumerate(self.feed.rules) if rule.severity == ERROR]
+        rejected = self.violations.filter(F.col("rule_no").isin(errors)).select("file_id")
+        required = (self._has(rule.column) for rule in self.feed.rules if rule.requires_column)
+        complete = self.lines.filter(reduce(and_, required))
+        return lookup(complete, rejected.distinct(), "file_id", "left_anti").select(self.feed.key)
 
     def with_reasons(self) -> DataFrame:
         """The lines with ``reasons``: their errors, sorted and joined by ';', or '' if none."""
@@ -147,7 +155,7 @@ class Inspection:
 
 def findings(inspections: Sequence[Inspection], sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per file and broken rule: how many lines break it, and the first of them."""
-    violations = materialize(union_all(each.violations() for each in inspections), "violations")
+    violations = union_all(each.violations for each in inspections)
     finding = ["file_id", "rule_no"]
     counts = violations.groupBy(*finding).agg(F.count("*").alias("violations"))
     # The limit is applied before the shuffle too, so a file that is bad throughout is no burden.

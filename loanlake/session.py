@@ -41,7 +41,9 @@ def is_single_machine(spark: SparkSession) -> bool:
 def configure(spark: SparkSession) -> SparkSession:
     """Make days and hours UTC, and apply each preferred setting that the session leaves open."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in PREFERRED_SETTINGS.items():
+    # Spark would list every folder of a dated table in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    for name, value in (PREFERRED_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -33,7 +33,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._scala, self._hadoop = spark._jvm.scala, spark._jvm.org.apache.hadoop
         self._as_path = self._hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
         self._location = self._as_path(path)
@@ -53,7 +53,12 @@ class Folder:
         return list(self._system.listStatus(self._location)) if self.exists() else []
 
     def names(self) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._statuses())
+        """All names come in one string, as a call to the JVM for each would take far longer."""
+        if not self.exists():
+            return []
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
+        listing = self._scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def entries(self) -> list[Entry]:
         """The folder's content by name, without the hidden entries that Spark skips too."""
@@ -80,6 +85,17 @@ class Folder:
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._system.create(self._child(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        size = self._system.getFileStatus(self._child(name)).getLen()
+        return self.first_bytes(name, size).decode()
+
     def create(self) -> None:
         if not self.exists():
             self._system.mkdirs(self._location)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import copy
 import re
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import takewhile
@@ -30,7 +30,8 @@ from loanlake.sources.filesystem import Folder, literal_path
 
 WHOLE, PART, FOLD = "whole", "part", "fold"
 PARTS_PER_FOLD = 16
-BUCKETS = 32
+BUCKETS = 16
+_REPLACED_DATES = "_replaced_dates"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_NAME = re.compile(rf"(\d+)\.({WHOLE}|{PART}|{FOLD})(\d*)(?:\.(.+))?")
 
@@ -276,14 +277,19 @@ class KeyedTable(Table):
 
     def read(self, restrict: Restriction = everything) -> DataFrame:
         live = self._live()
-        base = restrict(self.rows_of(live[:1]))
+        base = self.rows_of(live[:1])
         if len(live) <= 1:
-            return base
-        changes = restrict(self._changes(live[1:]))
+            return restrict(base)
+
+        def current(versions: DataFrame) -> DataFrame:
+            return self._newest(versions).filter("_removed IS NOT TRUE").select(*base.columns)
+
+        changes = self._changes(live[1:])
+        if restrict is not everything:
+            return current(restrict(union_all([base, changes])))
         changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
         is_changed = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key]
-        newest = self._newest(changes).filter("NOT _removed").select(*base.columns)
-        return base.join(changed, is_changed, "left_anti").union(newest)
+        return base.join(changed, is_changed, "left_anti").union(current(changes))
 
     def _changes(self, parts: Sequence[Commit]) -> DataFrame:
         number = F.regexp_extract("_metadata.file_path", rf".*/(\d+)\.(?:{PART}|{FOLD})", 1)
@@ -347,31 +353,41 @@ class DatedTable(Table):
             self._fold_parts(tag, self._fold)
 
     def dates(self) -> set[str | None]:
-        """The dates that have a folder, in ISO form. Some may have been emptied since."""
-        names = {name for commit in self._live() for name in self._partitions(commit)}
-        days = {name.partition("=")[2] for name in names}
+        """The dates that have rows, in ISO form."""
+        days = {name.partition("=")[2] for _, names in self._latest(self._live()) for name in names}
         return {None if day == _NULL_PARTITION else day for day in days}
 
     def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        """Each date as the last of these commits to have it wrote it."""
-        parts, seen = [empty_frame(self.spark, self.schema)], set()
+        """Each date as the last of these commits to replace it wrote it."""
+        if self._chosen is None and len(commits) == 1:
+            return self._scan([commits[0].path], self.schema).select(self.schema.names)
+        scans = [
+            self._scan([f"{path}/{name}" for name in names], self.schema, basePath=path)
+            for path, names in self._latest(commits)
+        ]
+        return union_all([empty_frame(self.spark, self.schema), *scans])
+
+    def _latest(self, commits: Sequence[Commit]) -> Iterator[tuple[str, set[str]]]:
+        """Each commit's path, with those of its date folders that no later one replaced."""
+        replaced: set[str] = set()
         for commit in reversed(commits):
-            if self._chosen is None and len(commits) == 1:
-                paths = [commit.path]
-            else:
-                paths = [f"{commit.path}/{name}" for name in self._partitions(commit) - seen]
-                seen |= self._partitions(commit)
-            if paths:
-                parts.append(self._scan(paths, self.schema, basePath=commit.path))
-        return union_all(parts)
+            if names := self._partitions(commit) - replaced:
+                yield commit.path, names
+            replaced |= self._replaced_by(commit)
+
+    def _replaced_by(self, commit: Commit) -> set[str]:
+        if commit.kind == WHOLE:
+            return self._partitions(commit)
+        listed = Folder(self.spark, commit.path).read_text(_REPLACED_DATES)
+        return self._partitions(commit).union(listed.split())
 
     def _write_dates(self, rows: DataFrame, names: Iterable[str], path: str) -> None:
-        for name in names:
-            Folder(self.spark, f"{path}/{name}").create()
+        """A date that is left without rows has no folder, so the dates are listed in a file too."""
+        Folder(self.spark, path).write_text(_REPLACED_DATES, "\n".join(sorted(names)))
         self._write(rows, path, self.schema)
 
     def _fold(self, parts: Sequence[Commit], path: str) -> None:
-        self._write_dates(self.rows_of(parts), set().union(*map(self._partitions, parts)), path)
+        self._write_dates(self.rows_of(parts), set().union(*map(self._replaced_by, parts)), path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._partitioned(rows)
