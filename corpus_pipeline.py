@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake.llm.decontamination import Decontaminator
 from loanlake.llm.jobs import quality_model, read_table
