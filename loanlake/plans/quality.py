@@ -24,7 +24,7 @@ from loanlake.sources.changes import (
     stored_position,
 )
 from loanlake.sources.csv_folder import open_inbox
-from loanlake.sources.feeds import FEEDS, parents_first
+from loanlake.sources.feeds import FEEDS, Feed, parents_first
 from loanlake.sources.inbox import Inbox
 from loanlake.sources.lake import Lake
 from loanlake.sources.landing import logged_loads

@@ -11,6 +11,8 @@ from loanlake.session import build_session
 from loanlake.sources.tables import Table
 from tests.books import AwkwardBook, write_book
 
+MOST_STOPS = 40
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -101,7 +103,7 @@ def with_stops(monkeypatch) -> Callable[[Callable[[], DataFrame]], DataFrame]:
     def run(job: Callable[[], DataFrame]) -> DataFrame:
         with monkeypatch.context() as patch:
             patch.setattr(Table, "_write", write_or_stop)
-            while True:
+            while len(stopped) < MOST_STOPS:
                 try:
                     result = job()
                 except Exception as error:
@@ -110,5 +112,6 @@ def with_stops(monkeypatch) -> Callable[[Callable[[], DataFrame]], DataFrame]:
                 else:
                     assert stopped
                     return result
+        pytest.fail("every restart made a new write, so the job would never end")
 
     return run
