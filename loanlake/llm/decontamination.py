@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.batches import joined_bytes, lists, owners_of, ranges, records, text_function
+from loanlake.llm.batches import (
+    joined_bytes,
+    lists,
+    owners_of,
+    ranges,
+    records,
+    starts_run,
+    text_function,
+)
 from loanlake.llm.columns import fingerprint, text_of, unused_name, with_fields
 from loanlake.llm.suffix_array import NO_WORD, SuffixArray
 from loanlake.llm.words import LETTERS_AND_DIGITS, split_words
@@ -28,6 +36,7 @@ from loanlake.scratch import materialize
 from loanlake.session import union_all
 
 _MATCH = "struct<word: long, words: long, start: long, end: long, item_id: string, item_word: long>"
+_NO_MATCHES = np.empty((3, 0), np.int64)
 
 
 @dataclass(frozen=True)
@@ -146,6 +155,7 @@ class _TestSuffixes:
         self.vocabulary = words.vocabulary
         self.ids, self.firsts = words.spaced(1)
         self.items = owners_of(words.counts + 1)
+        self.window = window
         self.least_words = np.minimum(words.counts, window)[self.items]
 
     def find_in(self, texts: pa.Array) -> pa.Array:
@@ -170,24 +180,37 @@ class _TestSuffixes:
         per_text = lists(np.bincount(owners, minlength=len(texts)), matches)
         return records(n_words=words.counts, matches=per_text)
 
-    def _maximal_matches(self, shard: SuffixArray, test: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _maximal_matches(self, shard: SuffixArray, test: np.ndarray) -> np.ndarray:
         """Place in the shard, length and test suffix of each maximal match, by place."""
-        size = len(shard.order)
-        finished, growing = [], np.empty((3, 0), np.int64)
-        for length, suffixes, low, high in shard.search(test):
-            # Suffixes of one item that begin alike share their occurrences, which are listed once.
-            counting = np.flatnonzero(self.least_words[suffixes] <= length)
-            beginnings = self.items[suffixes[counting]] * size + low[counting]
-            chosen = counting[np.unique(beginnings, return_index=True)[1]]
-            sizes = high[chosen] - low[chosen]
-            sources = np.repeat(suffixes[chosen], sizes)
-            keys = self.items[sources] * size + shard.order[ranges(low[chosen], sizes)]
-            extended = np.isin(growing[0], keys) | np.isin(growing[0] - 1, keys)
-            finished.append(growing[:, ~extended])
-            growing = np.stack([keys, np.full(len(keys), length), sources])
-        keys, lengths, sources = np.concatenate([*finished, growing], axis=1)
-        by_place = np.argsort(keys % size)
-        return keys[by_place] % size, lengths[by_place], sources[by_place]
+        found = np.concatenate([_NO_MATCHES, *self._ended_matches(shard, test)], axis=1)
+        places, lengths, suffixes = found
+        starts = self.items[suffixes] * len(shard.order) + places
+        by_item = np.argsort(starts)
+        maximal = by_item[starts_run(np.maximum.accumulate((starts + lengths)[by_item]))]
+        return found[:, maximal[np.argsort(places[maximal])]]
+
+    def _ended_matches(self, shard: SuffixArray, test: np.ndarray) -> Iterator[np.ndarray]:
+        """Each item's matches, listed once per place: at the step whose ranges no longer hold it.
+
+        Every item's ranges are moved to a stretch of their own. Suffixes of one item that begin
+        alike have the same range, and the first of them stands for all.
+        """
+        stretch = len(shard.order) + 1
+        old_lows, old_highs, old_suffixes = _NO_MATCHES
+        for length, suffixes, low, high in shard.search(test, self.window):
+            shift = self.items[suffixes] * stretch
+            found = np.stack([shift + low, shift + high, suffixes])
+            found = found[:, self.least_words[suffixes] <= length]
+            lows, highs, suffixes = found[:, np.unique(found[0], return_index=True)[1]]
+
+            gaps = np.sort(np.append(old_lows, highs))
+            gap_sizes = np.maximum(np.sort(np.append(lows, old_highs)) - gaps, 0)
+            if gap_sizes.any():
+                ended = ranges(gaps, gap_sizes)
+                places, lengths = shard.order[ended % stretch], np.full(len(ended), length - 1)
+                sources = old_suffixes[old_lows.searchsorted(ended, "right") - 1]
+                yield np.stack([places, lengths, sources])
+            old_lows, old_highs, old_suffixes = lows, highs, suffixes
 
 
 def _code_points(texts: pa.Array, owners: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -10,6 +10,8 @@ from loanlake.llm.batches import starts_run
 
 NO_WORD = -1
 
+SearchStep = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
 
 class SuffixArray:
     """The suffixes of word ids in sorted order. Each text in ``ids`` ends with ``NO_WORD``."""
@@ -18,22 +20,28 @@ class SuffixArray:
         self.ids = ids
         self.order = _sorted_suffixes(ids)
 
-    def search(self, test: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def search(self, test: np.ndarray, window: int) -> Iterator[SearchStep]:
         """Binary-search every suffix of ``test``, one word further at each step.
 
         For the lengths 1, 2, ... in turn, yields the length, the test suffixes whose first so many
         words occur in the shard, and for each the range of ``order`` that lists the occurrences.
-        ``NO_WORD`` matches nothing, and ``test`` must end with it.
+        The last step finds none. ``NO_WORD`` matches nothing, and ``test`` must end with it.
+
+        Beyond ``window`` words, a suffix that occurs only as the tail of the suffix before it is
+        left to that one. So a long passage is followed once, and not from each of its words.
         """
         suffixes = np.flatnonzero(test != NO_WORD)
         low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
         depth = 0
         while len(suffixes):
-            wanted = test[suffixes + depth]
+            wanted, occurred = test[suffixes + depth], high - low
             low = self._first_from(wanted, depth, low, high)
             high = self._first_from(wanted + 1, depth, low, high)
-            found = (low < high) & (wanted != NO_WORD)
-            suffixes, low, high = suffixes[found], low[found], high[found]
+            occurring = np.where(wanted == NO_WORD, 0, high - low)
+            followed = occurring > 0
+            if depth == window:
+                followed[1:] &= (np.diff(suffixes) > 1) | (occurring[:-1] < occurred[1:])
+            suffixes, low, high = suffixes[followed], low[followed], high[followed]
             depth += 1
             yield depth, suffixes, low, high
 

@@ -63,6 +63,20 @@ def test_suffixes_are_sorted(texts):
     assert order == sorted(range(len(ids)), key=lambda at: (ids[at : ids.index(NO_WORD, at)], at))
 
 
+def test_a_long_passage_is_followed_from_its_first_word_only():
+    passage = np.array([*range(300), NO_WORD], np.int32)
+    steps = list(SuffixArray(np.tile(passage, 5)).search(passage, window=10))
+    assert [suffixes.tolist() for _, suffixes, _, _ in steps[10:]] == [[0]] * 290 + [[]]
+
+
+def test_long_and_repetitive_passages_in_many_documents_are_found_whole(spark):
+    passage = " ".join(words("long item", 2000))
+    items = table(spark, "benchmark", [(1, passage), (2, "0 " * 200)])
+    docs = table(spark, "documents", [*((n, passage) for n in range(100)), (100, "0 " * 20_000)])
+    found = Decontaminator(items).with_matches(docs).groupBy("n_hit", "longest_match").count()
+    assert sorted(map(tuple, found.collect())) == [(2000, 2000, 100), (20_000, 200, 1)]
+
+
 def test_hits_match_a_scan_of_all_windows(spark, sample_dir, tmp_path):
     passage = words("item", 30)
     items = read_rows(sample_dir, "benchmark") + [
