@@ -3,12 +3,11 @@
 Page furniture that says what it is, by tag, role, class or id, is set aside. Every remaining block
 earns points for its length and commas and passes them to its ancestors, less at each level. An
 element's points are discounted by its link density. The best container is kept, together with the
-siblings that look like more of the same article.
+siblings that hold its headline or look like more of the same article.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,22 +15,9 @@ from pyspark.sql import DataFrame
 
 from loanlake.llm.batches import text_function
 from loanlake.llm.columns import text_of
-from loanlake.llm.html_tree import BLOCK_TAGS, HEADINGS, PARAGRAPH_TAGS, Element, Tree
-
-# Elements that never hold the article.
-FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer iframe label menu nav noscript object select svg
-    template video""".split()
-)
-# Words in a class, id or role that mark page furniture, and words that mark the article.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog discussion
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+from loanlake.llm.html_outline import PAGE_TAGS, Outline
+from loanlake.llm.html_tree import BLOCK_TAGS, HEADINGS, PARAGRAPH_TAGS, Block, Element, Tree
+
 CONTAINER_TAGS = frozenset("article div section td tr".split())
 
 SHORTEST_PARAGRAPH = 25
@@ -39,12 +25,6 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
 SIBLING_SHARE = 0.2
 
-_LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*|'[^']*|\S+)""", re.IGNORECASE)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S*")
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_HIDING_STYLE = re.compile(r"""display:\s*none|visibility:\s*hidden|aria-hidden=["']?true""")
-
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add or replace ``text``: the article in ``html``, one block to a line, in page order.
@@ -66,76 +46,42 @@ def main_text(html: str) -> str:
     return "\n".join(_ScoredPage(Tree(html)).article())
 
 
-def _labels(element: Element) -> set[str]:
-    values = _MODIFIER.sub("", " ".join(_LABEL.findall(element.attributes)))
-    return {word.lower() for word in _LABEL_WORD.findall(values)} | {element.tag}
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes.lower()
-    names = _QUOTED.sub("", attributes).replace("=", " ").split()
-    return "hidden" in names or bool(_HIDING_STYLE.search(attributes))
-
-
 class _ScoredPage:
     """Measures of a page's elements, in lists by element number.
 
-    ``most_points`` is the most that any one element within earns from its own blocks.
+    ``most_points`` is the most that any one element within earns from its own blocks. ``headed`` is
+    the container that the headline stands in, unless that is the whole page. Its own blocks count
+    double.
     """
 
     def __init__(self, tree: Tree):
-        self.elements = tree.elements
-        self.labels = [_labels(e) if e.attributes else {e.tag} for e in self.elements]
-        self.chars, self.link_chars, self.links, self.points, self.most_points = (
-            [0] * len(self.elements) for _ in range(5)
+        self.elements, self.outline = tree.elements, Outline(tree)
+        self.lines, self.chars, self.link_chars, self.links, self.points, self.most_points = (
+            [0] * len(self.elements) for _ in range(6)
         )
         self.blocks: list[tuple[str, Element]] = []
 
-        furniture, linked = self._furniture(), self._within("a")
+        furniture, linked = self.outline.furniture, self.outline.linked
         for block in tree.blocks:
-            runs = [(run, linked[e.number]) for run, e in block.runs if not furniture[e.number]]
-            if text := " ".join("".join(run for run, _ in runs).split()):
-                self._score(text, [run.strip() for run, is_link in runs if is_link], block.holder)
+            runs = [(run, element) for run, element in block.runs if not furniture[element.number]]
+            if text := Block(block.holder, runs).text:
+                links = [run.strip() for run, element in runs if linked[element.number]]
+                self._score(text, links, block.holder)
+        own_points = self.most_points.copy()
         for element in reversed(self.elements[1:]):
             child, parent = element.number, element.parent.number
-            for totals in (self.chars, self.link_chars, self.links):
+            for totals in (self.lines, self.chars, self.link_chars, self.links):
                 totals[parent] += totals[child]
             self.most_points[parent] = max(self.most_points[parent], self.most_points[child])
 
-    def _within(self, *tags: str) -> list[bool]:
-        within = [False]
-        for element in self.elements[1:]:
-            within.append(element.tag in tags or within[element.parent.number])
-        return within
-
-    def _holding(self, tag: str) -> list[bool]:
-        holding = [element.tag == tag for element in self.elements]
-        for element in reversed(self.elements[1:]):
-            holding[element.parent.number] |= holding[element.number]
-        return holding
-
-    def _furniture(self) -> list[bool]:
-        """A label doesn't condemn a wrapper around the article, nor the article's own header."""
-        in_article = self._within("article", "main")
-        main, article, headline, prose = map(self._holding, ("main", "article", "h1", "p"))
-        furniture = [False]
-        for at, element in enumerate(self.elements[1:], 1):
-            labels = self.labels[at]
-            is_header = not labels.isdisjoint(("banner", "header", "masthead"))
-            tops_page = is_header and not in_article[at] and labels.isdisjoint(("entry", "post"))
-            labelled = tops_page or "form" in labels or not labels.isdisjoint(FURNITURE_WORDS)
-            wraps_story = headline[at] and (article[at] or prose[at] and not is_header)
-            spared = main[at] or wraps_story or element.tag in ("html", "body")
-            furniture.append(
-                furniture[element.parent.number]
-                or element.tag in FURNITURE_TAGS
-                or (labelled and not spared)
-                or (bool(element.attributes) and _is_hidden(element))
-            )
-        return furniture
+        headed = self.outline.headline and self._wrapped(self.outline.headline).parent
+        self.headed = headed if headed and headed.tag not in PAGE_TAGS else None
+        if self.headed:
+            self.points[headed.number] += own_points[headed.number]
 
     def _score(self, text: str, links: list[str], holder: Element) -> None:
         self.blocks.append((text, holder))
+        self.lines[holder.number] += 1
         self.chars[holder.number] += len(text)
         self.link_chars[holder.number] += min(sum(map(len, links)), len(text))
         self.links[holder.number] += len(links)
@@ -149,6 +95,12 @@ class _ScoredPage:
             if not (ancestor := ancestor.parent):
                 break
 
+    def _wrapped(self, element: Element) -> Element:
+        """The outermost element that holds no more text than this one."""
+        while element.parent and self.chars[element.parent.number] == self.chars[element.number]:
+            element = element.parent
+        return element
+
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element.number] / max(self.chars[element.number], 1)
 
@@ -158,24 +110,29 @@ class _ScoredPage:
     def _rank(self, element: Element) -> float:
         """An element that calls itself content counts double, with a bonus that it has to earn."""
         merit = self._merit(element)
-        if self.labels[element.number].isdisjoint(CONTENT_WORDS):
+        if not self.outline.content[element.number]:
             return merit
         bonus = CONTENT_BONUS * (1 + (element.tag == "article")) * (1 - self._link_density(element))
         return 2 * merit + min(bonus, 10 * merit)
 
-    def _continues(self, sibling: Element, best: Element, best_merit: float) -> bool:
+    def _introduces(self, sibling: Element) -> bool:
+        """A heading does, and the headline with what goes with it if the title confirms it."""
+        is_certain = self.outline.is_titled or self.lines[sibling.number] == 1
+        is_heading = sibling.tag in HEADINGS or is_certain and sibling.holds(self.outline.headline)
+        return is_heading and self._link_density(sibling) < 0.5
+
+    def _continues(self, sibling: Element, best: Element) -> bool:
         """Loose prose and a twin of the best container do. Any other needs long prose of its own.
 
         That leaves out threads of comments and teasers, whose paragraphs each have a wrapper.
         """
-        if sibling.tag in HEADINGS and sibling.number < best.number:
-            return self._link_density(sibling) < 0.5
         if "article" in (best.tag, sibling.tag) and best.tag != sibling.tag:
             return False
         looks_alike = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
         is_twin = looks_alike and (best.attributes or best.tag == "section")
-        is_strong = self.most_points[sibling.number] >= max(10, SIBLING_SHARE * best_merit)
-        is_loose = sibling.tag not in CONTAINER_TAGS
+        is_strong = self.most_points[sibling.number] >= max(10, SIBLING_SHARE * self._merit(best))
+        is_paragraph = sibling.parent is self.headed and self.lines[sibling.number] == 1
+        is_loose = is_paragraph or sibling.tag not in CONTAINER_TAGS
         return (is_twin or is_strong or is_loose) and self._link_density(sibling) < 0.25
 
     def _is_menu(self, element: Element) -> bool:
@@ -184,20 +141,20 @@ class _ScoredPage:
 
     def article(self) -> list[str]:
         """The blocks of the best container and its kept siblings, but for lists of links."""
-        best = max(reversed(self.elements), key=self._rank)
-        merit = self._merit(best)
-        if not merit:
+        scope = self.outline.scope
+        if self.lines[scope.number] < 2:
+            scope = self.elements[0]
+        best = max(reversed(self.elements[scope.number : scope.last + 1]), key=self._rank)
+        if not self._merit(best):
             return []
-        outer = best
-        while outer.parent and self.chars[outer.parent.number] == self.chars[outer.number]:
-            outer = outer.parent
 
-        kept: list[bool] = []
+        outer, kept = self._wrapped(best), []
         for element in self.elements:
-            if outer.number <= element.number <= best.number <= element.last:
+            if outer.holds(element) and element.holds(best):
                 kept.append(True)
             elif element.parent is outer.parent:
-                kept.append(self._continues(element, best, merit))
+                introduces = element.number < best.number and self._introduces(element)
+                kept.append(introduces or self._continues(element, best))
             else:
                 inherited = bool(element.parent) and kept[element.parent.number]
                 kept.append(inherited and not self._is_menu(element))

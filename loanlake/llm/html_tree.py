@@ -29,7 +29,8 @@ _IMPLIED_ENDS = {
 # Whatever is left open runs to the end of the page, so that nothing is read twice.
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
-    | <(?P<raw>script|style|textarea|title)(?=[\s>])(?![^<>]*/>).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s>])(?![^<>]*/>)
+      (?P<rest>.*?)(?:</(?P=raw)\b[^>]*+>?|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>?
     | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -47,6 +48,10 @@ class Element:
     number: int
     last: int = 0
 
+    def holds(self, other: Element | None) -> bool:
+        """Whether ``other`` is this element or lies within it."""
+        return other is not None and self.number <= other.number <= self.last
+
 
 @dataclass
 class Block:
@@ -55,13 +60,25 @@ class Block:
     holder: Element
     runs: list[tuple[str, Element]] = field(default_factory=list)
 
+    @property
+    def text(self) -> str:
+        return _squeezed("".join(run for run, _ in self.runs))
+
+
+def _squeezed(text: str) -> str:
+    return " ".join(text.split())
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
 
 class Tree:
     """``elements`` and ``blocks`` are in page order. The first element is the page itself."""
 
     def __init__(self, html: str):
         root = Element("page", "", None, 0)
-        self.elements, self.blocks = [root], []
+        self.elements, self.blocks, self.title = [root], [], ""
         self._open, self._holders, self._block = [root], [root], None
         self._depths: dict[str, list[int]] = {}
 
@@ -74,6 +91,8 @@ class Tree:
                     self._end(tag.lower())
                 else:
                     self._start(tag.lower(), markup["attributes"])
+            elif not self.title and (markup["raw"] or "").lower() == "title":
+                self.title = _squeezed(_decoded(markup["rest"].partition(">")[2]))
         self._add_text(html[at:])
         self._close_from(1)
         root.last = len(self.elements) - 1
@@ -83,9 +102,7 @@ class Tree:
             if not self._block:
                 self._block = Block(self._holders[-1])
                 self.blocks.append(self._block)
-            if "&" in text:
-                text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
-            self._block.runs.append((text, self._open[-1]))
+            self._block.runs.append((_decoded(text), self._open[-1]))
 
     def _depth(self, tags: set[str] | frozenset[str]) -> int:
         """The depth of the innermost open element with one of these names, or 0."""

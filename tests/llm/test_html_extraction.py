@@ -41,10 +41,40 @@ LAYOUTS = {
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<br>{THREE}
         <tr><td>© Site</table>""",
     "form around the page": f"<form><nav>{NOISE}</nav><main>{STORY}</main></form>",
+    "frame without a headline": f"<form><div id=content>{STORY}</div></form>",
     "unclosed": f"<DIV><P><b>{ONE}<p><i>{TWO}</b></span><p title='a > b'>{THREE}<a href=",
     "deep": "<div>" * 20_000 + STORY,
 }
 
+HEADLINE = "Fish &amp; chips are back"
+BRIEF = f"<h1>{HEADLINE}</h1><p>{ONE}</p><p>No.</p>"
+LESSER_BRIEF = BRIEF.replace("h1", "h2")
+REPLIES = f"<article>{CHATTER}</article>" * 3
+
+HEADED_LAYOUTS = {
+    "articles beside it": f"<main><article>{BRIEF}</article><section>{REPLIES}</section></main>",
+    "articles within it": f"<article>{BRIEF}<section>{REPLIES}</section></article>",
+    "more prose beside it": f"<main><article>{BRIEF}</article><div>{CHATTER * 9}</div></main>",
+    "announced comments": f"<div>{BRIEF}</div><div><h3>Comments (8)</h3>{CHATTER}</div>",
+    "glued labels": f"""<div>{BRIEF}<div class=adbox>{NOISE}</div></div>
+        <ol class=commentlist><li>{CHATTER}</ol><div id=rightsidebar>{CHATTER}</div>""",
+    "headline apart": f"<div><div><h1>{HEADLINE}</h1></div><div><p>{ONE}<p>No.</div></div>",
+    "wrapped paragraphs": f"""<div><h1>{HEADLINE}</h1><div><div>{ONE}</div></div><div>No.</div>
+        </div><div>© Site</div>""",
+    "headline in a sidebar": f"<div id=sidebar><h1>About</h1>{CHATTER}</div><div>{BRIEF}</div>",
+    "site name on top": f"<div><h1>Site</h1><p>All the news</p></div><div>{LESSER_BRIEF}</div>",
+    "form around the page": f"<form><div><ul>{LINKS}</ul></div><div>{LESSER_BRIEF}</div></form>",
+    "labelled frame": f"""<div class="page sidebar-right"><div>{LESSER_BRIEF}</div>
+        <div class=sidebar>{CHATTER}</div></div>""",
+    "frame named for its footer": f"<div class=sticky-footer><article>{BRIEF}</article></div>",
+}
+
+
+@pytest.mark.parametrize("layout", HEADED_LAYOUTS)
+def test_the_headline_leads_to_a_short_article(layout):
+    page = f"<html><head><title>{HEADLINE} | Site</title></head><body>{HEADED_LAYOUTS[layout]}"
+    assert main_text(page) == f"Fish & chips are back\n{ONE}\nNo."
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
