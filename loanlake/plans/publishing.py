@@ -11,15 +11,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.clock import Clock
+from loanlake.clock import EPOCH, Clock
 from loanlake.operators import marts
-from loanlake.operators.silver import with_attempt_numbers, with_instalments
+from loanlake.operators.joins import having_keys, lookup
+from loanlake.operators.silver import (
+    typed_calls,
+    typed_payments,
+    with_attempt_numbers,
+    with_instalments,
+)
 from loanlake.operators.silver_updates import changed_loans, stamped
+from loanlake.operators.versions import latest_versions
 from loanlake.quality import audits
 from loanlake.scratch import materialize
 from loanlake.session import concurrently, union_all
+from loanlake.sources import feeds
 from loanlake.sources.book import Book
-from loanlake.sources.lake import Lake
+from loanlake.sources.changes import CHANGE_SOURCES, stored_position
+from loanlake.sources.feeds import Feed
+from loanlake.sources.lake import BRONZE_ROUTES, POLLED, Lake
+from loanlake.sources.landing import uncopied_loads
 from loanlake.sources.tables import KeyedTable
 
 # How each silver table is built from bronze.
@@ -57,16 +68,28 @@ class Facts:
         return cls(*(table.read_existing() for table in tables))
 
     @classmethod
-    def cleaned(cls, book: Book, loans: DataFrame | None = None) -> Facts:
+    def cleaned(cls, book: Book) -> Facts:
         """Clean bronze once for all marts, keeping only the columns that they read."""
         wanted = {
+            "loans": book.loans.select(*LOAN_FACTS),
             "payments": book.payments.select(*PAYMENT_FACTS),
             "calls": book.calls.select(*CALL_FACTS),
         }
-        if loans is None:
-            wanted["loans"] = book.loans.select(*LOAN_FACTS)
         tasks = [partial(materialize, rows, name) for name, rows in wanted.items()]
-        return cls(**{"loans": loans} | dict(zip(wanted, concurrently(book.spark, tasks))))
+        return cls(*concurrently(book.spark, tasks))
+
+    @classmethod
+    def current(cls, book: Book, lake: Lake) -> Facts:
+        """The stored loans, with all payments and calls, whether or not silver has them yet.
+
+        Where a refresh keeps a silver table, only the changes that it has yet to take in are
+        cleaned. No table or cursor is written, so that refresh may run at the same time.
+        """
+        tasks = [
+            partial(_current_rows, book, lake, feeds.PAYMENTS, typed_payments, PAYMENT_FACTS),
+            partial(_current_rows, book, lake, feeds.CALLS, typed_calls, CALL_FACTS),
+        ]
+        return cls(lake.silver_loans.read(), *concurrently(book.spark, tasks))
 
     def pass_gate(self) -> bool:
         """Whether all three tables have rows, and no blank or repeated id."""
@@ -80,6 +103,39 @@ class Facts:
         return all(table["passed"] for table in report.collect())
 
 
+def _current_rows(
+    book: Book,
+    lake: Lake,
+    feed: Feed,
+    typed: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+) -> DataFrame:
+    table, polled = lake.silver[f"silver_{feed.source}"], lake.bronze(feed.table, POLLED)
+    untaken_polls, _ = table.not_yet_taken(polled, POLLED)
+    if not table.exists or untaken_polls == polled.commits():
+        return materialize(typed(book.current(feed.table)).select(*columns), feed.source)
+
+    versions = typed(_unmerged_versions(book, lake, feed, table))
+    held = table.read(partial(having_keys, keys=versions.select(feed.key)))
+    newest = latest_versions(union_all([held, versions]), feed.key)
+    changed = materialize(newest.select(*columns), f"changed-{feed.source}")
+    others = lookup(table.read(), changed.select(feed.key), feed.key, "left_anti", match_nulls=True)
+    return others.select(*columns).union(changed)
+
+
+def _unmerged_versions(book: Book, lake: Lake, feed: Feed, table: KeyedTable) -> DataFrame:
+    """The raw rows on their way to silver, looked for in that order so that none slips past."""
+    [source] = (source for source in CHANGE_SOURCES if source.table == feed.table)
+    is_pending = F.col("updated_at") > stored_position(lake, source, EPOCH).cursor
+    parts, _ = uncopied_loads(book, lake, feed)
+    parts.append(Book(book.spark, book.data_dir).table(feed.table).filter(is_pending))
+    for route in BRONZE_ROUTES:
+        bronze = lake.bronze(feed.table, route)
+        writes, _ = table.not_yet_taken(bronze, route)
+        parts.append(bronze.rows_of(writes))
+    return union_all(parts)
+
+
 def replace_silver(table: KeyedTable, rows: DataFrame, clock: Clock) -> None:
     """Write a silver table in ranges of its order, so that a reader can skip whole files."""
     is_in_ranges = "contact_attempt_seq" in rows.columns

@@ -139,7 +139,7 @@ def logged_loads(lake: Lake) -> DataFrame:
     return log.withColumnsRenamed({"file_id": "log_id", "rows_written": "row_count"})
 
 
-def _uncopied(book: Book, lake: Lake, feed: Feed) -> tuple[list[DataFrame], str | None]:
+def uncopied_loads(book: Book, lake: Lake, feed: Feed) -> tuple[list[DataFrame], str | None]:
     """The rows of each load that bronze lacks, as its latest versions, and the tag to copy them by.
 
     Loads are tracked by their writes and not by ``updated_at``, so a file that arrived before the
@@ -166,12 +166,12 @@ def _uncopied(book: Book, lake: Lake, feed: Feed) -> tuple[list[DataFrame], str
 def landed_versions(book: Book, lake: Lake, feed: Feed) -> list[DataFrame]:
     """The versions that loaded files have made, whether or not they have reached bronze yet."""
     bronze = lake.bronze(feed.table, LANDED)
-    waiting, _ = _uncopied(book, lake, feed)
+    waiting, _ = uncopied_loads(book, lake, feed)
     return [bronze.read(), *waiting] if bronze.exists else waiting
 
 
 def copy_to_bronze(book: Book, lake: Lake, feed: Feed) -> None:
     """Append the rows that loads have changed to bronze."""
-    versions, tag = _uncopied(book, lake, feed)
+    versions, tag = uncopied_loads(book, lake, feed)
     if versions:
         lake.bronze(feed.table, LANDED).append(union_all(versions), tag)

@@ -19,8 +19,9 @@ from loanlake.plans import (
     reports,
 )
 from loanlake.plans.end_to_end import AUDIT_ITEMS, post_load_audit
-from loanlake.plans.publishing import SILVER_BUILDS
+from loanlake.plans.publishing import CALL_FACTS, SILVER_BUILDS, Facts
 from loanlake.sources.feeds import FEEDS
+from loanlake.sources.lake import STREAMED
 from loanlake.sources.live_book import open_book, open_lake
 from loanlake.streaming.jobs import stream_to_bronze
 from tests.books import TODAY, at, days_ago, spool, write_table
@@ -73,6 +74,27 @@ def test_refreshes_take_in_every_route_and_keep_the_targets(spark, book, lake_di
     assert lake.branch_targets.read().count() == 31 + 30
 
 
+def test_marts_see_every_call_but_clean_only_those_that_silver_lacks(spark, book, lake_dir):
+    def version(call_id: str, day: int, loaded_day: int = 10, updated_day: int = 10) -> dict:
+        loaded, updated = (at(f"2025-04-{each:02d}") for each in (loaded_day, updated_day))
+        return call(call_id, days_ago(day)) | {"etl_loaded_at": loaded, "updated_at": updated}
+
+    history = [version("kept", 1), version("moved", 2), version("outdated", 3)]
+    pending = [version("moved", 4, 20, 20), version("outdated", 5, 5, 20), version("new", 6, 5, 20)]
+    call_file = ("calls", "call_id,agent_id,call_start_time,loan_id", ["loaded,A,now,L"])
+    data = book(loans_raw=[{"loan_id": "L"}], calls_raw=history + pending, **spool(call_file))
+    refresh.refresh_calls(spark, book(calls_raw=history), lake_dir=lake_dir)
+    ingest.ingest_calls(spark, data, lake_dir=lake_dir)
+    live, lake = open_lake(spark, data, lake_dir)
+    streamed = open_book(spark, book(calls_raw=[version("streamed", 7)]), None)
+    lake.bronze("calls_raw", STREAMED).append(streamed.table("calls_raw"))
+
+    without_history = open_book(spark, book(calls_raw=pending), lake_dir)
+    calls = rows_of(Facts.current(without_history, lake).calls)
+    assert len(calls) == 6 and calls == rows_of(live.calls.select(*CALL_FACTS))
+    assert lake.silver_calls.read().count() == 3
+
+
 def test_missing_silver_stops_a_refresh_before_any_mart_changes(spark, book, lake_dir):
     data = book(
         loans_raw=[{"loan_id": "L"}],
