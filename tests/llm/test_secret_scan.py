@@ -45,10 +45,11 @@ PATTERN_PARTS = ["a", "B", "abc", "é", ".", "[ab]", "[^a]", r"\d", "(ab|c)", "(
 def plain_scan(text):
     rules = PLAIN_RULES + [(r.kind, f"(?a){r.pattern}", r.group, r.min_length) for r in TOKEN_RULES]
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start, rank, f"{kind}:{start}:{end}")
         for rank, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
+        for start, end in [match.span(0 if kind == "assign" else group)]
     )
     base = ",".join(span for _, rank, span in found if rank < 3)
     counts = (sum(rank == kind for _, rank, _ in found) for kind in range(3))
@@ -142,3 +143,12 @@ def test_only_a_redacted_text_is_measured_again(spark):
     docs = table(spark, "documents", [(1, "é 0123456789abcdef"), (2, "clean")])
     redacted = redact_secrets(docs.selectExpr("*", "-1 AS n_chars"))
     assert unordered(redacted) == [(1, "é [SECRET]", 10), (2, "clean", -1)]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    docs = [(1, 'é Token = "0123456789abcdef"'), (2, "password = 'made-up-11c'")]
+    result = jobs.secret_spans(spark, write_tables(tmp_path, documents=docs))
+    assert unordered(result.select("doc_id", "spans", "base_sha256")) == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in [(1, "assign:2:27,hex:11:27"), (2, "")]
+    ]
