@@ -17,6 +17,7 @@ from loanlake.sources.book import Book
 from loanlake.sources.feeds import FEEDS
 from loanlake.sources.lake import POLLED, STREAMED, Lake
 from loanlake.sources.landing import landed_versions, landing_table, logged_loads
+from loanlake.sources.tables import Commit, Table, partitions_of
 
 _FEED_OF = {feed.table: feed for feed in FEEDS}
 
@@ -29,25 +30,59 @@ class LiveBook(Book):
     """
 
     lake: Lake = field(kw_only=True)
+    _compared: dict[Commit, list[DataFrame]] = field(default_factory=dict, init=False, repr=False)
 
     def _rows(self, name: str, count_once: bool) -> DataFrame:
         given, feed = super()._rows(name, count_once), _FEED_OF.get(name)
         if name == "ingestion_log":
             return given.unionByName(logged_loads(self.lake))
         if name in schemas.BRONZE_TABLES:
-            parts = [given, *self._copies(name)]
+            parts = [given, *self._differing_copies(name, given)]
             copied = _without_repeats(parts, feed.key) if count_once else union_all(parts)
             return union_all([copied, *landed_versions(self, self.lake, feed)])
         if feed and landing_table(self.lake, feed).exists:
             return landing_table(self.lake, feed).read().select(given.columns)
-        if copies := self._copies(name):
+        if copies := [table.read() for table in self._copies(name)]:
             newest_first = [F.desc("updated_at")]
             return first_per_key(union_all([given, *copies]), [schemas.IDS[name]], newest_first)
         return given
 
-    def _copies(self, name: str) -> list[DataFrame]:
+    def _copies(self, name: str) -> list[Table]:
         tables = (self.lake.bronze(name, route) for route in (POLLED, STREAMED))
-        return [table.read() for table in tables if table.exists]
+        return [table for table in tables if table.exists]
+
+    def _differing_copies(self, name: str, given: DataFrame) -> list[DataFrame]:
+        """The copied rows that may add to the input table, worked out once per write."""
+        parts = []
+        for table in self._copies(name):
+            last = table.commits()[-1]
+            if last not in self._compared:
+                self._compared[last] = _differing_days(table.read(), given, schemas.IDS[name])
+            parts += self._compared[last]
+        return parts
+
+
+def _differing_days(copied: DataFrame, given: DataFrame, key: str) -> list[DataFrame]:
+    """What is left of ``copied``, if anything, without the days of change that repeat ``given``.
+
+    A day's versions are compared by their count and by the sums of two 64-bit hashes. That
+    shuffles a row per day, where matching them one by one would shuffle both tables.
+    """
+    day = F.expr("coalesce(string(to_date(updated_at)), 'undated')")
+
+    def marks(rows: DataFrame, sign: int) -> DataFrame:
+        hashes = (F.xxhash64(F.lit(seed), key, LOADED_AT) for seed in range(2))
+        terms = (term.cast("decimal(20,0)") * sign for term in hashes)
+        is_unkeyed = F.isnull(key) | F.isnull(LOADED_AT)
+        marked = rows.select(day, is_unkeyed, F.lit(sign), *terms)
+        return marked.toDF("day", "is_unkeyed", "sign", "hash_1", "hash_2")
+
+    oldest = copied.agg(F.min(F.unix_micros("updated_at"))).first()[0]
+    since = given.filter(F.col("updated_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    differs = "bool_or(is_unkeyed) OR sum(sign) != 0 OR sum(hash_1) != 0 OR sum(hash_2) != 0"
+    daily = marks(copied, 1).union(marks(since, -1)).groupBy("day")
+    days = partitions_of(daily.agg(F.expr(differs).alias("differs")).filter("differs"), "day")
+    return [copied.filter(day.isin(*sorted(days)))] if days else []
 
 
 def _without_repeats(parts: list[DataFrame], key: str) -> DataFrame:

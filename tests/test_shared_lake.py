@@ -21,7 +21,7 @@ from loanlake.plans import (
 from loanlake.plans.end_to_end import AUDIT_ITEMS, post_load_audit
 from loanlake.plans.publishing import CALL_FACTS, SILVER_BUILDS, Facts
 from loanlake.sources.feeds import FEEDS
-from loanlake.sources.lake import STREAMED
+from loanlake.sources.lake import POLLED, STREAMED
 from loanlake.sources.live_book import open_book, open_lake
 from loanlake.streaming.jobs import stream_to_bronze
 from tests.books import TODAY, at, days_ago, spool, write_table
@@ -192,3 +192,18 @@ def test_a_load_is_audited_on_the_live_tables_even_after_a_stop(
     assert len(before) == 30 and before != after
     assert audit() == {item: (before[item], after[item]) for item in before}
     assert audit() == {item: (after[item], after[item]) for item in before}
+
+
+def test_copies_that_repeat_the_input_are_not_shuffled_and_others_count(spark, book, lake_dir):
+    calls = [call(day, day) | {"updated_at": at(day)} for day in ("2025-03-03", "2025-03-04")]
+    live, lake = open_lake(spark, book(calls_raw=calls), lake_dir)
+    polled = lake.bronze("calls_raw", POLLED)
+    polled.append(live.as_found("calls_raw"))
+    for rows in (live.table("calls_raw"), live.current("calls_raw")):
+        assert not [file for file in rows.inputFiles() if polled.path in file]
+        assert rows_of(rows.select("call_id")) == [("2025-03-03",), ("2025-03-04",)]
+
+    # The input has as many rows on each day as before, but one is now held only by the copy.
+    moved_on = open_book(spark, book(calls_raw=[calls[0], calls[1] | {"call_id": "x"}]), lake_dir)
+    for rows in (moved_on.table("calls_raw"), moved_on.current("calls_raw")):
+        assert rows_of(rows.select("call_id")) == [("2025-03-03",), ("2025-03-04",), ("x",)]
