@@ -27,6 +27,8 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored ids for progress reports costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Let a small cached frame shrink to a few partitions like any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Batches of long texts are copied several times on their way to Python, outside the heap.

@@ -11,7 +11,7 @@ from loanlake.analytics.contacts import REDIAL_GAP, redial_sessions
 from loanlake.analytics.payments import RESPONSE_DAYS, call_conversion
 from loanlake.functions.lending import is_missed
 from loanlake.functions.measures import total
-from loanlake.operators.joins import having_keys, lookup
+from loanlake.operators.joins import having_keys, lookup, within_spans
 from loanlake.operators.ordered import Timeline
 from loanlake.operators.silver import successful, with_branch
 from loanlake.operators.versions import LOADED_AT, latest_versions
@@ -133,23 +133,21 @@ class _Conversions(Result):
         self.table.replace(call_conversion(calls, payments), tag)
 
     def update(self, changes: Frames, before: Tables, tag: str) -> None:
-        """Match again only the days of a loan that a changed call or payment bears on."""
-        days_before = f"explode(sequence(payment_date - {RESPONSE_DAYS}, payment_date))"
-        call_days = (
-            successful(changes[PAYMENTS])
-            .selectExpr("loan_id", days_before)
-            .union(changes[CALLS].filter("call_success_flag").select("loan_id", "call_date"))
-            .toDF("loan_id", "call_date")
-        )
-        payment_days = call_days.selectExpr(
-            "loan_id", f"explode(sequence(call_date, call_date + {RESPONSE_DAYS})) AS payment_date"
+        """Match again only the stretch of a loan's days that its changes bear on."""
+        paid = successful(changes[PAYMENTS]).selectExpr(
+            "loan_id", f"payment_date - {RESPONSE_DAYS} AS first_day", "payment_date AS last_day"
         )
+        reached = changes[CALLS].filter("call_success_flag")
+        call_days = paid.union(reached.select("loan_id", "call_date", "call_date")).dropna()
+        payment_days = call_days.withColumn("last_day", F.date_add("last_day", RESPONSE_DAYS))
         matched = call_conversion(self._on(CALLS, call_days), self._on(PAYMENTS, payment_days))
-        self.table.merge(matched, tag, removed=changes[CALLS].filter(f"{WEIGHT} < 0"))
+        self.table.merge(matched, tag, removed=reached.filter(f"{WEIGHT} < 0"))
 
-    def _on(self, name: str, loan_days: DataFrame) -> DataFrame:
-        days = partitions_of(loan_days, DAY_OF[name])
-        return having_keys(self.view.current[name].only(days).read(), loan_days)
+    def _on(self, name: str, spans: DataFrame) -> DataFrame:
+        ends = ["first_day", "last_day"]
+        days = partitions_of(spans.select(ends).distinct(), F.explode(F.sequence(*ends)))
+        rows = self.view.current[name].only(days).read()
+        return within_spans(rows, spans, "loan_id", DAY_OF[name])
 
 
 class CallConversion(DerivedView):

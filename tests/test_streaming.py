@@ -14,7 +14,7 @@ from loanlake.plain_sql import statement
 from loanlake.plans import gold, silver
 from loanlake.sources.book import Book
 from loanlake.sources.lake import Lake
-from loanlake.sources.tables import PART, WHOLE, bucket_of
+from loanlake.sources.tables import PART, WHOLE, KeyedTable, bucket_of
 from loanlake.streaming import jobs
 from loanlake.streaming.day_close import CLOSING_TOTALS, DayClose
 from loanlake.streaming.monitors import CallWindows
@@ -274,3 +274,23 @@ def test_payment_files_apply_by_arrival_not_by_pickup(spark, empty_dir, tmp_path
     assert deliver("later.csv", f"\nP,L,{day},ok,20", at("2025-06-30")) == [(day, "SUCCESS", 1, 20)]
     earlier = ",gateway_status\nP,L,2025-06-01,ok,10,nsf"
     assert deliver("earlier.csv", earlier, at("2025-06-01")) == [(day, "BOUNCED", 1, 20)]
+
+
+def test_conversions_are_matched_again_by_one_span_per_loan(spark, book, arrivals, monkeypatch):
+    reached = {"call_status": "completed", "call_duration_sec": "60"}
+    calls = [call(f"c{day}", f"2025-06-{day} 09:00:00") | reached for day in range(10, 25)]
+    receipt = {"loan_id": "L", "amount": "5", "status": "ok"}
+    paid = [receipt | {"payment_id": d, "payment_date": f"2025-06-{d}"} for d in ("16", "13", "23")]
+    data = book(calls_raw=calls, payments_raw=paid)
+    jobs.stream_call_conversion(spark, data, **arrivals(calls_raw=calls, payments_raw=paid[:1]))
+
+    plans, merge = [], KeyedTable.merge
+
+    def noting_the_plan(table, rows, *args, **options) -> None:
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        merge(table, rows, *args, **options)
+
+    monkeypatch.setattr(KeyedTable, "merge", noting_the_plan)
+    result = jobs.stream_call_conversion(spark, data, **arrivals(payments_raw=paid[1:]))
+    assert_matches_sql(result, data, "stream_call_conversion")
+    assert plans and not [plan for plan in plans if "explode(sequence(" in plan]
