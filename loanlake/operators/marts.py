@@ -128,7 +128,7 @@ def portfolio(sums: DataFrame) -> DataFrame:
 
 
 def _as_tallies(calls: DataFrame) -> DataFrame:
-    if "last_call" in calls.columns:
+    if _CALL_COUNTS.keys() <= set(calls.columns):
         return calls
     last_call = "struct(call_start_time, call_id, call_status, call_duration_sec) AS last_call"
     counts = (f"{value} AS {name}" for name, value in _CALL_COUNTS.items())
@@ -137,9 +137,10 @@ def _as_tallies(calls: DataFrame) -> DataFrame:
 
 def call_tallies(calls: DataFrame) -> DataFrame:
     """All that the marts need to know of the calls of one loan, agent and day."""
+    tallies = _as_tallies(calls)
     counts = (F.sum(name).alias(name) for name in _CALL_COUNTS)
-    last_call = F.max("last_call").alias("last_call")
-    return _as_tallies(calls).groupBy(*TALLY_KEY).agg(*counts, last_call)
+    last_call = [F.max("last_call").alias("last_call")] if "last_call" in tallies.columns else []
+    return tallies.groupBy(*TALLY_KEY).agg(*counts, *last_call)
 
 
 def _last_calls(calls: DataFrame, subject: Column | str, agent: str, today: date) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanlake.clock import from_micros, to_micros
 from loanlake.functions.measures import or_else
 from loanlake.operators import marts, silver
-from loanlake.operators.joins import having_any_keys, having_keys
+from loanlake.operators.joins import having_any_keys, having_keys, within_spans
 from loanlake.operators.marts import FOLLOW_UP_AFTER, UNASSIGNED
 from loanlake.operators.merges import negated, summed, without_zeros
 from loanlake.operators.versions import latest_versions
@@ -73,6 +73,11 @@ class _TouchedLoans:
         return table.only(self._buckets).read(restrict or partial(having_keys, keys=self.ids))
 
 
+def _entering_or_leaving(loan_changes: DataFrame, status: str) -> DataFrame:
+    """The ids of the loans that had this status before their change, or have it now."""
+    return loan_changes.filter(F.col("loan_status") == status).select("loan_id")
+
+
 class _AdditiveMart(Result):
     """A mart behind sums that add up over loans, and over a loan's days or branches.
 
@@ -140,7 +145,7 @@ class Portfolio(_AdditiveMart):
 
 
 class Scorecard(_AdditiveMart):
-    """A call or payment bears on one day of its loan, and a loan's own change on all of them."""
+    """A call or payment bears on one day of its loan, and closing or reopening it on all."""
 
     key = marts.SCORECARD_KEY
 
@@ -152,11 +157,14 @@ class Scorecard(_AdditiveMart):
 
     def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
         loan_days = union_all([changes[CALLS], changes[PAYMENTS]]).select("loan_id", "report_date")
-        keys = loan_days.toDF("loan_id", "call_date"), changes[LOANS].select("loan_id")
-        touched, days = _TouchedLoans(*keys), partitions_of(loan_days, "report_date")
+        dated = loan_days.selectExpr("loan_id", "report_date first_day", "report_date last_day")
+        spans = union_all([dated, _entering_or_leaving(changes[LOANS], "CLOSED")])
+        touched, days = _TouchedLoans(spans), partitions_of(loan_days, "report_date")
+        # The unchanged days within a span have the same sums before and after, and so cancel out.
+        in_reach = partial(within_spans, spans=spans, key="loan_id")
         return lambda tables: {
-            TALLIES: touched.read(tables[TALLIES], lambda rows: having_any_keys(rows, *keys)),
-            PAYMENTS: having_keys(tables[PAYMENTS].only(days).read(), loan_days),
+            TALLIES: touched.read(tables[TALLIES], partial(in_reach, day="call_date")),
+            PAYMENTS: in_reach(tables[PAYMENTS].only(days).read(), day="payment_date"),
             LOANS: touched.read(tables[LOANS]),
         }
 
@@ -286,6 +294,7 @@ class DatedMarts(DerivedView):
     name = "dated_marts"
     inputs = RECEIPTS | TALLIED_CALLS | streamed.loans("loan_status")
     result_kinds, keeps_tallies = [Scorecard, BranchSummary], True
+    untallied = ("last_call",)
 
 
 class AgentWorklist(DerivedView):

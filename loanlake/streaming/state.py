@@ -104,6 +104,8 @@ class DerivedView(LatestView):
 
     result_kinds: Sequence[type[Result]]
     keeps_tallies = False
+    # Columns of the tallies that no result reads.
+    untallied: tuple[str, ...] = ()
 
     @cached_property
     def current(self) -> Tables:
@@ -117,7 +119,8 @@ class DerivedView(LatestView):
             else:
                 tables[name] = self._by_loan(name, rows, ["loan_id"])
             if name == CALLS and self.keeps_tallies:
-                tables[TALLIES] = self._by_loan(TALLIES, call_tallies(rows), TALLY_KEY)
+                tallies = call_tallies(rows).drop(*self.untallied)
+                tables[TALLIES] = self._by_loan(TALLIES, tallies, TALLY_KEY)
         return tables
 
     @cached_property
