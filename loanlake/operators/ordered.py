@@ -111,30 +111,37 @@ def numbered(rows: DataFrame, key: Column, order: Column, name: str) -> DataFram
     place = F.struct(key.alias("key"), order.alias("order"))
     places = materialize(rows.select(place.alias("_place")), "places")
     cuts, count = _even_cuts(places)
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length() + 1))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        is_passed = F.get(cuts, passed + step - 1) < F.col("_place")
-        return F.when(is_passed, passed + step).otherwise(passed)
 
     def in_ranges(placed: DataFrame) -> DataFrame:
-        segment = F.aggregate(steps, F.lit(0), advance)
-        return placed.withColumns({SEGMENT: segment, "_key": F.col("_place.key")})
-
+        """A binary search with a projection per step, as Spark compiles no array lambda."""
+        placed, passed = placed.withColumn(SEGMENT, F.lit(0)), F.col(SEGMENT)
+        for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+            is_passed = F.get(cuts, passed + step - 1) < F.col("_place")
+            placed = placed.withColumn(SEGMENT, F.when(is_passed, passed + step).otherwise(passed))
+        return placed
+
+    # Only a key that ends a range has anything to carry over.
+    edges = rows.sparkSession.range(1).select(F.explode(cuts["key"]).alias("_key"))
+    keyed = places.withColumn("_key", F.col("_place.key"))
     so_far = F.sum("count").over(Window.partitionBy("_key").orderBy(SEGMENT))
     carried = (
-        in_ranges(places)
-        .filter(F.col("_key") == F.get(cuts, SEGMENT)["key"])
+        in_ranges(keyed.join(F.broadcast(edges), "_key", "left_semi"))
         .groupBy(SEGMENT, "_key")
-        .count()
+        .agg(F.count_if(F.col("_key") == F.get(cuts, SEGMENT)["key"]).alias("count"))
+        .filter("count > 0")
         .select((F.col(SEGMENT) + 1).alias(SEGMENT), "_key", so_far.alias("_carried"))
     )
-    within = F.row_number().over(Window.partitionBy(SEGMENT, "_key").orderBy("_place"))
-    ranged = in_ranges(rows.withColumn("_place", place)).repartitionById(count + 1, SEGMENT)
+    within = F.row_number().over(Window.partitionBy(SEGMENT, "_key").orderBy("_order"))
+    ranged = (
+        in_ranges(rows.withColumn("_place", place))
+        .drop("_place")
+        .repartitionById(count + 1, SEGMENT)
+        .withColumns({"_key": key, "_order": order})
+    )
     return (
         lookup(ranged, F.broadcast(carried), [SEGMENT, "_key"])
         .withColumn(name, within + or_else("_carried", 0))
-        .drop(SEGMENT, "_key", "_place", "_carried")
+        .drop(SEGMENT, "_key", "_order", "_carried")
     )
 
 

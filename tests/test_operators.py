@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanlake.operators.batching import first_batch_end, with_batch_numbers
 from loanlake.operators.components import connected_components
 from loanlake.operators.joins import having_keys, lookup, with_nearby_days
-from loanlake.operators.ordered import SEGMENT, Timeline, exact_medians
+from loanlake.operators.ordered import SEGMENT, Timeline, exact_medians, numbered
 from loanlake.operators.versions import latest_versions
 from loanlake.session import small_frame
 from loanlake.sources.book import Book
@@ -119,3 +119,12 @@ def test_batches_equal_polling_one_batch_at_a_time(spark, size):
     rows = small_frame(spark, list(enumerate(times)), "n int, updated_at timestamp")
     assert by_key(with_batch_numbers(rows, size), "n", "batch_no") == dict(enumerate(expected))
     assert first_batch_end(rows, size) == ends[0]
+
+
+@pytest.mark.parametrize("size", [0, 50, 450, 3000])
+def test_numbering_crosses_ranges_without_an_interpreted_search(spark, size):
+    rows = spark.range(size).selectExpr("if(id % 3 > 0, 20, id % 41) AS k", "id AS n")
+    found = numbered(rows, F.col("k"), F.col("n"), "place")
+    assert "lambdafunction" not in found._jdf.queryExecution().optimizedPlan().toString()
+    place = F.row_number().over(Window.partitionBy("k").orderBy("n"))
+    assert rows_of(found) == rows_of(rows.withColumn("place", place))
