Let the reports of post_load_audit share their work

Symptom: post_load_audit scanned each large bronze table 18 to 23 times.
Evidence: every report opened its own view of the lake, so three of them sorted out the same latest versions and four compared the same copied changes with the input.
Fix: compaction runs first; the foreign key and borrower reports read the latest versions that it stored, and the reconciliation shares its view of the lake.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3152 -> 2747 s, shuffle 14.04 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 5.83 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 14659 -> 10886 s, shuffle 87.21 -> 72.08 GB, spill 18.73 -> 17.39 GB, read 39.81 -> 36.24 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 3512 -> 2613 s, shuffle 13.96 -> 11.47 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 5.77 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 473 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from loanlake.session import concurrently, small_frame, union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
 from loanlake.sources.changes import CHANGE_SOURCES, open_copies
+from loanlake.sources.compacted_book import CompactedBook
 from loanlake.sources.feeds import FEEDS
 from loanlake.sources.lake import Lake
 from loanlake.sources.landing import copy_to_bronze, load_feeds
@@ -83,6 +84,28 @@ def feeds_to_marts(
     return _control_totals(lake)
 
 
+def _audit_reports(data_dir: str, lake: Lake, clock: Clock) -> dict[str, DataFrame]:
+    """The five reports on the lake as it is now.
+
+    Compaction goes first. The reports on current rows then read the latest versions that it has
+    stored, and the reconciliation shares its comparison of the copied changes with the input.
+    """
+
+    def report(job: Callable[..., DataFrame], **options: Book) -> DataFrame:
+        return job(lake.spark, data_dir, lake_dir=lake.root, **options)
+
+    live = open_book(lake.spark, data_dir, lake.root)
+    compaction = report(maintenance.bronze_compaction, book=live)
+    compacted = CompactedBook(lake.spark, data_dir, clock, lake=lake)
+    return {
+        "check_foreign_key": report(quality.check_foreign_key, book=compacted),
+        "load_reconciliation": report(quality.load_reconciliation, book=live),
+        "check_extract_contract": report(quality.check_extract_contract),
+        "bronze_compaction": compaction,
+        "borrower_overview": report(reports.borrower_overview, book=compacted),
+    }
+
+
 def _audit_totals(full: Mapping[str, DataFrame]) -> DataFrame:
     def items(report: str, item: Column | str, value: str) -> DataFrame:
         return full[report].select(F.lit(report), item, F.col(value).cast(MONEY_TOTAL))
@@ -120,29 +143,19 @@ def post_load_audit(
     schema = f"report string, item string, value {MONEY_TOTAL}"
     before, after = (lake.table(f"audits/totals_{when}", schema) for when in ("before", "after"))
     run = f"audit-{len(after.commits())}"
-    audits = {
-        "check_foreign_key": quality.check_foreign_key,
-        "load_reconciliation": quality.load_reconciliation,
-        "check_extract_contract": quality.check_extract_contract,
-        "bronze_compaction": maintenance.bronze_compaction,
-        "borrower_overview": partial(reports.borrower_overview, clock=clock),
-    }
-
-    def live(name: str) -> DataFrame:
-        return audits[name](spark, data_dir, lake_dir=lake.root)
 
-    def stored(name: str) -> DataFrame:
-        rows = live(name)
+    def stored(name: str, rows: DataFrame) -> DataFrame:
         table = lake.table(f"audits/{name}", rows.schema)
         table.replace(rows, run)
         return table.read()
 
     if not before.has(run):
-        before.replace(_audit_totals({name: live(name) for name in audits}), run)
+        before.replace(_audit_totals(_audit_reports(data_dir, lake, clock)), run)
     _load_to_bronze(book, lake, inbox_dir)
     copies = open_copies(book, lake, None, CHANGE_SOURCES)
     concurrently(spark, [partial(copy.copy_all, clock) for copy in copies])
-    full = concurrently(spark, [partial(stored, name) for name in audits])
+    audits = _audit_reports(data_dir, lake, clock)
+    full = concurrently(spark, [partial(stored, name, rows) for name, rows in audits.items()])
     after.replace(_audit_totals(dict(zip(audits, full))), run)
 
     compared = before.read().join(after.read(), ["report", "item"])

@@ -81,14 +81,14 @@ def insert_if_absent(
 
 
 def bronze_compaction(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, book: Book | None = None
 ) -> DataFrame:
     """Store copies of the bronze tables with only the latest versions, and account for the rest."""
-    book, lake = open_lake(spark, data_dir, lake_dir)
+    opened, lake = open_lake(spark, data_dir, lake_dir)
+    book = book or opened
 
     def compact(name: str) -> DataFrame:
-        key = schemas.IDS[name]
-        copy = lake.table(f"compacted/{name}", schemas.INPUTS[name], [key])
+        key, copy = schemas.IDS[name], lake.compacted(name)
         copy.replace(book.current(name))
         account = compaction_account(book.table(name), copy.read(), key)
         return account.select(F.lit(name).alias("table_name"), "*")

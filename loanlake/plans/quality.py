@@ -147,10 +147,10 @@ def duplicate_count(
 
 
 def check_foreign_key(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, book: Book | None = None
 ) -> DataFrame:
     """Every loan, agent and customer id that current rows mention but that doesn't exist."""
-    book = open_book(spark, data_dir, lake_dir)
+    book = book or open_book(spark, data_dir, lake_dir)
 
     def ids(table: str) -> DataFrame:
         return book.table(table).select(schemas.IDS[table])
@@ -212,9 +212,9 @@ def silver_gold_gate(
 
 
 def load_reconciliation(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, book: Book | None = None
 ) -> DataFrame:
     """Compare the ingestion log with the stored rows, file by file, to find lost loads."""
-    book = open_book(spark, data_dir, lake_dir)
+    book = book or open_book(spark, data_dir, lake_dir)
     stored = {feed.source: book.table(feed.table).select(feed.key, "source_file") for feed in FEEDS}
     return audits.reconcile_loads(book.table("ingestion_log"), stored)

@@ -151,10 +151,15 @@ def reminder_response(
 
 
 def borrower_overview(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, clock: Clock = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    clock: Clock = PERIOD_END,
+    book: Book | None = None,
 ) -> DataFrame:
     """One record per borrower, with exposure, payments and the contacts on every channel."""
-    book = open_book(spark, data_dir, lake_dir, clock)
+    book = book or open_book(spark, data_dir, lake_dir, clock)
     return borrowers.overview(
         book.loans,
         book.payments,

@@ -34,6 +34,10 @@ class Lake:
         """The rows that were added to an input table by one of the :data:`BRONZE_ROUTES`."""
         return self.table(f"bronze/{name}/{route}", schema or schemas.INPUTS[name])
 
+    def compacted(self, name: str) -> Table:
+        """The copy of a bronze table that holds only the latest version of each id."""
+        return self.table(f"compacted/{name}", schemas.INPUTS[name], [schemas.IDS[name]])
+
     def table(
         self, name: str, schema: Schema, order: Sequence[str] = (), bucket_by: str | None = None
     ) -> Table:

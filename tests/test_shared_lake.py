@@ -20,9 +20,11 @@ from loanlake.plans import (
 )
 from loanlake.plans.end_to_end import AUDIT_ITEMS, post_load_audit
 from loanlake.plans.publishing import CALL_FACTS, SILVER_BUILDS, Facts
+from loanlake.sources import live_book
 from loanlake.sources.feeds import FEEDS
 from loanlake.sources.lake import POLLED, STREAMED
 from loanlake.sources.live_book import open_book, open_lake
+from loanlake.sources.tables import Table
 from loanlake.streaming.jobs import stream_to_bronze
 from tests.books import TODAY, at, days_ago, spool, write_table
 from tests.compare import assert_matches_sql, assert_same, by_key, rows_of, run_sql
@@ -194,6 +196,47 @@ def test_a_load_is_audited_on_the_live_tables_even_after_a_stop(
     assert audit() == {item: (after[item], after[item]) for item in before}
 
 
+def test_an_audit_finds_latest_versions_once_and_stores_what_each_report_gives_alone(
+    spark, book, lake_dir, monkeypatch
+):
+    later = {"etl_loaded_at": at("2025-06-01")}
+    loan = {"loan_id": "L", "borrower_id": "C", "principal_amount": "9", "due_date": "2025-04-01"}
+    moved, paid = call("a", "2025-03-03"), payment("2025-06-20") | {"status": "ok"}
+    data = book(
+        loans_raw=[loan | {"borrower_id": "old"}, loan | later, loan | later, {"borrower_id": "N"}],
+        calls_raw=[moved, moved | later | {"loan_id": "gone"}, call(None, "2025-03-04")],
+        payments_raw=[paid, paid, {"payment_id": ""}],
+        crm_raw=[{"customer_id": "C", "name": " "}, {"customer_id": None}],
+        **spool(LOAN_FILE),
+    )
+    write, compare, written, compared = Table._write, live_book._differing_days, {}, []
+
+    def noted_write(table, rows, path, schema) -> None:
+        written[table.path.rpartition("/")[2]] = path, rows.inputFiles()
+        write(table, rows, path, schema)
+
+    def noted_comparison(copied, given, key):
+        compared.append(key)
+        return compare(copied, given, key)
+
+    clock = Clock.end_of(date(2025, 7, 9))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_write", noted_write)
+        patch.setattr(live_book, "_differing_days", noted_comparison)
+        post_load_audit(spark, data, lake_dir=lake_dir, clock=clock)
+
+    assert sorted(compared) == ["call_id", "loan_id", "payment_id"]
+    alone = {
+        "check_foreign_key": quality.check_foreign_key(spark, data, lake_dir=lake_dir),
+        "borrower_overview": reports.borrower_overview(spark, data, lake_dir=lake_dir, clock=clock),
+    }
+    for name, expected in alone.items():
+        path, inputs = written[name]
+        bronze = [file for file in inputs if "_raw" in file]
+        assert bronze and all("/compacted/" in file for file in bronze)
+        assert rows_of(spark.read.parquet(path)) == rows_of(expected) != []
+
+
 def test_copies_that_repeat_the_input_are_not_shuffled_and_others_count(spark, book, lake_dir):
     calls = [call(day, day) | {"updated_at": at(day)} for day in ("2025-03-03", "2025-03-04")]
     live, lake = open_lake(spark, book(calls_raw=calls), lake_dir)
