@@ -48,16 +48,21 @@ def having_any_keys(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
     return rows.filter(" OR ".join(marks)).drop(*marks)
 
 
+def span_hulls(spans: DataFrame, key: str) -> DataFrame:
+    """One span per key that covers all its spans. A null end is open."""
+    return spans.groupBy(key).agg(
+        F.expr("if(bool_or(first_day IS NULL), NULL, min(first_day)) AS first_day"),
+        F.expr("if(bool_or(last_day IS NULL), NULL, max(last_day)) AS last_day"),
+    )
+
+
 def within_spans(rows: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
     """The rows from their key's least ``first_day`` in ``spans`` to its greatest ``last_day``.
 
     A null end is open, and a row without a day is within any span. This joins one row per key,
     where listing the days would join one per key and day.
     """
-    hulls = spans.groupBy(key).agg(
-        F.expr("if(bool_or(first_day IS NULL), NULL, min(first_day)) AS _first_day"),
-        F.expr("if(bool_or(last_day IS NULL), NULL, max(last_day)) AS _last_day"),
-    )
+    hulls = span_hulls(spans, key).toDF(key, "_first_day", "_last_day")
     return (
         lookup(rows, hulls, key, "inner", match_nulls=True)
         .filter(f"(`{day}` < _first_day OR `{day}` > _last_day) IS NOT TRUE")

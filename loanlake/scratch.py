@@ -70,6 +70,13 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     return _stored(rows, scratch_path(spark, label), spark)
 
 
+def materialize_by(rows: DataFrame, column: str, label: str, reader: SparkSession) -> DataFrame:
+    """Materialize in a folder per value of ``column``, so that a filter on it opens no others."""
+    path = scratch_path(reader, label)
+    rows.write.partitionBy(column).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
+
+
 def materialize_result(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``work`` returns, and remove the intermediate tables that it made."""
     path = scratch_path(spark, label)

@@ -19,7 +19,7 @@ from datetime import date
 from itertools import takewhile
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -100,7 +100,7 @@ class Table:
         narrowed._chosen = set(map(self._partition_name, partitions))
         return narrowed
 
-    def before(self, tag: str) -> Self:
+    def before(self, tag: str | None) -> Self:
         """This table for a reader who wants it as it was before the write with this tag."""
         earlier = copy.copy(self)
         earlier._unseen_from = tag
@@ -229,8 +229,8 @@ class Table:
         return arranged.write.format("parquet").partitionBy(self.partition_column)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Ranges give a small partition one file, and a large one many tasks."""
-        return rows.repartitionByRange(parallelism(self.spark), self.partition_column, *self.order)
+        """A small partition gets one file and a large one many tasks, without a sampling pass."""
+        return rows.hint("rebalance", F.col(self.partition_column))
 
     def _fold_parts(self, tag: str | None, write: Callable[[Sequence[Commit], str], None]) -> None:
         """Replace the last writes by one whenever :data:`PARTS_PER_FOLD` of them share a level.
@@ -291,6 +291,28 @@ class KeyedTable(Table):
         is_changed = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key]
         return base.join(changed, is_changed, "left_anti").union(current(changes))
 
+    def then_and_now(self, restrict: Restriction) -> tuple[DataFrame, DataFrame]:
+        """Some keys' rows at the point that :meth:`before` chose, and after all writes.
+
+        Both are filters of one history, so a plan that uses both scans and shuffles it once.
+        """
+        present, then = self.before(None), self._live()
+        since = [c for c in present.commits()[len(self.commits()) :] if c.kind != FOLD]
+        if not then or {commit.kind for commit in since} != {PART}:
+            return self.read(restrict), present.read(restrict)
+
+        base = self.rows_of(then[:1]).withColumn("_commit", F.lit(then[0].number))
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"), "_removed")
+        history = (
+            restrict(union_all([base, self._changes([*then[1:], *since])]))
+            .withColumn("_replaced_in", F.lag("_commit").over(newest_first))
+            .filter("_removed IS NOT TRUE")
+        )
+        last, is_current = then[-1].number, F.isnull("_replaced_in")
+        was_current = (F.col("_commit") <= last) & (is_current | (F.col("_replaced_in") > last))
+        columns = self.schema.names
+        return history.filter(was_current)[columns], history.filter(is_current)[columns]
+
     def _changes(self, parts: Sequence[Commit]) -> DataFrame:
         number = F.regexp_extract("_metadata.file_path", rf".*/(\d+)\.(?:{PART}|{FOLD})", 1)
         paths = [path for part in parts for path in self._paths(part)]

@@ -7,7 +7,7 @@ marts, applied to the few tallies, payments and loans that a batch bears on.
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from loanlake.clock import from_micros, to_micros
 from loanlake.functions.measures import or_else
 from loanlake.operators import marts, silver
-from loanlake.operators.joins import having_any_keys, having_keys, within_spans
+from loanlake.operators.joins import having_any_keys, having_keys, span_hulls, within_spans
 from loanlake.operators.marts import FOLLOW_UP_AFTER, UNASSIGNED
 from loanlake.operators.merges import negated, summed, without_zeros
 from loanlake.operators.versions import latest_versions
 from loanlake.plans.publishing import merge_silver_loans, publish_branch_summary
 from loanlake.scratch import materialize
 from loanlake.session import union_all
-from loanlake.sources.tables import Restriction, Table, bucket_of, partitions_of
+from loanlake.sources.tables import KeyedTable, Restriction, Table, bucket_of, partitions_of
 from loanlake.streaming import streamed
 from loanlake.streaming.runner import Frames
 from loanlake.streaming.state import TALLIES, DerivedView, LatestView, Result, Tables
@@ -35,6 +35,9 @@ TALLIED_CALLS = streamed.calls(
     *marts.TALLY_KEY, "call_start_time", "call_status", "call_duration_sec", "call_success_flag"
 )
 
+# Some rows of a table as they were before a batch, and as they are after it.
+OldAndNew = Sequence[DataFrame]
+
 
 class SilverLoans(LatestView):
     """The lake's silver loans. A version no newer than the stored one changes nothing.
@@ -68,9 +71,13 @@ class _TouchedLoans:
     def __init__(self, *frames: DataFrame):
         self.ids = union_all(rows.select("loan_id") for rows in frames).distinct()
         self._buckets = partitions_of(self.ids, bucket_of("loan_id"))
+        self._all_their_rows = partial(having_keys, keys=self.ids)
 
     def read(self, table: Table, restrict: Restriction | None = None) -> DataFrame:
-        return table.only(self._buckets).read(restrict or partial(having_keys, keys=self.ids))
+        return table.only(self._buckets).read(restrict or self._all_their_rows)
+
+    def then_and_now(self, earlier: KeyedTable, restrict: Restriction | None = None) -> OldAndNew:
+        return earlier.only(self._buckets).then_and_now(restrict or self._all_their_rows)
 
 
 def _entering_or_leaving(loan_changes: DataFrame, status: str) -> DataFrame:
@@ -98,8 +105,8 @@ class _AdditiveMart(Result):
         """The sums per key over some or all of the current rows."""
 
     @abstractmethod
-    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
-        """How to read, as of before or after the batch, the rows whose sums it can alter."""
+    def affected(self, changes: Frames, before: Tables) -> Mapping[str, OldAndNew]:
+        """Each table's rows whose sums the batch can alter."""
 
     @abstractmethod
     def publish(self, increments: DataFrame | None, tag: str) -> None:
@@ -111,8 +118,9 @@ class _AdditiveMart(Result):
         self.publish(None, tag)
 
     def update(self, changes: Frames, before: Tables, tag: str) -> None:
-        affected = self.affected(changes)
-        old, new = (self.sums(affected(tables)) for tables in (before, self.view.current))
+        affected = self.affected(changes, before)
+        old = self.sums({name: rows for name, (rows, _) in affected.items()})
+        new = self.sums({name: rows for name, (_, rows) in affected.items()})
         difference = summed([new, negated(old, self.key)], self.key)
         self.totals.add(without_zeros(difference, self.key), tag)
         self.publish(self.totals.rows_tagged(tag), tag)
@@ -120,6 +128,9 @@ class _AdditiveMart(Result):
     def _paid_today(self, changes: Frames) -> DataFrame:
         return changes[PAYMENTS].filter(F.col("payment_date") == self.view.book.clock.today)
 
+    def _payments_on(self, days: Collection[object], before: Tables) -> OldAndNew:
+        return [tables[PAYMENTS].only(days).read() for tables in (before, self.view.current)]
+
 
 class Portfolio(_AdditiveMart):
     """A loan that changes lender or bucket takes its payments along."""
@@ -133,11 +144,11 @@ class Portfolio(_AdditiveMart):
         today = self.view.book.clock.today
         return marts.portfolio_sums(silver.aged(rows[LOANS], today), rows[PAYMENTS], today)
 
-    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
+    def affected(self, changes: Frames, before: Tables) -> Mapping[str, OldAndNew]:
         touched = _TouchedLoans(changes[LOANS], self._paid_today(changes))
-        return lambda tables: {
-            LOANS: touched.read(tables[LOANS]),
-            PAYMENTS: tables[PAYMENTS].only([self.view.book.clock.today]).read(),
+        return {
+            LOANS: touched.then_and_now(before[LOANS]),
+            PAYMENTS: self._payments_on([self.view.book.clock.today], before),
         }
 
     def publish(self, increments: DataFrame | None, tag: str) -> None:
@@ -155,17 +166,19 @@ class Scorecard(_AdditiveMart):
     def sums(self, rows: Frames) -> DataFrame:
         return marts.scorecard_sums(rows[TALLIES], rows[PAYMENTS], rows[LOANS])
 
-    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
+    def affected(self, changes: Frames, before: Tables) -> Mapping[str, OldAndNew]:
         loan_days = union_all([changes[CALLS], changes[PAYMENTS]]).select("loan_id", "report_date")
         dated = loan_days.selectExpr("loan_id", "report_date first_day", "report_date last_day")
         spans = union_all([dated, _entering_or_leaving(changes[LOANS], "CLOSED")])
+        spans = materialize(span_hulls(spans, "loan_id"), "spans")
         touched, days = _TouchedLoans(spans), partitions_of(loan_days, "report_date")
         # The unchanged days within a span have the same sums before and after, and so cancel out.
         in_reach = partial(within_spans, spans=spans, key="loan_id")
-        return lambda tables: {
-            TALLIES: touched.read(tables[TALLIES], partial(in_reach, day="call_date")),
-            PAYMENTS: in_reach(tables[PAYMENTS].only(days).read(), day="payment_date"),
-            LOANS: touched.read(tables[LOANS]),
+        payments = self._payments_on(days, before)
+        return {
+            TALLIES: touched.then_and_now(before[TALLIES], partial(in_reach, day="call_date")),
+            PAYMENTS: [in_reach(rows, day="payment_date") for rows in payments],
+            LOANS: touched.then_and_now(before[LOANS]),
         }
 
     def publish(self, increments: DataFrame | None, tag: str) -> None:
@@ -192,20 +205,24 @@ class BranchSummary(_AdditiveMart):
         agents, today = self.view.book.agents, self.view.book.clock.today
         return marts.branch_sums(rows[TALLIES], rows[LOANS], rows[PAYMENTS], agents, today)
 
-    def affected(self, changes: Frames) -> Callable[[Tables], Frames]:
+    def affected(self, changes: Frames, before: Tables) -> Mapping[str, OldAndNew]:
         book = self.view.book
-        called = silver.with_branch(changes[CALLS], book.agents).select("loan_id", "branch_id")
-        whole = changes[LOANS].select("loan_id").union(self._paid_today(changes).select("loan_id"))
-        touched = _TouchedLoans(called, whole)
+        calls = silver.with_branch(changes[CALLS], book.agents).select("loan_id", "branch_id")
+        loans = changes[LOANS].select("loan_id").union(self._paid_today(changes).select("loan_id"))
+        # A call always has a branch, so a null one stands for all the loan's branches.
+        reached = materialize(union_all([calls, loans]).distinct(), "reached")
+        called = reached.filter("branch_id IS NOT NULL")
+        whole = reached.filter("branch_id IS NULL").select("loan_id")
+        touched = _TouchedLoans(reached)
 
         def restrict(rows: DataFrame) -> DataFrame:
             placed = silver.with_branch(rows, book.agents)
             return having_any_keys(placed, called, whole).select(rows.columns)
 
-        return lambda tables: {
-            TALLIES: touched.read(tables[TALLIES], restrict),
-            PAYMENTS: tables[PAYMENTS].only([book.clock.today]).read(),
-            LOANS: touched.read(tables[LOANS]),
+        return {
+            TALLIES: touched.then_and_now(before[TALLIES], restrict),
+            PAYMENTS: self._payments_on([book.clock.today], before),
+            LOANS: touched.then_and_now(before[LOANS]),
         }
 
     def publish(self, increments: DataFrame | None, tag: str) -> None:

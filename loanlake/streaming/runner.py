@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanlake.clock import MovingClock
-from loanlake.scratch import materialize, scratch_scope
+from loanlake.scratch import materialize, materialize_by, scratch_scope
 from loanlake.session import union_all
 from loanlake.sources import schemas
 from loanlake.sources.book import Book
@@ -138,9 +138,8 @@ class VersionView(View):
             streams[table] = prepare(reader.options(**WATCH_OPTIONS, **pace).parquet(folder.path))
 
         def on_batch(batch: DataFrame, tag: str) -> None:
-            # A stream's own session has adaptive execution off, so the batch is read back in ours.
-            rows = materialize(batch, "batch", self.spark)
-            self.absorb({t: rows.dropna(subset=t).select(f"{t}.*") for t in self.inputs}, tag)
+            parts = self._stored_inputs(batch).items()
+            self.absorb({t: rows.dropna(subset=t).select(f"{t}.*") for t, rows in parts}, tag)
 
         return self._checkpointed(self.combined(streams), on_batch)
 
@@ -149,3 +148,18 @@ class VersionView(View):
 
     def history(self) -> Frames:
         return {table: self.book.as_found(table).drop(*self.unread) for table in self.inputs}
+
+    def _stored_inputs(self, batch: DataFrame) -> Frames:
+        """Store a batch so that each input's rows can be read without scanning the others'.
+
+        A stream's own session has adaptive execution off, so the batch is read back in ours.
+        """
+        *others, last = self.inputs
+        if not others:
+            return {last: materialize(batch, "batch", self.spark)}
+        # With room for an open file per input, Spark doesn't sort the rows to split them.
+        open_files = len(self.inputs) + 1
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", open_files)
+        origin = F.coalesce(*(F.when(F.isnotnull(table), table) for table in others), F.lit(last))
+        rows = materialize_by(batch.withColumn("input", origin), "input", "batch", self.spark)
+        return {table: rows.filter(F.col("input") == table) for table in self.inputs}

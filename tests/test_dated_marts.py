@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from loanlake.sources.live_book import open_lake
 from loanlake.streaming import jobs
+from loanlake.streaming.marts import DatedMarts
 from tests.books import at, write_table
 from tests.compare import assert_matches_sql
 
@@ -36,3 +38,29 @@ def test_counts_alone_are_tallied_and_a_reopened_loan_reaches_all_its_days(
 
     tallies = list(Path(lake_dir).glob("streams/*/call_tallies/**/*.parquet"))
     assert tallies and not [file for file in tallies if "last_call" in pq.read_schema(file).names]
+
+
+def test_each_input_of_a_batch_is_read_without_the_others(
+    spark, empty_dir, tmp_path, lake_dir, monkeypatch
+):
+    batch = {
+        "calls_raw": [{"call_id": call_id} for call_id in ("a", "a", "", None)],
+        "loans_raw": [{"loan_id": "a"}],
+        "payments_raw": [],
+    }
+    for table, rows in batch.items():
+        write_table(tmp_path / "arrivals" / table / "0.parquet", table, rows)
+    ids, scanned = {}, {}
+
+    def note(view, inputs, tag) -> None:
+        for table, rows in inputs.items():
+            ids[table] = {row[0] for row in rows.collect()}
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            scanned[table] = scan.metrics().apply("numOutputRows").value()
+
+    monkeypatch.setattr(DatedMarts, "absorb", note)
+    writer = DatedMarts(*open_lake(spark, empty_dir, lake_dir)).writer(str(tmp_path / "arrivals"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert ids == {"calls_raw": {"a", "", None}, "loans_raw": {"a"}, "payments_raw": set()}
+    assert scanned == {"calls_raw": 3, "loans_raw": 1, "payments_raw": 0}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

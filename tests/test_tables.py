@@ -59,6 +59,46 @@ def test_merges_replace_and_remove_rows(lake, frame, monkeypatch, parts_per_fold
     assert by_key(earlier, "k", "v") == dict.fromkeys("abcd", 1)
 
 
+@pytest.mark.parametrize("parts_per_fold", [2, 16])
+def test_rows_before_and_after_a_merge_come_from_one_shuffle(
+    spark, lake, frame, monkeypatch, parts_per_fold
+):
+    monkeypatch.setattr(tables, "PARTS_PER_FOLD", parts_per_fold)
+    table = lake.keyed("t", SCHEMA, ["k"], bucket_by="k")
+    unkeyed = [small_frame(spark, [(None, value)], SCHEMA) for value in (1, 3)]
+    table.merge(frame(a=1, b=1, c=1, d=1, unwanted=1).union(unkeyed[0]), "opening")
+    table.merge(frame(a=None, b=2), "one", removed=frame(b=0, c=0, d=0).union(frame(c=0)))
+    table.merge(frame(d=3, e=3).union(unkeyed[1]), "two", removed=frame(b=0))
+    table.merge(frame(), "empty")
+
+    def wanted(rows):
+        return rows.filter("NOT k <=> 'unwanted'")
+
+    for tag in ("opening", "two", "empty", "never written", "one"):
+        then, now = table.before(tag).then_and_now(wanted)
+        assert rows_of(then) == rows_of(table.before(tag).read(wanted))
+        assert by_key(now, "k", "v") == {"a": None, "d": 3, "e": 3, None: 3}
+
+    both = then.union(now)
+    both.collect()
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_bucketed_write_reads_its_rows_once_and_splits_a_hot_bucket(spark, lake, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(number: int) -> tuple[str, int]:
+        seen.add(1)
+        return "hot", number
+
+    rows = spark.sparkContext.parallelize(range(8000), 4).map(counted).toDF(SCHEMA)
+    table = lake.table("t", SCHEMA, ["v"], bucket_by="k")
+    table.replace(rows)
+    assert seen.value == table.read().count() == 8000
+    assert len(table.read().inputFiles()) > 1
+
+
 @pytest.mark.parametrize("parts_per_fold", [2, 16])
 def test_sums_add_up_and_cancel_out(lake, frame, monkeypatch, parts_per_fold):
     monkeypatch.setattr(tables, "PARTS_PER_FOLD", parts_per_fold)
