@@ -48,6 +48,17 @@ def _load_to_bronze(book: Book, lake: Lake, inbox_dir: str | None) -> None:
     concurrently(book.spark, [partial(copy_to_bronze, book, lake, feed) for feed in versioned])
 
 
+def _rebuild_all_silver(book: Book, lake: Lake) -> None:
+    rebuild = partial(rebuild_silver, lake, book)
+
+    def loans_then_payments() -> None:
+        loans = rebuild("silver_loans")
+        rebuild("silver_payments", loans=loans)
+
+    others = [partial(rebuild, name) for name in ("silver_calls", "silver_messages")]
+    concurrently(book.spark, [loans_then_payments, *others])
+
+
 def _control_totals(lake: Lake) -> DataFrame:
     return union_all(
         lake.marts[mart]
@@ -79,7 +90,7 @@ def feeds_to_marts(
     _load_to_bronze(book, lake, inbox_dir)
 
     book = open_book(spark, data_dir, lake.root, clock)
-    concurrently(spark, [partial(rebuild_silver, lake, book, name) for name in lake.silver])
+    _rebuild_all_silver(book, lake)
     write_marts(lake, Facts.stored(lake), book)
     return _control_totals(lake)
 

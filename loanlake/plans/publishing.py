@@ -33,10 +33,15 @@ from loanlake.sources.lake import BRONZE_ROUTES, POLLED, Lake
 from loanlake.sources.landing import uncopied_loads
 from loanlake.sources.tables import KeyedTable
 
+
+def _silver_payments(book: Book, loans: DataFrame | None = None) -> DataFrame:
+    return with_instalments(book.payments, book.loans if loans is None else loans)
+
+
 # How each silver table is built from bronze.
-SILVER_BUILDS: dict[str, Callable[[Book], DataFrame]] = {
+SILVER_BUILDS: dict[str, Callable[..., DataFrame]] = {
     "silver_loans": lambda book: book.loans,
-    "silver_payments": lambda book: with_instalments(book.payments, book.loans),
+    "silver_payments": _silver_payments,
     "silver_calls": lambda book: with_attempt_numbers(book.calls),
     "silver_messages": lambda book: book.messages,
 }
@@ -143,10 +148,13 @@ def replace_silver(table: KeyedTable, rows: DataFrame, clock: Clock) -> None:
     table.replace(stamped(ranged, clock))
 
 
-def rebuild_silver(lake: Lake, book: Book, name: str) -> DataFrame:
-    """Replace a silver table, and read it back without its refresh time."""
+def rebuild_silver(lake: Lake, book: Book, name: str, **built: DataFrame) -> DataFrame:
+    """Replace a silver table, and read it back without its refresh time.
+
+    Payments take silver ``loans`` that are already built, instead of cleaning them again.
+    """
     table = lake.silver[name]
-    replace_silver(table, SILVER_BUILDS[name](book), book.clock)
+    replace_silver(table, SILVER_BUILDS[name](book, **built), book.clock)
     return table.read().drop("refreshed_at")
 
 

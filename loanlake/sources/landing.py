@@ -151,7 +151,9 @@ def uncopied_loads(book: Book, lake: Lake, feed: Feed) -> tuple[list[DataFrame],
         return [], None
     stored = [Book(book.spark, book.data_dir).table(feed.table)]
     stored += [lake.bronze(feed.table, route).read() for route in BRONZE_ROUTES]
-    newest = union_all(stored).agg(F.unix_micros(F.max(LOADED_AT))).first()[0]
+    # Only load times that have reached the clock can move the stamp, so scans skip all others.
+    recent = union_all(stored).filter(F.col(LOADED_AT) > book.clock.now - STAMP_STEP)
+    newest = recent.agg(F.unix_micros(F.max(LOADED_AT))).first()[0]
     first_stamp = max(book.clock.now, from_micros(newest or 0) + STAMP_STEP)
     versions = [
         landing.rows_of([load])
